@@ -1,0 +1,75 @@
+"""Array columns as NumPy matrices inside tasks, and sums of NumPy results across tasks."""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from tauline.functions.sql import assign
+
+Sums = dict[str, np.ndarray]
+
+# The most partial results that one task, or the final collection, has to add up for a group.
+FAN_IN = 64
+
+_PARTIAL_SCHEMA = "group_id bigint, part bigint, sums binary"
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long arrays as a matrix with one row each."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def to_vectors(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of arrays."""
+    rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def _add_up(terms: Iterable[tuple[int, Sums]]) -> dict[int, Sums]:
+    totals: dict[int, Sums] = {}
+    for group, sums in terms:
+        total = totals.setdefault(group, {})
+        for name, value in sums.items():
+            total[name] = total.get(name, 0.0) + np.asarray(value, dtype=np.float64)
+    return totals
+
+
+def _partial(group: int, part: int, sums: Sums) -> pa.RecordBatch:
+    return pa.record_batch({"group_id": [group], "part": [part], "sums": [pickle.dumps(sums)]})
+
+
+def _add_partials(partials: pa.Table) -> dict[int, Sums]:
+    """Add in the order of the parts, so that the outcome does not depend on which task ended first."""
+    return _add_up((row["group_id"], pickle.loads(row["sums"])) for row in partials.sort_by("part").to_pylist())
+
+
+def sum_by_group(frame: DataFrame, terms: Callable[[pa.RecordBatch], Iterable[tuple[int, Sums]]]) -> dict[int, Sums]:
+    """Add up the ``(group, arrays)`` terms of all batches of a stored table, for a few groups.
+
+    Each task adds its own terms, and a tree of shuffles adds the tasks' results, so the memory
+    needed anywhere is the same for ten partitions as for a million.
+    """
+
+    def add_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, sums in _add_up(term for batch in batches for term in terms(batch)).items():
+            yield _partial(group, TaskContext.get().partitionId(), sums)
+
+    def add_siblings(partials: pa.Table) -> pa.Table:
+        ((group, sums),) = _add_partials(partials).items()
+        return pa.Table.from_batches([_partial(group, partials["parent"][0].as_py(), sums)])
+
+    parts = frame.rdd.getNumPartitions()
+    partials = frame.mapInArrow(add_in_task, _PARTIAL_SCHEMA)
+    while parts > FAN_IN:
+        siblings = assign(partials, parent=f"part DIV {FAN_IN}").groupBy("group_id", "parent")
+        partials, parts = siblings.applyInArrow(add_siblings, _PARTIAL_SCHEMA), math.ceil(parts / FAN_IN)
+    return _add_partials(partials.toArrow())

@@ -1,0 +1,50 @@
+"""Counterfactuals from additive unit and period effects, fitted on untreated cells only."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tauline.functions.sql import assign, double_array
+from tauline.operators.panel.baseline import pool_units
+from tauline.operators.panel.cells import to_cells
+from tauline.operators.panel.effects import with_effects
+from tauline.operators.panel.spec import DEFAULT_PANEL, PanelSpec
+
+
+@dataclass(frozen=True)
+class FixedEffects:
+    """The least-squares effect of each period that has an untreated cell; those come first."""
+
+    spec: PanelSpec
+    period_effects: list[float]
+
+    @classmethod
+    def fit(cls, units: DataFrame, spec: PanelSpec = DEFAULT_PANEL) -> FixedEffects:
+        """Solve exactly, in one pass.
+
+        Subtracting each unit's own mean removes its effect from the normal equations. What is
+        left depends only on the mean outcomes of the units that share a mask, of which there
+        are as many as periods.
+        """
+        cohorts = pool_units(units.where("n_untreated > 0"), [], spec).collect()
+        size = max((cohort.n_untreated for cohort in cohorts), default=0)
+        system, totals = np.zeros((size, size)), np.zeros(size)
+        for cohort in cohorts:
+            seen = cohort.n_untreated
+            demean = cohort.weight * (np.eye(seen) - 1 / seen)
+            system[:seen, :seen] += demean
+            totals[:seen] += demean @ cohort.outcomes[:seen]
+        effects = np.zeros(size)
+        # The effects are unique up to a constant; the first period's is held at 0.
+        effects[1:] = np.linalg.solve(system[1:, 1:], totals[1:])
+        return cls(spec, effects.tolist())
+
+    def predict(self, units: DataFrame) -> DataFrame:
+        """Cells with ``pred0`` and ``tau``; both are null if the unit or the period was never untreated."""
+        effects = double_array(self.period_effects)
+        residuals = f"slice(zip_with(outcomes, {effects}, (y, effect) -> y - effect), 1, n_untreated)"
+        units = assign(units, unit_effect=f"try_divide(aggregate({residuals}, 0D, (a, b) -> a + b), n_untreated)")
+        return with_effects(assign(to_cells(units, self.spec), pred0=f"unit_effect + get({effects}, period)"))

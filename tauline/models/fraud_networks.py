@@ -1,0 +1,114 @@
+"""The two fraud networks: a supervised classifier and an unsupervised anomaly detector."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tauline.functions.sql import assign, double
+from tauline.models.inference import row_score
+from tauline.models.labelled import FLAG_PROBABILITY, LabelledShards
+from tauline.models.network import Examples, Network, log_loss, sigmoid, squared_error
+from tauline.models.training import Task, TrainingSettings, train_network, train_networks
+from tauline.operators.quantiles import exact_quantiles
+from tauline.operators.transactions.preparation import Preparation
+from tauline.sources.location import Location
+from tauline.sources.scratch import checkpoint
+
+CLASSIFIER_TRAINING = TrainingSettings(
+    hidden=(32, 16), learning_rate=0.002, batch_size=128, epochs=12, patience=4, max_epochs_per_sync=4
+)
+DETECTOR_TRAINING = TrainingSettings(
+    hidden=(32, 10, 32), learning_rate=0.005, batch_size=128, epochs=18, patience=6, steps_per_sync=1500, max_epochs_per_sync=6
+)
+# The detector flags errors above this quantile of the errors on its own training rows.
+ANOMALY_QUANTILE = 0.95
+
+
+def fraud_probability(network: Network, features: np.ndarray) -> np.ndarray:
+    return sigmoid(network.forward(features)[:, 0])
+
+
+def reconstruction_error(network: Network, features: np.ndarray) -> np.ndarray:
+    return np.square(network.forward(features) - features).mean(axis=1)
+
+
+@dataclass(frozen=True)
+class NeuralClassifier:
+    """A feed-forward network for the log odds of fraud, trained with balanced class weights."""
+
+    preparation: Preparation
+    network: Network
+
+    @classmethod
+    def fit_several(
+        cls, train: LabelledShards, count: int, settings: TrainingSettings = CLASSIFIER_TRAINING, progress: Location | None = None
+    ) -> list[NeuralClassifier]:
+        """Train ``count`` networks that differ only in their starting weights and batch order."""
+        classes = train.classes
+
+        def examples(matrix: np.ndarray) -> Examples:
+            labels = matrix[:, -1:]
+            return Examples(matrix[:, :-1], labels, classes.balanced_weights(labels))
+
+        task = Task("classifier", len(train.preparation.names), 1, log_loss, examples)
+        fits = train_networks(train.shards, dict.fromkeys(range(count), 0), task, settings, progress)
+        return [cls(train.preparation, fit.network(task, settings)) for fit in fits.values()]
+
+    @classmethod
+    def fit(
+        cls, train: LabelledShards, settings: TrainingSettings = CLASSIFIER_TRAINING, progress: Location | None = None
+    ) -> NeuralClassifier:
+        return cls.fit_several(train, 1, settings, progress)[0]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``, the probability of fraud, and ``flagged`` to tidied rows."""
+        score = row_score(partial(fraud_probability, self.network), "features")
+        scored = self.preparation.transform(rows).withColumn("score", score)
+        return assign(scored, flagged=f"score >= {double(FLAG_PROBABILITY)}")
+
+
+def _legitimate_examples(matrix: np.ndarray) -> Examples:
+    features = matrix[matrix[:, -1] == 0, :-1]
+    return Examples(features, features, np.ones_like(features))
+
+
+def _with_error(rows: DataFrame, preparation: Preparation, network: Network) -> DataFrame:
+    return preparation.transform(rows).withColumn("score", row_score(partial(reconstruction_error, network), "features"))
+
+
+@dataclass(frozen=True)
+class AnomalyDetector:
+    """An autoencoder that has only seen legitimate transactions, and so rebuilds odd ones badly."""
+
+    preparation: Preparation
+    network: Network
+    threshold: float
+
+    @classmethod
+    def fit(
+        cls,
+        train: LabelledShards,
+        train_rows: DataFrame,
+        settings: TrainingSettings = DETECTOR_TRAINING,
+        quantile: float = ANOMALY_QUANTILE,
+        progress: Location | None = None,
+    ) -> AnomalyDetector:
+        """Train on the legitimate rows of ``train``, which was packed from ``train_rows``."""
+        width = len(train.preparation.names)
+        if min(settings.hidden, default=width) >= width:
+            raise ValueError(f"Some hidden layer must be narrower than the {width} features")
+        task = Task("detector", width, width, squared_error, _legitimate_examples)
+        network = train_network(train.shards, task, settings, progress).network(task, settings)
+
+        errors = checkpoint(_with_error(train_rows.where("fraud = 0"), train.preparation, network).select("score"))
+        errors = errors.selectExpr("'error' AS series", "score AS value", "1L AS n")
+        (threshold,) = exact_quantiles(errors, [quantile])["error"]
+        return cls(train.preparation, network, threshold)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``, the mean squared reconstruction error, and ``flagged`` to tidied rows."""
+        return assign(_with_error(rows, self.preparation, self.network), flagged=f"score > {double(self.threshold)}")

@@ -1,0 +1,84 @@
+"""Permutation importance: how much worse a network does when one variable is shuffled."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tauline.functions.sql import assign, local_frame
+from tauline.models.arrays import Sums
+from tauline.models.fraud_networks import AnomalyDetector, NeuralClassifier, fraud_probability, reconstruction_error
+from tauline.models.labelled import FLAG_PROBABILITY, ClassCounts, pack_labelled
+from tauline.models.shards import Shard
+from tauline.operators.transactions.preparation import Preparation
+
+SHUFFLES = 3
+SEED = 42
+
+_MEASURES = "model string, variable string, n_rows bigint, auc double, auc_drop double, score_shift double, flags_changed double"
+IMPORTANCE_SCHEMA = f"{_MEASURES}, driver_rank int"
+
+
+def _variable_columns(preparation: Preparation) -> dict[str, list[int]]:
+    """The feature columns of each variable. A category's indicators move together, so rows stay possible."""
+    columns: dict[str, list[int]] = {}
+    for place, name in enumerate(preparation.names):
+        columns.setdefault(name.partition("=")[0], []).append(place)
+    return columns
+
+
+def _ordered_pairs(scores: np.ndarray, is_fraud: np.ndarray) -> float:
+    """How many fraud-legitimate pairs are in the right order, ties counting half."""
+    legitimate = np.sort(scores[~is_fraud])
+    return sum(np.searchsorted(legitimate, scores[is_fraud], side).sum() for side in ("left", "right")) / 2
+
+
+def _shuffle_terms(shard: Shard, scorers: list, variables: list[list[int]], shuffles: int) -> Iterator[tuple[int, Sums]]:
+    features, is_fraud = shard.matrix[:, :-1].astype(np.float64), shard.matrix[:, -1] == 1
+    orders = [np.random.default_rng([SEED, shard.index, turn]).permutation(len(features)) for turn in range(shuffles)]
+    for model, (score, is_flagged) in enumerate(scorers):
+        intact = score(features)
+        effects = np.zeros((len(variables), 3))
+        for variable, columns in enumerate(variables):
+            shuffled = features.copy()
+            for order in orders:
+                shuffled[:, columns] = features[np.ix_(order, columns)]
+                scores = score(shuffled)
+                flips = np.count_nonzero(is_flagged(scores) != is_flagged(intact))
+                effects[variable] += _ordered_pairs(scores, is_fraud), np.abs(scores - intact).sum(), flips
+        pairs = np.count_nonzero(is_fraud) * np.count_nonzero(~is_fraud)
+        yield model, {"pairs": pairs, "ordered": _ordered_pairs(intact, is_fraud), "effects": effects / shuffles}
+
+
+def permutation_importance(
+    test: DataFrame, classifier: NeuralClassifier, detector: AnomalyDetector, shuffles: int = SHUFFLES
+) -> DataFrame:
+    """Rank the variables of both networks on stored held-out rows, all in one pass.
+
+    ``auc_drop`` is the ROC area lost, ``score_shift`` the mean change of a score and ``flags_changed``
+    the share of decisions that flip. Ranks follow ``auc_drop``, then ``score_shift``. Shards are
+    random samples of the rows, so shuffling and comparing within them is unbiased.
+    """
+    spark, classes = test.sparkSession, ClassCounts.of(test)
+    if not classes.total:
+        return local_frame(spark, IMPORTANCE_SCHEMA)
+    variables = _variable_columns(classifier.preparation)
+    scorers = {
+        "neural": (partial(fraud_probability, classifier.network), partial(np.less_equal, FLAG_PROBABILITY)),
+        "autoencoder": (partial(reconstruction_error, detector.network), partial(np.less, detector.threshold)),
+    }
+    terms = partial(_shuffle_terms, scorers=list(scorers.values()), variables=list(variables.values()), shuffles=shuffles)
+    with pack_labelled(test, classifier.preparation, classes) as packed:
+        totals = packed.shards.sum(terms)
+
+    rows = []
+    for model, name in enumerate(scorers):
+        pairs, intact = float(totals[model]["pairs"]), float(totals[model]["ordered"])
+        for variable, (ordered, shift, flips) in zip(variables, totals[model]["effects"].tolist(), strict=True):
+            areas = (intact / pairs, (intact - ordered) / pairs) if pairs else (None, None)
+            rows.append((name, variable, classes.total, *areas, shift / classes.total, flips / classes.total))
+    rank = "row_number() OVER (PARTITION BY model ORDER BY auc_drop DESC, score_shift DESC, variable)"
+    return assign(local_frame(spark, _MEASURES, rows), driver_rank=rank)

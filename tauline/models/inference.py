@@ -1,0 +1,43 @@
+"""Applying fitted networks to a column of feature vectors, one Arrow batch at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tauline.models.arrays import to_matrix, to_vectors
+from tauline.models.network import Network
+
+
+def network_outputs(networks: Mapping[int, Network], choice: str, features: str) -> Column:
+    """Each row's outputs, as an array, from the network that the expression ``choice`` picks for it."""
+    n_outputs = next(iter(networks.values())).sizes[-1]
+
+    @F.arrow_udf("array<double>")
+    def forward(choices: pa.Array, vectors: pa.Array) -> pa.Array:
+        inputs, choices = to_matrix(vectors), choices.to_numpy()
+        outputs = np.empty((len(inputs), n_outputs))
+        for chosen in np.unique(choices):
+            rows = choices == chosen
+            outputs[rows] = networks[chosen].forward(inputs[rows])
+        return to_vectors(outputs)
+
+    return forward(F.expr(choice), F.expr(features))
+
+
+def row_score(score: Callable[[np.ndarray], np.ndarray], features: str) -> Column:
+    """One number per row from a function of the feature matrix.
+
+    A matrix product may differ in its last bits with a row's place in the batch. Scores are cut
+    to single precision so that equal features tie exactly, as thresholds and ranks expect.
+    """
+
+    @F.arrow_udf("double")
+    def scored(vectors: pa.Array) -> pa.Array:
+        return pa.array(score(to_matrix(vectors)).astype(np.float32).astype(np.float64))
+
+    return scored(F.expr(features))

@@ -1,0 +1,58 @@
+"""The train rows of the fraud models, packed once for all of them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tauline.models.shards import Shards, pack_shards
+from tauline.operators.transactions.preparation import Preparation
+
+# A classifier flags a transaction from this probability on.
+FLAG_PROBABILITY = 0.5
+
+
+@dataclass(frozen=True)
+class ClassCounts:
+    """How many rows carry each label."""
+
+    legitimate: int
+    fraud: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> ClassCounts:
+        return cls(*rows.selectExpr("count_if(fraud = 0)", "count_if(fraud = 1)").first())
+
+    @property
+    def total(self) -> int:
+        return self.legitimate + self.fraud
+
+    @property
+    def has_both(self) -> bool:
+        return self.legitimate > 0 and self.fraud > 0
+
+    def balanced_weights(self, labels: np.ndarray) -> np.ndarray:
+        """Row weights that average 1 and give the rare class as much weight as the common one."""
+        return (self.total / 2 / np.where(labels == 1, self.fraud, self.legitimate)).astype(labels.dtype)
+
+
+@dataclass(frozen=True)
+class LabelledShards:
+    """Shards whose rows are the features of ``preparation`` followed by the label."""
+
+    shards: Shards
+    preparation: Preparation
+    classes: ClassCounts
+
+
+@contextmanager
+def pack_labelled(rows: DataFrame, preparation: Preparation, classes: ClassCounts) -> Iterator[LabelledShards]:
+    """Prepare and pack stored clean rows, whose labels ``classes`` counts."""
+    prepared = preparation.stabilized().transform(rows)
+    vector, width = "concat(features, array(double(fraud)))", len(preparation.names) + 1
+    with pack_shards(prepared, "transaction_id", vector, classes.total, width) as shards:
+        yield LabelledShards(shards, preparation, classes)

@@ -1,0 +1,142 @@
+"""Linear and logistic regression on prepared transactions.
+
+Every category keeps all its indicators, so the features are collinear by design. Iterative
+solvers then need hundreds of passes and stop at an arbitrary one of many equally good fits.
+Summing the small matrix of second moments instead gives the exact least-squares answer in one
+pass, and the logistic optimum in a handful of Newton steps.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from tauline.functions.sql import assign, double, double_array, local_frame
+from tauline.models.arrays import Sums, sum_by_group, to_matrix
+from tauline.models.labelled import FLAG_PROBABILITY, ClassCounts, LabelledShards
+from tauline.models.network import sigmoid
+from tauline.models.shards import Shard
+from tauline.operators.transactions.preparation import Preparation
+
+# Eigenvalues of the correlation matrix below this are rounding noise around an exact dependency.
+_DEPENDENT = 1e-10
+# Newton's method squares its error, so after a step this small the optimum is reached to about 1e-6.
+_LAST_STEP = 1e-3
+_MAX_PASSES = 100
+
+
+@dataclass(frozen=True)
+class _LinearModel:
+    preparation: Preparation
+    intercept: float
+    coefficients: dict[str, float]
+
+    @property
+    def _margin(self) -> str:
+        """SQL for the linear prediction of a prepared row, with one array lookup per category."""
+        encoder = self.preparation.encoder
+        terms = [f"{double(self.coefficients[name])} * {name}_z" for name in encoder.scales if name in self.coefficients]
+        for name, levels in encoder.levels.items():
+            effects = double_array(self.coefficients[f"{name}={level}"] for level in levels)
+            terms.append(f"coalesce(get({effects}, {name}_index), 0D)")
+        return " + ".join([double(self.intercept), *terms])
+
+    def ranked_coefficients(self, spark: SparkSession) -> DataFrame:
+        """``feature, coefficient, driver_rank``, ranked by size and then name; the intercept has no rank."""
+        ranked = sorted(self.coefficients.items(), key=lambda item: (-abs(item[1]), item[0]))
+        rows = [(feature, coefficient, rank) for rank, (feature, coefficient) in enumerate(ranked, start=1)]
+        return local_frame(spark, COEFFICIENT_SCHEMA, [("intercept", self.intercept, None), *rows])
+
+
+COEFFICIENT_SCHEMA = "feature string, coefficient double, driver_rank int"
+
+
+def _second_moments(batch: pa.RecordBatch) -> Iterator[tuple[int, Sums]]:
+    features = to_matrix(batch["features"])
+    yield 0, {"rows": len(features), "sums": features.sum(axis=0), "products": features.T @ features}
+
+
+def _shortest_solution(scatter: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The solution of the normal equations with the least sum of squares.
+
+    Dependencies are found on the correlation scale, where a rare level is not mistaken for one.
+    """
+    spread = np.sqrt(np.maximum(np.diag(scatter), 0))
+    spread[spread == 0] = 1
+    values, vectors = np.linalg.eigh(scatter / np.outer(spread, spread))
+    vectors /= spread[:, None]
+    free = values < _DEPENDENT
+    solution = vectors[:, ~free] @ (vectors[:, ~free].T @ target / values[~free])
+    no_effect, _ = np.linalg.qr(vectors[:, free])
+    return solution - no_effect @ (no_effect.T @ solution)
+
+
+@dataclass(frozen=True)
+class AmountRegression(_LinearModel):
+    """Ordinary least squares of the unscaled amount on all other features."""
+
+    @classmethod
+    def fit(cls, train: DataFrame, preparation: Preparation) -> AmountRegression:
+        """Fit on the stored rows that ``preparation`` was fitted on."""
+        totals = sum_by_group(preparation.transform(train).select("features"), _second_moments)[0]
+        means = totals["sums"] / totals["rows"]
+        scatter = totals["products"] - np.outer(means, totals["sums"])
+
+        names = preparation.names
+        target = names.index("amount")
+        others = [place for place in range(len(names)) if place != target]
+        amount = preparation.encoder.scales["amount"]
+        slopes = amount.deviation * _shortest_solution(scatter[np.ix_(others, others)], scatter[others, target])
+        coefficients = {names[place]: slope for place, slope in zip(others, slopes.tolist(), strict=True)}
+        return cls(preparation, float(amount.mean - slopes @ means[others]), coefficients)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``, the predicted amount, to tidied rows."""
+        return assign(self.preparation.transform(rows), score=self._margin)
+
+
+def _newton_terms(shard: Shard, parameters: np.ndarray, classes: ClassCounts) -> Iterator[tuple[int, Sums]]:
+    design = shard.matrix.astype(np.float64)
+    labels = design[:, -1].copy()
+    design[:, -1] = 1
+    weights, margins = classes.balanced_weights(labels), design @ parameters
+    chances = sigmoid(margins)
+    curved = design * np.sqrt(weights * chances * (1 - chances))[:, None]
+    loss = weights @ (np.logaddexp(0, margins) - labels * margins)
+    yield 0, {"loss": loss, "gradient": design.T @ (weights * (chances - labels)), "hessian": curved.T @ curved}
+
+
+@dataclass(frozen=True)
+class LogisticClassifier(_LinearModel):
+    """Class-balanced logistic regression of fraud."""
+
+    @classmethod
+    def fit(cls, train: LabelledShards, penalty: float = 1.0) -> LogisticClassifier:
+        """Minimize the weighted log losses plus ``penalty`` times half the squared coefficients."""
+        names = train.preparation.names
+        ridge = np.append(np.full(len(names), penalty), 0.0)
+        best, step, best_loss = np.zeros_like(ridge), np.zeros_like(ridge), np.inf
+        for _ in range(_MAX_PASSES):
+            trial = best + step
+            totals = train.shards.sum(partial(_newton_terms, parameters=trial, classes=train.classes))[0]
+            loss = totals["loss"] + ridge @ trial**2 / 2
+            # The allowance is the rounding error of the sum, which can exceed the gain of a rare level.
+            if loss > best_loss * (1 + 1e-12):
+                step /= 2
+                continue
+            best, best_loss = trial, loss
+            step = -np.linalg.solve(totals["hessian"] + np.diag(ridge), totals["gradient"] + ridge * best)
+            if np.abs(step).max() < _LAST_STEP:
+                *coefficients, intercept = (best + step).tolist()
+                return cls(train.preparation, intercept, dict(zip(names, coefficients, strict=True)))
+        raise ArithmeticError(f"The logistic fit did not converge in {_MAX_PASSES} passes")
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``, the probability of fraud, and ``flagged`` to tidied rows. Works on streams too."""
+        scored = assign(self.preparation.transform(rows), score=f"1 / (1 + exp(-({self._margin})))")
+        return assign(scored, flagged=f"score >= {double(FLAG_PROBABILITY)}")

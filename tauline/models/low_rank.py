@@ -1,0 +1,125 @@
+"""Low-rank completion of the masked outcome matrix, the autoencoder's linear counterpart.
+
+Alternating least squares would normally pass over all units in every iteration. But units that
+share a mask enter both of its steps only through the sum of their outer products, so Spark reads
+the panel once for those sums and once more to project each unit.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tauline.functions.sql import array_of, named
+from tauline.models.inference import network_outputs
+from tauline.models.network import Network
+from tauline.operators.panel.effects import with_effects
+from tauline.operators.panel.features import PeriodScales, destandardize, standardize
+from tauline.operators.panel.spec import DEFAULT_PANEL, PanelSpec
+
+RANK = 3
+# A ridge penalty keeps units with few untreated cells from being extrapolated wildly. The strongest
+# of these is used that costs at most ERROR_TOLERANCE of mean squared error on either side of the product.
+_PENALTIES = tuple(0.1 / 3**step for step in range(16))
+ERROR_TOLERANCE = 2e-4
+_SETTLED = 1e-10
+_MAX_ITERATIONS = 500
+
+
+class _MaskedProblem:
+    """The squared error over untreated cells, in terms of one matrix of products per mask.
+
+    Entry ``k`` along the first axis belongs to the units whose first ``k`` periods are untreated.
+    A *projection* maps such a unit's inputs to its factor scores; *loadings* map scores to periods.
+    """
+
+    def __init__(self, products: np.ndarray, n_units: np.ndarray):
+        self.products = products
+        self.masks = np.tri(len(products), len(products) - 1, -1)
+        self.n_cells = max(1.0, float(n_units @ self.masks.sum(axis=1)))
+
+    def initial(self, rank: int) -> tuple[np.ndarray, np.ndarray]:
+        """Loadings and projections of the best approximation of the zero-filled matrix."""
+        _, vectors = np.linalg.eigh(self.products.sum(axis=0))
+        loadings = vectors[:, -rank:]
+        return loadings, loadings.T * self.masks[:, None, :]
+
+    def best_projections(self, loadings: np.ndarray, penalty: float) -> np.ndarray:
+        seen = loadings.T * self.masks[:, None, :]
+        return np.linalg.pinv(seen @ loadings + penalty * np.eye(loadings.shape[1]), 1e-12, hermitian=True) @ seen
+
+    def _moments(self, projections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per period, over the units untreated in it: scores times scores, and scores times outcome."""
+        with_outcomes = projections @ self.products
+        with_scores = with_outcomes @ projections.transpose(0, 2, 1)
+        return np.einsum("kt,kab->tab", self.masks, with_scores), with_outcomes.sum(axis=0).T
+
+    def best_loadings(self, projections: np.ndarray) -> np.ndarray:
+        squares, crossed = self._moments(projections)
+        return np.einsum("tab,tb->ta", np.linalg.pinv(squares, 1e-12, hermitian=True), crossed)
+
+    def error(self, loadings: np.ndarray, projections: np.ndarray) -> float:
+        squares, crossed = self._moments(projections)
+        fitted = np.einsum("ta,tab,tb->", loadings, squares, loadings)
+        return (np.einsum("ktt->", self.products) - 2 * np.vdot(loadings, crossed) + fitted) / self.n_cells
+
+    def _alternate(self, loadings: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+        error = np.inf
+        for _ in range(_MAX_ITERATIONS):
+            # Unit length fixes the scale of the scores, which gives the penalty its meaning.
+            directions, lengths, _ = np.linalg.svd(loadings, full_matrices=False)
+            projections = self.best_projections(directions * (lengths > 1e-9), penalty)
+            loadings = self.best_loadings(projections)
+            previous, error = error, self.error(loadings, projections)
+            if abs(previous - error) < _SETTLED:
+                break
+        return loadings, projections
+
+    def solve(self, rank: int) -> tuple[np.ndarray, np.ndarray]:
+        start, projections = self.initial(rank)
+        to_beat = self.error(start, projections)
+        for penalty in _PENALTIES:
+            loadings, projections = self._alternate(start, penalty)
+            unpenalized = self.error(loadings, self.best_projections(loadings, 0.0))
+            if self.error(loadings, projections) <= min(unpenalized, to_beat) + ERROR_TOLERANCE:
+                break
+        return loadings, projections
+
+
+def _sum_products(standardized: DataFrame, n_periods: int) -> _MaskedProblem:
+    lines = standardized.selectExpr("n_untreated", "inputs", "posexplode(slice(inputs, 1, n_untreated)) AS (period, x)")
+    sums = named(n_units="count(*)", products=array_of(f"sum(x * inputs[{other}])" for other in range(n_periods)))
+    products, n_units = np.zeros((n_periods + 1, n_periods, n_periods)), np.zeros(n_periods + 1)
+    for line in lines.groupBy("n_untreated", "period").agg(*sums).collect():
+        products[line.n_untreated, line.period], n_units[line.n_untreated] = line.products, line.n_units
+    return _MaskedProblem(products, n_units)
+
+
+@dataclass(frozen=True, eq=False)
+class LowRankModel:
+    """Period ``loadings``, and for each mask the ``projections`` from a unit's inputs to its scores."""
+
+    spec: PanelSpec
+    periods: PeriodScales
+    loadings: np.ndarray
+    projections: np.ndarray
+
+    @classmethod
+    def fit(cls, units: DataFrame, spec: PanelSpec = DEFAULT_PANEL, rank: int = RANK) -> LowRankModel:
+        """Fit on stored ``units``, by squared error over their standardized untreated outcomes."""
+        periods = PeriodScales.fit(units, spec)
+        problem = _sum_products(standardize(periods.attach(units), spec), spec.n_periods)
+        return cls(spec, periods, *problem.solve(rank))
+
+    def predict(self, units: DataFrame) -> DataFrame:
+        """Every cell of ``units`` with ``z``, ``pred_z``, ``pred0`` and ``tau``."""
+        size = self.spec.n_periods
+        linear_maps = {
+            n_untreated: Network((size, size), np.append((self.loadings @ projection).T, np.zeros(size)))
+            for n_untreated, projection in enumerate(self.projections)
+        }
+        standardized = standardize(self.periods.attach(units), self.spec)
+        predicted = standardized.withColumn("predictions", network_outputs(linear_maps, "n_untreated", "inputs"))
+        return with_effects(destandardize(predicted, self.spec))

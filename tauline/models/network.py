@@ -1,0 +1,153 @@
+"""The arithmetic that one task does on a dense ReLU network: a forward pass and a pass of Adam."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+
+# Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
+BETA_1 = 0.9
+BETA_2 = 0.999
+EPSILON = 1e-7
+# Keeps the masked mean defined for a batch without a single observed cell.
+EMPTY_MASK_GUARD = 1e-8
+
+_NEGLIGIBLE = 1e-25
+_STEPS_BETWEEN_FLUSHES = 128
+
+
+class Examples(NamedTuple):
+    """Inputs and targets, with how much each target counts."""
+
+    inputs: np.ndarray
+    targets: np.ndarray
+    weights: np.ndarray
+
+
+Loss = Callable[[np.ndarray, Examples], tuple[float, np.ndarray]]
+
+
+def sigmoid(margin: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margin))
+
+
+def squared_error(outputs: np.ndarray, batch: Examples) -> tuple[float, np.ndarray]:
+    """The mean squared error over targets of weight 1, and its gradient by the outputs."""
+    errors = (outputs - batch.targets) * batch.weights
+    count = float(np.vdot(batch.weights, batch.weights)) + EMPTY_MASK_GUARD
+    return float(np.vdot(errors, errors)) / count, errors * (2 / count)
+
+
+def log_loss(outputs: np.ndarray, batch: Examples) -> tuple[float, np.ndarray]:
+    """The mean weighted log loss of outputs taken as log odds, and its gradient by them."""
+    shares = batch.weights / len(outputs)
+    losses = np.logaddexp(0, outputs) - batch.targets * outputs
+    return float(np.vdot(shares, losses)), shares * (sigmoid(outputs) - batch.targets)
+
+
+def layer_views(sizes: Sequence[int], parameters: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each layer's weight matrix and biases, as views into one flat vector."""
+    layers, start = [], 0
+    for fan_in, fan_out in pairwise(sizes):
+        block = parameters[start : start + (fan_in + 1) * fan_out].reshape(fan_in + 1, fan_out)
+        layers.append((block[:-1], block[-1]))
+        start += block.size
+    return layers
+
+
+def parameter_count(sizes: Sequence[int]) -> int:
+    return sum((fan_in + 1) * fan_out for fan_in, fan_out in pairwise(sizes))
+
+
+def initial_parameters(sizes: Sequence[int], generator: np.random.Generator) -> np.ndarray:
+    """Uniform weights scaled to each layer's size (Glorot and Bengio, 2010), and zero biases."""
+    parameters = np.zeros(parameter_count(sizes), dtype=np.float32)
+    for weights, _ in layer_views(sizes, parameters):
+        bound = math.sqrt(6 / sum(weights.shape))
+        weights[:] = generator.uniform(-bound, bound, weights.shape)
+    return parameters
+
+
+def _activations(layers: Sequence[tuple[np.ndarray, np.ndarray]], inputs: np.ndarray) -> list[np.ndarray]:
+    values = [inputs]
+    for depth, (weights, biases) in enumerate(layers, start=1):
+        value = values[-1].dot(weights)
+        value += biases
+        values.append(value if depth == len(layers) else np.maximum(value, 0, out=value))
+    return values
+
+
+@dataclass(frozen=True, eq=False)
+class Network:
+    """Layer sizes from input to output, and all parameters. Only the last layer is linear."""
+
+    sizes: tuple[int, ...]
+    parameters: np.ndarray
+
+    def forward(self, inputs: np.ndarray) -> np.ndarray:
+        """The outputs for each row of ``inputs``, in double precision."""
+        return _activations(layer_views(self.sizes, self.parameters.astype(np.float64)), inputs)[-1]
+
+
+class Adam:
+    """Mini-batch Adam on a copy of ``state``, whose three rows are the parameters and their moments."""
+
+    def __init__(self, sizes: Sequence[int], loss: Loss, learning_rate: float, state: np.ndarray, steps: int):
+        self.state = state.copy()
+        self.steps = steps
+        self.gradient = np.empty_like(self.state[0])
+        self._loss = loss
+        self._learning_rate = learning_rate
+        self._layers = layer_views(sizes, self.state[0])
+        self._layer_gradients = layer_views(sizes, self.gradient)
+
+    def backpropagate(self, batch: Examples) -> float:
+        """Fill ``gradient`` for one batch and return the batch's loss."""
+        *values, outputs = _activations(self._layers, batch.inputs)
+        loss, delta = self._loss(outputs, batch)
+        ones = np.ones(len(delta), dtype=delta.dtype)
+        for depth in reversed(range(len(values))):
+            by_weights, by_biases = self._layer_gradients[depth]
+            values[depth].T.dot(delta, out=by_weights)
+            ones.dot(delta, out=by_biases)
+            if depth:
+                delta = delta.dot(self._layers[depth][0].T)
+                delta *= np.sign(values[depth])
+        return loss
+
+    def _update(self) -> None:
+        # The moments are kept as undamped sums; their damping is folded into two scalars.
+        parameters, first, second = self.state
+        work = self.gradient
+        self.steps += 1
+        first_scale = (1 - BETA_1) / (1 - BETA_1**self.steps)
+        second_scale = math.sqrt((1 - BETA_2) / (1 - BETA_2**self.steps))
+        first *= BETA_1
+        first += work
+        second *= BETA_2
+        second += np.square(work, out=work)
+        np.sqrt(second, out=work)
+        work += EPSILON / math.sqrt(1 - BETA_2)
+        np.divide(first, work, out=work)
+        work *= self._learning_rate * first_scale / second_scale
+        parameters -= work
+        if self.steps % _STEPS_BETWEEN_FLUSHES == 0:
+            # Moments of inactive nodes decay towards subnormal numbers, which processors handle very slowly.
+            moments = self.state[1:]
+            moments[np.abs(moments) < _NEGLIGIBLE] = 0
+
+    def run_epoch(self, examples: Examples, batch_size: int, generator: np.random.Generator) -> float:
+        """Shuffle, take one step per batch (the last may be short) and return the sum of the batch losses."""
+        order = generator.permutation(len(examples.inputs))
+        inputs, targets, weights = (part[order] for part in examples)
+        total = 0.0
+        for start in range(0, len(order), batch_size):
+            rows = slice(start, start + batch_size)
+            total += self.backpropagate(Examples(inputs[rows], targets[rows], weights[rows]))
+            self._update()
+        return total

@@ -1,0 +1,56 @@
+"""Saving fitted state as plain JSON, which any tool can read and which runs no code when loaded."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import fields, is_dataclass
+from typing import Any, TypeVar, get_args, get_origin, get_type_hints
+
+import numpy as np
+
+from tauline.sources.location import Location
+from tauline.sources.tables import commits, publish_document, read_document
+
+Model = TypeVar("Model")
+
+
+def _to_document(value: Any) -> Any:
+    if is_dataclass(value):
+        return {field.name: _to_document(getattr(value, field.name)) for field in fields(value)}
+    if isinstance(value, dict):
+        return {key: _to_document(item) for key, item in value.items()}
+    if isinstance(value, list | tuple):
+        return [_to_document(item) for item in value]
+    return value.tolist() if isinstance(value, np.ndarray) else value
+
+
+def _from_document(kind: Any, document: Any) -> Any:
+    if is_dataclass(kind):
+        return kind(**{name: _from_document(hint, document[name]) for name, hint in get_type_hints(kind).items()})
+    if get_origin(kind) is dict:
+        return {key: _from_document(get_args(kind)[1], item) for key, item in document.items()}
+    if get_origin(kind) in (list, tuple):
+        return get_origin(kind)(_from_document(get_args(kind)[0], item) for item in document)
+    return np.array(document) if kind is np.ndarray else document
+
+
+def save_model(model: Any, location: Location) -> None:
+    """Publish a fitted model or encoder, replacing the one at ``location``."""
+    publish_document({"kind": type(model).__name__, "state": _to_document(model)}, location)
+
+
+def load_model(kind: type[Model], location: Location) -> Model:
+    """Read back what :func:`save_model` last wrote to ``location``."""
+    document = read_document(location)
+    if document["kind"] != kind.__name__:
+        raise TypeError(f"{location.path} holds a {document['kind']}, not a {kind.__name__}")
+    return _from_document(kind, document["state"])
+
+
+def fit_once(kind: type[Model], location: Location, fit: Callable[[], Model]) -> Model:
+    """The model saved at ``location``; if there is none yet, ``fit`` it and save it there."""
+    if commits(location):
+        return load_model(kind, location)
+    model = fit()
+    save_model(model, location)
+    return model

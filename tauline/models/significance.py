@@ -1,0 +1,121 @@
+"""Whether the neural classifier's lead over the logistic baseline is more than noise.
+
+Two things could be luck. *Sampling noise* is which customers landed in the test set; it is
+estimated from paired per-row differences (DeLong et al., 1988) summed per customer (Obuchowski,
+1997). *Training noise* is the spread among networks that differ only in their seed.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from functools import reduce
+from statistics import NormalDist, fmean, stdev
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from tauline.functions.sql import double, local_frame, named
+from tauline.models.fraud_networks import NeuralClassifier
+from tauline.models.labelled import ClassCounts
+from tauline.models.linear import LogisticClassifier
+from tauline.operators.metrics import roc_points
+from tauline.operators.skew import lookup
+from tauline.sources.scratch import checkpoint
+
+NETWORK_SEEDS = 5
+CONFIDENCE = 0.95
+
+SIGNIFICANCE_SCHEMA = (
+    "metric string, n_test bigint, n_test_fraud bigint, n_networks int, logistic double, neural double, gain double,"
+    " sampling_error double, training_deviation double, lo double, hi double, p_value double, verdict string"
+)
+
+
+class _Metric(NamedTuple):
+    """A metric as the class means of a per-row ``credit``, weighted by ``shares`` (legitimate, fraud).
+
+    ``influence`` says how strongly the rows of each class move it. For the ROC area both class
+    means are the whole area, and each class adds its full noise.
+    """
+
+    credit: str
+    shares: tuple[float, float]
+    influence: tuple[float, float]
+
+
+_METRICS = {
+    "auc": _Metric("placement", (0.5, 0.5), (1.0, 1.0)),
+    "balanced_accuracy": _Metric("correct", (0.5, 0.5), (0.5, 0.5)),
+    "recall": _Metric("correct", (0.0, 1.0), (0.0, 1.0)),
+    "specificity": _Metric("correct", (1.0, 0.0), (1.0, 0.0)),
+}
+
+
+def _row_credits(test: DataFrame, models: Sequence, classes: ClassCounts) -> DataFrame:
+    """Per model and row: whether its flag is ``correct``, and the share of the other class that it beats."""
+    scored = (
+        model.transform(test).selectExpr(f"{number} AS model", "customer_id", "fraud", "score", "flagged")
+        for number, model in enumerate(models)
+    )
+    scores = checkpoint(reduce(DataFrame.unionByName, scored))
+    placements = roc_points(scores, ["model"], "score", "fraud").select(
+        "model",
+        *named(
+            score="threshold",
+            if_fraud=f"1 - (fp - n_negative / 2D) / {classes.legitimate}",
+            if_legitimate=f"(tp - n_positive / 2D) / {classes.fraud}",
+        ),
+    )
+    credits = named(placement="if(fraud = 1, if_fraud, if_legitimate)", correct="double(flagged = (fraud = 1))")
+    return lookup(scores, checkpoint(placements), ["model", "score"]).select("model", "customer_id", "fraud", *credits)
+
+
+def _sampling_errors(credits: DataFrame, means: dict, n_networks: int, classes: ClassCounts) -> dict[str, float | None]:
+    """The standard error of each metric's gain when whole customers are what is sampled."""
+    contrast = f"if(model = 0, -1D, {double(1 / n_networks)})"
+
+    def influence(metric: _Metric) -> str:
+        by_label = []
+        for label, size in enumerate((classes.legitimate, classes.fraud)):
+            baseline, *networks = (means[model, label][metric.credit] for model in range(n_networks + 1))
+            centred = f"{metric.credit} - if(model = 0, {double(baseline)}, {double(fmean(networks))})"
+            by_label.append(f"({centred}) * {double(metric.influence[label] / size)}")
+        return f"sum({contrast} * if(fraud = 0, {', '.join(by_label)}))"
+
+    customers = credits.groupBy("customer_id").agg(*named(**{name: influence(each) for name, each in _METRICS.items()}))
+    errors = {name: f"sqrt(sum({name} * {name}) * try_divide(count(*), count(*) - 1))" for name in _METRICS}
+    return customers.agg(*named(**errors)).first().asDict()
+
+
+def _judge(gain: float, sampling_error: float | None, training_deviation: float) -> tuple:
+    """``lo, hi, p_value, verdict`` for the gain to expect from one newly trained network."""
+    if sampling_error is None:
+        return None, None, None, "too few customers"
+    noise = math.hypot(sampling_error, training_deviation)
+    margin = NormalDist().inv_cdf((1 + CONFIDENCE) / 2) * noise
+    p_value = 2 * NormalDist().cdf(-abs(gain) / noise) if noise else float(gain == 0)
+    verdict = "neural better" if gain > margin else "logistic better" if gain < -margin else "no clear difference"
+    return gain - margin, gain + margin, p_value, verdict
+
+
+def gain_significance(test: DataFrame, logistic: LogisticClassifier, networks: Sequence[NeuralClassifier]) -> DataFrame:
+    """One row per metric, comparing two or more ``networks`` with the baseline on stored held-out rows."""
+    classes = ClassCounts.of(test)
+    if not classes.has_both:
+        return local_frame(test.sparkSession, SIGNIFICANCE_SCHEMA)
+    models = [logistic, *networks]
+    credits = _row_credits(test, models, classes)
+    class_means = credits.groupBy("model", "fraud").agg(*named(placement="avg(placement)", correct="avg(correct)"))
+    means = {(row.model, row.fraud): row for row in class_means.collect()}
+    errors = _sampling_errors(credits, means, len(networks), classes)
+
+    rows = []
+    for name, metric in _METRICS.items():
+        baseline, *neural = (
+            sum(share * means[model, label][metric.credit] for label, share in enumerate(metric.shares))
+            for model in range(len(models))
+        )
+        noise = (fmean(neural) - baseline, errors[name], stdev(neural))
+        rows.append((name, classes.total, classes.fraud, len(networks), baseline, fmean(neural), *noise, *_judge(*noise)))
+    return local_frame(test.sparkSession, SIGNIFICANCE_SCHEMA, rows)

@@ -1,0 +1,15 @@
+"""Identity of a computation, so that saved progress is only reused for the same work."""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import DataFrame
+
+
+def fingerprint(frame: DataFrame, *settings: object) -> str:
+    """A short name for a set of distinct rows, in any order, together with the ``repr`` of settings."""
+    # The hash skips nulls, so the null flags keep (null, x) apart from (x, null).
+    fields = ", ".join(f"`{name}`, isnull(`{name}`)" for name in frame.columns)
+    content = tuple(frame.selectExpr("count(*)", f"bit_xor(xxhash64({fields}))").first())
+    return hashlib.sha256(repr((content, settings)).encode()).hexdigest()[:20]

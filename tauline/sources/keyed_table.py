@@ -1,0 +1,78 @@
+"""Updates and inserts on a Parquet table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tauline.operators.reshape import latest_per_key
+from tauline.operators.skew import lookup
+from tauline.sources.location import Location
+from tauline.sources.tables import SNAPSHOT, commit_rows, commits, publish
+
+_CHANGES = "changes"
+
+
+class KeyedTable:
+    """A table in which, for each key, the row with the greatest version wins.
+
+    A merge writes only the changed rows, and :meth:`read` lays them over the last snapshot.
+    Since the version alone decides, merges may be repeated or come in any order. Rows of the
+    snapshot whose version is null lose against any change, and may repeat a key until then.
+    Once ``max_pending`` merges have piled up they are folded into a new snapshot.
+    """
+
+    def __init__(
+        self, location: Location, schema: str, keys: Sequence[str], version: Sequence[str], max_pending: int = 32
+    ):
+        self.location = location
+        self.schema = schema
+        self.keys = list(keys)
+        self.version = list(version)
+        self.max_pending = max_pending
+
+    def exists(self) -> bool:
+        return bool(commits(self.location))
+
+    def create(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the table's first content, unless the table exists already."""
+        if not self.exists():
+            publish(rows, self.location)
+
+    def merge(self, changes: DataFrame) -> None:
+        """Update or insert ``changes``, whose versions must not be null."""
+        commit_rows(changes, self.location, _CHANGES)
+        if len(self._paths()[1]) >= self.max_pending:
+            self.compact()
+
+    def compact(self) -> DataFrame:
+        """Fold the pending changes into a new snapshot and return its rows."""
+        return publish(self.read(), self.location)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        snapshot_paths, change_paths = self._paths()
+        snapshot, changes = self._scan(snapshot_paths), self._scan(change_paths)
+        if not change_paths:
+            return snapshot
+        if not snapshot_paths:
+            return latest_per_key(changes, self.keys, self.version)
+        changed_keys = changes.select(*self.keys)
+        untouched = lookup(snapshot, changed_keys, self.keys, "left_anti")
+        contenders = snapshot.dropna(subset=self.version).join(changed_keys, self.keys, "left_semi")
+        winners = latest_per_key(changes.unionByName(contenders), self.keys, self.version)
+        return winners.unionByName(untouched)
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        return self.location.spark.read.schema(self.schema).parquet(*paths)
+
+    def _paths(self) -> tuple[list[str], list[str]]:
+        """The last snapshot, if any, and the changes merged since."""
+        snapshot, changes = [], []
+        for commit in commits(self.location):
+            if commit.label == SNAPSHOT:
+                snapshot, changes = [commit.folder.path], []
+            else:
+                changes.append(commit.folder.path)
+        return snapshot, changes

@@ -1,0 +1,48 @@
+"""Paths on whatever storage the session can reach: local disks, HDFS or an object store."""
+
+from __future__ import annotations
+
+from contextlib import closing
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder, resolved through the Hadoop file systems that Spark itself uses."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
+    def glob(self, pattern: str) -> list[str]:
+        """Full paths below this folder that match ``pattern``."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
+        return [match.getPath().toString() for match in matches or ()]
+
+    def read_bytes(self) -> bytes:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def create(self, content: bytes) -> None:
+        """Write a new small file; fails rather than replace an existing one."""
+        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
+            stream.write(content)

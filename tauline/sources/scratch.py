@@ -1,0 +1,57 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+A result that several actions read is stored once. Because the folder is shared, the result
+survives the loss of any executor, and nothing has to be unpersisted afterwards.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tauline.sources.location import Location
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The session's checkpoint folder. Only a single-machine session may go without naming one."""
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not path:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        path = tempfile.mkdtemp(prefix="tauline-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
+    return Location(spark, path)
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> Location:
+    """An unused path in the shared folder, filed under the running application."""
+    return shared_folder(spark) / f"tauline-{spark.sparkContext.applicationId}" / f"{purpose}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, path: str | None) -> Location:
+    """A job's output folder: the one named, or a fresh one in the shared folder."""
+    return fresh_folder(spark, "output") if path is None else Location(spark, str(path))
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into Parquet, so later passes read only the columns they need."""
+    spark = frame.sparkSession
+    path = fresh_folder(spark, "table").path
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once, keeping its partitions and their order.
+
+    Cheaper to set up than :func:`materialize` but stored row by row, so it suits narrow or
+    already aggregated results.
+    """
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()

@@ -1,0 +1,122 @@
+"""Results that readers only ever see whole.
+
+Every write goes to a new numbered folder, such as ``labels/000002-snapshot``, and counts from
+the moment its ``_SUCCESS`` marker appears. A job that stops half way therefore leaves the earlier
+content readable, and a rerun replaces that content without deleting a file.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from collections.abc import Callable
+from typing import Any, NamedTuple
+
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from tauline.sources.location import Location
+
+SNAPSHOT = "snapshot"
+_MARKER = "_SUCCESS"
+_FOLDER_NAME = re.compile(r"(\d{6,})-(\w+)")
+
+
+class Commit(NamedTuple):
+    """One finished write."""
+
+    number: int
+    label: str
+    folder: Location
+
+
+def commits(location: Location) -> list[Commit]:
+    """The finished writes under ``location``, oldest first."""
+    names = (path.split("/")[-2] for path in location.glob(f"*/{_MARKER}"))
+    matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
+    return sorted(Commit(int(match[1]), match[2], location / match[0]) for match in matches)
+
+
+def _next_folder(location: Location, label: str) -> Location:
+    names = (path.split("/")[-1] for path in location.glob("*"))
+    taken = (int(match[1]) for match in map(_FOLDER_NAME.fullmatch, names) if match)
+    return location / f"{max(taken, default=0) + 1:06d}-{label}"
+
+
+def _writer(frame: DataFrame) -> DataFrameWriter:
+    return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def commit_rows(frame: DataFrame, location: Location, label: str) -> DataFrame:
+    """Write ``frame`` as the next commit under ``location`` and return the written rows."""
+    path = _next_folder(location, label).path
+    _writer(frame).parquet(path)
+    return location.spark.read.schema(frame.schema).parquet(path)
+
+
+def current_folder(location: Location) -> Location:
+    """The folder that holds the content last published under ``location``."""
+    snapshots = [commit for commit in commits(location) if commit.label == SNAPSHOT]
+    if not snapshots:
+        raise FileNotFoundError(f"Nothing has been published under {location.path}")
+    return snapshots[-1].folder
+
+
+def publish(frame: DataFrame, location: Location) -> DataFrame:
+    """Replace the Parquet table at ``location`` and return the written rows."""
+    return commit_rows(frame, location, SNAPSHOT)
+
+
+def read_published(location: Location) -> DataFrame:
+    """The current rows of a table written by :func:`publish`."""
+    return location.spark.read.parquet(current_folder(location).path)
+
+
+def publish_csv(frame: DataFrame, location: Location) -> DataFrame:
+    """Replace the CSV export at ``location`` and read it back, checking the header of each file."""
+    path = _next_folder(location, SNAPSHOT).path
+    _writer(frame).csv(path, header=True, escape='"')
+    reader = location.spark.read.schema(frame.schema)
+    return reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+
+
+def publish_file(content: bytes, location: Location, name: str) -> None:
+    """Replace the small file ``name`` kept under ``location``."""
+    folder = _next_folder(location, SNAPSHOT)
+    (folder / name).create(content)
+    (folder / _MARKER).create(b"")
+
+
+def publish_document(document: Any, location: Location) -> None:
+    """Replace the JSON document at ``location``."""
+    publish_file(json.dumps(document).encode(), location, "document.json")
+
+
+def read_document(location: Location) -> Any:
+    """The current content of a document written by :func:`publish_document`."""
+    return json.loads((current_folder(location) / "document.json").read_bytes())
+
+
+class BatchTable:
+    """An append-only table made of numbered batches, each of which counts exactly once.
+
+    Writing a batch again, as a restarted job does, replaces the earlier attempt.
+    """
+
+    def __init__(self, location: Location, schema: str):
+        self.location = location
+        self.schema = schema
+
+    def _folders(self) -> dict[int, Location]:
+        return {int(commit.label.removeprefix("batch_")): commit.folder for commit in commits(self.location)}
+
+    def batch_ids(self) -> list[int]:
+        return sorted(self._folders())
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store ``rows`` as batch ``batch_id`` and return the written rows."""
+        return commit_rows(rows, self.location, f"batch_{batch_id}")
+
+    def read(self, wanted: Callable[[int], bool] = lambda batch_id: True) -> DataFrame:
+        """The rows of all batches, or of those whose id is ``wanted``."""
+        paths = [folder.path for batch_id, folder in self._folders().items() if wanted(batch_id)]
+        return self.location.spark.read.schema(self.schema).parquet(*paths)
