@@ -92,9 +92,9 @@ def start_stream(
 
 
 def maintain_table(aggregates: DataFrame, keys: Sequence[str], output: Location, interval: str | None) -> StreamJob:
-    """Keep the table ``result`` equal to a streaming aggregate, writing only the keys that change."""
+    """Keep the table ``current`` equal to a streaming aggregate, writing only the keys that change."""
     schema = f"{aggregates.schema.toDDL()}, batch_id bigint"
-    table = KeyedTable(output / "result", schema, keys, version=["batch_id"])
+    table = KeyedTable(output / "current", schema, keys, version=["batch_id"])
 
     def store(changed: DataFrame, batch_id: int) -> None:
         table.merge(assign(changed, batch_id=f"{batch_id}L"))
