@@ -4,17 +4,32 @@ Spark orders NaN above every number and lets it poison averages, so NaN and the
 turned into null before any statistic sees them.
 """
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
+
 UNKNOWN = "unknown"
 
 
+def _below_infinity(number: str) -> str:
+    return f"abs(double({number})) < double('Infinity')"
+
+
 def is_finite(number: str) -> str:
     """True for an ordinary number; false for null, NaN and the infinities."""
-    return f"({number} IS NOT NULL AND abs(double({number})) < double('Infinity'))"
+    return f"({number} IS NOT NULL AND {_below_infinity(number)})"
 
 
 def finite_or_null(number: str) -> str:
     """The number as a double, or null if it is not finite."""
-    return f"if({is_finite(number)}, double({number}), NULL)"
+    return f"if({_below_infinity(number)}, double({number}), NULL)"
+
+
+def finite_values(frame: DataFrame, columns: Sequence[str]) -> list[str]:
+    """:func:`finite_or_null` for many columns, without the test where the type makes it needless."""
+    is_integral = {field.name: isinstance(field.dataType, IntegralType) for field in frame.schema}
+    return [f"double({name})" if is_integral[name] else finite_or_null(name) for name in columns]
 
 
 def is_blank(text: str) -> str:

@@ -3,10 +3,3 @@
 Spark partitions the rows, NumPy does the matrix arithmetic inside each task, and only sums the
 size of the model are ever collected.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -18,6 +18,7 @@ Sums = dict[str, np.ndarray]
 # The most partial results that one task, or the final collection, has to add up for a group.
 FAN_IN = 64
 
+_CHUNK_ROWS = 2048
 _PARTIAL_SCHEMA = "group_id bigint, part bigint, sums binary"
 
 
@@ -34,12 +35,19 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def row_chunks(matrix: np.ndarray) -> Iterator[np.ndarray]:
+    """The matrix in pieces whose intermediate results stay in a core's cache."""
+    return (matrix[start : start + _CHUNK_ROWS] for start in range(0, len(matrix), _CHUNK_ROWS))
+
+
 def _add_up(terms: Iterable[tuple[int, Sums]]) -> dict[int, Sums]:
     totals: dict[int, Sums] = {}
     for group, sums in terms:
-        total = totals.setdefault(group, {})
-        for name, value in sums.items():
-            total[name] = total.get(name, 0.0) + np.asarray(value, dtype=np.float64)
+        if group in totals:
+            for name, value in sums.items():
+                totals[group][name] += value
+        else:
+            totals[group] = {name: np.array(value, dtype=np.float64) for name, value in sums.items()}
     return totals
 
 
@@ -52,15 +60,17 @@ def _add_partials(partials: pa.Table) -> dict[int, Sums]:
     return _add_up((row["group_id"], pickle.loads(row["sums"])) for row in partials.sort_by("part").to_pylist())
 
 
-def sum_by_group(frame: DataFrame, terms: Callable[[pa.RecordBatch], Iterable[tuple[int, Sums]]]) -> dict[int, Sums]:
-    """Add up the ``(group, arrays)`` terms of all batches of a stored table, for a few groups.
+def sum_by_group(
+    frame: DataFrame, terms: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[int, Sums]]]
+) -> dict[int, Sums]:
+    """Add up, for a few groups, the ``(group, arrays)`` terms of each partition of a stored table.
 
     Each task adds its own terms, and a tree of shuffles adds the tasks' results, so the memory
     needed anywhere is the same for ten partitions as for a million.
     """
 
     def add_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group, sums in _add_up(term for batch in batches for term in terms(batch)).items():
+        for group, sums in _add_up(terms(batches)).items():
             yield _partial(group, TaskContext.get().partitionId(), sums)
 
     def add_siblings(partials: pa.Table) -> pa.Table:

@@ -10,28 +10,24 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tauline.functions.sql import local_frame, named, string_array
-from tauline.functions.values import is_finite
+from tauline.functions.sql import local_frame, named
 from tauline.models.inference import network_outputs
-from tauline.models.network import EMPTY_MASK_GUARD, Examples, Network, layer_views, parameter_count, squared_error
+from tauline.models.local_training import Task
+from tauline.models.network import EMPTY_MASK_GUARD, Examples, Network, squared_error
 from tauline.models.shards import pack_shards
-from tauline.models.training import Fit, Task, TrainingSettings, train_network
+from tauline.models.training import Fit, TrainingSettings, train_network
 from tauline.operators.panel.effects import with_effects
 from tauline.operators.panel.features import PanelFeatures, destandardize
 from tauline.sources.location import Location
 
-STORED_LAYERS = 4
-MAX_STORED_WEIGHTS = 1_000_000
-
 
 def completion_task(features: PanelFeatures) -> Task:
     """Reproduce the untreated outcomes. Both they and the mask lead the feature vector."""
     n_periods = features.spec.n_periods
 
-    def examples(matrix: np.ndarray) -> Examples:
-        return Examples(matrix, matrix[:, :n_periods], matrix[:, n_periods : 2 * n_periods])
+    def examples(rows: np.ndarray) -> Examples:
+        return Examples(rows, rows[..., :n_periods].copy(), rows[..., n_periods : 2 * n_periods].copy())
 
     return Task("completion", len(features.names), n_periods, squared_error, examples)
 
@@ -60,8 +56,8 @@ def train_autoencoder(
         with pack_shards(rows, "unit_id", "features", n_units, task.n_inputs) as shards:
             fit = train_network(shards, task, settings, progress)
     else:
-        fit = Fit.start(np.zeros(parameter_count(task.sizes(settings))))
-    return PanelAutoencoder(features, fit.network(task, settings)), fit
+        fit = Fit.start(settings.sizes(task), settings.seed)
+    return PanelAutoencoder(features, fit.network), fit
 
 
 def epoch_history(spark: SparkSession, fit: Fit) -> DataFrame:
@@ -85,37 +81,3 @@ def masked_loss(cells: DataFrame) -> DataFrame:
 
     losses = named(n_cells="count(*)", loss=mean_square("z - pred_z"), baseline_loss=mean_square("z"))
     return cells.where("NOT treated_post").agg(*losses)
-
-
-def _usable_weights(weights: DataFrame, features: PanelFeatures, n_layers: int) -> list:
-    known_input = F.array_contains(string_array(["bias", *features.names]), F.col("input_name"))
-    usable = weights.where(f"layer BETWEEN 1 AND {n_layers} AND {is_finite('weight')}").where(F.expr("layer > 1") | known_input)
-    rows = usable.select("layer", "node", "input_name", "weight").take(MAX_STORED_WEIGHTS + 1)
-    if len(rows) > MAX_STORED_WEIGHTS:
-        raise ValueError(f"A stored network may have at most {MAX_STORED_WEIGHTS} weights")
-    return rows
-
-
-def from_weight_table(weights: DataFrame, features: PanelFeatures, n_layers: int = STORED_LAYERS) -> PanelAutoencoder:
-    """Bind a network stored as ``layer, node, input_name, weight`` to a panel's features by name.
-
-    An input is ``bias``, a feature (layer 1) or ``h_<node>`` of the layer before, and the nodes of
-    the last layer are the periods. Whatever is absent, unknown or not finite counts as 0.
-    """
-    rows = _usable_weights(weights, features, n_layers)
-    nodes = [sorted({row.node for row in rows if row.layer == layer}) for layer in range(1, n_layers)]
-    nodes.append(features.spec.periods)
-    names = [features.names, *([f"h_{node}" for node in layer] for layer in nodes)]
-    places = [{name: place for place, name in enumerate(layer)} for layer in names]
-
-    sizes = tuple(map(len, names))
-    parameters = np.zeros(parameter_count(sizes))
-    layers = layer_views(sizes, parameters)
-    for layer, node, input_name, weight in rows:
-        matrix, biases = layers[layer - 1]
-        source, target = places[layer - 1].get(input_name), places[layer].get(f"h_{node}")
-        if target is not None and input_name == "bias":
-            biases[target] = weight
-        elif target is not None and source is not None:
-            matrix[source, target] = weight
-    return PanelAutoencoder(features, Network(sizes, parameters))

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
+import math
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from tauline.functions.sql import assign, double
+from tauline.functions.sql import double
 from tauline.models.inference import row_score
-from tauline.models.labelled import FLAG_PROBABILITY, LabelledShards
+from tauline.models.labelled import CompactLayout, LabelledShards
+from tauline.models.local_training import Task
 from tauline.models.network import Examples, Network, log_loss, sigmoid, squared_error
-from tauline.models.training import Task, TrainingSettings, train_network, train_networks
-from tauline.operators.quantiles import exact_quantiles
+from tauline.models.scoring import TransactionModel
+from tauline.models.training import TrainingSettings, train_network, train_networks
+from tauline.operators.quantiles import exact_quantile
 from tauline.operators.transactions.preparation import Preparation
 from tauline.sources.location import Location
 from tauline.sources.scratch import checkpoint
 
+# These small networks settle within a few thousand steps, so large data needs only a few epochs.
 CLASSIFIER_TRAINING = TrainingSettings(
-    hidden=(32, 16), learning_rate=0.002, batch_size=128, epochs=12, patience=4, max_epochs_per_sync=4
+    hidden=(32, 16), learning_rate=0.002, batch_size=128, epochs=15, enough_steps=2500, max_epochs_per_sync=5
 )
 DETECTOR_TRAINING = TrainingSettings(
-    hidden=(32, 10, 32), learning_rate=0.005, batch_size=128, epochs=18, patience=6, steps_per_sync=1500, max_epochs_per_sync=6
+    hidden=(32, 10, 32), learning_rate=0.005, batch_size=128, epochs=40, enough_steps=3000, max_epochs_per_sync=14
 )
 # The detector flags errors above this quantile of the errors on its own training rows.
 ANOMALY_QUANTILE = 0.95
@@ -33,30 +37,41 @@ def fraud_probability(network: Network, features: np.ndarray) -> np.ndarray:
 
 
 def reconstruction_error(network: Network, features: np.ndarray) -> np.ndarray:
-    return np.square(network.forward(features) - features).mean(axis=1)
+    errors = network.forward(features) - features
+    return np.einsum("ij,ij->i", errors, errors) / errors.shape[1]
+
+
+def _score_column(
+    score: Callable[[Network, np.ndarray], np.ndarray], network: Network, preparation: Preparation
+) -> Column:
+    layout = CompactLayout.of(preparation)
+    return row_score(lambda compact: score(network, layout.expand(compact)), layout.vector)
 
 
 @dataclass(frozen=True)
-class NeuralClassifier:
+class NeuralClassifier(TransactionModel):
     """A feed-forward network for the log odds of fraud, trained with balanced class weights."""
 
-    preparation: Preparation
     network: Network
 
     @classmethod
     def fit_several(
-        cls, train: LabelledShards, count: int, settings: TrainingSettings = CLASSIFIER_TRAINING, progress: Location | None = None
+        cls,
+        train: LabelledShards,
+        count: int,
+        settings: TrainingSettings = CLASSIFIER_TRAINING,
+        progress: Location | None = None,
     ) -> list[NeuralClassifier]:
         """Train ``count`` networks that differ only in their starting weights and batch order."""
-        classes = train.classes
+        layout, classes = train.layout, train.classes
 
-        def examples(matrix: np.ndarray) -> Examples:
-            labels = matrix[:, -1:]
-            return Examples(matrix[:, :-1], labels, classes.balanced_weights(labels))
+        def examples(rows: np.ndarray) -> Examples:
+            labels = rows[..., -1:].copy()
+            return Examples(layout.expand(rows), labels, classes.balanced_weights(labels))
 
-        task = Task("classifier", len(train.preparation.names), 1, log_loss, examples)
+        task = Task("classifier", layout.n_features, 1, log_loss, examples)
         fits = train_networks(train.shards, dict.fromkeys(range(count), 0), task, settings, progress)
-        return [cls(train.preparation, fit.network(task, settings)) for fit in fits.values()]
+        return [cls(train.preparation, fit.network) for fit in fits.values()]
 
     @classmethod
     def fit(
@@ -64,27 +79,26 @@ class NeuralClassifier:
     ) -> NeuralClassifier:
         return cls.fit_several(train, 1, settings, progress)[0]
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of fraud, and ``flagged`` to tidied rows."""
-        score = row_score(partial(fraud_probability, self.network), "features")
-        scored = self.preparation.transform(rows).withColumn("score", score)
-        return assign(scored, flagged=f"score >= {double(FLAG_PROBABILITY)}")
+    def score(self) -> Column:
+        """The probability of fraud."""
+        return _score_column(fraud_probability, self.network, self.preparation)
 
 
-def _legitimate_examples(matrix: np.ndarray) -> Examples:
-    features = matrix[matrix[:, -1] == 0, :-1]
-    return Examples(features, features, np.ones_like(features))
+def _reconstruction_task(layout: CompactLayout) -> Task:
+    def examples(rows: np.ndarray) -> Examples:
+        features = np.ascontiguousarray(layout.expand(rows))
+        return Examples(features, features, np.ones_like(features))
 
+    def legitimate(matrix: np.ndarray) -> np.ndarray:
+        return matrix[matrix[:, -1] == 0]
 
-def _with_error(rows: DataFrame, preparation: Preparation, network: Network) -> DataFrame:
-    return preparation.transform(rows).withColumn("score", row_score(partial(reconstruction_error, network), "features"))
+    return Task("detector", layout.n_features, layout.n_features, squared_error, examples, legitimate)
 
 
 @dataclass(frozen=True)
-class AnomalyDetector:
+class AnomalyDetector(TransactionModel):
     """An autoencoder that has only seen legitimate transactions, and so rebuilds odd ones badly."""
 
-    preparation: Preparation
     network: Network
     threshold: float
 
@@ -98,17 +112,16 @@ class AnomalyDetector:
         progress: Location | None = None,
     ) -> AnomalyDetector:
         """Train on the legitimate rows of ``train``, which was packed from ``train_rows``."""
-        width = len(train.preparation.names)
-        if min(settings.hidden, default=width) >= width:
-            raise ValueError(f"Some hidden layer must be narrower than the {width} features")
-        task = Task("detector", width, width, squared_error, _legitimate_examples)
-        network = train_network(train.shards, task, settings, progress).network(task, settings)
-
-        errors = checkpoint(_with_error(train_rows.where("fraud = 0"), train.preparation, network).select("score"))
-        errors = errors.selectExpr("'error' AS series", "score AS value", "1L AS n")
-        (threshold,) = exact_quantiles(errors, [quantile])["error"]
-        return cls(train.preparation, network, threshold)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, the mean squared reconstruction error, and ``flagged`` to tidied rows."""
-        return assign(_with_error(rows, self.preparation, self.network), flagged=f"score > {double(self.threshold)}")
+        task = _reconstruction_task(train.layout)
+        if min(settings.sizes(task)) == task.n_inputs:
+            raise ValueError(f"Some hidden layer must be narrower than the {task.n_inputs} features")
+        detector = cls(train.preparation, train_network(train.shards, task, settings, progress).network, math.inf)
+        errors = checkpoint(detector.transform(train_rows.where("fraud = 0")).select("score"))
+        return replace(detector, threshold=exact_quantile(errors, "score", quantile))
+
+    def score(self) -> Column:
+        """The mean squared difference between a row's features and their reconstruction."""
+        return _score_column(reconstruction_error, self.network, self.preparation)
+
+    def flag(self, score: str) -> str:
+        return f"{score} > {double(self.threshold)}"

@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tauline.functions.sql import assign, local_frame
-from tauline.models.arrays import Sums
+from tauline.models.arrays import Sums, row_chunks
 from tauline.models.fraud_networks import AnomalyDetector, NeuralClassifier, fraud_probability, reconstruction_error
-from tauline.models.labelled import FLAG_PROBABILITY, ClassCounts, pack_labelled
+from tauline.models.labelled import ClassCounts, CompactLayout, pack_labelled
+from tauline.models.scoring import FLAG_PROBABILITY
 from tauline.models.shards import Shard
-from tauline.operators.transactions.preparation import Preparation
 
 SHUFFLES = 3
 SEED = 42
 
-_MEASURES = "model string, variable string, n_rows bigint, auc double, auc_drop double, score_shift double, flags_changed double"
+_MEASURES = (
+    "model string, variable string, n_rows bigint, auc double, auc_drop double, score_shift double,"
+    " flags_changed double"
+)
 IMPORTANCE_SCHEMA = f"{_MEASURES}, driver_rank int"
 
 
-def _variable_columns(preparation: Preparation) -> dict[str, list[int]]:
-    """The feature columns of each variable. A category's indicators move together, so rows stay possible."""
-    columns: dict[str, list[int]] = {}
-    for place, name in enumerate(preparation.names):
-        columns.setdefault(name.partition("=")[0], []).append(place)
-    return columns
+class _Scorer(NamedTuple):
+    score: Callable[[np.ndarray], np.ndarray]
+    is_flagged: Callable[[np.ndarray], np.ndarray]
 
 
 def _ordered_pairs(scores: np.ndarray, is_fraud: np.ndarray) -> float:
@@ -36,21 +37,25 @@ def _ordered_pairs(scores: np.ndarray, is_fraud: np.ndarray) -> float:
     return sum(np.searchsorted(legitimate, scores[is_fraud], side).sum() for side in ("left", "right")) / 2
 
 
-def _shuffle_terms(shard: Shard, scorers: list, variables: list[list[int]], shuffles: int) -> Iterator[tuple[int, Sums]]:
-    features, is_fraud = shard.matrix[:, :-1].astype(np.float64), shard.matrix[:, -1] == 1
-    orders = [np.random.default_rng([SEED, shard.index, turn]).permutation(len(features)) for turn in range(shuffles)]
-    for model, (score, is_flagged) in enumerate(scorers):
-        intact = score(features)
-        effects = np.zeros((len(variables), 3))
-        for variable, columns in enumerate(variables):
-            shuffled = features.copy()
-            for order in orders:
-                shuffled[:, columns] = features[np.ix_(order, columns)]
-                scores = score(shuffled)
-                flips = np.count_nonzero(is_flagged(scores) != is_flagged(intact))
-                effects[variable] += _ordered_pairs(scores, is_fraud), np.abs(scores - intact).sum(), flips
-        pairs = np.count_nonzero(is_fraud) * np.count_nonzero(~is_fraud)
-        yield model, {"pairs": pairs, "ordered": _ordered_pairs(intact, is_fraud), "effects": effects / shuffles}
+def _shuffle_effects(shard: Shard, layout: CompactLayout, scorer: _Scorer, shuffles: int) -> Sums:
+    """A category is one compact column, so its indicators move together and every row stays possible."""
+
+    def score(rows: np.ndarray) -> np.ndarray:
+        return np.concatenate([scorer.score(layout.expand(chunk)) for chunk in row_chunks(rows)])
+
+    rows, is_fraud = shard.matrix.astype(np.float64), shard.matrix[:, -1] == 1
+    intact = score(rows)
+    effects = np.zeros((len(layout.variables), 3))
+    for turn in range(shuffles):
+        order = np.random.default_rng([SEED, shard.index, turn]).permutation(len(rows))
+        for variable, effect in enumerate(effects):
+            rows[:, variable] = shard.matrix[order, variable]
+            scores = score(rows)
+            rows[:, variable] = shard.matrix[:, variable]
+            flips = np.count_nonzero(scorer.is_flagged(scores) != scorer.is_flagged(intact))
+            effect += _ordered_pairs(scores, is_fraud), np.abs(scores - intact).sum(), flips
+    pairs = np.count_nonzero(is_fraud) * np.count_nonzero(~is_fraud)
+    return {"pairs": pairs, "ordered": _ordered_pairs(intact, is_fraud), "effects": effects / shuffles}
 
 
 def permutation_importance(
@@ -65,19 +70,23 @@ def permutation_importance(
     spark, classes = test.sparkSession, ClassCounts.of(test)
     if not classes.total:
         return local_frame(spark, IMPORTANCE_SCHEMA)
-    variables = _variable_columns(classifier.preparation)
+    layout = CompactLayout.of(classifier.preparation)
     scorers = {
-        "neural": (partial(fraud_probability, classifier.network), partial(np.less_equal, FLAG_PROBABILITY)),
-        "autoencoder": (partial(reconstruction_error, detector.network), partial(np.less, detector.threshold)),
+        "neural": _Scorer(partial(fraud_probability, classifier.network), partial(np.less_equal, FLAG_PROBABILITY)),
+        "autoencoder": _Scorer(partial(reconstruction_error, detector.network), partial(np.less, detector.threshold)),
     }
-    terms = partial(_shuffle_terms, scorers=list(scorers.values()), variables=list(variables.values()), shuffles=shuffles)
+
+    def terms(shards: Iterable[Shard]) -> Iterator[tuple[int, Sums]]:
+        for shard in shards:
+            yield from enumerate(_shuffle_effects(shard, layout, scorer, shuffles) for scorer in scorers.values())
+
     with pack_labelled(test, classifier.preparation, classes) as packed:
         totals = packed.shards.sum(terms)
 
     rows = []
     for model, name in enumerate(scorers):
         pairs, intact = float(totals[model]["pairs"]), float(totals[model]["ordered"])
-        for variable, (ordered, shift, flips) in zip(variables, totals[model]["effects"].tolist(), strict=True):
+        for variable, (ordered, shift, flips) in zip(layout.variables, totals[model]["effects"].tolist(), strict=True):
             areas = (intact / pairs, (intact - ordered) / pairs) if pairs else (None, None)
             rows.append((name, variable, classes.total, *areas, shift / classes.total, flips / classes.total))
     rank = "row_number() OVER (PARTITION BY model ORDER BY auc_drop DESC, score_shift DESC, variable)"

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tauline.models.arrays import to_matrix, to_vectors
+from tauline.models.arrays import row_chunks, to_matrix, to_vectors
 from tauline.models.network import Network
 
 
@@ -29,8 +29,8 @@ def network_outputs(networks: Mapping[int, Network], choice: str, features: str)
     return forward(F.expr(choice), F.expr(features))
 
 
-def row_score(score: Callable[[np.ndarray], np.ndarray], features: str) -> Column:
-    """One number per row from a function of the feature matrix.
+def row_score(score: Callable[[np.ndarray], np.ndarray], vector: str) -> Column:
+    """One number per row, from a function of a matrix of the rows' vectors.
 
     A matrix product may differ in its last bits with a row's place in the batch. Scores are cut
     to single precision so that equal features tie exactly, as thresholds and ranks expect.
@@ -38,6 +38,7 @@ def row_score(score: Callable[[np.ndarray], np.ndarray], features: str) -> Colum
 
     @F.arrow_udf("double")
     def scored(vectors: pa.Array) -> pa.Array:
-        return pa.array(score(to_matrix(vectors)).astype(np.float32).astype(np.float64))
+        scores = np.concatenate([score(chunk) for chunk in row_chunks(to_matrix(vectors))], dtype=np.float32)
+        return pa.array(scores.astype(np.float64))
 
-    return scored(F.expr(features))
+    return scored(F.expr(vector))

@@ -1,19 +1,52 @@
-"""The train rows of the fraud models, packed once for all of them."""
+"""Prepared transactions on their way into tasks, and the train rows packed once for all fraud models."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from tauline.functions.sql import array_of
 from tauline.models.shards import Shards, pack_shards
 from tauline.operators.transactions.preparation import Preparation
 
-# A classifier flags a transaction from this probability on.
-FLAG_PROBABILITY = 0.5
+
+@dataclass(frozen=True)
+class CompactLayout:
+    """Features as one value per variable: each scaled number, then the place of each category's 1.
+
+    Rows are shuffled, cached and sent to Python in this form, whose width does not grow with the
+    number of levels. A task spells out the indicators only for the few rows it is working on.
+    """
+
+    variables: tuple[str, ...]
+    columns: tuple[str, ...]
+    n_numbers: int
+    n_features: int
+
+    @classmethod
+    def of(cls, preparation: Preparation) -> CompactLayout:
+        scales, levels = preparation.encoder.scales, preparation.encoder.levels
+        *starts, n_features = accumulate(map(len, levels.values()), initial=len(scales))
+        # An unseen level points just past the last feature, where expand discards it.
+        places = (f"coalesce({start} + {name}_index, {n_features})" for name, start in zip(levels, starts, strict=True))
+        return cls((*scales, *levels), (*(f"{name}_z" for name in scales), *places), len(scales), n_features)
+
+    @property
+    def vector(self) -> str:
+        """SQL for the compact form of a prepared row."""
+        return array_of(self.columns)
+
+    def expand(self, compact: np.ndarray) -> np.ndarray:
+        """The full features of compact rows; columns after the variables are ignored."""
+        features = np.zeros((*compact.shape[:-1], self.n_features + 1), compact.dtype)
+        features[..., : self.n_numbers] = compact[..., : self.n_numbers]
+        np.put_along_axis(features, compact[..., self.n_numbers : len(self.columns)].astype(np.intp), 1, axis=-1)
+        return features[..., :-1]
 
 
 @dataclass(frozen=True)
@@ -37,22 +70,24 @@ class ClassCounts:
 
     def balanced_weights(self, labels: np.ndarray) -> np.ndarray:
         """Row weights that average 1 and give the rare class as much weight as the common one."""
-        return (self.total / 2 / np.where(labels == 1, self.fraud, self.legitimate)).astype(labels.dtype)
+        return np.where(labels == 1, self.total / 2 / self.fraud, self.total / 2 / self.legitimate).astype(labels.dtype)
 
 
 @dataclass(frozen=True)
 class LabelledShards:
-    """Shards whose rows are the features of ``preparation`` followed by the label."""
+    """Shards whose rows are the compact features of ``preparation`` followed by the label."""
 
     shards: Shards
     preparation: Preparation
+    layout: CompactLayout
     classes: ClassCounts
 
 
 @contextmanager
 def pack_labelled(rows: DataFrame, preparation: Preparation, classes: ClassCounts) -> Iterator[LabelledShards]:
     """Prepare and pack stored clean rows, whose labels ``classes`` counts."""
+    layout = CompactLayout.of(preparation)
+    values = [f"float({column})" for column in (*layout.columns, "fraud")]
     prepared = preparation.stabilized().transform(rows)
-    vector, width = "concat(features, array(double(fraud)))", len(preparation.names) + 1
-    with pack_shards(prepared, "transaction_id", vector, classes.total, width) as shards:
-        yield LabelledShards(shards, preparation, classes)
+    with pack_shards(prepared, "transaction_id", array_of(values), classes.total, len(values)) as shards:
+        yield LabelledShards(shards, preparation, layout, classes)

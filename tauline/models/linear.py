@@ -8,21 +8,25 @@ pass, and the logistic optimum in a handful of Newton steps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-from tauline.functions.sql import assign, double, double_array, local_frame
-from tauline.models.arrays import Sums, sum_by_group, to_matrix
-from tauline.models.labelled import FLAG_PROBABILITY, ClassCounts, LabelledShards
-from tauline.models.network import sigmoid
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tauline.functions.sql import double, double_array, local_frame
+from tauline.models.arrays import Sums, row_chunks, sum_by_group, to_matrix
+from tauline.models.labelled import ClassCounts, CompactLayout, LabelledShards
+from tauline.models.network import log_losses, sigmoid
+from tauline.models.scoring import TransactionModel
 from tauline.models.shards import Shard
 from tauline.operators.transactions.preparation import Preparation
 
+COEFFICIENT_SCHEMA = "feature string, coefficient double, driver_rank int"
+
 # Eigenvalues of the correlation matrix below this are rounding noise around an exact dependency.
 _DEPENDENT = 1e-10
 # Newton's method squares its error, so after a step this small the optimum is reached to about 1e-6.
@@ -31,18 +35,17 @@ _MAX_PASSES = 100
 
 
 @dataclass(frozen=True)
-class _LinearModel:
-    preparation: Preparation
+class _LinearModel(TransactionModel):
     intercept: float
     coefficients: dict[str, float]
 
     @property
     def _margin(self) -> str:
         """SQL for the linear prediction of a prepared row, with one array lookup per category."""
-        encoder = self.preparation.encoder
-        terms = [f"{double(self.coefficients[name])} * {name}_z" for name in encoder.scales if name in self.coefficients]
+        encoder, weights = self.preparation.encoder, self.coefficients
+        terms = [f"{double(weights[name])} * {name}_z" for name in encoder.scales if name in weights]
         for name, levels in encoder.levels.items():
-            effects = double_array(self.coefficients[f"{name}={level}"] for level in levels)
+            effects = double_array(weights[f"{name}={level}"] for level in levels)
             terms.append(f"coalesce(get({effects}, {name}_index), 0D)")
         return " + ".join([double(self.intercept), *terms])
 
@@ -53,12 +56,10 @@ class _LinearModel:
         return local_frame(spark, COEFFICIENT_SCHEMA, [("intercept", self.intercept, None), *rows])
 
 
-COEFFICIENT_SCHEMA = "feature string, coefficient double, driver_rank int"
-
-
-def _second_moments(batch: pa.RecordBatch) -> Iterator[tuple[int, Sums]]:
-    features = to_matrix(batch["features"])
-    yield 0, {"rows": len(features), "sums": features.sum(axis=0), "products": features.T @ features}
+def _second_moments(batches: Iterable[pa.RecordBatch], layout: CompactLayout) -> Iterator[tuple[int, Sums]]:
+    for batch in batches:
+        for features in map(layout.expand, row_chunks(to_matrix(batch[0]))):
+            yield 0, {"rows": len(features), "sums": features.sum(axis=0), "products": features.T @ features}
 
 
 def _shortest_solution(scatter: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -83,7 +84,9 @@ class AmountRegression(_LinearModel):
     @classmethod
     def fit(cls, train: DataFrame, preparation: Preparation) -> AmountRegression:
         """Fit on the stored rows that ``preparation`` was fitted on."""
-        totals = sum_by_group(preparation.transform(train).select("features"), _second_moments)[0]
+        layout = CompactLayout.of(preparation)
+        vectors = preparation.transform(train).selectExpr(f"{layout.vector} AS vector")
+        totals = sum_by_group(vectors, partial(_second_moments, layout=layout))[0]
         means = totals["sums"] / totals["rows"]
         scatter = totals["products"] - np.outer(means, totals["sums"])
 
@@ -95,20 +98,25 @@ class AmountRegression(_LinearModel):
         coefficients = {names[place]: slope for place, slope in zip(others, slopes.tolist(), strict=True)}
         return cls(preparation, float(amount.mean - slopes @ means[others]), coefficients)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, the predicted amount, to tidied rows."""
-        return assign(self.preparation.transform(rows), score=self._margin)
+    def score(self) -> Column:
+        """The predicted amount."""
+        return F.expr(self._margin)
+
+    def flag(self, score: str) -> str:
+        """An amount raises no alerts."""
+        return "boolean(NULL)"
 
 
-def _newton_terms(shard: Shard, parameters: np.ndarray, classes: ClassCounts) -> Iterator[tuple[int, Sums]]:
-    design = shard.matrix.astype(np.float64)
-    labels = design[:, -1].copy()
-    design[:, -1] = 1
-    weights, margins = classes.balanced_weights(labels), design @ parameters
-    chances = sigmoid(margins)
-    curved = design * np.sqrt(weights * chances * (1 - chances))[:, None]
-    loss = weights @ (np.logaddexp(0, margins) - labels * margins)
-    yield 0, {"loss": loss, "gradient": design.T @ (weights * (chances - labels)), "hessian": curved.T @ curved}
+def _newton_terms(
+    shards: Iterable[Shard], parameters: np.ndarray, layout: CompactLayout, classes: ClassCounts
+) -> Iterator[tuple[int, Sums]]:
+    for rows in (chunk.astype(np.float64) for shard in shards for chunk in row_chunks(shard.matrix)):
+        design, labels = np.column_stack([layout.expand(rows), np.ones(len(rows))]), rows[:, -1]
+        weights, margins = classes.balanced_weights(labels), design @ parameters
+        chances = sigmoid(margins)
+        gradient = (weights * (chances - labels)) @ design
+        design *= np.sqrt(weights * chances * (1 - chances))[:, None]
+        yield 0, {"loss": weights @ log_losses(margins, labels), "gradient": gradient, "hessian": design.T @ design}
 
 
 @dataclass(frozen=True)
@@ -123,7 +131,8 @@ class LogisticClassifier(_LinearModel):
         best, step, best_loss = np.zeros_like(ridge), np.zeros_like(ridge), np.inf
         for _ in range(_MAX_PASSES):
             trial = best + step
-            totals = train.shards.sum(partial(_newton_terms, parameters=trial, classes=train.classes))[0]
+            terms = partial(_newton_terms, parameters=trial, layout=train.layout, classes=train.classes)
+            totals = train.shards.sum(terms)[0]
             loss = totals["loss"] + ridge @ trial**2 / 2
             # The allowance is the rounding error of the sum, which can exceed the gain of a rare level.
             if loss > best_loss * (1 + 1e-12):
@@ -136,7 +145,6 @@ class LogisticClassifier(_LinearModel):
                 return cls(train.preparation, intercept, dict(zip(names, coefficients, strict=True)))
         raise ArithmeticError(f"The logistic fit did not converge in {_MAX_PASSES} passes")
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of fraud, and ``flagged`` to tidied rows. Works on streams too."""
-        scored = assign(self.preparation.transform(rows), score=f"1 / (1 + exp(-({self._margin})))")
-        return assign(scored, flagged=f"score >= {double(FLAG_PROBABILITY)}")
+    def score(self) -> Column:
+        """The probability of fraud."""
+        return F.expr(f"1 / (1 + exp(-({self._margin})))")

@@ -1,0 +1,104 @@
+"""What one task does between two averagings: some epochs of Adam on each of its shards."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import batched
+from typing import NamedTuple
+
+import numpy as np
+
+from tauline.models.arrays import Sums
+from tauline.models.network import Adam, Examples, Loss
+from tauline.models.shards import Shard
+
+# Shards are trained side by side until their batches hold this many rows, which about fills a core's cache.
+ROWS_PER_STEP = 512
+_STEPS_PER_BLOCK = 16
+
+
+@dataclass(frozen=True)
+class Task:
+    """What a network learns: its outer widths, its loss, and how packed rows become examples."""
+
+    name: str
+    n_inputs: int
+    n_outputs: int
+    loss: Loss
+    examples: Callable[[np.ndarray], Examples]
+    rows: Callable[[np.ndarray], np.ndarray] = np.asarray
+
+
+class Learner(NamedTuple):
+    """A network in training: whose shards it learns from, and its shared optimizer state."""
+
+    data: int
+    state: np.ndarray
+    steps: int
+
+
+@dataclass(frozen=True)
+class LocalTraining:
+    """Runs ``epochs`` on every shard for every learner of that shard, and yields terms to be summed."""
+
+    task: Task
+    sizes: tuple[int, ...]
+    learning_rate: float
+    batch_size: int
+    seed: int
+    epochs: range
+    learners: Mapping[int, Learner]
+
+    def __call__(self, shards: Iterable[Shard]) -> Iterator[tuple[int, Sums]]:
+        pairs = ((key, shard) for shard in shards for key, each in self.learners.items() if each.data == shard.data)
+        for stack in batched(pairs, max(1, ROWS_PER_STEP // max(self.batch_size, 32))):
+            yield from self._train_stack(*zip(*stack, strict=True))
+
+    def _train_stack(self, keys: Sequence[int], shards: Sequence[Shard]) -> Iterator[tuple[int, Sums]]:
+        matrices = [self.task.rows(shard.matrix) for shard in shards]
+        state = np.stack([self.learners[key].state for key in keys], axis=1)
+        steps = np.array([self.learners[key].steps for key in keys])
+        optimizer = Adam(self.sizes, self.task.loss, self.learning_rate, state, steps)
+
+        losses, parameters = [], []
+        for epoch in self.epochs:
+            orders = [
+                np.random.default_rng([self.seed, key, shard.index, epoch]).permutation(len(matrix))
+                for key, shard, matrix in zip(keys, shards, matrices, strict=True)
+            ]
+            loss, weight = self._run_epoch(optimizer, matrices, orders)
+            losses.append(loss)
+            parameters.append(state[0].copy())
+
+        # Whatever is to be averaged over shards is multiplied by the shard's rows.
+        for place, (key, matrix) in enumerate(zip(keys, matrices, strict=True)):
+            n_rows = np.float64(len(matrix))
+            terms = {
+                "rows": n_rows,
+                "weight": weight[place],
+                "batches": math.ceil(n_rows / self.batch_size),
+                "losses": [loss[place] for loss in losses],
+                "parameters": n_rows * np.stack([each[place] for each in parameters]),
+                "state": n_rows * state[:, place],
+                "steps": n_rows * steps[place],
+            }
+            yield key, terms
+
+    def _run_epoch(
+        self, optimizer: Adam, matrices: Sequence[np.ndarray], orders: Sequence[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each shard's sum of batch losses and total target weight. Rows are gathered a block at a time."""
+        losses, weights = np.zeros((2, len(matrices)))
+        longest = math.ceil(max(map(len, orders)) / self.batch_size) * self.batch_size
+        block_rows = _STEPS_PER_BLOCK * self.batch_size
+        for start in range(0, longest, block_rows):
+            chosen = [order[start : start + block_rows] for order in orders]
+            block = np.zeros((len(matrices), min(block_rows, longest - start), matrices[0].shape[1]), np.float32)
+            for rows, matrix, places in zip(block, matrices, chosen, strict=True):
+                matrix.take(places, axis=0, out=rows[: len(places)], mode="clip")
+            examples, n_rows = self.task.examples(block), np.array([len(places) for places in chosen])
+            losses += optimizer.learn(examples, n_rows, self.batch_size)
+            weights += [each[:size].sum() for each, size in zip(examples.weights, n_rows, strict=True)]
+        return losses, weights

@@ -1,4 +1,4 @@
-"""The arithmetic that one task does on a dense ReLU network: a forward pass and a pass of Adam."""
+"""The arithmetic that one task does on dense ReLU networks: a forward pass and steps of Adam."""
 
 from __future__ import annotations
 
@@ -22,48 +22,60 @@ _STEPS_BETWEEN_FLUSHES = 128
 
 
 class Examples(NamedTuple):
-    """Inputs and targets, with how much each target counts."""
+    """Inputs, targets and how much each target counts, each shaped (networks, rows, columns)."""
 
     inputs: np.ndarray
     targets: np.ndarray
     weights: np.ndarray
 
 
-Loss = Callable[[np.ndarray, Examples], tuple[float, np.ndarray]]
+# Takes outputs and their batch; gives each network's loss, and its gradient by the outputs.
+Loss = Callable[[np.ndarray, Examples], tuple[np.ndarray, np.ndarray]]
+
+
+def _per_network(values: np.ndarray) -> np.ndarray:
+    return values.reshape(len(values), -1).sum(axis=1)
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margin))
+    """The logistic function, accurate far into both tails."""
+    tail = np.exp(-np.abs(margin))
+    return np.where(margin < 0, tail, 1) / (1 + tail)
+
+
+def log_losses(margin: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The negative log likelihood of each label under the log odds ``margin``."""
+    return np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin))) - labels * margin
 
 
-def squared_error(outputs: np.ndarray, batch: Examples) -> tuple[float, np.ndarray]:
-    """The mean squared error over targets of weight 1, and its gradient by the outputs."""
+def squared_error(outputs: np.ndarray, batch: Examples) -> tuple[np.ndarray, np.ndarray]:
+    """The mean squared error over the targets of weight 1; all others must weigh 0."""
     errors = (outputs - batch.targets) * batch.weights
-    count = float(np.vdot(batch.weights, batch.weights)) + EMPTY_MASK_GUARD
-    return float(np.vdot(errors, errors)) / count, errors * (2 / count)
+    counts = _per_network(batch.weights) + EMPTY_MASK_GUARD
+    return _per_network(errors * errors) / counts, errors * (2 / counts)[:, None, None]
 
 
-def log_loss(outputs: np.ndarray, batch: Examples) -> tuple[float, np.ndarray]:
-    """The mean weighted log loss of outputs taken as log odds, and its gradient by them."""
-    shares = batch.weights / len(outputs)
-    losses = np.logaddexp(0, outputs) - batch.targets * outputs
-    return float(np.vdot(shares, losses)), shares * (sigmoid(outputs) - batch.targets)
+def log_loss(outputs: np.ndarray, batch: Examples) -> tuple[np.ndarray, np.ndarray]:
+    """The mean weighted log loss, with the outputs taken as log odds."""
+    shares = batch.weights / outputs.shape[1]
+    return _per_network(shares * log_losses(outputs, batch.targets)), shares * (sigmoid(outputs) - batch.targets)
+
+
+def parameter_count(sizes: Sequence[int]) -> int:
+    return sum((fan_in + 1) * fan_out for fan_in, fan_out in pairwise(sizes))
 
 
 def layer_views(sizes: Sequence[int], parameters: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each layer's weight matrix and biases, as views into one flat vector."""
+    """Each layer's weight matrix and row of biases, as views into the last axis of ``parameters``."""
     layers, start = [], 0
     for fan_in, fan_out in pairwise(sizes):
-        block = parameters[start : start + (fan_in + 1) * fan_out].reshape(fan_in + 1, fan_out)
-        layers.append((block[:-1], block[-1]))
-        start += block.size
+        stop = start + (fan_in + 1) * fan_out
+        block = parameters[..., start:stop].reshape(*parameters.shape[:-1], fan_in + 1, fan_out)
+        layers.append((block[..., :-1, :], block[..., -1:, :]))
+        start = stop
     return layers
 
 
-def parameter_count(sizes: Sequence[int]) -> int:
-    return sum((fan_in + 1) * fan_out for fan_in, fan_out in pairwise(sizes))
-
-
 def initial_parameters(sizes: Sequence[int], generator: np.random.Generator) -> np.ndarray:
     """Uniform weights scaled to each layer's size (Glorot and Bengio, 2010), and zero biases."""
     parameters = np.zeros(parameter_count(sizes), dtype=np.float32)
@@ -76,7 +88,7 @@ def initial_parameters(sizes: Sequence[int], generator: np.random.Generator) ->
 def _activations(layers: Sequence[tuple[np.ndarray, np.ndarray]], inputs: np.ndarray) -> list[np.ndarray]:
     values = [inputs]
     for depth, (weights, biases) in enumerate(layers, start=1):
-        value = values[-1].dot(weights)
+        value = values[-1] @ weights
         value += biases
         values.append(value if depth == len(layers) else np.maximum(value, 0, out=value))
     return values
@@ -95,59 +107,83 @@ class Network:
 
 
 class Adam:
-    """Mini-batch Adam on a copy of ``state``, whose three rows are the parameters and their moments."""
+    """Adam for a stack of independent networks of one shape.
 
-    def __init__(self, sizes: Sequence[int], loss: Loss, learning_rate: float, state: np.ndarray, steps: int):
-        self.state = state.copy()
+    A batch is so small that calling NumPy costs more than the arithmetic, so one call serves the
+    whole stack. ``state`` holds the parameters and their two moments, shaped (3, networks,
+    parameters), and ``steps`` each network's updates so far; both are advanced in place.
+    """
+
+    def __init__(self, sizes: Sequence[int], loss: Loss, learning_rate: float, state: np.ndarray, steps: np.ndarray):
+        self.state = state
         self.steps = steps
-        self.gradient = np.empty_like(self.state[0])
+        self.gradient = np.empty_like(state[0])
         self._loss = loss
         self._learning_rate = learning_rate
-        self._layers = layer_views(sizes, self.state[0])
+        self._layers = layer_views(sizes, state[0])
         self._layer_gradients = layer_views(sizes, self.gradient)
+        self._unflushed = 0
 
-    def backpropagate(self, batch: Examples) -> float:
-        """Fill ``gradient`` for one batch and return the batch's loss."""
+    def backpropagate(self, batch: Examples) -> np.ndarray:
+        """Fill ``gradient`` for one batch per network, and return the losses."""
         *values, outputs = _activations(self._layers, batch.inputs)
-        loss, delta = self._loss(outputs, batch)
-        ones = np.ones(len(delta), dtype=delta.dtype)
+        losses, delta = self._loss(outputs, batch)
+        ones = np.ones((1, delta.shape[1]), dtype=delta.dtype)
         for depth in reversed(range(len(values))):
             by_weights, by_biases = self._layer_gradients[depth]
-            values[depth].T.dot(delta, out=by_weights)
-            ones.dot(delta, out=by_biases)
+            np.matmul(values[depth].mT, delta, out=by_weights)
+            np.matmul(ones, delta, out=by_biases)
             if depth:
-                delta = delta.dot(self._layers[depth][0].T)
-                delta *= np.sign(values[depth])
-        return loss
+                delta = delta @ self._layers[depth][0].mT
+                delta *= values[depth] > 0
+        return losses
 
-    def _update(self) -> None:
-        # The moments are kept as undamped sums; their damping is folded into two scalars.
+    def _update(self, rates: np.ndarray, first_decay: np.ndarray | float, second_decay: np.ndarray | float) -> None:
         parameters, first, second = self.state
         work = self.gradient
-        self.steps += 1
-        first_scale = (1 - BETA_1) / (1 - BETA_1**self.steps)
-        second_scale = math.sqrt((1 - BETA_2) / (1 - BETA_2**self.steps))
-        first *= BETA_1
+        first *= first_decay
         first += work
-        second *= BETA_2
+        second *= second_decay
         second += np.square(work, out=work)
         np.sqrt(second, out=work)
         work += EPSILON / math.sqrt(1 - BETA_2)
         np.divide(first, work, out=work)
-        work *= self._learning_rate * first_scale / second_scale
+        work *= rates
         parameters -= work
-        if self.steps % _STEPS_BETWEEN_FLUSHES == 0:
-            # Moments of inactive nodes decay towards subnormal numbers, which processors handle very slowly.
-            moments = self.state[1:]
-            moments[np.abs(moments) < _NEGLIGIBLE] = 0
-
-    def run_epoch(self, examples: Examples, batch_size: int, generator: np.random.Generator) -> float:
-        """Shuffle, take one step per batch (the last may be short) and return the sum of the batch losses."""
-        order = generator.permutation(len(examples.inputs))
-        inputs, targets, weights = (part[order] for part in examples)
-        total = 0.0
-        for start in range(0, len(order), batch_size):
-            rows = slice(start, start + batch_size)
+
+    def _rates(self, steps: np.ndarray) -> np.ndarray:
+        """The moments are kept as undamped sums, so their damping joins the bias correction here."""
+        first_scale = (1 - BETA_1) / (1 - BETA_1**steps)
+        return self._learning_rate * first_scale * np.sqrt((1 - BETA_2**steps) / (1 - BETA_2))
+
+    def learn(self, examples: Examples, n_rows: np.ndarray, batch_size: int) -> np.ndarray:
+        """Take one step per batch of ``examples`` and return each network's sum of batch losses.
+
+        Only a network's first ``n_rows`` rows count. The rest are padding: its last batch may be
+        short, and it sits out the steps after that.
+        """
+        places = np.arange(examples.inputs.shape[1])
+        inputs, targets, weights = examples
+        weights = weights * (places < n_rows[:, None])[:, :, None]
+        moves = places[::batch_size, None] < n_rows
+        steps = self.steps + moves.cumsum(axis=0)
+        rates = (moves * self._rates(np.maximum(steps, 1))).astype(self.state.dtype)
+
+        total = np.zeros(len(n_rows))
+        for start, moving, rate in zip(places[::batch_size], moves[:, :, None], rates[:, :, None], strict=True):
+            rows = np.s_[:, start : start + batch_size]
             total += self.backpropagate(Examples(inputs[rows], targets[rows], weights[rows]))
-            self._update()
+            if moving.all():
+                self._update(rate, BETA_1, BETA_2)
+            else:
+                self._update(rate, *(np.where(moving, decay, 1).astype(rate.dtype) for decay in (BETA_1, BETA_2)))
+        self.steps[:] = steps[-1]
+        self._flush_after(len(moves))
         return total
+
+    def _flush_after(self, steps: int) -> None:
+        """Moments of inactive nodes decay towards subnormal numbers, which processors handle very slowly."""
+        self._unflushed += steps
+        if self._unflushed >= _STEPS_BETWEEN_FLUSHES:
+            moments, self._unflushed = self.state[1:], 0
+            moments *= np.abs(moments) >= _NEGLIGIBLE

@@ -1,0 +1,51 @@
+"""What all transaction models have in common: a preparation, a score, and perhaps a decision."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+
+from tauline.functions.sql import assign, double
+from tauline.operators.transactions.preparation import Preparation
+
+# A classifier flags a transaction from this probability on.
+FLAG_PROBABILITY = 0.5
+
+
+@dataclass(frozen=True)
+class TransactionModel(ABC):
+    """A fitted model that carries the preparation of its inputs."""
+
+    preparation: Preparation
+
+    @abstractmethod
+    def score(self) -> Column:
+        """The model's output for a prepared row."""
+
+    def flag(self, score: str) -> str:
+        """SQL for whether ``score`` raises an alert. By default a score is a probability of fraud."""
+        return f"{score} >= {double(FLAG_PROBABILITY)}"
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Prepare tidied rows and add ``score`` and ``flagged``. Works on streams too."""
+        return assign(self.preparation.transform(rows).withColumn("score", self.score()), flagged=self.flag("score"))
+
+
+def score_side_by_side(rows: DataFrame, models: Mapping[str, TransactionModel]) -> DataFrame:
+    """Add ``<name>_score`` and ``<name>_flag`` for models that share a preparation, in one pass."""
+    first, *others = models.values()
+    if any(model.preparation != first.preparation for model in others):
+        raise ValueError("Models can only be scored together if they share one preparation")
+    scores = {f"{name}_score": model.score() for name, model in models.items()}
+    flags = {f"{name}_flag": model.flag(f"{name}_score") for name, model in models.items()}
+    return assign(first.preparation.transform(rows).withColumns(scores), **flags)
+
+
+def score_stacked(rows: DataFrame, models: Mapping[str, TransactionModel], *carry: str) -> DataFrame:
+    """``model, score, flagged`` and the columns in ``carry``: one row per model and input row."""
+    entries = ", ".join(f"'{name}', {name}_score, {name}_flag" for name in models)
+    stacked = f"stack({len(models)}, {entries}) AS (model, score, flagged)"
+    return score_side_by_side(rows, models).selectExpr(stacked, *carry)

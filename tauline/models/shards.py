@@ -3,37 +3,36 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tauline.functions.sql import assign, named
 from tauline.models.arrays import Sums, sum_by_group, to_matrix
 
-# A shard holds about this many float32 values at most (16 MB), however large the data.
-MAX_SHARD_VALUES = 1 << 22
+# A shard holds about this many float32 values at most (8 MB), however large the data.
+MAX_SHARD_VALUES = 1 << 21
 # Smaller data is still cut into several shards, as long as each has enough rows to learn from.
-MIN_SHARD_ROWS = 512
+MIN_SHARD_ROWS = 256
 SMALL_DATA_SHARDS = 8
 _VALUES_PER_TASK = 1 << 25
 
 
 class Shard(NamedTuple):
-    """One bounded, random part of the rows of one fit, in key order."""
+    """One bounded, random part of the rows of one data set, in key order."""
 
-    fit: int
+    data: int
     index: int
     matrix: np.ndarray
 
 
 def shard_count(n_rows: int, width: int) -> int:
-    """How many shards the rows of one fit make. The cluster has no say, so it cannot change a result."""
+    """How many shards a data set makes. The cluster has no say, so it cannot change a result."""
     return max(1, min(n_rows // MIN_SHARD_ROWS, SMALL_DATA_SHARDS), math.ceil(n_rows * width / MAX_SHARD_VALUES))
 
 
@@ -43,51 +42,49 @@ class Shards:
 
     table: DataFrame
     width: int
+    per_data_set: int
     rows_per_shard: float
 
-    def sum(self, terms: Callable[[Shard], Iterator[tuple[int, Sums]]]) -> dict[int, Sums]:
-        """One Spark job that adds up, by group, the ``(group, arrays)`` terms of every shard."""
-        width = self.width
+    def sum(self, terms: Callable[[Iterable[Shard]], Iterable[tuple[int, Sums]]]) -> dict[int, Sums]:
+        """One Spark job that adds up, by group, the ``(group, arrays)`` terms of each task's shards."""
+        width, per_data_set = self.width, self.per_data_set
 
-        def batch_terms(batch: pa.RecordBatch) -> Iterator[tuple[int, Sums]]:
-            for fit, index, values in zip(*batch.columns, strict=True):
-                matrix = np.frombuffer(values.as_buffer(), dtype=np.float32).reshape(-1, width)
-                yield from terms(Shard(fit.as_py(), index.as_py(), matrix))
+        def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
+            for batch in batches:
+                for slot, values in zip(*batch.columns, strict=True):
+                    matrix = np.frombuffer(values.as_buffer(), dtype=np.float32).reshape(-1, width)
+                    yield Shard(*divmod(slot.as_py(), per_data_set), matrix)
 
-        return sum_by_group(self.table, batch_terms)
+        return sum_by_group(self.table, lambda batches: terms(unpack(batches)))
 
 
 def _pack(rows: pa.Table) -> pa.Table:
-    matrix = to_matrix(rows.sort_by("_key")["_vector"])
-    return pa.table({"fit": rows["_fit"][:1], "shard": rows["_shard"][:1], "matrix": [matrix.tobytes()]})
+    matrix = to_matrix(rows["vector"])[np.argsort(rows["key"].to_numpy())]
+    return pa.table({"slot": rows["slot"][:1], "matrix": [matrix.tobytes()]})
 
 
 @contextmanager
 def pack_shards(
-    rows: DataFrame, key: str, vector: str, n_rows: int, width: int, fit: str = "0", fits: range = range(1)
+    rows: DataFrame, key: str, vector: str, n_rows: int, width: int, data: str = "0", data_sets: range = range(1)
 ) -> Iterator[Shards]:
     """Shuffle rows into shards once, and keep them cached for the duration of the block.
 
-    Each of the ``fits``, told apart by the expression ``fit``, has ``n_rows`` rows with a unique
+    Each of the ``data_sets``, told apart by the expression ``data``, has ``n_rows`` rows with a unique
     ``key`` and a ``vector`` of ``width`` numbers. Shards follow a hash of the key, so they are even
     in size, independent of the input order, and rebuilt identically if an executor is lost.
     """
-    per_fit = shard_count(n_rows, width)
-    total = per_fit * len(fits)
+    per_data_set = shard_count(n_rows, width)
+    slots = range(data_sets.start * per_data_set, data_sets.stop * per_data_set)
     parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(total, max(parallelism, math.ceil(len(fits) * n_rows * width / _VALUES_PER_TASK)))
-
-    placed = assign(rows, _fit=f"bigint({fit})", _shard=f"pmod(xxhash64({key}), {per_fit}L)")
-    # A task takes neighbouring shards, which mostly belong to one fit and so add up before any shuffle.
-    placed = assign(placed, _task=f"int(((_fit - {fits.start}) * {per_fit} + _shard) * {tasks} DIV {total})")
-    table = (
-        placed.repartitionById(tasks, "_task")
-        .select("_task", "_fit", "_shard", *named(_key=key, _vector=f"CAST({vector} AS ARRAY<FLOAT>)"))
-        .groupBy("_task", "_fit", "_shard")
-        .applyInArrow(_pack, "fit bigint, shard bigint, matrix binary")
-        .persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    )
+    tasks = min(len(slots), max(parallelism, math.ceil(len(data_sets) * n_rows * width / _VALUES_PER_TASK)))
+
+    slot = f"{data} * {per_data_set}L + pmod(xxhash64({key}), {per_data_set}L)"
+    placed = rows.select(*named(slot=slot, key=key, vector=f"CAST({vector} AS ARRAY<FLOAT>)"))
+    # A task takes neighbouring shards, which mostly belong to one data set and so add up before any shuffle.
+    placed = assign(placed, task=f"int((slot - {slots.start}) * {tasks} DIV {len(slots)})")
+    shards = placed.repartitionById(tasks, "task").groupBy("slot", "task")
+    table = shards.applyInArrow(_pack, "slot bigint, matrix binary").persist()
     try:
-        yield Shards(table, width, n_rows / per_fit)
+        yield Shards(table, width, per_data_set, n_rows / per_data_set)
     finally:
         table.unpersist()

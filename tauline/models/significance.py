@@ -9,22 +9,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 from statistics import NormalDist, fmean, stdev
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tauline.functions.sql import double, local_frame, named
-from tauline.models.fraud_networks import NeuralClassifier
 from tauline.models.labelled import ClassCounts
-from tauline.models.linear import LogisticClassifier
+from tauline.models.scoring import TransactionModel, score_stacked
 from tauline.operators.metrics import roc_points
 from tauline.operators.skew import lookup
 from tauline.sources.scratch import checkpoint
 
 NETWORK_SEEDS = 5
 CONFIDENCE = 0.95
+_BASELINE = "logistic"
 
 SIGNIFICANCE_SCHEMA = (
     "metric string, n_test bigint, n_test_fraud bigint, n_networks int, logistic double, neural double, gain double,"
@@ -52,13 +51,8 @@ _METRICS = {
 }
 
 
-def _row_credits(test: DataFrame, models: Sequence, classes: ClassCounts) -> DataFrame:
+def _row_credits(scores: DataFrame, classes: ClassCounts) -> DataFrame:
     """Per model and row: whether its flag is ``correct``, and the share of the other class that it beats."""
-    scored = (
-        model.transform(test).selectExpr(f"{number} AS model", "customer_id", "fraud", "score", "flagged")
-        for number, model in enumerate(models)
-    )
-    scores = checkpoint(reduce(DataFrame.unionByName, scored))
     placements = roc_points(scores, ["model"], "score", "fraud").select(
         "model",
         *named(
@@ -68,18 +62,19 @@ def _row_credits(test: DataFrame, models: Sequence, classes: ClassCounts) -> Dat
         ),
     )
     credits = named(placement="if(fraud = 1, if_fraud, if_legitimate)", correct="double(flagged = (fraud = 1))")
-    return lookup(scores, checkpoint(placements), ["model", "score"]).select("model", "customer_id", "fraud", *credits)
+    placed = lookup(scores, checkpoint(placements), ["model", "score"])
+    return checkpoint(placed.select("model", "customer_id", "fraud", *credits))
 
 
-def _sampling_errors(credits: DataFrame, means: dict, n_networks: int, classes: ClassCounts) -> dict[str, float | None]:
+def _sampling_errors(credits: DataFrame, means: dict, networks: Sequence[str], classes: ClassCounts) -> dict:
     """The standard error of each metric's gain when whole customers are what is sampled."""
-    contrast = f"if(model = 0, -1D, {double(1 / n_networks)})"
+    contrast = f"if(model = '{_BASELINE}', -1D, {double(1 / len(networks))})"
 
     def influence(metric: _Metric) -> str:
         by_label = []
         for label, size in enumerate((classes.legitimate, classes.fraud)):
-            baseline, *networks = (means[model, label][metric.credit] for model in range(n_networks + 1))
-            centred = f"{metric.credit} - if(model = 0, {double(baseline)}, {double(fmean(networks))})"
+            baseline, *neural = (means[model, label][metric.credit] for model in (_BASELINE, *networks))
+            centred = f"{metric.credit} - if(model = '{_BASELINE}', {double(baseline)}, {double(fmean(neural))})"
             by_label.append(f"({centred}) * {double(metric.influence[label] / size)}")
         return f"sum({contrast} * if(fraud = 0, {', '.join(by_label)}))"
 
@@ -88,7 +83,7 @@ def _sampling_errors(credits: DataFrame, means: dict, n_networks: int, classes:
     return customers.agg(*named(**errors)).first().asDict()
 
 
-def _judge(gain: float, sampling_error: float | None, training_deviation: float) -> tuple:
+def _verdict(gain: float, sampling_error: float | None, training_deviation: float) -> tuple:
     """``lo, hi, p_value, verdict`` for the gain to expect from one newly trained network."""
     if sampling_error is None:
         return None, None, None, "too few customers"
@@ -99,23 +94,24 @@ def _judge(gain: float, sampling_error: float | None, training_deviation: float)
     return gain - margin, gain + margin, p_value, verdict
 
 
-def gain_significance(test: DataFrame, logistic: LogisticClassifier, networks: Sequence[NeuralClassifier]) -> DataFrame:
+def gain_significance(test: DataFrame, logistic: TransactionModel, networks: Sequence[TransactionModel]) -> DataFrame:
     """One row per metric, comparing two or more ``networks`` with the baseline on stored held-out rows."""
     classes = ClassCounts.of(test)
     if not classes.has_both:
         return local_frame(test.sparkSession, SIGNIFICANCE_SCHEMA)
-    models = [logistic, *networks]
-    credits = _row_credits(test, models, classes)
+    seeded = {f"net{number}": network for number, network in enumerate(networks)}
+    scores = checkpoint(score_stacked(test, {_BASELINE: logistic, **seeded}, "customer_id", "fraud"))
+    credits = _row_credits(scores, classes)
     class_means = credits.groupBy("model", "fraud").agg(*named(placement="avg(placement)", correct="avg(correct)"))
     means = {(row.model, row.fraud): row for row in class_means.collect()}
-    errors = _sampling_errors(credits, means, len(networks), classes)
+    errors = _sampling_errors(credits, means, list(seeded), classes)
 
     rows = []
     for name, metric in _METRICS.items():
         baseline, *neural = (
             sum(share * means[model, label][metric.credit] for label, share in enumerate(metric.shares))
-            for model in range(len(models))
+            for model in (_BASELINE, *seeded)
         )
-        noise = (fmean(neural) - baseline, errors[name], stdev(neural))
-        rows.append((name, classes.total, classes.fraud, len(networks), baseline, fmean(neural), *noise, *_judge(*noise)))
+        gain = (fmean(neural) - baseline, errors[name], stdev(neural))
+        rows.append((name, classes.total, classes.fraud, len(neural), baseline, fmean(neural), *gain, *_verdict(*gain)))
     return local_frame(test.sparkSession, SIGNIFICANCE_SCHEMA, rows)

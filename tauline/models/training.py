@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, fields, replace
-from functools import partial
 
 import numpy as np
 
 from tauline.models.arrays import Sums
-from tauline.models.network import Adam, Examples, Loss, Network, initial_parameters
-from tauline.models.shards import Shard, Shards
+from tauline.models.local_training import Learner, LocalTraining, Task
+from tauline.models.network import Network, initial_parameters
+from tauline.models.shards import Shards
 from tauline.sources.fingerprint import fingerprint
 from tauline.sources.location import Location
 from tauline.sources.tables import commits, current_folder, publish_file
@@ -29,9 +29,12 @@ _PROGRESS_FILE = "fits.npz"
 class TrainingSettings:
     """The hidden layers of a network and how it is trained.
 
-    Training stops after ``patience`` epochs in a row without a strictly lower loss. Shards are
-    averaged about every ``steps_per_sync`` optimizer steps, always at the end of an epoch and at
-    least every ``max_epochs_per_sync`` epochs; set that to 1 to average after every epoch.
+    Training ends after ``epochs``, after ``patience`` epochs in a row without a strictly lower loss,
+    or with the first epoch that brings the optimizer to ``enough_steps``, if that is set. Every
+    epoch sees all rows.
+
+    Shards are averaged at the end of an epoch: first after about ``first_sync_steps``, while they
+    drift apart quickly, then at doubling distances of at most ``max_epochs_per_sync``.
     """
 
     hidden: tuple[int, ...] = (64, 16, 64)
@@ -40,27 +43,26 @@ class TrainingSettings:
     epochs: int = 100
     patience: int = 10
     seed: int = 42
-    steps_per_sync: int = 800
+    enough_steps: int | None = None
+    first_sync_steps: int = 800
+    max_sync_steps: int = 4000
     max_epochs_per_sync: int = 20
 
     def __post_init__(self) -> None:
-        counts = (self.batch_size, self.epochs, self.patience, self.steps_per_sync, self.max_epochs_per_sync)
+        counts = (self.batch_size, self.epochs, self.patience, self.enough_steps or 1, self.max_epochs_per_sync)
         if min(*self.hidden, *counts, self.learning_rate) <= 0:
             raise ValueError(f"All sizes, counts and rates must be positive: {self}")
 
+    def sizes(self, task: Task) -> tuple[int, ...]:
+        """The widths of all layers, from input to output."""
+        return (task.n_inputs, *self.hidden, task.n_outputs)
 
-@dataclass(frozen=True)
-class Task:
-    """What a network learns: its outer widths, its loss, and how a shard's matrix yields examples."""
-
-    name: str
-    n_inputs: int
-    n_outputs: int
-    loss: Loss
-    examples: Callable[[np.ndarray], Examples]
-
-    def sizes(self, settings: TrainingSettings) -> tuple[int, ...]:
-        return (self.n_inputs, *settings.hidden, self.n_outputs)
+    def next_epochs(self, done: int, steps_per_epoch: int) -> range:
+        """The epochs, counted from 1, to run before the next averaging; none if training is over."""
+        last = min(self.epochs, math.ceil(self.enough_steps / steps_per_epoch)) if self.enough_steps else self.epochs
+        steps = min(max(self.first_sync_steps, done * steps_per_epoch), self.max_sync_steps)
+        count = min(max(1, steps // steps_per_epoch), self.max_epochs_per_sync)
+        return range(done + 1, min(done + count, last) + 1)
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,6 +74,7 @@ class Fit:
     ``total_weight`` together.
     """
 
+    sizes: np.ndarray
     state: np.ndarray
     steps: int
     best_parameters: np.ndarray
@@ -80,9 +83,11 @@ class Fit:
     total_weight: float = 0.0
 
     @classmethod
-    def start(cls, parameters: np.ndarray) -> Fit:
+    def start(cls, sizes: tuple[int, ...], seed: int, key: int = 0) -> Fit:
+        """An untrained network whose weights depend on ``seed`` and ``key``."""
+        parameters = initial_parameters(sizes, np.random.default_rng([seed, key]))
         state = np.stack([parameters, np.zeros_like(parameters), np.zeros_like(parameters)])
-        return cls(state, steps=0, best_parameters=parameters, losses=np.empty(0))
+        return cls(np.array(sizes), state, steps=0, best_parameters=parameters, losses=np.empty(0))
 
     @property
     def epochs(self) -> int:
@@ -97,10 +102,15 @@ class Fit:
     def best_loss(self) -> float:
         return float(self.losses.min())
 
-    def is_finished(self, settings: TrainingSettings) -> bool:
-        return self.epochs >= settings.epochs or self.epochs - self.best_epoch >= settings.patience
+    @property
+    def network(self) -> Network:
+        """The network of the best epoch."""
+        return Network(tuple(self.sizes.tolist()), self.best_parameters)
+
+    def has_stalled(self, patience: int) -> bool:
+        return self.epochs - self.best_epoch >= patience
 
-    def advance(self, sums: Sums, settings: TrainingSettings) -> Fit:
+    def advance(self, sums: Sums, patience: int) -> Fit:
         """Take in the summed results of the shards, ignoring any epochs beyond an early stop."""
         if not np.isfinite(sums["losses"]).all():
             raise FloatingPointError("Training diverged; lower the learning rate or check the inputs for extremes")
@@ -113,85 +123,56 @@ class Fit:
             total_weight=float(sums["weight"]),
         )
         for loss, parameters in zip(sums["losses"] / sums["batches"], sums["parameters"], strict=True):
-            if fit.is_finished(settings):
+            if fit.has_stalled(patience):
                 break
             fit = replace(fit, losses=np.append(fit.losses, loss))
             if fit.best_epoch == fit.epochs:
                 fit = replace(fit, best_parameters=(parameters / n_rows).astype(np.float32))
         return fit
 
-    def network(self, task: Task, settings: TrainingSettings) -> Network:
-        """The network of the best epoch."""
-        return Network(task.sizes(settings), self.best_parameters)
-
-
-def _train_shard(shard: Shard, fit_id: int, fit: Fit, task: Task, settings: TrainingSettings, epochs: int) -> Sums:
-    """Run some epochs on one shard. Whatever will be averaged comes back multiplied by its rows."""
-    examples = task.examples(shard.matrix)
-    n_rows = len(examples.inputs)
-    optimizer = Adam(task.sizes(settings), task.loss, settings.learning_rate, fit.state, fit.steps)
-    losses, parameters = [], []
-    for epoch in range(fit.epochs, min(fit.epochs + epochs, settings.epochs)):
-        generator = np.random.default_rng([settings.seed, fit_id, shard.index, epoch + 1])
-        losses.append(optimizer.run_epoch(examples, settings.batch_size, generator))
-        parameters.append(optimizer.state[0].astype(np.float64))
-    return {
-        "rows": n_rows,
-        "weight": examples.weights.sum(dtype=np.float64),
-        "batches": math.ceil(n_rows / settings.batch_size),
-        "losses": losses,
-        "parameters": n_rows * np.stack(parameters),
-        "state": n_rows * optimizer.state.astype(np.float64),
-        "steps": n_rows * optimizer.steps,
-    }
-
-
-def _shard_terms(
-    shard: Shard, fits: Mapping[int, Fit], data: Mapping[int, int], task: Task, settings: TrainingSettings, epochs: int
-) -> Iterator[tuple[int, Sums]]:
-    for fit_id, fit in fits.items():
-        if data[fit_id] == shard.fit:
-            yield fit_id, _train_shard(shard, fit_id, fit, task, settings, epochs)
-
 
 def _save_progress(fits: Mapping[int, Fit], location: Location) -> None:
-    arrays = {f"{fit_id}_{field.name}": getattr(fit, field.name) for fit_id, fit in fits.items() for field in fields(Fit)}
+    arrays = {f"{key}_{field.name}": getattr(fit, field.name) for key, fit in fits.items() for field in fields(Fit)}
     content = io.BytesIO()
     np.savez(content, **arrays)
     publish_file(content.getvalue(), location, _PROGRESS_FILE)
 
 
-def _load_progress(fit_ids: list[int], location: Location) -> dict[int, Fit]:
+def _load_progress(keys: Iterable[int], location: Location) -> dict[int, Fit]:
     saved = np.load(io.BytesIO((current_folder(location) / _PROGRESS_FILE).read_bytes()))
     values = {name: array if array.ndim else array.item() for name, array in saved.items()}
-    return {fit_id: Fit(*(values[f"{fit_id}_{field.name}"] for field in fields(Fit))) for fit_id in fit_ids}
+    return {key: Fit(*(values[f"{key}_{field.name}"] for field in fields(Fit))) for key in keys}
 
 
 def train_networks(
     shards: Shards, data: Mapping[int, int], task: Task, settings: TrainingSettings, progress: Location | None = None
 ) -> dict[int, Fit]:
-    """Train one network per key of ``data``, on the shards of the packed fit that the key maps to.
+    """Train one network per key of ``data``, on the packed data set that the key maps to.
 
     Each network starts from weights of its own, seeded by its key, and stops on its own. With a
     ``progress`` folder the state is saved after every job, and a later call with the same rows and
     settings carries on from there, ending exactly where an unbroken run would.
     """
+    sizes = settings.sizes(task)
+    fits = {key: Fit.start(sizes, settings.seed, key) for key in data}
     if progress is not None:
         progress /= f"{task.name}-{fingerprint(shards.table, dict(data), settings)}"
-    if progress is not None and commits(progress):
-        fits = _load_progress(list(data), progress)
-    else:
-        generators = {fit_id: np.random.default_rng([settings.seed, fit_id]) for fit_id in data}
-        fits = {fit_id: Fit.start(initial_parameters(task.sizes(settings), each)) for fit_id, each in generators.items()}
+        if commits(progress):
+            fits = _load_progress(data, progress)
 
     steps_per_epoch = math.ceil(shards.rows_per_shard / settings.batch_size)
-    epochs = min(max(1, settings.steps_per_sync // steps_per_epoch), settings.max_epochs_per_sync)
-    while running := {fit_id: fit for fit_id, fit in fits.items() if not fit.is_finished(settings)}:
-        sums = shards.sum(partial(_shard_terms, fits=running, data=data, task=task, settings=settings, epochs=epochs))
-        fits |= {fit_id: fit.advance(sums[fit_id], settings) for fit_id, fit in running.items()}
+    while True:
+        running = {key: fit for key, fit in fits.items() if not fit.has_stalled(settings.patience)}
+        epochs = settings.next_epochs(max(fit.epochs for fit in fits.values()), steps_per_epoch)
+        if not (running and epochs):
+            return fits
+        learners = {key: Learner(data[key], fit.state, fit.steps) for key, fit in running.items()}
+        sums = shards.sum(
+            LocalTraining(task, sizes, settings.learning_rate, settings.batch_size, settings.seed, epochs, learners)
+        )
+        fits |= {key: fit.advance(sums[key], settings.patience) for key, fit in running.items()}
         if progress is not None:
             _save_progress(fits, progress)
-    return fits
 
 
 def train_network(shards: Shards, task: Task, settings: TrainingSettings, progress: Location | None = None) -> Fit:

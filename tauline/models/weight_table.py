@@ -1,0 +1,73 @@
+"""An autoencoder as a table of ``layer, node, input_name, weight``.
+
+An input is ``bias``, a feature (in layer 1) or ``h_<node>`` of the layer before, and the nodes of
+the last layer are the periods. Because features go by name, a network can be applied to a panel
+whose levels differ from those it was trained on.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from tauline.functions.sql import local_frame, string_array
+from tauline.functions.values import is_finite
+from tauline.models.autoencoder import PanelAutoencoder
+from tauline.models.network import Network, layer_views, parameter_count
+from tauline.operators.panel.features import PanelFeatures
+from tauline.sources.schemas import NETWORK_WEIGHTS
+
+STORED_LAYERS = 4
+# The network travels to every task, so its size must be bounded whatever the table holds.
+MAX_STORED_WEIGHTS = 1_000_000
+
+
+def _value_names(features: PanelFeatures, nodes: Sequence[Sequence[int]]) -> list[list[str]]:
+    """What the inputs, and then the outputs of each layer, are called."""
+    return [features.names, *([f"h_{node}" for node in layer] for layer in nodes)]
+
+
+def _usable_weights(weights: DataFrame, features: PanelFeatures, n_layers: int) -> list[Row]:
+    has_input = F.expr("layer > 1") | F.array_contains(string_array(["bias", *features.names]), F.expr("input_name"))
+    usable = weights.where(f"layer BETWEEN 1 AND {n_layers} AND {is_finite('weight')}").where(has_input)
+    rows = usable.select(*NETWORK_WEIGHTS.columns).take(MAX_STORED_WEIGHTS + 1)
+    if len(rows) > MAX_STORED_WEIGHTS:
+        raise ValueError(f"A stored network may have at most {MAX_STORED_WEIGHTS} weights")
+    return rows
+
+
+def from_weight_table(weights: DataFrame, features: PanelFeatures, n_layers: int = STORED_LAYERS) -> PanelAutoencoder:
+    """Bind a stored network to a panel's features. Whatever is absent, unknown or not finite counts as 0."""
+    rows = _usable_weights(weights, features, n_layers)
+    hidden = (sorted({row.node for row in rows if row.layer == layer}) for layer in range(1, n_layers))
+    names = _value_names(features, [*hidden, features.spec.periods])
+    places = [{name: place for place, name in enumerate(layer)} for layer in names]
+
+    sizes = tuple(map(len, names))
+    parameters = np.zeros(parameter_count(sizes))
+    layers = layer_views(sizes, parameters)
+    for layer, node, input_name, weight in rows:
+        matrix, biases = layers[layer - 1]
+        source, target = places[layer - 1].get(input_name), places[layer].get(f"h_{node}")
+        if target is not None and input_name == "bias":
+            biases[0, target] = weight
+        elif target is not None and source is not None:
+            matrix[source, target] = weight
+    return PanelAutoencoder(features, Network(sizes, parameters))
+
+
+def to_weight_table(spark: SparkSession, model: PanelAutoencoder) -> DataFrame:
+    """Every weight and bias of a network, in the form that :func:`from_weight_table` reads."""
+    network = model.network
+    nodes = [*(range(1, size + 1) for size in network.sizes[1:-1]), model.features.spec.periods]
+    names = _value_names(model.features, nodes)
+    rows = (
+        (depth + 1, node, input_name, weight)
+        for depth, layer in enumerate(layer_views(network.sizes, network.parameters))
+        for input_name, outgoing in zip([*names[depth], "bias"], np.vstack(layer).tolist(), strict=True)
+        for node, weight in zip(nodes[depth], outgoing, strict=True)
+    )
+    return local_frame(spark, NETWORK_WEIGHTS.ddl, rows)

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tauline.functions.sql import array_of, assign, double, named, string_array
+from tauline.functions.sql import array_of, assign, double, double_array, named, string_array
 from tauline.operators.ordering import Preceding, scan_by_key_size
 from tauline.operators.reshape import by_dimension
 from tauline.operators.skew import HotKeys
@@ -101,7 +101,10 @@ class Encoder:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add ``<number>_z`` and ``<category>_index`` (from 0; null for a null or unseen level)."""
-        places = {f"{name}_index": F.array_position(string_array(levels), F.expr(name)) for name, levels in self.levels.items()}
+        places = {
+            f"{name}_index": F.array_position(string_array(levels), F.expr(name))
+            for name, levels in self.levels.items()
+        }
         return assign(
             frame.withColumns(places),
             **{index: f"if({index} > 0, int({index}) - 1, NULL)" for index in places},
@@ -115,12 +118,13 @@ class Encoder:
     @property
     def indicators(self) -> str:
         """SQL for all 0/1 indicators of a transformed row, as one ``array<double>``."""
-        blocks = (
-            f"if({name}_index IS NULL, array_repeat(0D, {len(levels)}),"
-            f" concat(array_repeat(0D, {name}_index), array(1D), array_repeat(0D, {len(levels) - 1} - {name}_index)))"
-            for name, levels in self.levels.items()
-        )
-        return f"concat({', '.join(['array_repeat(0D, 0)', *blocks])})"
+        blocks = ["array_repeat(0D, 0)"]
+        for name, levels in self.levels.items():
+            # A window slides over a constant with a single 1 in its middle; its first place sees only zeros.
+            zeros = [0.0] * len(levels)
+            start = f"coalesce({len(levels) + 1} - {name}_index, 1)"
+            blocks.append(f"slice({double_array([*zeros, 1.0, *zeros])}, {start}, {len(levels)})")
+        return f"concat({', '.join(blocks)})"
 
     @property
     def scaled_numbers(self) -> str:

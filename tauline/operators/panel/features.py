@@ -69,7 +69,8 @@ class PeriodScales:
 def attach_replicate_scales(resampled: DataFrame, scales: Mapping[int, PeriodScales]) -> DataFrame:
     """Add the arrays ``mu`` and ``sigma`` of each row's own replicate."""
     rows = ((replicate, each.mu, each.sigma) for replicate, each in scales.items())
-    one_row_per_replicate = local_frame(resampled.sparkSession, "replicate int, mu array<double>, sigma array<double>", rows)
+    schema = "replicate int, mu array<double>, sigma array<double>"
+    one_row_per_replicate = local_frame(resampled.sparkSession, schema, rows)
     return resampled.join(F.broadcast(one_row_per_replicate), "replicate")
 
 

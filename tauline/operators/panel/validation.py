@@ -47,7 +47,11 @@ def valid_units(cells: DataFrame, spec: PanelSpec = DEFAULT_PANEL) -> DataFrame:
         )
     )
     without_other_rows = cells.groupBy("unit_id").count().where(f"count = {size}")
-    n_untreated = f"int(coalesce(least(if(treat_time < {spec.first_period}, 0, bigint(treat_time) - {spec.first_period}), {size}), {size}))"
+    n_untreated = f"""CASE
+        WHEN treat_time < {spec.periods[0]} THEN 0
+        WHEN treat_time <= {spec.periods[-1]} THEN treat_time - {spec.periods[0]}
+        ELSE {size}
+    END"""
     return (
         candidates.where(f"{count_positions('received', size)} = {size}")
         .join(without_other_rows, "unit_id", "left_semi")
@@ -98,4 +102,5 @@ def require_valid(checks: DataFrame) -> None:
 def separate_rows(cells: DataFrame, checks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of valid units, and the rows of the others with their unit's ``faults``."""
     rejected = rejected_units(checks)
-    return lookup(cells, rejected.select("unit_id"), ["unit_id"], "left_anti"), lookup(cells, rejected, ["unit_id"], "inner")
+    accepted = lookup(cells, rejected.select("unit_id"), ["unit_id"], "left_anti")
+    return accepted, lookup(cells, rejected, ["unit_id"], "inner")

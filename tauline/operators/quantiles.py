@@ -10,21 +10,25 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tauline.functions.sql import local_frame, named
-from tauline.functions.values import finite_or_null
-from tauline.operators.reshape import melt
+from tauline.functions.sql import array_of, local_frame, named
+from tauline.functions.values import finite_or_null, finite_values
+from tauline.operators.reshape import stack_numbers
 
 # Doubles span about 2,100 doublings per sign, which bounds the buckets of the first pass.
-_BUCKETS_PER_DOUBLING = 16
+_BUCKETS_PER_DOUBLING = 64
 BUCKETS_PER_PASS = 50_000
 
+# Gives at least the named series as rows of ``series`` (an integer), ``value`` (a finite double, or
+# null to be ignored) and ``n`` (how often the value occurs).
+SeriesReader = Callable[[Sequence[int]], DataFrame]
+
 
 class _Bucket(NamedTuple):
     low: float
@@ -32,10 +36,11 @@ class _Bucket(NamedTuple):
     size: int
 
 
-def _count_buckets(values: DataFrame, **bucket: str) -> dict[str, list[_Bucket]]:
-    counts = values.groupBy("series", *named(**bucket)).agg(*named(low="min(value)", high="max(value)", size="sum(n)"))
+def _count_buckets(values: DataFrame, bucket: str, *within: str) -> dict[int, list[_Bucket]]:
+    groups = values.where("value IS NOT NULL").groupBy("series", *within, *named(bucket=bucket))
+    counts = groups.agg(*named(low="min(value)", high="max(value)", size="sum(n)"))
     buckets = defaultdict(list)
-    for series, *fields in counts.select("series", "low", "high", "size").collect():
+    for series, *fields in zip(*counts.select("series", *_Bucket._fields).toArrow().to_pydict().values(), strict=True):
         buckets[series].append(_Bucket(*fields))
     return buckets
 
@@ -69,41 +74,49 @@ class _Histogram:
         return results
 
 
-def exact_quantiles(values: DataFrame, probabilities: Sequence[float]) -> dict[str, list[float]]:
-    """Linearly interpolated quantiles for each of a fixed set of series.
+def _subdivide(values: DataFrame, coarse: Sequence[tuple[int, _Bucket]]) -> dict[int, list[_Bucket]]:
+    spans = [(series, bucket.low, bucket.high) for series, bucket in coarse]
+    one_row_per_rank = local_frame(values.sparkSession, "series int, start double, stop double", spans)
+    inside = values.join(F.broadcast(one_row_per_rank), "series").where("value BETWEEN start AND stop")
+    parts = max(2, BUCKETS_PER_PASS // len(coarse))
+    return _count_buckets(inside, f"floor((value - start) / (stop - start) * {parts})", "start")
+
 
-    ``values`` has ``series`` (text), ``value`` (a finite double, or null to be ignored) and ``n``
-    (how often the value occurs), and is read once per pass. A series without values is left out.
-    """
-    values = values.where("value IS NOT NULL").select("series", "value", "n")
-    buckets = _count_buckets(values, sign="sign(value)", step=f"floor(log2(abs(value)) * {_BUCKETS_PER_DOUBLING})")
+def exact_quantiles(read: SeriesReader, n_series: int, probabilities: Sequence[float]) -> dict[int, list[float]]:
+    """Linearly interpolated quantiles of the series ``0 .. n_series - 1``, leaving out empty ones."""
+    # The last bit carries the sign, and zero has the null bucket to itself.
+    by_magnitude = f"2 * floor(ln(abs(value)) * {_BUCKETS_PER_DOUBLING / math.log(2)}D) + int(value < 0)"
+    buckets = _count_buckets(read(range(n_series)), by_magnitude)
     while True:
         histograms = {series: _Histogram(found, probabilities) for series, found in buckets.items()}
         coarse = [(series, bucket) for series, histogram in histograms.items() for bucket in histogram.too_coarse()]
         if not coarse:
             return {series: histogram.quantiles() for series, histogram in histograms.items()}
-
-        spans = [(series, bucket.low, bucket.high) for series, bucket in coarse]
-        spans = F.broadcast(local_frame(values.sparkSession, "series string, start double, stop double", spans))
-        inside = values.join(spans, "series").where("value BETWEEN start AND stop")
-        parts = max(2, BUCKETS_PER_PASS // len(coarse))
-        finer = _count_buckets(inside, start="start", step=f"floor((value - start) / (stop - start) * {parts})")
         for series, bucket in coarse:
             buckets[series].remove(bucket)
-        for series, found in finer.items():
-            buckets[series] += found
+        for series, finer in _subdivide(read(sorted({series for series, _ in coarse})), coarse).items():
+            buckets[series] += finer
+
+
+def column_quantiles(frame: DataFrame, columns: Sequence[str], probability: float) -> dict[str, float]:
+    """One quantile of the finite values of each column that has any. Later passes skip settled columns."""
+    values = finite_values(frame, columns)
+
+    def read(wanted: Sequence[int]) -> DataFrame:
+        stacked = stack_numbers(frame.select(*columns), [values[series] for series in wanted], "_place", "_value")
+        return stacked.select(*named(series=f"{array_of(map(str, wanted))}[_place]", value="_value", n="1L"))
+
+    return {columns[series]: value for series, (value,) in exact_quantiles(read, len(columns), [probability]).items()}
 
 
-def exact_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The median of the finite values of each column that has any."""
-    values = melt(frame.selectExpr(*columns), {name: finite_or_null(name) for name in columns}, "series", "value")
-    quantiles = exact_quantiles(values.selectExpr("series", "value", "1L AS n"), [0.5])
-    return {name: median for name, (median,) in quantiles.items()}
+def exact_quantile(frame: DataFrame, column: str, probability: float) -> float | None:
+    """A quantile of a stored column's finite values, or ``None`` if it has none."""
+    return column_quantiles(frame, [column], probability).get(column)
 
 
 def exact_median(frame: DataFrame, column: str) -> float | None:
-    """The median of a column's finite values, or ``None`` if it has none."""
-    return exact_medians(frame, [column]).get(column)
+    """The middle value, or the mean of the two middle values."""
+    return exact_quantile(frame, column, 0.5)
 
 
 def approximate_median(frame: DataFrame, column: str) -> float | None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tauline.functions.hashing import poisson_count, uniform_bits, uniform_index
 from tauline.functions.sql import assign, double, named
 from tauline.operators.ordering import number_rows
+from tauline.operators.skew import fits_broadcast, spread
 
 _DRAWS_PER_TASK = 2_000_000
 
@@ -36,7 +37,9 @@ class Resampler:
 
     def __init__(self, clusters: DataFrame, key: str, bootstrap: Bootstrap = Bootstrap()):
         self.bootstrap = bootstrap
-        self._numbered, self.size = number_rows(clusters, [key], "_number")
+        numbered, self.size = number_rows(clusters, [key], "_number")
+        # Either hint keeps Spark from broadcasting the draws, which are narrow but the larger side.
+        self._numbered = numbered.hint("broadcast" if fits_broadcast(numbered) else "merge")
 
     def resample(self, replicates: range | None = None) -> DataFrame:
         """One cluster row per draw, with its ``replicate`` and its place in it, ``boot_unit``."""
@@ -47,8 +50,7 @@ class Resampler:
         size = max(self.size, 1)
         draws = serials.select(*named(replicate=f"int(id DIV {size})", boot_unit=f"id % {size}"))
         draws = assign(draws, _number=uniform_index(size, self.bootstrap.seed, "replicate", "boot_unit"))
-        # Every draw has a match; the outer join only keeps Spark from building its hash table on the draws.
-        return draws.join(self._numbered, "_number", "left").drop("_number")
+        return draws.join(self._numbered, "_number").drop("_number")
 
 
 def poisson_resample(clusters: DataFrame, key: str, bootstrap: Bootstrap) -> DataFrame:
@@ -57,7 +59,7 @@ def poisson_resample(clusters: DataFrame, key: str, bootstrap: Bootstrap) -> Dat
     Independent Poisson weights approach the exact draw as N grows, and need neither a
     numbering nor a join.
     """
-    rows = assign(clusters, replicate=f"explode(sequence(0, {bootstrap.replicates - 1}))")
+    rows = assign(spread(clusters), replicate=f"explode(sequence(0, {bootstrap.replicates - 1}))")
     rows = assign(rows, _bits=uniform_bits(bootstrap.seed, "replicate", key))
     return assign(rows, weight=poisson_count("_bits")).where("weight > 0").drop("_bits")
 

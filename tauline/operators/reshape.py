@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tauline.functions.sql import named
+from tauline.functions.sql import array_of, named
 
 
 def melt(frame: DataFrame, expressions: Mapping[str, str], name: str, value: str) -> DataFrame:
@@ -18,6 +18,11 @@ def melt(frame: DataFrame, expressions: Mapping[str, str], name: str, value: str
     return frame.selectExpr("*", f"stack({len(expressions)}, {pairs}) AS ({name}, {value})")
 
 
+def stack_numbers(frame: DataFrame, numbers: Sequence[str], place: str, value: str) -> DataFrame:
+    """:func:`melt` for numbers, labelled by their ``place`` from 0. Several times faster, as nothing is boxed."""
+    return frame.selectExpr("*", f"posexplode({array_of(numbers)}) AS ({place}, {value})")
+
+
 def by_dimension(frame: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
     """Add ``dimension`` and ``level`` (text), one row per dimension in which the row has a level."""
     levels = {dimension: f"string({sql})" for dimension, sql in dimensions.items()}

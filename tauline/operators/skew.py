@@ -7,12 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 BROADCAST_BYTES = 16 << 20
-# Rows of a borderline key that the detection looks at: enough to judge its size within a tenth or so.
+# Rows of a borderline key that the detection looks at: enough to tell its size within a tenth or so.
 _DETECTION_ROWS = 200
 
 
@@ -41,18 +41,30 @@ class HotKeys:
         return frame.join(keys, keys.columns, "left_anti"), frame.join(keys, keys.columns, "left_semi")
 
 
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        return f"8L + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"8L + 8L * coalesce(array_size(`{field.name}`), 0)"
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a stored table out to all cores if it has under half as many partitions; large tables stay put."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
+
+
+def _byte_size(value: str, kind: DataType) -> str:
+    """SQL for about how much memory a value takes in a row."""
+    match kind:
+        case StringType():
+            return f"8L + coalesce(octet_length({value}), 0)"
+        case StructType():
+            return " + ".join(_byte_size(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        case ArrayType(elementType=NumericType()):
+            return f"8L + 8L * coalesce(array_size({value}), 0)"
+        case ArrayType(elementType=element):
+            return f"coalesce(aggregate({value}, 8L, (total, item) -> total + {_byte_size('item', element)}), 8L)"
     return "8L"
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalars, text and numeric arrays against ``BROADCAST_BYTES``."""
-    (size,) = table.selectExpr(f"sum({' + '.join(map(_field_bytes, table.schema))})").first()
-    return (size or 0) <= BROADCAST_BYTES
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a stored table, uncompressed, against ``BROADCAST_BYTES``."""
+    row_size = " + ".join(_byte_size(f"`{field.name}`", field.dataType) for field in table.schema)
+    return (table.selectExpr(f"sum({row_size})").first()[0] or 0) <= BROADCAST_BYTES
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -63,7 +75,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Both inputs are read more than once, so they should be stored tables.
     """
     keys = list(keys)
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     hot = HotKeys.find(rows, keys)
     if hot is None:

@@ -16,15 +16,16 @@ _CUSTOMER = ["customer_id"]
 def _totals_in_windows(rows: DataFrame) -> DataFrame:
     """One shuffle for customers that fit a task; removing repeats reuses its partitioning."""
 
-    def at_least(micros: int) -> str:
-        return f"OVER (PARTITION BY customer_id ORDER BY micros RANGE BETWEEN UNBOUNDED PRECEDING AND {micros}L PRECEDING)"
+    def earlier_by(micros: int) -> str:
+        earlier = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {micros}L PRECEDING"
+        return f"OVER (PARTITION BY customer_id ORDER BY micros {earlier})"
 
     return assign(
         rows.repartition(*_CUSTOMER).distinct(),
-        n_before=f"count(*) {at_least(1)}",
-        amount_before=f"sum(amount) {at_least(1)}",
-        last_micros=f"max(micros) {at_least(1)}",
-        n_expired=f"count(*) {at_least(MICROS_PER_DAY + 1)}",
+        n_before=f"count(*) {earlier_by(1)}",
+        amount_before=f"sum(amount) {earlier_by(1)}",
+        last_micros=f"max(micros) {earlier_by(1)}",
+        n_expired=f"count(*) {earlier_by(MICROS_PER_DAY + 1)}",
     )
 
 

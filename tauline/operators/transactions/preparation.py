@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tauline.functions.sql import assign, double
-from tauline.functions.values import is_finite
+from tauline.functions.values import finite_values
 from tauline.operators.encoding import Encoder
-from tauline.operators.quantiles import exact_medians
+from tauline.operators.quantiles import column_quantiles
 from tauline.operators.transactions.cleaning import CATEGORIES, NUMERIC_FEATURES
 
 
@@ -21,15 +21,16 @@ class Imputer:
 
     @classmethod
     def fit(cls, train: DataFrame) -> Imputer:
-        medians = exact_medians(train, NUMERIC_FEATURES)
+        medians = column_quantiles(train, NUMERIC_FEATURES, 0.5)
         return cls({name: medians.get(name, 0.0) for name in NUMERIC_FEATURES})
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Make the numeric features complete doubles, and add ``n_imputed``: how many were filled."""
+        values = dict(zip(self.medians, finite_values(rows, list(self.medians)), strict=True))
         return assign(
             rows,
-            n_imputed=" + ".join(f"int(NOT {is_finite(name)})" for name in self.medians),
-            **{name: f"if({is_finite(name)}, double({name}), {double(fill)})" for name, fill in self.medians.items()},
+            n_imputed=" + ".join(f"int({value} IS NULL)" for value in values.values()),
+            **{name: f"coalesce({value}, {double(self.medians[name])})" for name, value in values.items()},
         )
 
 
@@ -52,13 +53,17 @@ class Preparation:
 
     @property
     def names(self) -> list[str]:
-        """The name of each entry of ``features``: the numbers, then ``<category>=<level>``."""
+        """The name of each entry of :attr:`features`: the numbers, then ``<category>=<level>``."""
         return [*self.encoder.scales, *self.encoder.indicator_names("=")]
 
     def stabilized(self) -> Preparation:
         return Preparation(self.imputer, self.encoder.stabilized())
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``<number>_z``, ``<category>_index`` and the array ``features``. Works on streams too."""
-        encoded = self.encoder.transform(self.imputer.transform(rows))
-        return assign(encoded, features=f"concat({self.encoder.scaled_numbers}, {self.encoder.indicators})")
+        """Impute tidied rows and add ``<number>_z`` and ``<category>_index``. Works on streams too."""
+        return self.encoder.transform(self.imputer.transform(rows))
+
+    @property
+    def features(self) -> str:
+        """SQL for the full feature vector of a transformed row."""
+        return f"concat({self.encoder.scaled_numbers}, {self.encoder.indicators})"

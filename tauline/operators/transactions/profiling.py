@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tauline.functions.sql import array_of, assign, local_frame, named
-from tauline.functions.values import UNKNOWN, finite_or_null, is_blank, is_finite
+from tauline.functions.values import UNKNOWN, finite_values, is_blank, is_finite
 from tauline.operators.quantiles import exact_quantiles
 from tauline.operators.resampling import Bootstrap, Resampler, percentile_intervals
-from tauline.operators.reshape import by_dimension, melt
+from tauline.operators.reshape import by_dimension, stack_numbers
 from tauline.operators.transactions.cleaning import CATEGORIES, FLAGS, IDENTIFIERS, NUMERIC_FEATURES, TIMING
 from tauline.sources.scratch import checkpoint
 
@@ -51,25 +51,21 @@ def missing_values(transactions: DataFrame) -> DataFrame:
 
 
 def _value_counts(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """How often each finite value of each column occurs: the one pass that reads the transactions."""
-    values = melt(rows, {name: finite_or_null(name) for name in columns}, "column_name", "value")
-    counts = values.where("value IS NOT NULL").groupBy("column_name", "value")
-    return checkpoint(counts.agg(*named(n_rows="count(*)", n_fraud="count_if(fraud = 1)")))
+    """How often each finite ``value`` occurs in the column at each ``place``: the one pass over the rows."""
+    values = stack_numbers(rows, finite_values(rows, columns), "place", "value").where("value IS NOT NULL")
+    return checkpoint(values.groupBy("place", "value").agg(*named(n_rows="count(*)", n_fraud="count_if(fraud = 1)")))
 
 
 def summary_statistics(rows: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per ``scope`` and ``column_name``."""
-    counts = melt(_value_counts(rows, SUMMARY_COLUMNS), _SCOPE_COUNTS, "scope", "n").where("n > 0")
-    counts = counts.selectExpr("concat(scope, '/', column_name) AS series", "value", "n")
-    quartiles = exact_quantiles(counts, list(_QUARTILES.values()))
+    series = list(product(_SCOPE_COUNTS, SUMMARY_COLUMNS))
+    counts = stack_numbers(_value_counts(rows, SUMMARY_COLUMNS), list(_SCOPE_COUNTS.values()), "scope", "n")
+    counts = counts.where("n > 0").selectExpr(f"scope * {len(SUMMARY_COLUMNS)} + place AS series", "value", "n")
+    quartiles = exact_quantiles(lambda wanted: counts, len(series), list(_QUARTILES.values()))
     grid = local_frame(
         rows.sparkSession,
-        "series string, scope string, column_name string, p25 double, p50 double, p75 double",
-        (
-            (f"{scope}/{name}", scope, name, *quartiles.get(f"{scope}/{name}", [None] * len(_QUARTILES)))
-            for scope in _SCOPE_COUNTS
-            for name in SUMMARY_COLUMNS
-        ),
+        "series int, scope string, column_name string, p25 double, p50 double, p75 double",
+        ((number, *names, *quartiles.get(number, [None] * len(_QUARTILES))) for number, names in enumerate(series)),
     )
     # The median lies within one deviation of the mean, so squares taken around it lose no precision.
     centred = assign(counts.join(F.broadcast(grid), "series"), offset="value - p50")
@@ -91,17 +87,19 @@ def summary_statistics(rows: DataFrame) -> DataFrame:
 def histograms(rows: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """``column_name, bin, lower_edge, n_rows, n_fraud`` for equally wide bins, empty ones included."""
     counts = _value_counts(rows, HISTOGRAM_COLUMNS)
-    one_row_per_column = counts.groupBy("column_name").agg(*named(low="min(value)", high="max(value)"))
+    one_row_per_column = counts.groupBy("place").agg(*named(low="min(value)", high="max(value)"))
     filled = assign(
-        counts.join(F.broadcast(one_row_per_column), "column_name"),
+        counts.join(F.broadcast(one_row_per_column), "place"),
         bin=f"int(if(low = high, 0, least(floor(({bins} * (value - low)) / (high - low)), {bins - 1})))",
     )
     empty = assign(one_row_per_column, bin=f"explode(sequence(0, {bins - 1}))", n_rows="0L", n_fraud="0L")
-    return (
-        filled.unionByName(empty, allowMissingColumns=True)
-        .groupBy("column_name", "bin", *named(lower_edge=f"low + bin * (high - low) / {bins}"))
-        .agg(*named(n_rows="sum(n_rows)", n_fraud="sum(n_fraud)"))
+    keys = named(
+        column_name=f"{array_of(map(repr, HISTOGRAM_COLUMNS))}[place]",
+        bin="bin",
+        lower_edge=f"low + bin * (high - low) / {bins}",
     )
+    totals = named(n_rows="sum(n_rows)", n_fraud="sum(n_fraud)")
+    return filled.unionByName(empty, allowMissingColumns=True).groupBy(*keys).agg(*totals)
 
 
 def fraud_rates(rows: DataFrame) -> DataFrame:
@@ -112,17 +110,17 @@ def fraud_rates(rows: DataFrame) -> DataFrame:
 
 def correlations(rows: DataFrame) -> DataFrame:
     """Pearson's ``r`` for each pair of columns, over the ``n`` rows where both are finite."""
-    pairs = list(combinations(sorted(CORRELATION_COLUMNS), 2))
-    stacked = ", ".join(f"{number}, {first}, {second}" for number, (first, second) in enumerate(pairs))
-    varies = "min(a) < max(a) AND min(b) < max(b)"
+    columns = sorted(CORRELATION_COLUMNS)
+    # A pair's code holds the place of its first column in one byte and that of its second in another.
+    labels = [(i << 8 | j, a, b) for (i, a), (j, b) in combinations(enumerate(columns), 2)]
     statistics = (
-        rows.select(*named(**{name: finite_or_null(name) for name in CORRELATION_COLUMNS}))
-        .selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")
+        rows.select(*named(numbers=array_of(finite_values(rows, columns))))
+        .selectExpr("numbers", f"explode({array_of(str(code) for code, _, _ in labels)}) AS pair")
+        .selectExpr("pair", "numbers[shiftright(pair, 8)] AS a", "numbers[pair & 255] AS b")
         .where("a IS NOT NULL AND b IS NOT NULL")
         .groupBy("pair")
-        .agg(*named(n="count(*)", r=f"if({varies}, try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)), NULL)"))
+        .agg(*named(n="count(*)", r="if(min(a) < max(a) AND min(b) < max(b), corr(a, b), NULL)"))
     )
-    labels = ((number, *pair) for number, pair in enumerate(pairs))
     return (
         local_frame(rows.sparkSession, "pair int, column_a string, column_b string", labels)
         .join(statistics, "pair", "left")

@@ -11,6 +11,7 @@ from tauline.operators.reshape import latest_per_key
 from tauline.operators.skew import lookup
 from tauline.sources.keyed_table import KeyedTable
 from tauline.sources.location import Location
+from tauline.sources.scratch import materialize
 
 REPORTING_DAYS = 60
 
@@ -44,9 +45,10 @@ class LabelTable:
     def apply(self, reports: DataFrame) -> DataFrame:
         """Merge a batch of reports, in any order or again, and return those on unknown transactions."""
         known = self._table.read().select("transaction_id", "delivered_fraud")
-        verdicts = reports.select("transaction_id", "fraud", *named(loss_amount=finite_or_null("loss_amount")), *_RECENCY)
-        self._table.merge(latest_per_key(verdicts, _TRANSACTION, _RECENCY).join(known, _TRANSACTION))
-        return lookup(reports, known.select(*_TRANSACTION), _TRANSACTION, "left_anti")
+        verdicts = reports.select(*_TRANSACTION, "fraud", *named(loss_amount=finite_or_null("loss_amount")), *_RECENCY)
+        latest = materialize(latest_per_key(verdicts, _TRANSACTION, _RECENCY))
+        merged = self._table.merge(known.join(latest, _TRANSACTION))
+        return lookup(reports, merged.select(*_TRANSACTION), _TRANSACTION, "left_anti")
 
     def read(self) -> DataFrame:
         """``transaction_id, fraud, loss_amount, report_id, label_changed``."""

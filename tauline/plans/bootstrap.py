@@ -90,7 +90,8 @@ def approx_att_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact effects standard errors from Poisson weights, without sorting or joining the units."""
     units = _grouped_units(spark, data_dir)
     cells = baseline_cells(units)
-    point = effects.effects_by_dimension(cells, effects.bootstrap_dimensions(), n_units=effects.count_treated_units(cells))
+    n_units = effects.count_treated_units(cells)
+    point = effects.effects_by_dimension(cells, effects.bootstrap_dimensions(), n_units=n_units)
     replicates = _replicate_estimates(poisson_resample(units, "unit_id", POISSON_BOOTSTRAP))
     spread = replicates.groupBy(*effects.GROUP).agg(*named(spread="stddev_samp(att)"))
     return point.join(spread, effects.GROUP, "left").selectExpr(

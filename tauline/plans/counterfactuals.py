@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tauline.functions.values import finite_or_null
-from tauline.models.autoencoder import from_weight_table, masked_loss
+from tauline.models.autoencoder import masked_loss
 from tauline.models.fixed_effects import FixedEffects
 from tauline.models.low_rank import LowRankModel
 from tauline.models.training import TrainingSettings
+from tauline.models.weight_table import from_weight_table
 from tauline.operators.early_stopping import early_stopping_history
 from tauline.operators.panel.baseline import baseline_cells
 from tauline.operators.panel.effects import attach_predictions, effects_by_event_time
@@ -32,7 +33,7 @@ def stored_network_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_network_masked_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge a saved network by its error on the untreated cells, next to that of the period means."""
+    """Rate a saved network by its error on the untreated cells, next to that of the period means."""
     return masked_loss(_stored_network_cells(spark, data_dir, stored_units(spark, data_dir, without=["event_times"])))
 
 
@@ -44,7 +45,8 @@ def scored_panel_refresh(spark: SparkSession, data_dir: str, output_dir: str | N
     for cells in (baseline_cells(units), _stored_network_cells(spark, data_dir, units)):
         predictions = materialize(cells.select("unit_id", "time", "pred0", "treated_post"))
         panel = publish(attach_predictions(panel, predictions), table)
-    return panel.selectExpr("unit_id", "time", f"{finite_or_null('outcome')} AS outcome", "pred0", "treated_post", "tau")
+    outcome = f"{finite_or_null('outcome')} AS outcome"
+    return panel.selectExpr("unit_id", "time", outcome, "pred0", "treated_post", "tau")
 
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,4 +78,5 @@ def effect_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_treated_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the first four ever-treated units against the baseline of the whole panel."""
     units = stored_units(spark, data_dir, without=["event_times"])
-    return example_trajectories(baseline_cells(units), units).select("unit_id", "time", "outcome", "pred0", "treat_time")
+    cells = example_trajectories(baseline_cells(units), units)
+    return cells.select("unit_id", "time", "outcome", "pred0", "treat_time")

@@ -97,7 +97,8 @@ features AS (
         UNION ALL SELECT unit_id, 2, time, 'mask_' || time, mask FROM standardized
         UNION ALL SELECT unit_id, 3, position, feature, value FROM indicators
         UNION ALL
-        SELECT unit_id, 4, unnest(range(4)), unnest([{each("'{0}'", COVARIATES)}]), unnest([{each("{0}_z", COVARIATES)}])
+        SELECT unit_id, 4, unnest(range(4)), unnest([{each("'{0}'", COVARIATES)}]),
+               unnest([{each("{0}_z", COVARIATES)}])
         FROM scaled
     )
 )"""

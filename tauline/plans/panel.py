@@ -28,7 +28,9 @@ def panel_csv_load(spark: SparkSession, source: str, output_dir: str | None = No
     return load_lines(read_delivery(spark, source, PANEL_CSV_LINES), PANEL_CELLS, output_folder(spark, output_dir))
 
 
-def panel_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def panel_validate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Check every unit for balance, repeats, gaps and changing attributes, and file its rows accordingly.
 
     With ``strict``, a single invalid unit fails the job before it writes any output.

@@ -27,7 +27,8 @@ def transaction_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the fraud rate and the losses down by category, timing and risk flag."""
-    return profiling.fraud_rates(clean_transactions(spark, data_dir, "fraud", "loss_amount", *profiling.BREAKDOWN_COLUMNS))
+    rows = clean_transactions(spark, data_dir, "fraud", "loss_amount", *profiling.BREAKDOWN_COLUMNS)
+    return profiling.fraud_rates(rows)
 
 
 def fraud_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

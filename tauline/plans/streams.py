@@ -62,9 +62,11 @@ def stream_report_matching(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_panel_completeness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track which units have delivered all their periods, and the first one that each still lacks."""
-    return panel.track_completeness(_arriving(spark, data_dir, PANEL_CELLS), output_folder(spark, output_dir)).finish()
+    cells = _arriving(spark, data_dir, PANEL_CELLS)
+    return panel.track_completeness(cells, output_folder(spark, output_dir)).finish()
 
 
 def stream_period_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep provisional period moments and baseline effects current while the panel is arriving."""
-    return panel.track_period_effects(_arriving(spark, data_dir, PANEL_CELLS), output_folder(spark, output_dir)).finish()
+    cells = _arriving(spark, data_dir, PANEL_CELLS)
+    return panel.track_period_effects(cells, output_folder(spark, output_dir)).finish()

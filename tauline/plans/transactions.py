@@ -49,9 +49,15 @@ def transaction_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write model-ready train and test sets, imputed, encoded and scaled by what the train rows show."""
     study = FraudStudy(read_table(spark, data_dir, CARD_TRANSACTIONS), output_folder(spark, output_dir))
-    encoded = [*(f"{name}_z" for name in NUMERIC_FEATURES), *(f"{name}_index" for name in CATEGORIES)]
-    prepared = study.preparation.transform(study.rows.where(f"{study.preparation.n_train} > 0"))
-    prepared = prepared.selectExpr("transaction_id", "split", "fraud", *encoded, "features")
+    preparation = study.preparation
+    prepared = preparation.transform(study.rows.where(f"{preparation.n_train} > 0")).selectExpr(
+        "transaction_id",
+        "split",
+        "fraud",
+        *(f"{name}_z" for name in NUMERIC_FEATURES),
+        *(f"{name}_index" for name in CATEGORIES),
+        f"{preparation.features} AS features",
+    )
     train, test = (publish(prepared.where(f"split = '{side}'"), study.output / side) for side in ("train", "test"))
     return train.unionByName(test).drop("features")
 

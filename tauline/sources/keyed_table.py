@@ -40,11 +40,12 @@ class KeyedTable:
         if not self.exists():
             publish(rows, self.location)
 
-    def merge(self, changes: DataFrame) -> None:
-        """Update or insert ``changes``, whose versions must not be null."""
-        commit_rows(changes, self.location, _CHANGES)
+    def merge(self, changes: DataFrame) -> DataFrame:
+        """Update or insert ``changes``, whose versions must not be null, and return them as written."""
+        written = commit_rows(changes, self.location, _CHANGES)
         if len(self._paths()[1]) >= self.max_pending:
             self.compact()
+        return written
 
     def compact(self) -> DataFrame:
         """Fold the pending changes into a new snapshot and return its rows."""

@@ -30,7 +30,8 @@ def _charges(arrivals: DataFrame) -> DataFrame:
 
 def _within_reach(earlier: DataFrame, new: DataFrame, days: int) -> DataFrame:
     """The earlier rows close enough in time to match a new one, as a filter that reaches the scan."""
-    first, last = new.selectExpr("string(min(coalesce(ts, reported_at)))", "string(max(coalesce(ts, reported_at)))").first()
+    moment = "coalesce(ts, reported_at)"
+    first, last = new.selectExpr(f"string(min({moment}))", f"string(max({moment}))").first()
     if first is None:
         return earlier.where("false")
     span = f"BETWEEN TIMESTAMP_NTZ'{first}' - INTERVAL {days} DAYS AND TIMESTAMP_NTZ'{last}' + INTERVAL {days} DAYS"
@@ -38,7 +39,11 @@ def _within_reach(earlier: DataFrame, new: DataFrame, days: int) -> DataFrame:
 
 
 def match_streams(
-    transactions: DataFrame, reports: DataFrame, output: Location, interval: str | None = None, days: int = REPORTING_DAYS
+    transactions: DataFrame,
+    reports: DataFrame,
+    output: Location,
+    interval: str | None = None,
+    days: int = REPORTING_DAYS,
 ) -> StreamJob:
     """Append to ``matches`` each report made within ``days`` after its transaction.
 

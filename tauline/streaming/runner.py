@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,9 @@ from tauline.sources.schemas import TableSchema
 # Bounds the work that is redone after a stop; the remaining files make up the next batches.
 FILES_PER_BATCH = 10_000
 
+# Starting a query briefly changes session settings, which two threads must not do at once.
+_STARTING = threading.Lock()
+
 
 class StreamJob(NamedTuple):
     """A running query, and a function that reads its stored result as of now."""
@@ -31,7 +36,9 @@ class StreamJob(NamedTuple):
         return self.result()
 
 
-def read_stream(spark: SparkSession, path: str, schema: TableSchema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, schema: TableSchema, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, as a stream."""
     if Location(spark, path).is_file():
         # File streams only watch folders and patterns, so a lone file is named by a pattern.
@@ -50,8 +57,9 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(range(batch.num_rows), pa.int32()))
-            yield batch.take(numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"].combine_chunks())
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
 
@@ -87,7 +95,7 @@ def start_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(**trigger)
-    with _state_defaults(stream.sparkSession):
+    with _STARTING, _state_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", (output / "checkpoint").path).start()
 
 

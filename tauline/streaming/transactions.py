@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tauline.functions.sql import named
 from tauline.functions.timestamps import hour_start
-from tauline.models.linear import LogisticClassifier
+from tauline.models.scoring import TransactionModel
 from tauline.operators.transactions.cleaning import HAS_AMOUNT, IS_USABLE, tidy, unusable
 from tauline.operators.transactions.profiling import FRAUD_TOTALS
 from tauline.sources.location import Location
@@ -19,7 +19,8 @@ _TRANSACTION = ["transaction_id"]
 def ingest(transactions: DataFrame, output: Location, interval: str | None = None) -> StreamJob:
     """Append new usable rows, tidied, to the table ``clean`` and the others to ``quarantine``."""
     schema = transactions.schema.toDDL()
-    clean, quarantine = BatchTable(output / "clean", schema), BatchTable(output / "quarantine", f"{schema}, reason string")
+    clean = BatchTable(output / "clean", schema)
+    quarantine = BatchTable(output / "quarantine", f"{schema}, reason string")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -29,7 +30,8 @@ def ingest(transactions: DataFrame, output: Location, interval: str | None = Non
         finally:
             batch.unpersist()
 
-    return StreamJob(start_stream(first_arrivals(transactions, _TRANSACTION), output, store, "append", interval), clean.read)
+    distinct = first_arrivals(transactions, _TRANSACTION)
+    return StreamJob(start_stream(distinct, output, store, "append", interval), clean.read)
 
 
 def track_hourly_fraud(transactions: DataFrame, output: Location, interval: str | None = None) -> StreamJob:
@@ -55,7 +57,7 @@ def track_customers(transactions: DataFrame, output: Location, interval: str | N
     return maintain_table(customers, ["customer_id"], output, interval)
 
 
-def score(transactions: DataFrame, model: LogisticClassifier, output: Location, interval: str | None = None) -> StreamJob:
+def score(transactions: DataFrame, model: TransactionModel, output: Location, interval: str | None = None) -> StreamJob:
     """Append each transaction's probability to ``scores``, and each flagged one to ``alerts``."""
     scored = model.transform(tidy(transactions)).selectExpr(
         "transaction_id", "customer_id", "score AS probability", "flagged"
@@ -66,4 +68,5 @@ def score(transactions: DataFrame, model: LogisticClassifier, output: Location,
         alerts.write(scores.write(batch, batch_id).where("flagged"), batch_id)
 
     # Copies score alike, so scoring first leaves only four columns to shuffle.
-    return StreamJob(start_stream(first_arrivals(scored, _TRANSACTION), output, store, "append", interval), scores.read)
+    distinct = first_arrivals(scored, _TRANSACTION)
+    return StreamJob(start_stream(distinct, output, store, "append", interval), scores.read)

@@ -2,41 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tauline.functions.sql import assign, local_frame, named
+from tauline.functions.sql import local_frame
 from tauline.models import fraud_networks
 from tauline.models.fraud_networks import AnomalyDetector, NeuralClassifier
 from tauline.models.labelled import ClassCounts, LabelledShards, pack_labelled
 from tauline.models.linear import AmountRegression, LogisticClassifier
 from tauline.models.persistence import fit_once, save_model
+from tauline.models.scoring import TransactionModel, score_stacked
 from tauline.models.training import TrainingSettings
-from tauline.operators import metrics
-from tauline.operators.transactions import cleaning, profiling
+from tauline.operators.transactions import cleaning, evaluation, profiling
 from tauline.operators.transactions.preparation import Preparation
 from tauline.sources.fingerprint import fingerprint
 from tauline.sources.location import Location
 from tauline.sources.scratch import materialize
 from tauline.sources.tables import publish
 
-Model = AmountRegression | LogisticClassifier | NeuralClassifier | AnomalyDetector
-
-MODELS: dict[str, type[Model]] = {
+MODELS: dict[str, type[TransactionModel]] = {
     "linear": AmountRegression,
     "logistic": LogisticClassifier,
     "neural": NeuralClassifier,
     "autoencoder": AnomalyDetector,
 }
 
-COMPARISON_SCHEMA = (
-    "model string, n_train bigint, n_test bigint, n_test_fraud bigint, tp bigint, fp bigint, tn bigint, fn bigint,"
-    " accuracy double, precision double, recall double, f1 double, auc double, rmse double, r2 double"
-)
+_STUDIED_COLUMNS = ("customer_id", *cleaning.CATEGORIES, *cleaning.NUMERIC_FEATURES, "fraud", "loss_amount")
 
 
 @dataclass(frozen=True)
@@ -54,19 +49,21 @@ class FraudSettings:
 class FraudStudy:
     """Cleaning, description, four models and their comparison, on one split and one preparation.
 
-    Results go to folders under ``output``. Finished fits are remembered there too, keyed by the
-    train rows and the settings, so a stopped study carries on and a changed one starts afresh.
+    Results go to folders under ``output``, where the networks also keep their progress. A
+    ``resumable`` study spends one more pass to identify its train rows and settings, and then does
+    not even start a fit that an earlier run with the same ones has finished.
     """
 
     transactions: DataFrame
     output: Location
     settings: FraudSettings = FraudSettings()
+    resumable: bool = False
 
     @cached_property
     def rows(self) -> DataFrame:
         """The clean rows with their ``split``, stored once for all later passes."""
-        split = cleaning.with_split(cleaning.clean(self.transactions), self.settings.test_share, self.settings.split_seed)
-        return materialize(split)
+        rows = cleaning.clean(self.transactions, _STUDIED_COLUMNS)
+        return materialize(cleaning.with_split(rows, self.settings.test_share, self.settings.split_seed))
 
     @property
     def train(self) -> DataFrame:
@@ -82,25 +79,26 @@ class FraudStudy:
         return ClassCounts.of(self.train)
 
     @cached_property
-    def preparation(self) -> Preparation:
-        """Fitted on the train rows and saved on first use."""
-        preparation = Preparation.fit(self.train)
-        save_model(preparation, self.output / "preparation")
-        return preparation
+    def _finished_fits(self) -> Location:
+        return self.output / "progress" / f"fits-{fingerprint(self.train, self.settings)}"
+
+    def _fitted[Fitted](self, kind: type[Fitted], name: str, fit: Callable[[], Fitted]) -> Fitted:
+        fitted = fit_once(kind, self._finished_fits / name, fit) if self.resumable else fit()
+        save_model(fitted, self.output / name)
+        return fitted
 
     @cached_property
-    def _progress(self) -> Location:
-        return self.output / "progress" / fingerprint(self.train, self.settings)
+    def preparation(self) -> Preparation:
+        """Fitted on the train rows and saved on first use."""
+        return self._fitted(Preparation, "preparation", lambda: Preparation.fit(self.train))
 
-    @contextmanager
-    def packed_train(self) -> Iterator[LabelledShards]:
+    def packed_train(self) -> AbstractContextManager[LabelledShards]:
         """The train rows, prepared and cached for iterative fits from their first use on."""
-        with pack_labelled(self.train, self.preparation, self.classes) as packed:
-            yield packed
+        return pack_labelled(self.train, self.preparation, self.classes)
 
-    def fit(self, *names: str) -> dict[str, Model]:
+    def fit(self, *names: str) -> dict[str, TransactionModel]:
         """Fit the named :data:`MODELS`, or all four, and save each with its preparation under ``models``."""
-        settings, progress = self.settings, self._progress
+        settings, progress = self.settings, self.output / "progress"
         with self.packed_train() as packed:
             recipes = {
                 "linear": lambda: AmountRegression.fit(self.train, self.preparation),
@@ -110,10 +108,10 @@ class FraudStudy:
                     packed, self.train, settings.detector, settings.anomaly_quantile, progress
                 ),
             }
-            models = {name: fit_once(MODELS[name], progress / name, recipes[name]) for name in names or MODELS}
-        for name, model in models.items():
-            save_model(model, self.output / "models" / name)
-        return models
+            return {name: self._fitted(MODELS[name], f"models/{name}", recipes[name]) for name in names or MODELS}
+
+    def fit_one(self, name: str) -> TransactionModel:
+        return self.fit(name)[name]
 
     def write_descriptions(self) -> None:
         """Publish the summary, histograms, fraud rates and correlations of the clean rows."""
@@ -126,44 +124,16 @@ class FraudStudy:
         for name, describe in descriptions.items():
             publish(describe(self.rows), self.output / name)
 
-    def write_test_scores(self, models: Mapping[str, Model]) -> DataFrame:
-        """Publish each model's ``score`` and, for the fraud models, ``flagged`` for every test row."""
-
-        def scores(name: str) -> DataFrame:
-            scored = models[name].transform(self.test)
-            flagged = "flagged" if "flagged" in scored.columns else "boolean(NULL) AS flagged"
-            return scored.selectExpr(f"'{name}' AS model", "transaction_id", "fraud", "amount", "loss_amount", "score", flagged)
-
-        return publish(reduce(DataFrame.unionByName, map(scores, models)), self.output / "test_scores")
-
     def compare(self) -> DataFrame:
-        """One row of held-out metrics per model, computed from the written scores; none without both classes."""
-        spark = self.transactions.sparkSession
+        """Publish all four models' test scores and return the metrics of those; no rows without both classes."""
         if not self.classes.has_both:
-            return local_frame(spark, COMPARISON_SCHEMA)
+            return local_frame(self.transactions.sparkSession, evaluation.COMPARISON_SCHEMA)
+        scores = score_stacked(self.test, self.fit(), "transaction_id", "fraud", "amount")
         sizes = {**dict.fromkeys(MODELS, self.classes.total), "autoencoder": self.classes.legitimate}
-        return _comparison(self.write_test_scores(self.fit()), local_frame(spark, "model string, n_train bigint", sizes.items()))
+        return evaluation.compare_models(publish(scores, self.output / "test_scores"), sizes, amount_model="linear")
 
     def run(self) -> DataFrame:
         """Publish the quarantine, the descriptions, the models and their scores; return the comparison."""
         publish(cleaning.unusable(self.transactions), self.output / "quarantine")
         self.write_descriptions()
         return publish(self.compare(), self.output / "comparison")
-
-
-def _comparison(scores: DataFrame, models: DataFrame) -> DataFrame:
-    """Regression metrics for the model of amount, and classification metrics for the others."""
-    sizes = {"n_test": "count(*)", "n_test_fraud": "count_if(fraud = 1)"}
-    confusion = metrics.confusion_counts("flagged", "fraud")
-    regression = {"rmse": metrics.root_mean_square("amount - score"), "r2": metrics.r_squared("amount", "score")}
-    totals = scores.groupBy("model").agg(*named(**sizes, **confusion, **regression))
-    points = metrics.roc_points(scores.where("model <> 'linear'"), ["model"], "score", "fraud")
-    areas = points.groupBy("model").agg(*named(auc=metrics.ROC_AREA))
-
-    table = models.join(totals, "model", "left").join(areas, "model", "left").fillna(0, [*sizes, *confusion])
-    table = assign(
-        table,
-        **{name: f"if(model = 'linear', NULL, {name})" for name in confusion},
-        **{name: f"if(model = 'linear', {name}, NULL)" for name in regression},
-    )
-    return table.select("model", "n_train", *sizes, *confusion, *named(**metrics.CONFUSION_RATES), "auc", *regression)

@@ -6,13 +6,16 @@ that is only said to be treated it can, and any effect found there is the model'
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tauline.functions.hashing import in_holdout
 from tauline.functions.sql import assign, double_array, named
+from tauline.models.fixed_effects import FixedEffects
+from tauline.models.low_rank import LowRankModel
 from tauline.operators.metrics import root_mean_square
+from tauline.operators.panel.baseline import baseline_cells
 from tauline.operators.panel.spec import DEFAULT_PANEL, PanelSpec
 from tauline.sources.tables import publish
 from tauline.studies.causal import CausalStudy
@@ -38,18 +41,31 @@ def placebo_units(
     )
 
 
-def imputation_errors(hidden: DataFrame, keys: Sequence[str], **predictions: str) -> DataFrame:
-    """``n_cells``, and ``<prefix>bias`` and ``<prefix>rmse`` for each keyword ``prefix=column``."""
-    errors = {"n_cells": "count(*)"}
-    for prefix, column in predictions.items():
-        errors[f"{prefix}bias"] = f"avg(outcome - {column})"
-        errors[f"{prefix}rmse"] = root_mean_square(f"outcome - {column}")
-    return hidden.groupBy(*keys).agg(*named(**errors))
+def _errors(prediction: str, prefix: str = "") -> dict[str, str]:
+    error = f"outcome - {prediction}"
+    return {f"{prefix}bias": f"avg({error})", f"{prefix}rmse": root_mean_square(error)}
 
 
 def check_autoencoder(study: CausalStudy) -> DataFrame:
     """Publish the hidden cells of a study of :func:`placebo_units`, and return the errors per period."""
-    period_mean = f"{double_array(study.features.periods.mu)}[time - {study.spec.first_period}]"
-    hidden = study.cells.where("treated_post").select("unit_id", "time", "outcome", "pred0", *named(baseline=period_mean))
-    hidden = publish(hidden, study.output / "hidden_cells")
-    return imputation_errors(hidden, ["time"], **{"": "pred0", "baseline_": "baseline"})
+    baseline = f"{double_array(study.features.periods.mu)}[time - {study.spec.first_period}] AS baseline"
+    hidden = study.cells.where("treated_post").selectExpr("unit_id", "time", "outcome", "pred0", baseline)
+    errors = named(n_cells="count(*)", **_errors("pred0"), **_errors("baseline", "baseline_"))
+    return publish(hidden, study.output / "hidden_cells").groupBy("time").agg(*errors)
+
+
+def compare_imputations(study: CausalStudy) -> DataFrame:
+    """``model, n_cells, bias, rmse`` of all four counterfactual models on a study of :func:`placebo_units`."""
+    units, spec = study.units, study.spec
+    chosen = units.where("treat_time IS NOT NULL")
+    predictions = {
+        "period_mean": baseline_cells(units, spec),
+        "fixed_effects": FixedEffects.fit(units, spec).predict(chosen),
+        "low_rank": LowRankModel.fit(units, spec).predict(chosen),
+        "autoencoder": study.model.predict(chosen),
+    }
+    hidden = (
+        cells.where("tau IS NOT NULL").selectExpr(f"'{name}' AS model", "outcome", "pred0")
+        for name, cells in predictions.items()
+    )
+    return reduce(DataFrame.unionByName, hidden).groupBy("model").agg(*named(n_cells="count(*)", **_errors("pred0")))

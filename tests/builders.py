@@ -247,8 +247,12 @@ def _awkward_weights(chance: random.Random) -> list[dict]:
         5: ["bias"],
     }
     inputs[1] += [f"region_{level}" for level in _ODD_LEVELS if level]
+
+    def weight() -> float:
+        return chance.choice([NAN, INF]) if chance.random() < 0.1 else chance.gauss(0.3, 1)
+
     return [
-        {"layer": layer, "node": node, "input_name": name, "weight": chance.choice([NAN, INF, *[chance.gauss(0.3, 1)] * 18])}
+        {"layer": layer, "node": node, "input_name": name, "weight": weight()}
         for layer, names in inputs.items()
         for node in ((0, 1, 2, 13, 24, 25) if layer == 4 else (1, 2, 7))
         for name in names
@@ -266,10 +270,10 @@ def _awkward_losses(chance: random.Random) -> list[dict]:
         7: [chance.random() for _ in range(80)],
     }
     rows = [
-        {"fit_id": fit_id, "epoch": 3 * epoch, "batch_no": batch_no, "batch_units": units, "loss": loss and loss * share}
+        {"fit_id": fit_id, "epoch": 3 * epoch, "batch_no": batch, "batch_units": units, "loss": loss and loss * share}
         for fit_id, curve in curves.items()
         for epoch, loss in enumerate(curve, start=1)
-        for batch_no, (units, share) in enumerate([(32, 0.7), (32, 1.1), (5, 1.2)], start=1)
+        for batch, (units, share) in enumerate([(32, 0.7), (32, 1.1), (5, 1.2)], start=1)
     ]
     return chance.sample(rows + rows[::9], len(rows + rows[::9]))
 

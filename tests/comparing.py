@@ -33,14 +33,15 @@ def to_pandas(frame: DataFrame, *index: str) -> pd.DataFrame:
     return table.set_index(list(index), verify_integrity=True).sort_index() if index else table
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows in any order. Null and NaN are different values."""
-    actual, expected = (_in_order(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
@@ -52,3 +53,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not got.equals(wanted):
             pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
             raise AssertionError(next(f"{left} != {right}" for left, right in pairs if left[name] != right[name]))
+
+
+def pairwise_auc(scores, labels) -> float:
+    """The ROC area by its definition: every fraud row against every legitimate row."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
