@@ -20,10 +20,10 @@ from tauline.operators.panel.features import PeriodScales, destandardize, standa
 from tauline.operators.panel.spec import DEFAULT_PANEL, PanelSpec
 
 RANK = 3
-# A ridge penalty keeps units with few untreated cells from being extrapolated wildly. The strongest
-# of these is used that costs at most ERROR_TOLERANCE of mean squared error on either side of the product.
-_PENALTIES = tuple(0.1 / 3**step for step in range(16))
-ERROR_TOLERANCE = 2e-4
+# A ridge penalty keeps a weak factor from being extrapolated wildly into the treated periods. The
+# strongest of these is used that costs at most ERROR_TOLERANCE of mean squared error.
+_PENALTIES = tuple(3.0**-step for step in range(20))
+ERROR_TOLERANCE = 5e-4
 _SETTLED = 1e-10
 _MAX_ITERATIONS = 500
 
@@ -38,6 +38,7 @@ class _MaskedProblem:
     def __init__(self, products: np.ndarray, n_units: np.ndarray):
         self.products = products
         self.masks = np.tri(len(products), len(products) - 1, -1)
+        self.n_units = max(1.0, float(n_units.sum()))
         self.n_cells = max(1.0, float(n_units @ self.masks.sum(axis=1)))
 
     def initial(self, rank: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +54,7 @@ class _MaskedProblem:
     def _moments(self, projections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per period, over the units untreated in it: scores times scores, and scores times outcome."""
         with_outcomes = projections @ self.products
-        with_scores = with_outcomes @ projections.transpose(0, 2, 1)
+        with_scores = with_outcomes @ projections.mT
         return np.einsum("kt,kab->tab", self.masks, with_scores), with_outcomes.sum(axis=0).T
 
     def best_loadings(self, projections: np.ndarray) -> np.ndarray:
@@ -65,12 +66,15 @@ class _MaskedProblem:
         fitted = np.einsum("ta,tab,tb->", loadings, squares, loadings)
         return (np.einsum("ktt->", self.products) - 2 * np.vdot(loadings, crossed) + fitted) / self.n_cells
 
-    def _alternate(self, loadings: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    def _with_unit_scores(self, loadings: np.ndarray, projections: np.ndarray) -> np.ndarray:
+        """The loadings for uncorrelated scores of mean square 1, so that a penalty hits weak factors hardest."""
+        variances, axes = np.linalg.eigh((projections @ self.products @ projections.mT).sum(axis=0) / self.n_units)
+        return loadings @ axes * np.sqrt(np.maximum(variances, 0))
+
+    def _alternate(self, loadings: np.ndarray, projections: np.ndarray, penalty: float) -> tuple[np.ndarray, ...]:
         error = np.inf
         for _ in range(_MAX_ITERATIONS):
-            # Unit length fixes the scale of the scores, which gives the penalty its meaning.
-            directions, lengths, _ = np.linalg.svd(loadings, full_matrices=False)
-            projections = self.best_projections(directions * (lengths > 1e-9), penalty)
+            projections = self.best_projections(self._with_unit_scores(loadings, projections), penalty)
             loadings = self.best_loadings(projections)
             previous, error = error, self.error(loadings, projections)
             if abs(previous - error) < _SETTLED:
@@ -78,10 +82,11 @@ class _MaskedProblem:
         return loadings, projections
 
     def solve(self, rank: int) -> tuple[np.ndarray, np.ndarray]:
-        start, projections = self.initial(rank)
-        to_beat = self.error(start, projections)
+        """Loadings and projections that neither side alone can noticeably improve."""
+        start = self.initial(rank)
+        to_beat = self.error(*start)
         for penalty in _PENALTIES:
-            loadings, projections = self._alternate(start, penalty)
+            loadings, projections = self._alternate(*start, penalty)
             unpenalized = self.error(loadings, self.best_projections(loadings, 0.0))
             if self.error(loadings, projections) <= min(unpenalized, to_beat) + ERROR_TOLERANCE:
                 break

@@ -36,7 +36,8 @@ def prepared(data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     rows["is_train"] = scaled.split == "train"
     numbers = {name: scaled[f"{name}_z"] for name in NUMERIC_FEATURES}
     levels = [(name, level) for name in CATEGORIES for level in sorted(set(rows[name][rows.is_train]))]
-    return rows, pd.DataFrame(numbers | {f"{name}={level}": rows[name] == level for name, level in levels}).astype(float)
+    indicators = {f"{name}={level}": rows[name] == level for name, level in levels}
+    return rows, pd.DataFrame(numbers | indicators).astype(float)
 
 
 def least_squares(data_dir: str) -> tuple[dict[str, float], pd.Series]:
@@ -91,7 +92,8 @@ def test_unusable_rows_are_quarantined_with_a_reason(spark, awkward_dir, output)
 def test_the_amount_model_is_the_shortest_least_squares_fit(spark, data_dir):
     ranked = to_pandas(jobs.amount_regression_drivers(spark, data_dir), "feature")
     assert ranked.coefficient.to_dict() == approx(least_squares(data_dir)[0], abs=1e-7)
-    assert ranked.driver_rank.dropna().equals(ranked.coefficient.drop("intercept").abs().rank(method="first", ascending=False))
+    sizes = ranked.coefficient.drop("intercept").abs()
+    assert ranked.driver_rank.dropna().equals(sizes.rank(method="first", ascending=False))
 
 
 def test_amount_metrics_follow_from_the_predictions(spark, awkward_dir):
@@ -132,9 +134,8 @@ def test_test_labels_and_losses_never_reach_the_classifier(spark, tmp_path):
         return to_pandas(jobs.fraud_neural_scores(spark, data_dir), "transaction_id")
 
     plain = score("plain", rows)
-    flipped = [
-        {**row, "loss_amount": 1.0, "fraud": row["fraud"] ^ (plain.split[row["transaction_id"]] == "test")} for row in rows
-    ]
+    is_test = plain.split == "test"
+    flipped = [{**row, "loss_amount": 1.0, "fraud": row["fraud"] ^ is_test[row["transaction_id"]]} for row in rows]
     assert score("flipped", flipped[::-1]).probability.equals(plain.probability)
     twins = plain.probability.loc[:0]
     assert twins.tolist() == plain.probability[-twins.index].tolist()
@@ -195,7 +196,8 @@ def test_alert_budgets_are_filled_but_never_exceeded(spark, awkward_dir):
         for budget, found in budgets.loc[model].iterrows():
             alerts = test[test[model].rank(method="max", ascending=False) <= len(test) * budget // 1000]
             loss = alerts.loss_amount[alerts.fraud == 1].sum()
-            assert (found.n_alerts, found.n_caught, found.loss_caught) == approx((len(alerts), alerts.fraud.sum(), loss))
+            assert (found.n_alerts, found.n_caught) == (len(alerts), alerts.fraud.sum())
+            assert found.loss_caught == approx(loss)
             assert found.threshold == approx(alerts[model].min(), rel=1e-3, nan_ok=True)
 
 

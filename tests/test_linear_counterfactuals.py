@@ -65,13 +65,19 @@ def test_low_rank_completion_has_converged(spark, data_dir):
 
 
 def test_low_rank_completion_recovers_an_effect_without_seeing_it(spark, tmp_path):
-    weak, strong = (
-        to_pandas(low_rank_completion(spark, builders.write_tables(tmp_path / name, panel_cells=cells)), "unit_id", "time")
-        for name, cells in {"weak": builders.panel(300, effect=3), "strong": builders.panel(300, effect=50)}.items()
-    )
-    assert weak.tau.mean() == pytest.approx(3, abs=0.2)
+    def complete(effect: float) -> pd.DataFrame:
+        data_dir = builders.write_tables(tmp_path / str(effect), panel_cells=builders.panel(300, effect=effect))
+        return to_pandas(low_rank_completion(spark, data_dir), "unit_id", "time")
+
+    weak, strong = complete(3), complete(50)
     np.testing.assert_allclose(strong.pred0, weak.pred0, rtol=1e-7)
 
+    # Periods are centred on their untreated units, so what sets those apart by chance stays in the estimate.
+    truth = pd.DataFrame(builders.panel(300, effect=0)).set_index(["unit_id", "time"]).outcome
+    by_chance = truth.groupby("time").transform("mean") - truth.where(weak.tau.isna()).groupby("time").transform("mean")
+    assert (weak.tau - by_chance).mean() == pytest.approx(3, abs=0.2)
+    assert weak.tau.std() < 1
+
 
 @pytest.mark.parametrize("job", [fixed_effects_att, low_rank_completion])
 def test_no_units_give_no_rows(spark, empty_dir, job):

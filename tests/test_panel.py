@@ -98,7 +98,8 @@ def test_long_panels_are_validated_like_short_ones(spark):
     gapped[68] = gapped[0]
     cells = builders.to_frame(spark, PANEL_CELLS, whole + gapped)
     assert [row.unit_id for row in valid_units(cells, weeks).collect()] == [1]
-    assert sorted((row.n_periods, row.valid) for row in check_units(cells, weeks).collect()) == [(69, False), (70, True)]
+    checks = check_units(cells, weeks).collect()
+    assert sorted((row.n_periods, row.valid) for row in checks) == [(69, False), (70, True)]
 
 
 def test_too_many_levels_fail_instead_of_being_cut(units, monkeypatch):

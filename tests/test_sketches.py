@@ -39,7 +39,8 @@ def test_distinct_customers_are_within_five_percent(spark, data_dir):
     weeks = profiling.approx_customers_affected(spark, data_dir).collect()
     assert {week.week_start: week.n_rows for week in weeks} == rows.week_start.value_counts().to_dict()
     for week in weeks:
-        for suffix, span in {"": rows.week_start == week.week_start, "_to_date": rows.week_start <= week.week_start}.items():
+        spans = {"": rows.week_start == week.week_start, "_to_date": rows.week_start <= week.week_start}
+        for suffix, span in spans.items():
             for prefix, members in {"": span, "fraud_": span & (rows.fraud == 1)}.items():
                 exact = rows.customer_id[members].nunique()
                 assert week[f"{prefix}customers{suffix}"] == approx(exact, rel=0.05)
@@ -52,7 +53,8 @@ def assert_weekly_areas_are_close(spark, data_dir: str) -> None:
     for week_start, channel, n_fraud, n_legitimate, auc in areas:
         group = groups[week_start, channel]
         assert (n_fraud, n_legitimate) == (group.fraud.sum(), len(group) - group.fraud.sum())
-        assert auc == (approx(pairwise_auc(group.risk_score, group.fraud), abs=0.01) if n_fraud * n_legitimate else None)
+        exact = pairwise_auc(group.risk_score, group.fraud) if n_fraud and n_legitimate else None
+        assert auc == approx(exact, abs=0.01)
 
 
 def test_weekly_roc_areas_are_within_a_hundredth(spark, data_dir):

@@ -29,7 +29,7 @@ def test_only_keys_above_the_threshold_are_hot(spark):
     assert HotKeys.find(rows.where("key >= 0"), ["key"]) is None
 
 
-def test_broadcasts_are_judged_by_bytes_not_rows(spark):
+def test_broadcasts_are_bounded_by_bytes_not_rows(spark):
     few_rows = spark.range(40)
     assert fits_broadcast(few_rows.selectExpr("id", "string(id) AS text"))
     assert not fits_broadcast(few_rows.selectExpr("id", "repeat('x', 1000000) AS text"))
