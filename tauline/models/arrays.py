@@ -16,7 +16,7 @@ from tauline.functions.sql import assign
 Sums = dict[str, np.ndarray]
 
 # The most partial results that one task, or the final collection, has to add up for a group.
-FAN_IN = 64
+FAN_IN = 32
 
 _CHUNK_ROWS = 2048
 _PARTIAL_SCHEMA = "group_id bigint, part bigint, sums binary"

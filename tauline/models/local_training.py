@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -14,9 +14,9 @@ from tauline.models.arrays import Sums
 from tauline.models.network import Adam, Examples, Loss
 from tauline.models.shards import Shard
 
-# Shards are trained side by side until their batches hold this many rows, which about fills a core's cache.
-ROWS_PER_STEP = 512
-_STEPS_PER_BLOCK = 16
+# This many shards are trained side by side, on blocks of about this many rows each, to fill a core's cache.
+_STACK_SIZE = 8
+_BLOCK_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class LocalTraining:
 
     def __call__(self, shards: Iterable[Shard]) -> Iterator[tuple[int, Sums]]:
         pairs = ((key, shard) for shard in shards for key, each in self.learners.items() if each.data == shard.data)
-        for stack in batched(pairs, max(1, ROWS_PER_STEP // max(self.batch_size, 32))):
+        while stack := list(islice(pairs, _STACK_SIZE)):
             yield from self._train_stack(*zip(*stack, strict=True))
 
     def _train_stack(self, keys: Sequence[int], shards: Sequence[Shard]) -> Iterator[tuple[int, Sums]]:
@@ -92,7 +92,7 @@ class LocalTraining:
         """Each shard's sum of batch losses and total target weight. Rows are gathered a block at a time."""
         losses, weights = np.zeros((2, len(matrices)))
         longest = math.ceil(max(map(len, orders)) / self.batch_size) * self.batch_size
-        block_rows = _STEPS_PER_BLOCK * self.batch_size
+        block_rows = math.ceil(_BLOCK_ROWS / self.batch_size) * self.batch_size
         for start in range(0, longest, block_rows):
             chosen = [order[start : start + block_rows] for order in orders]
             block = np.zeros((len(matrices), min(block_rows, longest - start), matrices[0].shape[1]), np.float32)

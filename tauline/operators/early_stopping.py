@@ -18,14 +18,11 @@ def epoch_losses(batch_losses: DataFrame) -> DataFrame:
     """``fit_id, epoch, loss``: the plain mean of the distinct batches, null if any is not finite.
 
     Early stopping asks whether a loss is *strictly* lower, so two epochs with the same batches
-    must get the same mean in whatever order Spark adds them. Decimal sums guarantee that; only
-    losses too large or too small for a decimal fall back to doubles.
+    must get the same mean in whatever order Spark adds them. Each loss is therefore split into its
+    leading digits and the rest; both parts are short enough for their sums to be exact.
     """
-    suits_decimal = "loss = 0 OR abs(loss) BETWEEN 1e-8 AND 1e8"
-    loss = f"""CASE WHEN bool_and({is_finite("loss")}) THEN coalesce(
-        if(bool_and({suits_decimal}), double(try_avg(try_cast(loss AS DECIMAL(34, 24)))), NULL),
-        avg(loss)
-    ) END"""
+    leading = "if(abs(loss) < 1e38, double(float(loss)), 0D)"
+    loss = f"if(bool_and({is_finite('loss')}), avg({leading}) + avg(loss - {leading}), NULL)"
     batches = batch_losses.select("fit_id", "epoch", "batch_no", "loss").distinct()
     return batches.groupBy("fit_id", "epoch").agg(*named(loss=loss))
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tauline.concurrency import run_together
 from tauline.functions.sql import array_of, assign, double, double_array, named, string_array
 from tauline.operators.ordering import Preceding, scan_by_key_size
 from tauline.operators.reshape import by_dimension
@@ -92,8 +93,10 @@ class Encoder:
     @classmethod
     def fit(cls, frame: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> Encoder:
         """Fit on a stored table whose ``numbers`` are all finite."""
-        n_rows, scales = _fit_scales(frame, numbers)
-        return cls(n_rows, _fit_levels(frame, categories), scales)
+        levels, (n_rows, scales) = run_together(
+            frame.sparkSession, lambda: _fit_levels(frame, categories), lambda: _fit_scales(frame, numbers)
+        )
+        return cls(n_rows, levels, scales)
 
     def stabilized(self) -> Encoder:
         """This encoder with :meth:`Scale.stabilized` scales."""

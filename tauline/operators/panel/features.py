@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tauline.concurrency import run_together
 from tauline.functions.sql import assign, double_array, local_frame, named
 from tauline.operators.encoding import Encoder, Scale
 from tauline.operators.panel.cells import to_cells
@@ -110,7 +111,8 @@ class PanelFeatures:
 
     @classmethod
     def fit(cls, units: DataFrame, spec: PanelSpec = DEFAULT_PANEL) -> PanelFeatures:
-        return cls(spec, Encoder.fit(units, spec.segments, spec.covariates), PeriodScales.fit(units, spec))
+        fits = (lambda: Encoder.fit(units, spec.segments, spec.covariates), lambda: PeriodScales.fit(units, spec))
+        return cls(spec, *run_together(units.sparkSession, *fits))
 
     @property
     def names(self) -> list[str]:

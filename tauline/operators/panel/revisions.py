@@ -21,12 +21,12 @@ class OutcomeTable:
     def __init__(self, location: Location):
         self._table = KeyedTable(location, _SCHEMA, _CELL, _RECENCY)
 
-    def create(self, cells: DataFrame) -> None:
-        """Store the delivered rows, repeats included, unless the table exists already."""
+    def load(self, cells: DataFrame) -> None:
+        """Store the delivered rows, repeats included. Cells revised earlier keep their revision."""
         unrevised = named(
             outcome=finite_or_null("outcome"), revision_id="bigint(NULL)", revised_at="CAST(NULL AS TIMESTAMP_NTZ)"
         )
-        self._table.create(cells.select(*_CELL, *unrevised))
+        self._table.load(cells.select(*_CELL, *unrevised))
 
     def revise(self, revisions: DataFrame) -> None:
         """Update or insert cells. Batches may overlap, repeat or come out of order."""

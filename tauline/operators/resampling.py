@@ -11,6 +11,7 @@ from tauline.functions.hashing import poisson_count, uniform_bits, uniform_index
 from tauline.functions.sql import assign, double, named
 from tauline.operators.ordering import number_rows
 from tauline.operators.skew import fits_broadcast, spread
+from tauline.sources.scratch import checkpoint
 
 _DRAWS_PER_TASK = 2_000_000
 
@@ -28,21 +29,29 @@ class Bootstrap:
             raise ValueError("A bootstrap needs at least one replicate and a confidence between 0 and 1")
 
 
+DEFAULT_BOOTSTRAP = Bootstrap()
+
+
 class Resampler:
     """Draws exactly N of N clusters with replacement, for any number of replicates at once.
 
-    The clusters, one row each, are numbered by ascending key. A draw is a hash of its replicate
-    and its place, so all resamples are one equi-join whose keys are uniform by construction.
+    The ``clusters``, one row each, are numbered by ascending key. A draw is a hash of its replicate
+    and its place, so all resamples are one equi-join whose keys are uniform by construction. If
+    ``members`` gives a few rows per cluster, every draw brings those along.
     """
 
-    def __init__(self, clusters: DataFrame, key: str, bootstrap: Bootstrap = Bootstrap()):
+    def __init__(
+        self, clusters: DataFrame, key: str, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP, members: DataFrame | None = None
+    ):
         self.bootstrap = bootstrap
         numbered, self.size = number_rows(clusters, [key], "_number")
+        if members is not None:
+            numbered = checkpoint(numbered.join(members, key))
         # Either hint keeps Spark from broadcasting the draws, which are narrow but the larger side.
         self._numbered = numbered.hint("broadcast" if fits_broadcast(numbered) else "merge")
 
     def resample(self, replicates: range | None = None) -> DataFrame:
-        """One cluster row per draw, with its ``replicate`` and its place in it, ``boot_unit``."""
+        """The drawn rows, each with its ``replicate`` and its place in it, ``boot_unit``."""
         spark = self._numbered.sparkSession
         replicates = range(self.bootstrap.replicates) if replicates is None else replicates
         tasks = max(spark.sparkContext.defaultParallelism, len(replicates) * self.size // _DRAWS_PER_TASK)

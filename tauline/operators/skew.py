@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType
 
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
@@ -47,18 +47,16 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
 
 
-def _byte_size(value: str, kind: DataType) -> str:
+def _byte_size(column: str, kind: DataType) -> str:
     """SQL for about how much memory a value takes in a row."""
     match kind:
-        case StringType():
-            return f"8L + coalesce(octet_length({value}), 0)"
-        case StructType():
-            return " + ".join(_byte_size(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        case StringType() | BinaryType():
+            return f"8L + coalesce(octet_length({column}), 0)"
         case ArrayType(elementType=NumericType()):
-            return f"8L + 8L * coalesce(array_size({value}), 0)"
-        case ArrayType(elementType=element):
-            return f"coalesce(aggregate({value}, 8L, (total, item) -> total + {_byte_size('item', element)}), 8L)"
-    return "8L"
+            return f"8L + 8L * coalesce(array_size({column}), 0)"
+        case AtomicType():
+            return "8L"
+    return _byte_size(f"to_json({column})", StringType())
 
 
 def fits_broadcast(table: DataFrame) -> bool:

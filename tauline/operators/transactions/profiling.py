@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tauline.functions.sql import array_of, assign, local_frame, named
 from tauline.functions.values import UNKNOWN, finite_values, is_blank, is_finite
 from tauline.operators.quantiles import exact_quantiles
-from tauline.operators.resampling import Bootstrap, Resampler, percentile_intervals
+from tauline.operators.resampling import DEFAULT_BOOTSTRAP, Bootstrap, Resampler, percentile_intervals
 from tauline.operators.reshape import by_dimension, stack_numbers
 from tauline.operators.transactions.cleaning import CATEGORIES, FLAGS, IDENTIFIERS, NUMERIC_FEATURES, TIMING
 from tauline.sources.scratch import checkpoint
@@ -128,7 +128,7 @@ def correlations(rows: DataFrame) -> DataFrame:
     )
 
 
-def rate_intervals(rows: DataFrame, segment: str, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def rate_intervals(rows: DataFrame, segment: str, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP) -> DataFrame:
     """Each level's fraud rate with an interval from resampling whole customers.
 
     A customer's transactions are not independent, so customers are what is drawn. Each is first
@@ -136,8 +136,7 @@ def rate_intervals(rows: DataFrame, segment: str, bootstrap: Bootstrap = Bootstr
     """
     totals = named(n_rows="count(*)", n_fraud="count_if(fraud = 1)")
     counts = checkpoint(rows.groupBy("customer_id", segment).agg(*totals))
-    customers = counts.groupBy("customer_id").agg(*named(levels=f"collect_list(struct({segment}, n_rows, n_fraud))"))
-    drawn = Resampler(customers, "customer_id", bootstrap).resample().selectExpr("replicate", "inline(levels)")
+    drawn = Resampler(counts.select("customer_id").distinct(), "customer_id", bootstrap, members=counts).resample()
 
     def rates(frame: DataFrame, *keys: str) -> DataFrame:
         return frame.groupBy(*keys).agg(*named(n_rows="sum(n_rows)", fraud_rate="sum(n_fraud) / sum(n_rows)"))

@@ -29,10 +29,10 @@ class LabelTable:
     def __init__(self, location: Location):
         self._table = KeyedTable(location, _SCHEMA, _TRANSACTION, _RECENCY)
 
-    def create(self, transactions: DataFrame) -> None:
-        """Store each transaction once, clean or not, unless the table exists already."""
+    def load(self, transactions: DataFrame) -> None:
+        """Store each transaction once, clean or not. Reports merged earlier stay in force."""
         delivered = transactions.select("transaction_id", "fraud", "loss_amount").distinct()
-        self._table.create(
+        self._table.load(
             assign(
                 delivered,
                 delivered_fraud="fraud",

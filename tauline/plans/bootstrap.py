@@ -11,10 +11,9 @@ from tauline.operators.panel.baseline import baseline_cells, pooled_baseline_cel
 from tauline.operators.panel.cells import to_cells
 from tauline.operators.panel.features import PeriodScales, assemble, attach_replicate_scales
 from tauline.operators.panel.spec import DEFAULT_PANEL
-from tauline.operators.resampling import Bootstrap, Resampler, percentile_intervals, poisson_resample
+from tauline.operators.resampling import DEFAULT_BOOTSTRAP, Bootstrap, Resampler, percentile_intervals, poisson_resample
 from tauline.plans.inputs import scan_units, stored_units
 
-BOOTSTRAP = Bootstrap()
 POISSON_BOOTSTRAP = Bootstrap(replicates=100)
 # With fewer treated units than this, a resampled standard error is itself too noisy to report.
 MIN_UNITS_FOR_ERROR = 30
@@ -23,7 +22,7 @@ _REPLICATE = ["replicate"]
 
 
 def _resample(units: DataFrame) -> DataFrame:
-    return Resampler(units, "unit_id", BOOTSTRAP).resample()
+    return Resampler(units, "unit_id").resample()
 
 
 def _grouped_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +73,7 @@ def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put 95% percentile intervals around the overall, regional and digital-half effects."""
     units = _grouped_units(spark, data_dir)
     report = effects.effect_report(baseline_cells(units), effects.bootstrap_dimensions())
-    return effects.effect_intervals(report, _replicate_estimates(_resample(units)), BOOTSTRAP.confidence)
+    return effects.effect_intervals(report, _replicate_estimates(_resample(units)), DEFAULT_BOOTSTRAP.confidence)
 
 
 def bootstrap_event_time_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +82,7 @@ def bootstrap_event_time_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     point = effects.effects_by_event_time(baseline_cells(units)).select("event_time", "att")
     resampled = pooled_baseline_cells(_resample(units), by=["event_times"], within=_REPLICATE)
     replicates = effects.effects_by_event_time(resampled, within=_REPLICATE)
-    return percentile_intervals(point, replicates, ["event_time"], "att", BOOTSTRAP.confidence)
+    return percentile_intervals(point, replicates, ["event_time"], "att", DEFAULT_BOOTSTRAP.confidence)
 
 
 def approx_att_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,9 +84,9 @@ def revision_unit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_revision_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late restatements into the stored outcomes; the latest revision of a cell wins.
 
-    The table is made from the panel on the first run, and later runs only merge into it.
+    The table remembers its revisions, so a later run needs only the new ones.
     """
     table = OutcomeTable(output_folder(spark, output_dir) / "outcomes")
-    table.create(read_table(spark, data_dir, PANEL_CELLS))
+    table.load(read_table(spark, data_dir, PANEL_CELLS))
     table.revise(read_table(spark, data_dir, PANEL_REVISIONS))
     return table.read()

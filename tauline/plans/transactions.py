@@ -14,7 +14,7 @@ from tauline.sources.deliveries import read_delivery
 from tauline.sources.parquet import read_table
 from tauline.sources.schemas import CARD_TRANSACTIONS, FRAUD_REPORTS, TRANSACTION_CSV_LINES
 from tauline.sources.scratch import materialize, output_folder
-from tauline.sources.tables import publish
+from tauline.sources.tables import publish, publish_all
 from tauline.studies.fraud import FraudStudy
 
 
@@ -30,8 +30,7 @@ def transaction_csv_load(spark: SparkSession, source: str, output_dir: str | Non
 def transaction_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each usable transaction once with tidy categories, and quarantine those without amount or label."""
     transactions, output = read_table(spark, data_dir, CARD_TRANSACTIONS), output_folder(spark, output_dir)
-    publish(unusable(transactions), output / "quarantine")
-    return publish(clean(transactions), output / "clean")
+    return publish_all(output, clean=clean(transactions), quarantine=unusable(transactions))["clean"]
 
 
 def transaction_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +57,8 @@ def transaction_prepare(spark: SparkSession, data_dir: str, output_dir: str | No
         *(f"{name}_index" for name in CATEGORIES),
         f"{preparation.features} AS features",
     )
-    train, test = (publish(prepared.where(f"split = '{side}'"), study.output / side) for side in ("train", "test"))
-    return train.unionByName(test).drop("features")
+    sets = publish_all(study.output, train=prepared.where("split = 'train'"), test=prepared.where("split = 'test'"))
+    return sets["train"].unionByName(sets["test"]).drop("features")
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +69,10 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_report_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late verdicts into the stored labels and losses, and quarantine those on unknown transactions.
 
-    The table is made from the transactions on the first run, and later runs only merge into it.
+    The table remembers its reports, so a later run needs only the new ones.
     """
     output = output_folder(spark, output_dir)
     table = LabelTable(output / "labels")
-    table.create(read_table(spark, data_dir, CARD_TRANSACTIONS))
+    table.load(read_table(spark, data_dir, CARD_TRANSACTIONS))
     publish(table.apply(read_table(spark, data_dir, FRAUD_REPORTS)), output / "quarantine")
     return table.read()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tauline.operators.reshape import latest_per_key
 from tauline.operators.skew import lookup
 from tauline.sources.location import Location
+from tauline.sources.scratch import materialize
 from tauline.sources.tables import SNAPSHOT, commit_rows, commits, publish
 
 _CHANGES = "changes"
@@ -32,13 +33,12 @@ class KeyedTable:
         self.version = list(version)
         self.max_pending = max_pending
 
-    def exists(self) -> bool:
-        return bool(commits(self.location))
-
-    def create(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the table's first content, unless the table exists already."""
-        if not self.exists():
-            publish(rows, self.location)
+    def load(self, rows: DataFrame) -> None:
+        """Make ``rows``, whose versions are null, the unchanged content. Changes merged earlier still win."""
+        if commits(self.location):
+            changed = materialize(self.read().dropna(subset=self.version))
+            rows = changed.unionByName(lookup(rows, changed.select(*self.keys), self.keys, "left_anti"))
+        publish(rows, self.location)
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Update or insert ``changes``, whose versions must not be null, and return them as written."""

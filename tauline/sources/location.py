@@ -46,3 +46,7 @@ class Location:
         """Write a new small file; fails rather than replace an existing one."""
         with closing(self._file_system.create(self._hadoop_path, False)) as stream:
             stream.write(content)
+
+    def discard_at_exit(self) -> None:
+        """Have this path removed when the application ends. Only for what the application itself created."""
+        self._file_system.deleteOnExit(self._hadoop_path)

@@ -40,11 +40,15 @@ def output_folder(spark: SparkSession, path: str | None) -> Location:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into Parquet, so later passes read only the columns they need."""
+    """Compute ``frame`` once into Parquet, so later passes read only the columns they need.
+
+    The table lasts as long as the application.
+    """
     spark = frame.sparkSession
-    path = fresh_folder(spark, "table").path
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = fresh_folder(spark, "table")
+    frame.write.mode("errorifexists").parquet(folder.path)
+    folder.discard_at_exit()
+    return spark.read.schema(frame.schema).parquet(folder.path)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

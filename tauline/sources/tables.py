@@ -10,10 +10,12 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tauline.concurrency import run_together
 from tauline.sources.location import Location
 
 SNAPSHOT = "snapshot"
@@ -66,6 +68,12 @@ def publish(frame: DataFrame, location: Location) -> DataFrame:
     return commit_rows(frame, location, SNAPSHOT)
 
 
+def publish_all(location: Location, /, **tables: DataFrame) -> dict[str, DataFrame]:
+    """:func:`publish` several tables at once, each in the folder named by its keyword."""
+    writes = (partial(publish, frame, location / name) for name, frame in tables.items())
+    return dict(zip(tables, run_together(location.spark, *writes), strict=True))
+
+
 def read_published(location: Location) -> DataFrame:
     """The current rows of a table written by :func:`publish`."""
     return location.spark.read.parquet(current_folder(location).path)

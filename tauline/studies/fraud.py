@@ -9,12 +9,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from tauline.concurrency import run_together
 from tauline.functions.sql import local_frame
 from tauline.models import fraud_networks
 from tauline.models.fraud_networks import AnomalyDetector, NeuralClassifier
 from tauline.models.labelled import ClassCounts, LabelledShards, pack_labelled
 from tauline.models.linear import AmountRegression, LogisticClassifier
-from tauline.models.persistence import fit_once, save_model
+from tauline.models.persistence import Model, fit_once, save_model
 from tauline.models.scoring import TransactionModel, score_stacked
 from tauline.models.training import TrainingSettings
 from tauline.operators.transactions import cleaning, evaluation, profiling
@@ -22,7 +23,7 @@ from tauline.operators.transactions.preparation import Preparation
 from tauline.sources.fingerprint import fingerprint
 from tauline.sources.location import Location
 from tauline.sources.scratch import materialize
-from tauline.sources.tables import publish
+from tauline.sources.tables import publish, publish_all
 
 MODELS: dict[str, type[TransactionModel]] = {
     "linear": AmountRegression,
@@ -34,6 +35,17 @@ MODELS: dict[str, type[TransactionModel]] = {
 _STUDIED_COLUMNS = ("customer_id", *cleaning.CATEGORIES, *cleaning.NUMERIC_FEATURES, "fraud", "loss_amount")
 
 
+def describe(rows: DataFrame, output: Location) -> dict[str, DataFrame]:
+    """Publish the summary, histograms, fraud rates and correlations of stored clean rows."""
+    return publish_all(
+        output,
+        summary=profiling.summary_statistics(rows),
+        histograms=profiling.histograms(rows),
+        fraud_rates=profiling.fraud_rates(rows),
+        correlations=profiling.correlations(rows),
+    )
+
+
 @dataclass(frozen=True)
 class FraudSettings:
     """How the rows are split and how the models are trained."""
@@ -82,7 +94,7 @@ class FraudStudy:
     def _finished_fits(self) -> Location:
         return self.output / "progress" / f"fits-{fingerprint(self.train, self.settings)}"
 
-    def _fitted[Fitted](self, kind: type[Fitted], name: str, fit: Callable[[], Fitted]) -> Fitted:
+    def _fitted(self, kind: type[Model], name: str, fit: Callable[[], Model]) -> Model:
         fitted = fit_once(kind, self._finished_fits / name, fit) if self.resumable else fit()
         save_model(fitted, self.output / name)
         return fitted
@@ -113,17 +125,6 @@ class FraudStudy:
     def fit_one(self, name: str) -> TransactionModel:
         return self.fit(name)[name]
 
-    def write_descriptions(self) -> None:
-        """Publish the summary, histograms, fraud rates and correlations of the clean rows."""
-        descriptions = {
-            "summary": profiling.summary_statistics,
-            "histograms": profiling.histograms,
-            "fraud_rates": profiling.fraud_rates,
-            "correlations": profiling.correlations,
-        }
-        for name, describe in descriptions.items():
-            publish(describe(self.rows), self.output / name)
-
     def compare(self) -> DataFrame:
         """Publish all four models' test scores and return the metrics of those; no rows without both classes."""
         if not self.classes.has_both:
@@ -134,6 +135,11 @@ class FraudStudy:
 
     def run(self) -> DataFrame:
         """Publish the quarantine, the descriptions, the models and their scores; return the comparison."""
-        publish(cleaning.unusable(self.transactions), self.output / "quarantine")
-        self.write_descriptions()
-        return publish(self.compare(), self.output / "comparison")
+        rows = self.rows
+        comparison, *_ = run_together(
+            self.output.spark,
+            self.compare,
+            lambda: describe(rows, self.output),
+            lambda: publish(cleaning.unusable(self.transactions), self.output / "quarantine"),
+        )
+        return publish(comparison, self.output / "comparison")

@@ -56,7 +56,7 @@ def test_a_batch_written_twice_counts_once(spark, output):
 def test_the_greatest_version_wins_across_compactions_and_stops(spark, output):
     schema = "id bigint, version bigint"
     table = KeyedTable(output, schema, ["id"], ["version"], max_pending=2)
-    table.create(local_frame(spark, schema, [(1, None), (1, None), (2, None), (2, None)]))
+    table.load(local_frame(spark, schema, [(1, None), (1, None), (2, None), (2, None)]))
     for change in [(1, 5), (3, 1), (1, 4)]:
         table.merge(local_frame(spark, schema, [change]))
     with pytest.raises(SparkRuntimeException):
@@ -65,6 +65,15 @@ def test_the_greatest_version_wins_across_compactions_and_stops(spark, output):
     assert_same_rows(table.read(), local_frame(spark, schema, [(1, 5), (2, None), (2, None), (3, 1)]))
 
 
+def test_a_new_delivery_does_not_undo_merged_changes(spark, output):
+    schema = "id bigint, version bigint"
+    table = KeyedTable(output, schema, ["id"], ["version"])
+    table.load(local_frame(spark, schema, [(1, None), (2, None)]))
+    table.merge(local_frame(spark, schema, [(1, 5)]))
+    table.load(local_frame(spark, schema, [(1, None), (2, None), (3, None)]))
+    assert_same_rows(table.read(), local_frame(spark, schema, [(1, 5), (2, None), (3, None)]))
+
+
 def shuffled_batches(spark, data_dir: str, schema) -> list:
     rows = builders.read_rows(data_dir, schema.name)
     random.Random(3).shuffle(rows)
@@ -73,7 +82,7 @@ def shuffled_batches(spark, data_dir: str, schema) -> list:
 
 def test_revisions_may_come_in_any_order_and_twice(spark, awkward_dir, output):
     table = OutcomeTable(output)
-    table.create(read_table(spark, awkward_dir, schemas.PANEL_CELLS))
+    table.load(read_table(spark, awkward_dir, schemas.PANEL_CELLS))
     for batch in shuffled_batches(spark, awkward_dir, schemas.PANEL_REVISIONS):
         table.revise(batch)
     assert_same_rows(table.read(), run_sql(awkward_dir, panel_sql.PANEL_REVISION_UPSERT))
@@ -81,7 +90,7 @@ def test_revisions_may_come_in_any_order_and_twice(spark, awkward_dir, output):
 
 def test_reports_may_come_in_any_order_and_twice(spark, awkward_dir, output):
     table = LabelTable(output)
-    table.create(read_table(spark, awkward_dir, schemas.CARD_TRANSACTIONS))
+    table.load(read_table(spark, awkward_dir, schemas.CARD_TRANSACTIONS))
     for batch in shuffled_batches(spark, awkward_dir, schemas.FRAUD_REPORTS):
         assert_same_rows(table.apply(batch).select(*batch.columns), batch.where("transaction_id = 1"))
     assert_same_rows(table.read(), run_sql(awkward_dir, transactions_sql.FRAUD_REPORT_MERGE))
