@@ -9,7 +9,7 @@ from typing import Any, TypeVar, get_args, get_origin, get_type_hints
 import numpy as np
 
 from tauline.sources.location import Location
-from tauline.sources.tables import commits, publish_document, read_document
+from tauline.sources.tables import is_published, publish_document, read_document
 
 Model = TypeVar("Model")
 
@@ -49,7 +49,7 @@ def load_model(kind: type[Model], location: Location) -> Model:
 
 def fit_once(kind: type[Model], location: Location, fit: Callable[[], Model]) -> Model:
     """The model saved at ``location``; if there is none yet, ``fit`` it and save it there."""
-    if commits(location):
+    if is_published(location):
         return load_model(kind, location)
     model = fit()
     save_model(model, location)

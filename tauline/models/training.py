@@ -20,7 +20,7 @@ from tauline.models.network import Network, initial_parameters
 from tauline.models.shards import Shards
 from tauline.sources.fingerprint import fingerprint
 from tauline.sources.location import Location
-from tauline.sources.tables import commits, current_folder, publish_file
+from tauline.sources.tables import current_folder, is_published, publish_file
 
 _PROGRESS_FILE = "fits.npz"
 
@@ -157,7 +157,7 @@ def train_networks(
     fits = {key: Fit.start(sizes, settings.seed, key) for key in data}
     if progress is not None:
         progress /= f"{task.name}-{fingerprint(shards.table, dict(data), settings)}"
-        if commits(progress):
+        if is_published(progress):
             fits = _load_progress(data, progress)
 
     steps_per_epoch = math.ceil(shards.rows_per_shard / settings.batch_size)

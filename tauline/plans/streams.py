@@ -14,7 +14,7 @@ from tauline.models.persistence import load_model
 from tauline.sources.parquet import read_table, table_path
 from tauline.sources.schemas import CARD_TRANSACTIONS, FRAUD_REPORTS, PANEL_CELLS, TableSchema
 from tauline.sources.scratch import output_folder
-from tauline.sources.tables import commits
+from tauline.sources.tables import is_published
 from tauline.streaming import matching, panel, transactions
 from tauline.streaming.runner import read_stream
 from tauline.studies.fraud import FraudStudy
@@ -46,7 +46,7 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     output = output_folder(spark, output_dir)
     saved = output / "models" / "logistic"
-    if not commits(saved):
+    if not is_published(saved):
         study = FraudStudy(read_table(spark, data_dir, CARD_TRANSACTIONS), output)
         if not study.classes.has_both:
             return local_frame(spark, "transaction_id bigint, customer_id bigint, probability double, flagged boolean")

@@ -10,7 +10,7 @@ from tauline.operators.reshape import latest_per_key
 from tauline.operators.skew import lookup
 from tauline.sources.location import Location
 from tauline.sources.scratch import materialize
-from tauline.sources.tables import SNAPSHOT, commit_rows, commits, publish
+from tauline.sources.tables import SNAPSHOT, commit_rows, commits, is_published, publish
 
 _CHANGES = "changes"
 
@@ -35,7 +35,7 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Make ``rows``, whose versions are null, the unchanged content. Changes merged earlier still win."""
-        if commits(self.location):
+        if is_published(self.location):
             changed = materialize(self.read().dropna(subset=self.version))
             rows = changed.unionByName(lookup(rows, changed.select(*self.keys), self.keys, "left_anti"))
         publish(rows, self.location)
@@ -70,10 +70,9 @@ class KeyedTable:
 
     def _paths(self) -> tuple[list[str], list[str]]:
         """The last snapshot, if any, and the changes merged since."""
-        snapshot, changes = [], []
+        changes = []
         for commit in commits(self.location):
             if commit.label == SNAPSHOT:
-                snapshot, changes = [commit.folder.path], []
-            else:
-                changes.append(commit.folder.path)
-        return snapshot, changes
+                return [commit.folder.path], changes
+            changes.append(commit.folder.path)
+        return [], changes

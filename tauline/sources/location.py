@@ -33,10 +33,11 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
-    def glob(self, pattern: str) -> list[str]:
-        """Full paths below this folder that match ``pattern``."""
-        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
-        return [match.getPath().toString() for match in matches or ()]
+    def children(self) -> list[str]:
+        """The names of the entries of this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path)]
 
     def read_bytes(self) -> bytes:
         with closing(self._file_system.open(self._hadoop_path)) as stream:

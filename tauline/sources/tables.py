@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -24,24 +24,31 @@ _FOLDER_NAME = re.compile(r"(\d{6,})-(\w+)")
 
 
 class Commit(NamedTuple):
-    """One finished write."""
+    """One write."""
 
     number: int
     label: str
     folder: Location
 
 
-def commits(location: Location) -> list[Commit]:
-    """The finished writes under ``location``, oldest first."""
-    names = (path.split("/")[-2] for path in location.glob(f"*/{_MARKER}"))
-    matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
-    return sorted(Commit(int(match[1]), match[2], location / match[0]) for match in matches)
+def _attempts(location: Location) -> list[Commit]:
+    matches = filter(None, map(_FOLDER_NAME.fullmatch, location.children()))
+    return sorted((Commit(int(match[1]), match[2], location / match[0]) for match in matches), reverse=True)
+
+
+def commits(location: Location) -> Iterator[Commit]:
+    """The finished writes under ``location``, newest first. Older ones are only looked at when asked for."""
+    return (attempt for attempt in _attempts(location) if (attempt.folder / _MARKER).exists())
+
+
+def is_published(location: Location) -> bool:
+    """Whether any write under ``location`` has finished."""
+    return any(commits(location))
 
 
 def _next_folder(location: Location, label: str) -> Location:
-    names = (path.split("/")[-1] for path in location.glob("*"))
-    taken = (int(match[1]) for match in map(_FOLDER_NAME.fullmatch, names) if match)
-    return location / f"{max(taken, default=0) + 1:06d}-{label}"
+    last = max((attempt.number for attempt in _attempts(location)), default=0)
+    return location / f"{last + 1:06d}-{label}"
 
 
 def _writer(frame: DataFrame) -> DataFrameWriter:
@@ -57,10 +64,10 @@ def commit_rows(frame: DataFrame, location: Location, label: str) -> DataFrame:
 
 def current_folder(location: Location) -> Location:
     """The folder that holds the content last published under ``location``."""
-    snapshots = [commit for commit in commits(location) if commit.label == SNAPSHOT]
-    if not snapshots:
-        raise FileNotFoundError(f"Nothing has been published under {location.path}")
-    return snapshots[-1].folder
+    for commit in commits(location):
+        if commit.label == SNAPSHOT:
+            return commit.folder
+    raise FileNotFoundError(f"Nothing has been published under {location.path}")
 
 
 def publish(frame: DataFrame, location: Location) -> DataFrame:
@@ -115,7 +122,8 @@ class BatchTable:
         self.schema = schema
 
     def _folders(self) -> dict[int, Location]:
-        return {int(commit.label.removeprefix("batch_")): commit.folder for commit in commits(self.location)}
+        oldest_first = sorted(commits(self.location))
+        return {int(commit.label.removeprefix("batch_")): commit.folder for commit in oldest_first}
 
     def batch_ids(self) -> list[int]:
         return sorted(self._folders())

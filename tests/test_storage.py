@@ -61,7 +61,7 @@ def test_the_greatest_version_wins_across_compactions_and_stops(spark, output):
         table.merge(local_frame(spark, schema, [change]))
     with pytest.raises(SparkRuntimeException):
         table.merge(failing_rows(spark))
-    assert [commit.label for commit in commits(output)] == ["snapshot", "changes", "changes", "snapshot", "changes"]
+    assert [commit.label for commit in commits(output)] == ["changes", "snapshot", "changes", "changes", "snapshot"]
     assert_same_rows(table.read(), local_frame(spark, schema, [(1, 5), (2, None), (2, None), (3, 1)]))
 
 

@@ -63,7 +63,7 @@ def test_ingestion_files_each_transaction_once(spark, awkward_dir, tmp_path, out
 
 def test_scoring_keeps_its_first_model_and_alerts_once(spark, awkward_dir, tmp_path, output, monkeypatch):
     scores = run_with_a_crash(spark, streams.stream_fraud_scoring, awkward_dir, tmp_path, output, monkeypatch, tables)
-    assert len(tables.commits(output / "models" / "logistic")) == 1
+    assert len(list(tables.commits(output / "models" / "logistic"))) == 1
 
     everything = tidy(read_table(spark, awkward_dir, CARD_TRANSACTIONS).distinct())
     expected = load_model(LogisticClassifier, output / "models" / "logistic").transform(everything)
