@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from tauline.functions.sql import assign
 
 Sums = dict[str, np.ndarray]
+BatchTerms = Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[int, Sums]]]
+Finish = Callable[[int, Sums], Sums]
 
 # The most partial results that one task, or the final collection, has to add up for a group.
 FAN_IN = 32
@@ -60,26 +62,35 @@ def _add_partials(partials: pa.Table) -> dict[int, Sums]:
     return _add_up((row["group_id"], pickle.loads(row["sums"])) for row in partials.sort_by("part").to_pylist())
 
 
-def sum_by_group(
-    frame: DataFrame, terms: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[int, Sums]]]
-) -> dict[int, Sums]:
-    """Add up, for a few groups, the ``(group, arrays)`` terms of each partition of a stored table.
+def _add_in_tasks(partials: DataFrame, finish: Finish | None = None) -> DataFrame:
+    """One level of the tree: each run of ``FAN_IN`` parts of a group becomes one."""
 
-    Each task adds its own terms, and a tree of shuffles adds the tasks' results, so the memory
-    needed anywhere is the same for ten partitions as for a million.
-    """
+    def add_siblings(siblings: pa.Table) -> pa.Table:
+        ((group, sums),) = _add_partials(siblings).items()
+        result = finish(group, sums) if finish else sums
+        return pa.Table.from_batches([_partial(group, siblings["parent"][0].as_py(), result)])
+
+    families = assign(partials, parent=f"part DIV {FAN_IN}").groupBy("group_id", "parent")
+    return families.applyInArrow(add_siblings, _PARTIAL_SCHEMA)
 
-    def add_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _few_partials(frame: DataFrame, terms: BatchTerms) -> DataFrame:
+    """At most ``FAN_IN`` partial sums per group, whether the table has ten partitions or a million."""
+
+    def add_own_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, sums in _add_up(terms(batches)).items():
             yield _partial(group, TaskContext.get().partitionId(), sums)
 
-    def add_siblings(partials: pa.Table) -> pa.Table:
-        ((group, sums),) = _add_partials(partials).items()
-        return pa.Table.from_batches([_partial(group, partials["parent"][0].as_py(), sums)])
-
-    parts = frame.rdd.getNumPartitions()
-    partials = frame.mapInArrow(add_in_task, _PARTIAL_SCHEMA)
+    partials, parts = frame.mapInArrow(add_own_terms, _PARTIAL_SCHEMA), frame.rdd.getNumPartitions()
     while parts > FAN_IN:
-        siblings = assign(partials, parent=f"part DIV {FAN_IN}").groupBy("group_id", "parent")
-        partials, parts = siblings.applyInArrow(add_siblings, _PARTIAL_SCHEMA), math.ceil(parts / FAN_IN)
-    return _add_partials(partials.toArrow())
+        partials, parts = _add_in_tasks(partials), math.ceil(parts / FAN_IN)
+    return partials
+
+
+def sum_by_group(frame: DataFrame, terms: BatchTerms, finish: Finish | None = None) -> dict[int, Sums]:
+    """Add up, for a few groups, the ``(group, arrays)`` terms of each partition of a stored table.
+
+    At the cost of one more shuffle, ``finish`` condenses each group's total before it is collected.
+    """
+    partials = _few_partials(frame, terms)
+    return _add_partials((_add_in_tasks(partials, finish) if finish else partials).toArrow())

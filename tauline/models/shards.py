@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tauline.functions.sql import assign, named
-from tauline.models.arrays import Sums, sum_by_group, to_matrix
+from tauline.models.arrays import Finish, Sums, sum_by_group, to_matrix
 
 # A shard holds about this many float32 values at most (8 MB), however large the data.
 MAX_SHARD_VALUES = 1 << 21
@@ -45,8 +45,10 @@ class Shards:
     per_data_set: int
     rows_per_shard: float
 
-    def sum(self, terms: Callable[[Iterable[Shard]], Iterable[tuple[int, Sums]]]) -> dict[int, Sums]:
-        """One Spark job that adds up, by group, the ``(group, arrays)`` terms of each task's shards."""
+    def sum(
+        self, terms: Callable[[Iterable[Shard]], Iterable[tuple[int, Sums]]], finish: Finish | None = None
+    ) -> dict[int, Sums]:
+        """One pass of :func:`sum_by_group` over the ``(group, arrays)`` terms of each task's shards."""
         width, per_data_set = self.width, self.per_data_set
 
         def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
@@ -55,7 +57,7 @@ class Shards:
                     matrix = np.frombuffer(values.as_buffer(), dtype=np.float32).reshape(-1, width)
                     yield Shard(*divmod(slot.as_py(), per_data_set), matrix)
 
-        return sum_by_group(self.table, lambda batches: terms(unpack(batches)))
+        return sum_by_group(self.table, lambda batches: terms(unpack(batches)), finish)
 
 
 def _pack(rows: pa.Table) -> pa.Table:

@@ -34,7 +34,7 @@ class TrainingSettings:
     epoch sees all rows.
 
     Shards are averaged at the end of an epoch: first after about ``first_sync_steps``, while they
-    drift apart quickly, then at doubling distances of at most ``max_epochs_per_sync``.
+    drift apart quickly, then at doubling distances up to ``max_sync_steps`` and ``max_epochs_per_sync``.
     """
 
     hidden: tuple[int, ...] = (64, 16, 64)
@@ -65,6 +65,31 @@ class TrainingSettings:
         return range(done + 1, min(done + count, last) + 1)
 
 
+def _best_epoch(losses: np.ndarray) -> int:
+    """The earliest epoch with the least loss, counted from 1; 0 before the first epoch."""
+    return int(np.argmin(losses)) + 1 if len(losses) else 0
+
+
+def _has_stalled(losses: np.ndarray, patience: int) -> bool:
+    return len(losses) - _best_epoch(losses) >= patience
+
+
+def average_shards(sums: Sums, earlier_losses: np.ndarray, patience: int) -> Sums:
+    """Turn one fit's sums over shards into the fields of its :class:`Fit` that change.
+
+    Epochs beyond an early stop are ignored, and parameters are kept only for a new best epoch.
+    """
+    losses = earlier_losses
+    for loss in sums["losses"] / sums["batches"]:
+        if not _has_stalled(losses, patience):
+            losses = np.append(losses, loss)
+    n_rows = sums["rows"]
+    changes = {"state": sums["state"] / n_rows, "steps": sums["steps"] / n_rows}
+    if (place := _best_epoch(losses) - len(earlier_losses) - 1) >= 0:
+        changes["best_parameters"] = sums["parameters"][place] / n_rows
+    return {**changes, "losses": losses, "n_rows": n_rows, "total_weight": sums["weight"]}
+
+
 @dataclass(frozen=True, eq=False)
 class Fit:
     """The progress of one network.
@@ -95,8 +120,7 @@ class Fit:
 
     @property
     def best_epoch(self) -> int:
-        """Counted from 1; 0 before the first epoch."""
-        return int(np.argmin(self.losses)) + 1 if self.epochs else 0
+        return _best_epoch(self.losses)
 
     @property
     def best_loss(self) -> float:
@@ -107,28 +131,19 @@ class Fit:
         """The network of the best epoch."""
         return Network(tuple(self.sizes.tolist()), self.best_parameters)
 
-    def has_stalled(self, patience: int) -> bool:
-        return self.epochs - self.best_epoch >= patience
-
-    def advance(self, sums: Sums, patience: int) -> Fit:
-        """Take in the summed results of the shards, ignoring any epochs beyond an early stop."""
-        if not np.isfinite(sums["losses"]).all():
+    def advance(self, changes: Sums) -> Fit:
+        """This fit after the epochs that :func:`average_shards` describes."""
+        if not np.isfinite(changes["losses"]).all():
             raise FloatingPointError("Training diverged; lower the learning rate or check the inputs for extremes")
-        n_rows = int(sums["rows"])
-        fit = replace(
+        return replace(
             self,
-            state=(sums["state"] / n_rows).astype(np.float32),
-            steps=round(float(sums["steps"]) / n_rows),
-            n_rows=n_rows,
-            total_weight=float(sums["weight"]),
+            state=changes["state"].astype(np.float32),
+            steps=round(float(changes["steps"])),
+            best_parameters=changes.get("best_parameters", self.best_parameters).astype(np.float32),
+            losses=changes["losses"],
+            n_rows=int(changes["n_rows"]),
+            total_weight=float(changes["total_weight"]),
         )
-        for loss, parameters in zip(sums["losses"] / sums["batches"], sums["parameters"], strict=True):
-            if fit.has_stalled(patience):
-                break
-            fit = replace(fit, losses=np.append(fit.losses, loss))
-            if fit.best_epoch == fit.epochs:
-                fit = replace(fit, best_parameters=(parameters / n_rows).astype(np.float32))
-        return fit
 
 
 def _save_progress(fits: Mapping[int, Fit], location: Location) -> None:
@@ -144,6 +159,20 @@ def _load_progress(keys: Iterable[int], location: Location) -> dict[int, Fit]:
     return {key: Fit(*(values[f"{key}_{field.name}"] for field in fields(Fit))) for key in keys}
 
 
+def _train_and_average(shards: Shards, work: LocalTraining, fits: Mapping[int, Fit], patience: int) -> dict[int, Fit]:
+    losses = {key: fit.losses for key, fit in fits.items()}
+
+    def average(key: int, sums: Sums) -> Sums:
+        return average_shards(sums, losses[key], patience)
+
+    # The sums hold parameters for every epoch. For many fits that is worth a shuffle to keep in the tasks.
+    if len(fits) > 1:
+        changes = shards.sum(work, finish=average)
+    else:
+        changes = {key: average(key, sums) for key, sums in shards.sum(work).items()}
+    return {key: fit.advance(changes[key]) for key, fit in fits.items()}
+
+
 def train_networks(
     shards: Shards, data: Mapping[int, int], task: Task, settings: TrainingSettings, progress: Location | None = None
 ) -> dict[int, Fit]:
@@ -162,15 +191,13 @@ def train_networks(
 
     steps_per_epoch = math.ceil(shards.rows_per_shard / settings.batch_size)
     while True:
-        running = {key: fit for key, fit in fits.items() if not fit.has_stalled(settings.patience)}
+        running = {key: fit for key, fit in fits.items() if not _has_stalled(fit.losses, settings.patience)}
         epochs = settings.next_epochs(max(fit.epochs for fit in fits.values()), steps_per_epoch)
         if not (running and epochs):
             return fits
         learners = {key: Learner(data[key], fit.state, fit.steps) for key, fit in running.items()}
-        sums = shards.sum(
-            LocalTraining(task, sizes, settings.learning_rate, settings.batch_size, settings.seed, epochs, learners)
-        )
-        fits |= {key: fit.advance(sums[key], settings.patience) for key, fit in running.items()}
+        work = LocalTraining(task, sizes, settings.learning_rate, settings.batch_size, settings.seed, epochs, learners)
+        fits |= _train_and_average(shards, work, running, settings.patience)
         if progress is not None:
             _save_progress(fits, progress)
 

@@ -97,7 +97,8 @@ def scan_in_ranges(
     earlier = {f"_carry_{name}": Preceding(each.function, f"_carry_{name}") for name, each in aggregates.items()}
     carried = scan_in_windows(totals, keys, ["_range"], earlier)
 
-    one_range_per_task = ranged.repartitionById(max(1, ranged.rdd.getNumPartitions()), "_range")
+    tasks = max(ranged.rdd.getNumPartitions(), frame.sparkSession.sparkContext.defaultParallelism)
+    one_range_per_task = ranged.repartitionById(tasks, "_range")
     scanned = scan_in_windows(one_range_per_task, piece, order, aggregates).join(carried, piece)
     combined = {name: each.combine(f"_carry_{name}", name) for name, each in aggregates.items()}
     return scanned.select(*frame.columns, *named(**combined))

@@ -113,13 +113,15 @@ def correlations(rows: DataFrame) -> DataFrame:
     columns = sorted(CORRELATION_COLUMNS)
     # A pair's code holds the place of its first column in one byte and that of its second in another.
     labels = [(i << 8 | j, a, b) for (i, a), (j, b) in combinations(enumerate(columns), 2)]
+    # The built-in corr raises on a constant column in ANSI mode.
+    pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
     statistics = (
         rows.select(*named(numbers=array_of(finite_values(rows, columns))))
         .selectExpr("numbers", f"explode({array_of(str(code) for code, _, _ in labels)}) AS pair")
         .selectExpr("pair", "numbers[shiftright(pair, 8)] AS a", "numbers[pair & 255] AS b")
         .where("a IS NOT NULL AND b IS NOT NULL")
         .groupBy("pair")
-        .agg(*named(n="count(*)", r="if(min(a) < max(a) AND min(b) < max(b), corr(a, b), NULL)"))
+        .agg(*named(n="count(*)", r=f"if(min(a) < max(a) AND min(b) < max(b), {pearson}, NULL)"))
     )
     return (
         local_frame(rows.sparkSession, "pair int, column_a string, column_b string", labels)

@@ -29,7 +29,7 @@ def panel_csv_load(spark: SparkSession, source: str, output_dir: str | None = No
 
 
 def panel_validate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Check every unit for balance, repeats, gaps and changing attributes, and file its rows accordingly.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import random
 from datetime import datetime, timedelta
@@ -48,10 +49,22 @@ def deliver(folder: Path, name: str, rows: list[dict]) -> str:
     """Add one more file to a table that is a folder of files."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(to_arrow(SCHEMAS[name], rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    # A running stream ignores hidden files, and so never sees this one half written.
+    arriving = table / ".arriving"
+    pq.write_table(to_arrow(SCHEMAS[name], rows), arriving)
+    arriving.rename(table / f"part-{len(list(table.iterdir()))}.parquet")
     return str(folder)
 
 
+def write_csv(path: Path, rows: list[dict]) -> str:
+    """A CSV file with the columns in alphabetical order."""
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, sorted(rows[0]))
+        writer.writeheader()
+        writer.writerows(rows)
+    return str(path)
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -17,7 +17,10 @@ from tests import builders
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
+        # Thousands of tiny jobs: quick compilation and reuse of generated code matter more than peak speed.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+        "spark.sql.codegen.cache.maxEntries": "3000",
         # A zone with daylight saving exposes any result that depends on the session's clock.
         "spark.sql.session.timeZone": "America/New_York",
     }

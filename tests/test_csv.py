@@ -47,6 +47,7 @@ BAD_LINES = {
     "9223372036854775808,2,3,a,": "id is not a valid bigint",
     **{f"1,{text},3,a,": "n is not a valid int" for text in ("13.5", " 13", "2147483648", "1e-50", "1e99", "0x1F")},
     f"1,13.{'0' * 60}1,3,a,": "n is not a valid int",
+    "1,1e-999999999,3,a,": "n is not a valid int",
     **{f"1,2,{text},a,": "x is not a valid double" for text in ("1e999", "inf", "1.5d", "1.2.3", '"1,5"', "3 ", "-")},
     **{
         f"1,2,3,a,{text}": "ts is not a valid timestamp_ntz"
@@ -148,10 +149,5 @@ def test_files_are_numbered_by_line_across_splits(spark, tmp_path):
 
 def test_a_real_csv_file_comes_back_unchanged(spark, tmp_path):
     cells = builders.panel(5)
-    path = tmp_path / "panel.csv"
-    with path.open("w", newline="") as file:
-        writer = csv.DictWriter(file, sorted(cells[0]))
-        writer.writeheader()
-        writer.writerows(cells)
-    loaded = panel_csv_load(spark, str(path)).drop("file_id", "line_no")
+    loaded = panel_csv_load(spark, builders.write_csv(tmp_path / "panel.csv", cells)).drop("file_id", "line_no")
     assert_same_rows(loaded, builders.to_arrow(schemas.PANEL_CELLS, cells), tolerance=0)

@@ -12,7 +12,7 @@ from tauline.functions.sql import local_frame
 from tauline.operators import encoding
 from tauline.operators.panel import effects
 from tauline.operators.panel.baseline import baseline_cells
-from tauline.operators.panel.features import PanelFeatures
+from tauline.operators.panel.features import PanelFeatures, PeriodScales, assemble, attach_replicate_scales
 from tauline.operators.panel.spec import PanelSpec
 from tauline.operators.panel.validation import InvalidPanelError, check_units, valid_units
 from tauline.operators.resampling import Resampler, percentile_intervals
@@ -84,6 +84,15 @@ def test_a_unit_drawn_twice_counts_twice(units):
     assert effects.average_effects(baseline_cells(drawn, YEARS), []).first().att == approx(3.5)
 
 
+def test_replicates_that_lack_a_level_keep_its_place_in_the_features(units):
+    fitted, drawn = PanelFeatures.fit(units, YEARS), Resampler(units, "unit_id").resample()
+    scaled = attach_replicate_scales(drawn, PeriodScales.fit_per_replicate(drawn, YEARS))
+    rows = assemble(scaled, fitted.encoder, YEARS).collect()
+    east = fitted.names.index("region_East")
+    assert len({row.replicate for row in rows if row.region == "East"}) < 50
+    assert all(len(row.features) == len(fitted.names) and row.features[east] == (row.region == "East") for row in rows)
+
+
 def test_intervals_interpolate_between_replicates(spark):
     point = local_frame(spark, "name string", [("drawn",), ("never drawn",)])
     replicates = spark.range(1, 51).selectExpr("'drawn' AS name", "double(id) AS estimate")

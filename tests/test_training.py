@@ -11,7 +11,7 @@ from tauline.models import arrays, shards
 from tauline.models.local_training import Task
 from tauline.models.network import Examples, squared_error
 from tauline.models.shards import pack_shards, shard_count
-from tauline.models.training import Fit, TrainingSettings, train_network, train_networks
+from tauline.models.training import Fit, TrainingSettings, average_shards, train_network, train_networks
 from tests.interrupting import Stopped, count_calls
 
 N_ROWS = 2100
@@ -89,7 +89,7 @@ def advance_through(losses: list[float]) -> Fit:
     fit = Fit.start((1, 1), seed=0)
     parameters = np.outer(np.arange(1, len(losses) + 1), np.ones(2))
     sums = {"rows": 1, "weight": 1, "batches": 1, "steps": 1, "state": fit.state, "parameters": parameters}
-    return fit.advance({**sums, "losses": np.array(losses)}, patience=10)
+    return fit.advance(average_shards({**sums, "losses": np.array(losses)}, fit.losses, patience=10))
 
 
 @pytest.mark.parametrize(
