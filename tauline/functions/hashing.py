@@ -29,7 +29,8 @@ def in_holdout(key: str, share: float, seed: int) -> str:
 
 def uniform_index(size: int, seed: int, *keys: str) -> str:
     """A uniform draw from ``0 .. size - 1`` that any system with MD5 can reproduce."""
-    return f"(bigint(conv(substr({_md5(seed, *keys)}, 1, {_DRAW_DIGITS}), 16, 10)) % {size})"
+    # Never null, but unless Spark knows that, a join on the draw hashes each row again to check.
+    return f"coalesce(bigint(conv(substr({_md5(seed, *keys)}, 1, {_DRAW_DIGITS}), 16, 10)) % {size}, 0)"
 
 
 def uniform_bits(seed: int, *keys: str) -> str:

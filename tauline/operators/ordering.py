@@ -86,7 +86,7 @@ def _sort_column(term: str) -> Column:
 def scan_in_ranges(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Preceding]
 ) -> DataFrame:
-    """:func:`scan_in_windows` for keys of any size."""
+    """:func:`scan_in_windows` for a bounded number of keys, such as models or hot keys, of any size."""
     ranged = frame.repartitionByRange(*keys, *map(_sort_column, order))
     ranged = checkpoint(assign(ranged, _range="spark_partition_id()"))
     piece = ["_range", *keys]
@@ -95,13 +95,13 @@ def scan_in_ranges(
         *named(**{f"_carry_{name}": f"{each.function}({each.expression})" for name, each in aggregates.items()})
     )
     earlier = {f"_carry_{name}": Preceding(each.function, f"_carry_{name}") for name, each in aggregates.items()}
-    carried = scan_in_windows(totals, keys, ["_range"], earlier)
+    one_row_per_piece = scan_in_windows(totals, keys, ["_range"], earlier)
 
     tasks = max(ranged.rdd.getNumPartitions(), frame.sparkSession.sparkContext.defaultParallelism)
     one_range_per_task = ranged.repartitionById(tasks, "_range")
-    scanned = scan_in_windows(one_range_per_task, piece, order, aggregates).join(carried, piece)
+    scanned = scan_in_windows(one_range_per_task, piece, order, aggregates)
     combined = {name: each.combine(f"_carry_{name}", name) for name, each in aggregates.items()}
-    return scanned.select(*frame.columns, *named(**combined))
+    return scanned.join(F.broadcast(one_row_per_piece), piece).select(*frame.columns, *named(**combined))
 
 
 def scan_by_key_size(

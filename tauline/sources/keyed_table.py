@@ -36,7 +36,7 @@ class KeyedTable:
     def load(self, rows: DataFrame) -> None:
         """Make ``rows``, whose versions are null, the unchanged content. Changes merged earlier still win."""
         if is_published(self.location):
-            changed = materialize(self.read().dropna(subset=self.version))
+            changed = materialize(self._versioned(self.read()))
             rows = changed.unionByName(lookup(rows, changed.select(*self.keys), self.keys, "left_anti"))
         publish(rows, self.location)
 
@@ -61,10 +61,13 @@ class KeyedTable:
             return latest_per_key(changes, self.keys, self.version)
         changed_keys = changes.select(*self.keys)
         untouched = lookup(snapshot, changed_keys, self.keys, "left_anti")
-        contenders = snapshot.dropna(subset=self.version).join(changed_keys, self.keys, "left_semi")
+        contenders = self._versioned(snapshot).join(changed_keys, self.keys, "left_semi")
         winners = latest_per_key(changes.unionByName(contenders), self.keys, self.version)
         return winners.unionByName(untouched)
 
+    def _versioned(self, rows: DataFrame) -> DataFrame:
+        return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in self.version))
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         return self.location.spark.read.schema(self.schema).parquet(*paths)
 
