@@ -41,6 +41,7 @@ class Scale:
         Training a network magnifies any difference in its inputs, so inputs built from the exact
         figures would make two runs disagree. The change is below a millionth of a deviation.
         """
+        # The third keeps common deviations, such as 1 or the root of 2, off the edge between two steps.
         step = math.ldexp(1.0, round(math.log2(self.deviation) - 1 / 3) - _STABLE_BITS)
         return Scale(round(self.mean / step) * step, round(self.deviation / step) * step)
 

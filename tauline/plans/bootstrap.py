@@ -48,7 +48,11 @@ def bootstrap_resampled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the network inputs of every draw, with its replicate's moments and the original encoder."""
+    """Rebuild the network inputs of every draw, with its replicate's moments and the original encoder.
+
+    The indexes point into the original levels, so a level that a replicate lacks keeps its place, as
+    zeros, in the full vectors that the refits train on.
+    """
     spec = DEFAULT_PANEL
     units = stored_units(spark, data_dir, without=["event_times"])
     drawn = _resample(units)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tauline.functions.sql import assign
+from tauline.functions.sql import assign, local_frame
 from tauline.functions.values import finite_or_null
 from tauline.models.persistence import load_model, save_model
 from tauline.operators.encoding import Encoder, explode_features
@@ -65,7 +65,9 @@ def encode_new_units(spark: SparkSession, data_dir: str, output_dir: str | None
     save_model(Encoder.fit(units, DEFAULT_PANEL.segments, DEFAULT_PANEL.covariates), saved)
 
     encoder = load_model(Encoder, saved)
-    newcomers = read_table(spark, data_dir, NEW_UNITS).where(f"{encoder.n_rows} > 0").distinct()
+    if not encoder.n_rows:
+        return local_frame(spark, "unit_id bigint, feature string, value double")
+    newcomers = read_table(spark, data_dir, NEW_UNITS).distinct()
     vector = f"concat({encoder.indicators}, {encoder.scaled_numbers})"
     names = [*encoder.indicator_names("_"), *encoder.scales]
     entries = explode_features(encoder.transform(newcomers), "unit_id", vector, names)

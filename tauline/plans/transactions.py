@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tauline.functions.sql import local_frame
 from tauline.operators.transactions.cleaning import CATEGORIES, NUMERIC_FEATURES, clean, unusable, with_split
 from tauline.operators.transactions.history import history_features
 from tauline.operators.transactions.preparation import Imputer
@@ -49,7 +50,8 @@ def transaction_prepare(spark: SparkSession, data_dir: str, output_dir: str | No
     """Write model-ready train and test sets, imputed, encoded and scaled by what the train rows show."""
     study = FraudStudy(read_table(spark, data_dir, CARD_TRANSACTIONS), output_folder(spark, output_dir))
     preparation = study.preparation
-    prepared = preparation.transform(study.rows.where(f"{preparation.n_train} > 0")).selectExpr(
+    rows = study.rows if preparation.n_train else local_frame(spark, study.rows.schema.toDDL())
+    prepared = preparation.transform(rows).selectExpr(
         "transaction_id",
         "split",
         "fraud",

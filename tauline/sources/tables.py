@@ -70,6 +70,12 @@ def current_folder(location: Location) -> Location:
     raise FileNotFoundError(f"Nothing has been published under {location.path}")
 
 
+def superseded_folders(location: Location) -> list[Location]:
+    """The writes older than the current snapshot, which a retention job may remove once nobody reads them."""
+    current = next((commit.number for commit in commits(location) if commit.label == SNAPSHOT), 0)
+    return [attempt.folder for attempt in _attempts(location) if attempt.number < current]
+
+
 def publish(frame: DataFrame, location: Location) -> DataFrame:
     """Replace the Parquet table at ``location`` and return the written rows."""
     return commit_rows(frame, location, SNAPSHOT)

@@ -15,7 +15,7 @@ from tauline.models.persistence import load_model
 from tauline.models.significance import gain_significance
 from tauline.operators.transactions.cleaning import CATEGORIES, NUMERIC_FEATURES
 from tauline.plans import fraud_models as jobs
-from tauline.plans import transactions, transactions_sql
+from tauline.plans import streams, transactions, transactions_sql
 from tauline.sources.location import Location
 from tauline.sources.parquet import read_table
 from tauline.sources.schemas import CARD_TRANSACTIONS
@@ -258,3 +258,4 @@ def test_without_fraud_only_the_models_that_need_none_are_fitted(spark, tmp_path
     assert not jobs.amount_regression_drivers(spark, data_dir).isEmpty()
     assert jobs.fraud_logistic_scores(spark, data_dir).isEmpty()
     assert jobs.model_comparison(spark, data_dir).isEmpty()
+    assert streams.stream_fraud_scoring(spark, data_dir).isEmpty()

@@ -18,7 +18,7 @@ from tauline.sources.fingerprint import fingerprint
 from tauline.sources.keyed_table import KeyedTable
 from tauline.sources.parquet import read_table
 from tauline.sources.scratch import materialize, shared_folder
-from tauline.sources.tables import BatchTable, commits, publish, read_published
+from tauline.sources.tables import BatchTable, commits, publish, read_published, superseded_folders
 from tests import builders
 from tests.comparing import assert_same_rows, run_sql
 
@@ -34,6 +34,7 @@ def test_publishing_replaces_the_content_only_once_it_is_whole(spark, output):
     assert read_published(output).count() == 3
     publish(spark.range(5), output)
     assert read_published(output).count() == 5
+    assert superseded_folders(output) == [output / "000002-snapshot", output / "000001-snapshot"]
 
 
 def test_publishing_leaves_other_files_alone(spark, output):
