@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tauline.models.arrays import row_chunks, to_matrix, to_vectors
-from tauline.models.network import Network
+from tauline.learning.arrays import row_chunks, to_matrix, to_vectors
+from tauline.learning.network import Network
 
 
 def network_outputs(networks: Mapping[int, Network], choice: str, features: str) -> Column:

@@ -10,9 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tauline.models.arrays import Sums
-from tauline.models.network import Adam, Examples, Loss
-from tauline.models.shards import Shard
+from tauline.learning.arrays import Sums
+from tauline.learning.network import Adam, Examples, Loss
+from tauline.learning.shards import Shard
 
 # This many shards are trained side by side, on blocks of about this many rows each, to fill a core's cache.
 _STACK_SIZE = 8

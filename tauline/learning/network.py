@@ -62,6 +62,7 @@ def log_loss(outputs: np.ndarray, batch: Examples) -> tuple[np.ndarray, np.ndarr
 
 
 def parameter_count(sizes: Sequence[int]) -> int:
+    """How many weights and biases a network with these layer sizes has."""
     return sum((fan_in + 1) * fan_out for fan_in, fan_out in pairwise(sizes))
 
 

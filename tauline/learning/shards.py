@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tauline.functions.sql import assign, named
-from tauline.models.arrays import Finish, Sums, sum_by_group, to_matrix
+from tauline.learning.arrays import Finish, Sums, sum_by_group, to_matrix
 
 # A shard holds about this many float32 values at most (8 MB), however large the data.
 MAX_SHARD_VALUES = 1 << 21

@@ -14,13 +14,13 @@ from dataclasses import dataclass, fields, replace
 
 import numpy as np
 
-from tauline.models.arrays import Sums
-from tauline.models.local_training import Learner, LocalTraining, Task
-from tauline.models.network import Network, initial_parameters
-from tauline.models.shards import Shards
-from tauline.sources.fingerprint import fingerprint
-from tauline.sources.location import Location
-from tauline.sources.tables import current_folder, is_published, publish_file
+from tauline.learning.arrays import Sums
+from tauline.learning.local_training import Learner, LocalTraining, Task
+from tauline.learning.network import Network, initial_parameters
+from tauline.learning.shards import Shards
+from tauline.storage.fingerprint import fingerprint
+from tauline.storage.location import Location
+from tauline.storage.tables import current_folder, is_published, publish_file
 
 _PROGRESS_FILE = "fits.npz"
 

@@ -1,5 +1 @@
-"""Models fitted by Spark jobs.
-
-Spark partitions the rows, NumPy does the matrix arithmetic inside each task, and only sums the
-size of the model are ever collected.
-"""
+"""The fitted models. Each is a frozen dataclass that can be saved and loaded as JSON."""

@@ -12,14 +12,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tauline.functions.sql import local_frame, named
-from tauline.models.inference import network_outputs
-from tauline.models.local_training import Task
-from tauline.models.network import EMPTY_MASK_GUARD, Examples, Network, squared_error
-from tauline.models.shards import pack_shards
-from tauline.models.training import Fit, TrainingSettings, train_network
+from tauline.learning.inference import network_outputs
+from tauline.learning.local_training import Task
+from tauline.learning.network import EMPTY_MASK_GUARD, Examples, Network, squared_error
+from tauline.learning.shards import pack_shards
+from tauline.learning.training import Fit, TrainingSettings, train_network
 from tauline.operators.panel.effects import with_effects
 from tauline.operators.panel.features import PanelFeatures, destandardize
-from tauline.sources.location import Location
+from tauline.storage.location import Location
 
 
 def completion_task(features: PanelFeatures) -> Task:

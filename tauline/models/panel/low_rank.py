@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tauline.functions.sql import array_of, named
-from tauline.models.inference import network_outputs
-from tauline.models.network import Network
+from tauline.learning.inference import network_outputs
+from tauline.learning.network import Network
 from tauline.operators.panel.effects import with_effects
 from tauline.operators.panel.features import PeriodScales, destandardize, standardize
 from tauline.operators.panel.spec import DEFAULT_PANEL, PanelSpec

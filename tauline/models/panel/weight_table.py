@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tauline.functions.sql import local_frame, string_array
 from tauline.functions.values import is_finite
-from tauline.models.autoencoder import PanelAutoencoder
-from tauline.models.network import Network, layer_views, parameter_count
+from tauline.learning.network import Network, layer_views, parameter_count
+from tauline.models.panel.autoencoder import PanelAutoencoder
 from tauline.operators.panel.features import PanelFeatures
 from tauline.sources.schemas import NETWORK_WEIGHTS
 

@@ -10,11 +10,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tauline.functions.sql import assign, local_frame
-from tauline.models.arrays import Sums, row_chunks
-from tauline.models.fraud_networks import AnomalyDetector, NeuralClassifier, fraud_probability, reconstruction_error
-from tauline.models.labelled import ClassCounts, CompactLayout, pack_labelled
-from tauline.models.scoring import FLAG_PROBABILITY
-from tauline.models.shards import Shard
+from tauline.learning.arrays import Sums, row_chunks
+from tauline.learning.shards import Shard
+from tauline.models.transactions.labelled import ClassCounts, CompactLayout, pack_labelled
+from tauline.models.transactions.networks import (
+    AnomalyDetector,
+    NeuralClassifier,
+    fraud_probability,
+    reconstruction_error,
+)
+from tauline.models.transactions.scoring import FLAG_PROBABILITY
 
 SHUFFLES = 3
 SEED = 42

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tauline.functions.sql import array_of
-from tauline.models.shards import Shards, pack_shards
+from tauline.learning.shards import Shards, pack_shards
 from tauline.operators.transactions.preparation import Preparation
 
 

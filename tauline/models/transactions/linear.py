@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tauline.functions.sql import double, double_array, local_frame
-from tauline.models.arrays import Sums, row_chunks, sum_by_group, to_matrix
-from tauline.models.labelled import ClassCounts, CompactLayout, LabelledShards
-from tauline.models.network import log_losses, sigmoid
-from tauline.models.scoring import TransactionModel
-from tauline.models.shards import Shard
+from tauline.learning.arrays import Sums, row_chunks, sum_by_group, to_matrix
+from tauline.learning.network import log_losses, sigmoid
+from tauline.learning.shards import Shard
+from tauline.models.transactions.labelled import ClassCounts, CompactLayout, LabelledShards
+from tauline.models.transactions.scoring import TransactionModel
 from tauline.operators.transactions.preparation import Preparation
 
 COEFFICIENT_SCHEMA = "feature string, coefficient double, driver_rank int"

@@ -10,16 +10,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from tauline.functions.sql import double
-from tauline.models.inference import row_score
-from tauline.models.labelled import CompactLayout, LabelledShards
-from tauline.models.local_training import Task
-from tauline.models.network import Examples, Network, log_loss, sigmoid, squared_error
-from tauline.models.scoring import TransactionModel
-from tauline.models.training import TrainingSettings, train_network, train_networks
+from tauline.learning.inference import row_score
+from tauline.learning.local_training import Task
+from tauline.learning.network import Examples, Network, log_loss, sigmoid, squared_error
+from tauline.learning.training import TrainingSettings, train_network, train_networks
+from tauline.models.transactions.labelled import CompactLayout, LabelledShards
+from tauline.models.transactions.scoring import TransactionModel
 from tauline.operators.quantiles import exact_quantile
 from tauline.operators.transactions.preparation import Preparation
-from tauline.sources.location import Location
-from tauline.sources.scratch import checkpoint
+from tauline.storage.location import Location
+from tauline.storage.scratch import checkpoint
 
 # These small networks settle within a few thousand steps, so large data needs only a few epochs.
 CLASSIFIER_TRAINING = TrainingSettings(
@@ -33,10 +33,12 @@ ANOMALY_QUANTILE = 0.95
 
 
 def fraud_probability(network: Network, features: np.ndarray) -> np.ndarray:
+    """The classifier's score for each row of full features."""
     return sigmoid(network.forward(features)[:, 0])
 
 
 def reconstruction_error(network: Network, features: np.ndarray) -> np.ndarray:
+    """The detector's score for each row of full features."""
     errors = network.forward(features) - features
     return np.einsum("ij,ij->i", errors, errors) / errors.shape[1]
 
@@ -77,6 +79,7 @@ class NeuralClassifier(TransactionModel):
     def fit(
         cls, train: LabelledShards, settings: TrainingSettings = CLASSIFIER_TRAINING, progress: Location | None = None
     ) -> NeuralClassifier:
+        """Train one network on all rows of ``train``."""
         return cls.fit_several(train, 1, settings, progress)[0]
 
     def score(self) -> Column:

@@ -15,11 +15,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tauline.functions.sql import double, local_frame, named
-from tauline.models.labelled import ClassCounts
-from tauline.models.scoring import TransactionModel, score_stacked
+from tauline.models.transactions.labelled import ClassCounts
+from tauline.models.transactions.scoring import TransactionModel, score_stacked
 from tauline.operators.metrics import roc_points
 from tauline.operators.skew import lookup
-from tauline.sources.scratch import checkpoint
+from tauline.storage.scratch import checkpoint
 
 NETWORK_SEEDS = 5
 CONFIDENCE = 0.95

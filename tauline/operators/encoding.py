@@ -14,7 +14,7 @@ from tauline.functions.sql import array_of, assign, double, double_array, named,
 from tauline.operators.ordering import Preceding, scan_by_key_size
 from tauline.operators.reshape import by_dimension
 from tauline.operators.skew import HotKeys
-from tauline.sources.scratch import checkpoint
+from tauline.storage.scratch import checkpoint
 
 # Each level is one input of every dense model, so the levels must stay few enough to ship to all tasks.
 MAX_LEVELS = 2_000
@@ -33,6 +33,7 @@ class Scale:
     deviation: float
 
     def standardize(self, number: str) -> str:
+        """SQL for the number's distance from the mean, in deviations."""
         return f"(({number} - {double(self.mean)}) / {double(self.deviation)})"
 
     def stabilized(self) -> Scale:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from tauline.operators.reshape import latest_per_key
 from tauline.operators.skew import lookup
-from tauline.sources.location import Location
-from tauline.sources.scratch import materialize
-from tauline.sources.tables import SNAPSHOT, commit_rows, commits, is_published, publish
+from tauline.storage.location import Location
+from tauline.storage.scratch import materialize
+from tauline.storage.tables import SNAPSHOT, commit_rows, commits, is_published, publish
 
 _CHANGES = "changes"
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tauline.functions.sql import array_of, assign, named
-from tauline.operators.ordering import Preceding, scan_in_ranges
+from tauline.operators.ordering import Preceding, Scan, scan_in_ranges
 
 # Rates derived from a confusion matrix; each is null where its divisor is 0.
 CONFUSION_RATES = {
@@ -42,11 +42,13 @@ def confusion_by_threshold(rows: DataFrame, score: str, label: str, thresholds:
     return assign(matrices.selectExpr("inline(matrices)"), **CONFUSION_RATES)
 
 
-def roc_points(scores: DataFrame, keys: Sequence[str], score: str, label: str, scan=scan_in_ranges) -> DataFrame:
+def roc_points(
+    scores: DataFrame, keys: Sequence[str], score: str, label: str, scan: Scan = scan_in_ranges
+) -> DataFrame:
     """One row per key and distinct score, as ``threshold``, without binning.
 
     ``n_positive`` and ``n_negative`` count the rows with exactly that score; ``tp`` and ``fp``
-    count those at or above it. A key may hold any number of distinct scores.
+    count those at or above it. The default ``scan`` suits a few keys with any number of scores.
     """
     counts = scores.groupBy(*keys, *named(threshold=score)).agg(
         *named(n_positive=f"count_if({label} = 1)", n_negative=f"count_if({label} = 0)")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tauline.functions.sql import assign, local_frame, named
 from tauline.operators.skew import HotKeys
-from tauline.sources.scratch import checkpoint
+from tauline.storage.scratch import checkpoint
 
 # monotonically_increasing_id keeps the partition above this many bits of row counter.
 _COUNTER_BITS = 33
@@ -54,6 +54,7 @@ class Preceding(NamedTuple):
     expression: str
 
     def over(self, keys: Sequence[str], order: Sequence[str]) -> str:
+        """SQL for this aggregate as a window function."""
         value = (
             f"{self.function}({self.expression}) OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
             " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -61,6 +62,7 @@ class Preceding(NamedTuple):
         return f"coalesce({value}, 0)" if self.function == "sum" else value
 
     def combine(self, first: str, second: str) -> str:
+        """SQL that merges the aggregates of two stretches of rows."""
         template = {"sum": "{} + {}", "min": "least({}, {})", "max": "greatest({}, {})"}[self.function]
         return template.format(first, second)
 

@@ -14,7 +14,7 @@ from tauline.functions.sql import array_of, named
 from tauline.operators.panel.cells import to_cells
 from tauline.operators.panel.effects import weight_of, with_effects
 from tauline.operators.panel.spec import DEFAULT_PANEL, PanelSpec
-from tauline.sources.scratch import checkpoint
+from tauline.storage.scratch import checkpoint
 
 
 def baseline_cells(units: DataFrame, spec: PanelSpec = DEFAULT_PANEL, within: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ column stands for that many units.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +18,7 @@ from tauline.operators.quantiles import exact_median
 from tauline.operators.resampling import percentile_intervals
 from tauline.operators.reshape import by_dimension
 from tauline.operators.skew import lookup
-from tauline.sources.scratch import checkpoint
+from tauline.storage.scratch import checkpoint
 
 GROUP = ["dimension", "level"]
 OVERALL = {"overall": "'all'"}
@@ -130,7 +130,9 @@ def effect_intervals(
     return intervals.where(f"n_replicates > 0 OR {is_standing}").select(*GROUP, "att", "n_replicates", "lo", "hi")
 
 
-def effect_labels(cells: DataFrame, carry: Sequence[str] = (), median=exact_median) -> DataFrame:
+def effect_labels(
+    cells: DataFrame, carry: Sequence[str] = (), median: Callable[[DataFrame, str], float | None] = exact_median
+) -> DataFrame:
     """``unit_id, n_cells, tau_i, cutoff, h_i`` and the static columns in ``carry``, per treated unit.
 
     ``tau_i`` is the unit's mean effect, and ``h_i`` is 1 if that is strictly above the ``median``.

@@ -46,6 +46,7 @@ class PeriodScales:
 
     @classmethod
     def fit_per_replicate(cls, resampled: DataFrame, spec: PanelSpec = DEFAULT_PANEL) -> dict[int, PeriodScales]:
+        """Refit the scales within each ``replicate``, a unit counting as often as it was drawn."""
         found = defaultdict(list)
         for row in sorted(untreated_moments(resampled, spec, within=["replicate"]).collect()):
             found[row.replicate].append(Scale(row.mu, row.sigma))
@@ -60,6 +61,7 @@ class PeriodScales:
         return [scale.deviation for scale in self.scales]
 
     def stabilized(self) -> PeriodScales:
+        """The version to train on; see :meth:`Scale.stabilized`."""
         return PeriodScales([scale.stabilized() for scale in self.scales])
 
     def attach(self, units: DataFrame) -> DataFrame:
@@ -111,6 +113,7 @@ class PanelFeatures:
 
     @classmethod
     def fit(cls, units: DataFrame, spec: PanelSpec = DEFAULT_PANEL) -> PanelFeatures:
+        """Fit on stored ``units``, each counting once."""
         fits = (lambda: Encoder.fit(units, spec.segments, spec.covariates), lambda: PeriodScales.fit(units, spec))
         return cls(spec, *run_together(units.sparkSession, *fits))
 
@@ -125,6 +128,7 @@ class PanelFeatures:
         ]
 
     def stabilized(self) -> PanelFeatures:
+        """The version to train on; see :meth:`Scale.stabilized`."""
         return PanelFeatures(self.spec, self.encoder.stabilized(), self.periods.stabilized())
 
     def transform(self, units: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from tauline.functions.sql import named
 from tauline.functions.values import finite_or_null, is_finite
+from tauline.operators.keyed_table import KeyedTable
 from tauline.operators.reshape import latest_per_key
-from tauline.sources.keyed_table import KeyedTable
-from tauline.sources.location import Location
+from tauline.storage.location import Location
 
 _SCHEMA = "unit_id bigint, time int, outcome double, revision_id bigint, revised_at timestamp_ntz"
 _CELL = ["unit_id", "time"]

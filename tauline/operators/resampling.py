@@ -11,7 +11,7 @@ from tauline.functions.hashing import poisson_count, uniform_bits, uniform_index
 from tauline.functions.sql import assign, double, named
 from tauline.operators.ordering import number_rows
 from tauline.operators.skew import fits_broadcast, spread
-from tauline.sources.scratch import checkpoint
+from tauline.storage.scratch import checkpoint
 
 _DRAWS_PER_TASK = 2_000_000
 

@@ -57,6 +57,7 @@ class Preparation:
         return [*self.encoder.scales, *self.encoder.indicator_names("=")]
 
     def stabilized(self) -> Preparation:
+        """The version to train on; see :meth:`Scale.stabilized`."""
         return Preparation(self.imputer, self.encoder.stabilized())
 
     def transform(self, rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tauline.operators.quantiles import exact_quantiles
 from tauline.operators.resampling import DEFAULT_BOOTSTRAP, Bootstrap, Resampler, percentile_intervals
 from tauline.operators.reshape import by_dimension, stack_numbers
 from tauline.operators.transactions.cleaning import CATEGORIES, FLAGS, IDENTIFIERS, NUMERIC_FEATURES, TIMING
-from tauline.sources.scratch import checkpoint
+from tauline.storage.scratch import checkpoint
 
 SUMMARY_COLUMNS = (*NUMERIC_FEATURES, "loss_amount")
 HISTOGRAM_COLUMNS = ("amount", "age", "tenure", "prior_txn_count", "risk_score", "loss_amount")

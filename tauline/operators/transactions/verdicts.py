@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from tauline.functions.sql import assign, named
 from tauline.functions.timestamps import MICROS_PER_DAY, MICROS_PER_SECOND, epoch_micros
 from tauline.functions.values import finite_or_null
+from tauline.operators.keyed_table import KeyedTable
 from tauline.operators.reshape import latest_per_key
 from tauline.operators.skew import lookup
-from tauline.sources.keyed_table import KeyedTable
-from tauline.sources.location import Location
-from tauline.sources.scratch import materialize
+from tauline.storage.location import Location
+from tauline.storage.scratch import materialize
 
 REPORTING_DAYS = 60
 

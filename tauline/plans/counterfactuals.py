@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tauline.functions.values import finite_or_null
-from tauline.models.autoencoder import masked_loss
-from tauline.models.fixed_effects import FixedEffects
-from tauline.models.low_rank import LowRankModel
-from tauline.models.training import TrainingSettings
-from tauline.models.weight_table import from_weight_table
+from tauline.learning.training import TrainingSettings
+from tauline.models.panel.autoencoder import masked_loss
+from tauline.models.panel.fixed_effects import FixedEffects
+from tauline.models.panel.low_rank import LowRankModel
+from tauline.models.panel.weight_table import from_weight_table
 from tauline.operators.early_stopping import early_stopping_history
 from tauline.operators.panel.baseline import baseline_cells
 from tauline.operators.panel.effects import attach_predictions, effects_by_event_time
@@ -18,8 +18,8 @@ from tauline.operators.panel.spec import DEFAULT_PANEL
 from tauline.plans.inputs import stored_units
 from tauline.sources.parquet import read_table
 from tauline.sources.schemas import BATCH_LOSSES, NETWORK_WEIGHTS, PANEL_CELLS
-from tauline.sources.scratch import materialize, output_folder
-from tauline.sources.tables import publish
+from tauline.storage.scratch import materialize, output_folder
+from tauline.storage.tables import publish
 
 
 def _stored_network_cells(spark: SparkSession, data_dir: str, units: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tauline.functions.sql import assign, local_frame
 from tauline.functions.values import finite_or_null
-from tauline.models.persistence import load_model, save_model
 from tauline.operators.encoding import Encoder, explode_features
 from tauline.operators.panel.cells import mask_treated, outcome_columns, to_cells
 from tauline.operators.panel.features import PanelFeatures, PeriodScales, standardize, untreated_moments
@@ -14,8 +13,9 @@ from tauline.operators.panel.spec import DEFAULT_PANEL
 from tauline.plans.inputs import scan_units, stored_units
 from tauline.sources.parquet import read_table
 from tauline.sources.schemas import NEW_UNITS, PANEL_CELLS
-from tauline.sources.scratch import output_folder
-from tauline.sources.tables import publish
+from tauline.storage.persistence import load_model, save_model
+from tauline.storage.scratch import output_folder
+from tauline.storage.tables import publish
 
 _SERIES = ("outcomes", "event_times")
 

@@ -10,7 +10,7 @@ from tauline.operators.panel.validation import valid_units
 from tauline.operators.transactions.cleaning import clean
 from tauline.sources.parquet import read_table
 from tauline.sources.schemas import CARD_TRANSACTIONS, PANEL_CELLS
-from tauline.sources.scratch import materialize
+from tauline.storage.scratch import materialize
 
 
 def scan_units(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from tauline.sources.csv_lines import load_lines
 from tauline.sources.deliveries import read_delivery
 from tauline.sources.parquet import read_table
 from tauline.sources.schemas import PANEL_CELLS, PANEL_CSV_LINES, PANEL_REVISIONS
-from tauline.sources.scratch import output_folder
-from tauline.sources.tables import publish
+from tauline.storage.scratch import output_folder
+from tauline.storage.tables import publish
 from tauline.studies.causal import screen_panel
 
 

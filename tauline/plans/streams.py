@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tauline.functions.sql import local_frame
-from tauline.models.linear import LogisticClassifier
-from tauline.models.persistence import load_model
+from tauline.models.transactions.linear import LogisticClassifier
 from tauline.sources.parquet import read_table, table_path
 from tauline.sources.schemas import CARD_TRANSACTIONS, FRAUD_REPORTS, PANEL_CELLS, TableSchema
-from tauline.sources.scratch import output_folder
-from tauline.sources.tables import is_published
+from tauline.storage.persistence import load_model
+from tauline.storage.scratch import output_folder
+from tauline.storage.tables import is_published
 from tauline.streaming import matching, panel, transactions
 from tauline.streaming.runner import read_stream
 from tauline.studies.fraud import FraudStudy

@@ -14,8 +14,8 @@ from tauline.sources.csv_lines import load_lines
 from tauline.sources.deliveries import read_delivery
 from tauline.sources.parquet import read_table
 from tauline.sources.schemas import CARD_TRANSACTIONS, FRAUD_REPORTS, TRANSACTION_CSV_LINES
-from tauline.sources.scratch import materialize, output_folder
-from tauline.sources.tables import publish, publish_all
+from tauline.storage.scratch import materialize, output_folder
+from tauline.storage.tables import publish, publish_all
 from tauline.studies.fraud import FraudStudy
 
 

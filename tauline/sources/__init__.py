@@ -1 +1 @@
-"""Reading inputs, and keeping results, models and progress on shared storage."""
+"""Declared schemas, and reading the input tables and CSV deliveries."""

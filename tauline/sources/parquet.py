@@ -13,5 +13,5 @@ def table_path(data_dir: str, schema: TableSchema) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
-    """Read a table, failing at once if its columns or types are not the declared ones."""
+    """Read a table, failing at once if its columns or types do not fit the declared ones."""
     return schema.conform(spark.read.parquet(table_path(data_dir, schema)))

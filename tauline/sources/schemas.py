@@ -7,9 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+# Other writers often choose another width of the same kind of value; these are converted on reading.
+_INTEGERS = ("tinyint", "smallint", "int", "bigint")
+_CONVERTIBLE = {"int": _INTEGERS, "bigint": _INTEGERS, "double": ("float", *_INTEGERS), "timestamp_ntz": ("timestamp",)}
+
 
 class SchemaError(ValueError):
-    """An input lacks a declared column or holds it with another type."""
+    """An input lacks a declared column or holds another kind of value in it."""
 
 
 @dataclass(frozen=True)
@@ -29,16 +33,16 @@ class TableSchema:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())
 
     def conform(self, frame: DataFrame) -> DataFrame:
-        """The declared columns of ``frame``, in order. Raises :class:`SchemaError` on a mismatch."""
+        """``frame`` with just the declared columns and types. Raises :class:`SchemaError` on a mismatch."""
         found = dict(frame.dtypes)
         problems = [
             f"{name} should be {kind} but is {found.get(name, 'missing')}"
             for name, kind in self.types.items()
-            if found.get(name) != kind
+            if found.get(name) not in (kind, *_CONVERTIBLE.get(kind, ()))
         ]
         if problems:
             raise SchemaError(f"{self.name}: {'; '.join(problems)}")
-        return frame.selectExpr(*self.columns)
+        return frame.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
 
 
 PANEL_CELLS = TableSchema(

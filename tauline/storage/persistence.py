@@ -8,8 +8,8 @@ from typing import Any, TypeVar, get_args, get_origin, get_type_hints
 
 import numpy as np
 
-from tauline.sources.location import Location
-from tauline.sources.tables import is_published, publish_document, read_document
+from tauline.storage.location import Location
+from tauline.storage.tables import is_published, publish_document, read_document
 
 Model = TypeVar("Model")
 

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tauline.sources.location import Location
+from tauline.storage.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -16,7 +16,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tauline.concurrency import run_together
-from tauline.sources.location import Location
+from tauline.storage.location import Location
 
 SNAPSHOT = "snapshot"
 _MARKER = "_SUCCESS"
@@ -132,6 +132,7 @@ class BatchTable:
         return {int(commit.label.removeprefix("batch_")): commit.folder for commit in oldest_first}
 
     def batch_ids(self) -> list[int]:
+        """The ids of the finished batches, ascending."""
         return sorted(self._folders())
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tauline.operators.transactions.verdicts import REPORTING_DAYS, match_reports
-from tauline.sources.location import Location
-from tauline.sources.tables import BatchTable
+from tauline.storage.location import Location
+from tauline.storage.tables import BatchTable
 from tauline.streaming.runner import StreamJob, first_arrivals, start_stream
 
 _MATCHES = (

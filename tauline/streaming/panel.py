@@ -10,7 +10,7 @@ from tauline.functions.values import is_finite
 from tauline.operators.panel.cells import IS_TREATED
 from tauline.operators.panel.features import UNTREATED_MOMENTS
 from tauline.operators.panel.spec import DEFAULT_PANEL, PanelSpec
-from tauline.sources.location import Location
+from tauline.storage.location import Location
 from tauline.streaming.runner import StreamJob, maintain_table
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tauline.functions.sql import assign
-from tauline.sources.keyed_table import KeyedTable
-from tauline.sources.location import Location
+from tauline.operators.keyed_table import KeyedTable
 from tauline.sources.schemas import TableSchema
+from tauline.storage.location import Location
 
 # Bounds the work that is redone after a stop; the remaining files make up the next batches.
 FILES_PER_BATCH = 10_000

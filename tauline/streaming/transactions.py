@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from tauline.functions.sql import named
 from tauline.functions.timestamps import hour_start
-from tauline.models.scoring import TransactionModel
+from tauline.models.transactions.scoring import TransactionModel
 from tauline.operators.transactions.cleaning import HAS_AMOUNT, IS_USABLE, tidy, unusable
 from tauline.operators.transactions.profiling import FRAUD_TOTALS
-from tauline.sources.location import Location
-from tauline.sources.tables import BatchTable
+from tauline.storage.location import Location
+from tauline.storage.tables import BatchTable
 from tauline.streaming.runner import StreamJob, first_arrivals, maintain_table, start_stream
 
 _TRANSACTION = ["transaction_id"]

@@ -11,19 +11,19 @@ from pyspark.sql import DataFrame
 
 from tauline.concurrency import run_together
 from tauline.functions.sql import local_frame
-from tauline.models import fraud_networks
-from tauline.models.fraud_networks import AnomalyDetector, NeuralClassifier
-from tauline.models.labelled import ClassCounts, LabelledShards, pack_labelled
-from tauline.models.linear import AmountRegression, LogisticClassifier
-from tauline.models.persistence import Model, fit_once, save_model
-from tauline.models.scoring import TransactionModel, score_stacked
-from tauline.models.training import TrainingSettings
+from tauline.learning.training import TrainingSettings
+from tauline.models.transactions import networks
+from tauline.models.transactions.labelled import ClassCounts, LabelledShards, pack_labelled
+from tauline.models.transactions.linear import AmountRegression, LogisticClassifier
+from tauline.models.transactions.networks import AnomalyDetector, NeuralClassifier
+from tauline.models.transactions.scoring import TransactionModel, score_stacked
 from tauline.operators.transactions import cleaning, evaluation, profiling
 from tauline.operators.transactions.preparation import Preparation
-from tauline.sources.fingerprint import fingerprint
-from tauline.sources.location import Location
-from tauline.sources.scratch import materialize
-from tauline.sources.tables import publish, publish_all
+from tauline.storage.fingerprint import fingerprint
+from tauline.storage.location import Location
+from tauline.storage.persistence import Model, fit_once, save_model
+from tauline.storage.scratch import materialize
+from tauline.storage.tables import publish, publish_all
 
 MODELS: dict[str, type[TransactionModel]] = {
     "linear": AmountRegression,
@@ -52,9 +52,9 @@ class FraudSettings:
 
     test_share: float = cleaning.TEST_SHARE
     split_seed: int = cleaning.SPLIT_SEED
-    classifier: TrainingSettings = fraud_networks.CLASSIFIER_TRAINING
-    detector: TrainingSettings = fraud_networks.DETECTOR_TRAINING
-    anomaly_quantile: float = fraud_networks.ANOMALY_QUANTILE
+    classifier: TrainingSettings = networks.CLASSIFIER_TRAINING
+    detector: TrainingSettings = networks.DETECTOR_TRAINING
+    anomaly_quantile: float = networks.ANOMALY_QUANTILE
 
 
 @dataclass
@@ -123,6 +123,7 @@ class FraudStudy:
             return {name: self._fitted(MODELS[name], f"models/{name}", recipes[name]) for name in names or MODELS}
 
     def fit_one(self, name: str) -> TransactionModel:
+        """:meth:`fit` for a single model."""
         return self.fit(name)[name]
 
     def compare(self) -> DataFrame:

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 
 from tauline.functions.hashing import in_holdout
 from tauline.functions.sql import assign, double_array, named
-from tauline.models.fixed_effects import FixedEffects
-from tauline.models.low_rank import LowRankModel
+from tauline.models.panel.fixed_effects import FixedEffects
+from tauline.models.panel.low_rank import LowRankModel
 from tauline.operators.metrics import root_mean_square
 from tauline.operators.panel.baseline import baseline_cells
 from tauline.operators.panel.spec import DEFAULT_PANEL, PanelSpec
-from tauline.sources.tables import publish
+from tauline.storage.tables import publish
 from tauline.studies.causal import CausalStudy
 
 PLACEBO_TIME = 13

@@ -9,7 +9,7 @@ import pytest
 
 from tauline.operators import skew
 from tauline.session import build_session
-from tauline.sources.location import Location
+from tauline.storage.location import Location
 from tests import builders
 
 

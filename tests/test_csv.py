@@ -16,7 +16,7 @@ from tauline.sources import schemas
 from tauline.sources.csv_lines import NULL_TOKENS, parse_lines
 from tauline.sources.deliveries import read_text_lines
 from tauline.sources.schemas import TableSchema
-from tauline.sources.tables import read_published
+from tauline.storage.tables import read_published
 from tests import builders
 from tests.comparing import assert_same_rows
 

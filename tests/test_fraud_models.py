@@ -9,17 +9,18 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from tauline.models import linear, shards
-from tauline.models.fraud_networks import NeuralClassifier
-from tauline.models.persistence import load_model
-from tauline.models.significance import gain_significance
+from tauline.learning import shards
+from tauline.models.transactions import linear
+from tauline.models.transactions.networks import NeuralClassifier
+from tauline.models.transactions.significance import gain_significance
 from tauline.operators.transactions.cleaning import CATEGORIES, NUMERIC_FEATURES
 from tauline.plans import fraud_models as jobs
 from tauline.plans import streams, transactions, transactions_sql
-from tauline.sources.location import Location
 from tauline.sources.parquet import read_table
 from tauline.sources.schemas import CARD_TRANSACTIONS
-from tauline.sources.tables import read_published
+from tauline.storage.location import Location
+from tauline.storage.persistence import load_model
+from tauline.storage.tables import read_published
 from tauline.studies.fraud import MODELS, FraudStudy
 from tests import builders
 from tests.comparing import assert_same_rows, pairwise_auc, sql_frame, to_pandas

@@ -6,11 +6,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tauline.models.panel.fixed_effects import FixedEffects
+from tauline.models.panel.low_rank import LowRankModel
 from tauline.plans import features_sql
 from tauline.plans.counterfactuals import fixed_effects_att, low_rank_completion
+from tauline.plans.inputs import stored_units
 from tauline.plans.inputs_sql import VALID_PANEL
+from tauline.storage.persistence import load_model, save_model
 from tests import builders
-from tests.comparing import sql_frame, to_pandas
+from tests.comparing import assert_same_rows, sql_frame, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +83,14 @@ def test_low_rank_completion_recovers_an_effect_without_seeing_it(spark, tmp_pat
     assert weak.tau.std() < 1
 
 
+@pytest.mark.parametrize("kind", [FixedEffects, LowRankModel])
+def test_a_saved_model_predicts_like_the_fitted_one(spark, awkward_dir, output, kind):
+    units = stored_units(spark, awkward_dir)
+    model, columns = kind.fit(units), ["unit_id", "time", "pred0"]
+    save_model(model, output)
+    assert_same_rows(load_model(kind, output).predict(units)[columns], model.predict(units)[columns])
+
+
 @pytest.mark.parametrize("job", [fixed_effects_att, low_rank_completion])
 def test_no_units_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()

@@ -20,8 +20,8 @@ from tauline.plans.counterfactuals import scored_panel_refresh
 from tauline.plans.panel import panel_sorted_write, panel_validate
 from tauline.sources.parquet import read_table
 from tauline.sources.schemas import PANEL_CELLS
-from tauline.sources.scratch import materialize
-from tauline.sources.tables import current_folder, read_published
+from tauline.storage.scratch import materialize
+from tauline.storage.tables import current_folder, read_published
 from tests import builders
 from tests.comparing import assert_same_rows
 

@@ -10,15 +10,15 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tauline.functions.sql import local_frame
+from tauline.operators.keyed_table import KeyedTable
 from tauline.operators.panel.revisions import OutcomeTable
 from tauline.operators.transactions.verdicts import LabelTable
 from tauline.plans import panel, panel_sql, transactions, transactions_sql
 from tauline.sources import schemas
-from tauline.sources.fingerprint import fingerprint
-from tauline.sources.keyed_table import KeyedTable
 from tauline.sources.parquet import read_table
-from tauline.sources.scratch import materialize, shared_folder
-from tauline.sources.tables import BatchTable, commits, publish, read_published, superseded_folders
+from tauline.storage.fingerprint import fingerprint
+from tauline.storage.scratch import materialize, shared_folder
+from tauline.storage.tables import BatchTable, commits, publish, read_published, superseded_folders
 from tests import builders
 from tests.comparing import assert_same_rows, run_sql
 
@@ -126,3 +126,8 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_inputs_with_wrong_columns_are_refused(spark):
     with pytest.raises(schemas.SchemaError, match="unit_id should be bigint but is string; time should be int"):
         schemas.PANEL_CELLS.conform(local_frame(spark, "unit_id string"))
+
+
+def test_inputs_of_another_width_are_converted(spark):
+    logs = local_frame(spark, "note string, loss float, fit_id int, epoch bigint, batch_no smallint, batch_units int")
+    assert dict(schemas.BATCH_LOSSES.conform(logs).dtypes) == schemas.BATCH_LOSSES.types

@@ -5,14 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tauline.models.linear import LogisticClassifier
-from tauline.models.persistence import load_model
+from tauline.models.transactions.linear import LogisticClassifier
+from tauline.operators import keyed_table
 from tauline.operators.transactions.cleaning import tidy, unusable
 from tauline.plans import streams, streams_sql
-from tauline.sources import keyed_table, tables
 from tauline.sources.parquet import read_table, table_path
 from tauline.sources.schemas import CARD_TRANSACTIONS, PANEL_CELLS
-from tauline.sources.tables import BatchTable
+from tauline.storage import tables
+from tauline.storage.persistence import load_model
+from tauline.storage.tables import BatchTable
 from tauline.streaming.panel import track_period_effects
 from tauline.streaming.runner import read_stream
 from tests import builders

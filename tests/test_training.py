@@ -7,11 +7,11 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tauline.models import arrays, shards
-from tauline.models.local_training import Task
-from tauline.models.network import Examples, squared_error
-from tauline.models.shards import pack_shards, shard_count
-from tauline.models.training import Fit, TrainingSettings, average_shards, train_network, train_networks
+from tauline.learning import arrays, shards
+from tauline.learning.local_training import Task
+from tauline.learning.network import Examples, squared_error
+from tauline.learning.shards import pack_shards, shard_count
+from tauline.learning.training import Fit, TrainingSettings, average_shards, train_network, train_networks
 from tests.interrupting import Stopped, count_calls
 
 N_ROWS = 2100
