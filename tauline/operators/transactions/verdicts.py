@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tauline.functions.sql import assign, named
 from tauline.functions.timestamps import MICROS_PER_DAY, MICROS_PER_SECOND, epoch_micros
 from tauline.functions.values import finite_or_null
 from tauline.operators.keyed_table import KeyedTable
 from tauline.operators.reshape import latest_per_key
-from tauline.operators.skew import lookup
+from tauline.operators.skew import fits_broadcast, lookup
 from tauline.storage.location import Location
 from tauline.storage.scratch import materialize
 
@@ -61,16 +62,17 @@ def match_reports(reports: DataFrame, transactions: DataFrame, days: int = REPOR
     """Pair distinct reports with their distinct transactions, if they came within ``days`` after them."""
     charges = transactions.selectExpr("transaction_id", "customer_id", "ts", "fraud AS delivered_fraud")
     verdicts = reports.selectExpr("transaction_id", "report_id", "reported_at", "fraud AS reported_fraud")
+    if fits_broadcast(verdicts):
+        # The usual case in a stream: a few new reports meet months of transactions, which need not move.
+        pairs = charges.join(F.broadcast(verdicts), _TRANSACTION)
+    else:
+        pairs = lookup(verdicts, charges, _TRANSACTION, "inner")
     delay = f"({epoch_micros('reported_at')} - {epoch_micros('ts')})"
-    return (
-        lookup(verdicts, charges, _TRANSACTION, "inner")
-        .where(f"{delay} BETWEEN 0 AND {days * MICROS_PER_DAY}")
-        .selectExpr(
-            "report_id",
-            "transaction_id",
-            "customer_id",
-            "delivered_fraud",
-            "reported_fraud",
-            f"{delay} / {MICROS_PER_SECOND} AS delay_seconds",
-        )
+    return pairs.where(f"{delay} BETWEEN 0 AND {days * MICROS_PER_DAY}").selectExpr(
+        "report_id",
+        "transaction_id",
+        "customer_id",
+        "delivered_fraud",
+        "reported_fraud",
+        f"{delay} / {MICROS_PER_SECOND} AS delay_seconds",
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -54,6 +56,17 @@ def test_a_restarted_stream_loses_and_repeats_nothing(spark, awkward_dir, tmp_pa
     assert_same_rows(result, run_sql(awkward_dir, getattr(streams_sql, job.__name__.upper())))
 
 
+@pytest.mark.parametrize("first", ["card_transactions", "fraud_reports"])
+def test_a_match_at_the_very_limit_is_found_whichever_side_came_first(spark, tmp_path, output, first):
+    (charge,) = builders.transactions(1)
+    report = {**charge, "report_id": 1, "reported_at": charge["ts"] + timedelta(days=60)}
+    for is_first in (True, False):
+        for name, row in {"card_transactions": charge, "fraud_reports": report}.items():
+            builders.deliver(tmp_path, name, [row] if (name == first) == is_first else [])
+        matches = streams.stream_report_matching(spark, str(tmp_path), output.path)
+    assert [row.delay_seconds for row in matches.collect()] == [60 * 86_400]
+
+
 def test_ingestion_files_each_transaction_once(spark, awkward_dir, tmp_path, output, monkeypatch):
     job = streams.stream_transaction_ingest
     clean = run_with_a_crash(spark, job, awkward_dir, tmp_path, output, monkeypatch, tables)
