@@ -41,7 +41,7 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> Numbered:
     ranged = assign(ranged, _range=f"shiftright(_serial, {_COUNTER_BITS})")
 
     sizes = dict(sorted(ranged.groupBy("_range").count().collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=0))
+    starts = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
     offsets = F.broadcast(local_frame(frame.sparkSession, "_range bigint, _start bigint", starts))
     place = f"_start + _serial % {1 << _COUNTER_BITS} AS {name}"
     return Numbered(ranged.join(offsets, "_range").selectExpr(place, *frame.columns), sum(sizes.values()))

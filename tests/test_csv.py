@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import csv
 import gzip
+import io
 import math
+import random
 from datetime import datetime
 from fractions import Fraction
 
@@ -76,6 +78,15 @@ def test_bad_lines_get_a_reason(spark):
     assert {row.line_text: row.reason for row in rows} == BAD_LINES
 
 
+def test_any_text_survives_a_standard_csv_writer(spark):
+    chance = random.Random(0)
+    labels = ["".join(chance.choices('",\\ \'a😀\t', k=chance.randint(1, 6))) for _ in range(400)]
+    written = io.StringIO()
+    csv.writer(written).writerows([label[::-1], number, "", "", label, ""] for number, label in enumerate(labels))
+    rows = parse(spark, {1: dict(enumerate([f"note,{HEADER}", *written.getvalue().splitlines()], start=1))})
+    assert [(row.id, row.label, row.reason) for row in rows] == [(*each, None) for each in enumerate(labels)]
+
+
 def test_each_file_is_bound_by_its_own_header(spark):
     files = {
         1: {1: 'ts,note,label,x,n,"id",note', 2: ",skip,a,3,2,1,skip"},

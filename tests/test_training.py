@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import permutations
 
 import numpy as np
 import pytest
 
+from tauline.functions.sql import local_frame
 from tauline.learning import arrays, shards
 from tauline.learning.local_training import Task
 from tauline.learning.network import Examples, squared_error
 from tauline.learning.shards import pack_shards, shard_count
 from tauline.learning.training import Fit, TrainingSettings, average_shards, train_network, train_networks
+from tauline.operators.early_stopping import early_stopping_history
+from tauline.sources.schemas import BATCH_LOSSES
 from tests.interrupting import Stopped, count_calls
 
 N_ROWS = 2100
@@ -101,6 +105,16 @@ def test_early_stopping_keeps_the_first_best_epoch(losses, epochs, best_epoch):
     assert (fit.epochs, fit.best_epoch, fit.best_parameters[0]) == (epochs, best_epoch, best_epoch)
 
 
+def test_equal_logged_losses_never_count_as_progress(spark):
+    """In plain doubles the mean of three 0.1s is above that of four, and a sum depends on its order."""
+    constant = [(1, epoch, batch, 32, 0.1) for epoch in range(1, 15) for batch in range(3 if epoch == 1 else 4)]
+    orders = enumerate(list(permutations([0.1, 0.2, 0.3])) * 2, start=1)
+    reordered = [(2, epoch, batch, 32, loss) for epoch, losses in orders for batch, loss in enumerate(losses)]
+    history = early_stopping_history(local_frame(spark, BATCH_LOSSES.ddl, constant + reordered), patience=10).collect()
+    assert sorted((row.fit_id, row.epoch) for row in history if row.is_best) == [(1, 1), (2, 1)]
+    assert sorted((row.fit_id, row.epoch) for row in history if row.stopped) == [(1, 11), (2, 11)]
+
+
 def test_divergence_is_an_error():
     with pytest.raises(FloatingPointError):
         advance_through([0.5, np.nan])
