@@ -75,9 +75,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    # Left alone, Spark might still broadcast the table on the strength of its compressed size.
+    shuffled = table.hint("merge")
     hot = HotKeys.find(rows, keys)
     if hot is None:
-        return rows.join(table, keys, how)
+        return rows.join(shuffled, keys, how)
     ordinary_rows, hot_rows = hot.split(rows)
     _, hot_matches = hot.split(table)
-    return ordinary_rows.join(table, keys, how).unionByName(hot_rows.join(F.broadcast(hot_matches), keys, how))
+    return ordinary_rows.join(shuffled, keys, how).unionByName(hot_rows.join(F.broadcast(hot_matches), keys, how))

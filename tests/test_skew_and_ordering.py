@@ -8,6 +8,7 @@ from tauline.functions.sql import named
 from tauline.operators import skew
 from tauline.operators.ordering import Preceding, number_rows, scan_in_ranges, scan_in_windows
 from tauline.operators.skew import HotKeys, fits_broadcast, lookup
+from tauline.storage.scratch import materialize
 from tests.comparing import assert_same_rows
 
 N_ROWS = 6000
@@ -36,6 +37,12 @@ def test_broadcasts_are_bounded_by_bytes_not_rows(spark):
     assert not fits_broadcast(few_rows.selectExpr("array(struct(repeat('x', 1000000) AS text)) AS nested"))
 
 
+def test_a_large_table_is_not_broadcast_just_because_it_compresses_well(spark, skewed, capsys):
+    table = materialize(spark.range(400).selectExpr("id AS key", "repeat('x', 100000) AS text"))
+    lookup(skewed, table, ["key"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("large_data_plans")
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_lookup_equals_a_plain_join_without_gathering_the_hot_key(spark, skewed, how):
