@@ -1,23 +1,79 @@
-"""Each corpus operator as a job over the ``documents`` and ``labels`` of a data folder."""
+"""Each corpus operator as a job over the ``documents`` and ``labels`` of a data folder.
+
+The jobs report digests in place of texts and token lists; the operators return those in full.
+"""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tauline.llm.corpus import read_documents
+from tauline.llm.block_naming import find_exact_copies, normalized
+from tauline.llm.corpus import one_row_per_id, read_documents, read_labels, whole_text
 from tauline.llm.fingerprints import as_hex, fingerprint_documents
-from tauline.llm.mixing import cycled_weights, mix_sources
+from tauline.llm.jaccard_join import find_near_copies
+from tauline.llm.language_model import cross_entropy_difference
+from tauline.llm.mixing import Mix, cycled_weights, mix_sources
 from tauline.llm.personal_data import find_personal_data
+from tauline.llm.quality import QualityModel, fit_quality_model
+from tauline.llm.recompression import remove_repeated_passages
+from tauline.llm.tokenizer import Tokenizer, encode_documents
+from tauline.llm.toxicity import fit_toxicity_model
 
 # The weights of the sources, in the order of their names, repeated as often as needed.
 SOURCE_WEIGHTS = (3, 1, 2)
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+_GRADES = ("quality = 0", "quality = 1 AND toxic = 1", "quality = 1")
+_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
 def _sha256(text: Column | str) -> Column:
     return F.sha2(text, 256)
 
 
+def load_tokenizer(folder: str | None = None) -> Tokenizer:
+    """The byte-level tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return Tokenizer.from_file(Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on the three grades that the labels give: 0 junk, 1 well written but toxic, 2 well written and harmless."""
+    grade = " ".join(f"WHEN {condition} THEN {grade}" for grade, condition in enumerate(_GRADES))
+    return fit_quality_model(docs, labels.selectExpr("doc_id", f"CASE {grade} END AS grade"), len(_GRADES))
+
+
+def standard_mix(docs: DataFrame) -> Mix:
+    """150% of the corpus, with the sources weighted 3, 1, 2 in turn and none read more than twice."""
+    return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score how much each document is like those labelled as good, against the corpus as a whole."""
+    good = read_labels(spark, sf_dir).where("quality = 1")
+    return cross_entropy_difference(read_documents(spark, sf_dir), good)
+
+
+def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give each document its expected grade and its chance of being better than junk."""
+    docs = read_documents(spark, sf_dir)
+    return learn_quality(docs, read_labels(spark, sf_dir)).score(docs)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score each document for toxicity. A fifth of them are ``held_out`` of training, to judge the scores by.
+
+    Harmless labels serve only to estimate the class prior.
+    """
+    docs, labels = read_documents(spark, sf_dir), read_labels(spark, sf_dir).where(f"NOT {_HELD_OUT}")
+    prior = labels.selectExpr("(count_if(toxic = 1) + 0.5D) / (count_if(toxic IN (0, 1)) + 2)").first()[0]
+    model = fit_toxicity_model(docs.where(f"NOT {_HELD_OUT}"), labels.where("toxic = 1"), prior)
+    return model.score(docs).selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "predicted")
+
+
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count and locate the personal data in each document.
 
@@ -42,13 +98,41 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Show how many words of each document a mix of 150% of the corpus takes, with sources weighted 3, 1, 2."""
+def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents that are equal but for white space, and say which of each group stays."""
     docs = read_documents(spark, sf_dir)
-    return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS)).usage()
+    digests = one_row_per_id(docs).select("doc_id", _sha256(normalized(whole_text())).alias("text_sha256"))
+    return find_exact_copies(docs).join(digests.hint("merge"), "doc_id")
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.75 or more on five-word shingles."""
+    return find_near_copies(read_documents(spark, sf_dir))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count the words that each document loses when passages of 20 words are kept only where they first occur."""
+    cut = remove_repeated_passages(read_documents(spark, sf_dir))
+    return cut.select("doc_id", "n_words", "n_removed", _sha256("text").alias("kept_sha256"))
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each document a MinHash fingerprint of 1,024 bits, in hexadecimal."""
     fingerprints = fingerprint_documents(read_documents(spark, sf_dir))
     return fingerprints.withColumn("fingerprint", as_hex(F.col("fingerprint")))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show how many words of each document the standard mix takes."""
+    return standard_mix(read_documents(spark, sf_dir)).usage()
+
+
+def token_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count each document's tokens, with digests of their ids and of the text that they decode to."""
+    encoded = encode_documents(read_documents(spark, sf_dir), load_tokenizer(tokenizer_dir), with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        _sha256(F.concat_ws(",", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
+    )
