@@ -17,7 +17,7 @@ from tauline.learning.lbfgs import minimize
 from tauline.llm.hashed_features import SampleBound, SparseRows, linear_score, sample_features, sigmoid
 from tauline.llm.words import Words, run_heads
 
-_TOLERANCE = 1e-2
+_TOLERANCE_PER_ROW = 1e-4
 _LONG_WORD_BYTES = 24
 
 
@@ -106,12 +106,13 @@ def fit_ordinal(rows: SparseRows, grades: np.ndarray, n_grades: int, penalty: fl
     rows = rows._replace(bounds=np.pad(rows.bounds, (0, n_grades), "edge"))
     grades = np.append(grades, np.arange(n_grades))
     start = np.zeros(n_grades - 1 + len(features))
-    best = minimize(lambda point: ordinal_loss(point, rows, grades, n_grades, penalty), start, _TOLERANCE)
+    tolerance = _TOLERANCE_PER_ROW * len(grades)
+    best = minimize(lambda point: ordinal_loss(point, rows, grades, n_grades, penalty), start, tolerance)
     return QualityModel(features, best[n_grades - 1 :], _thresholds(best[: n_grades - 1]))
 
 
 def fit_quality_model(
-    docs: DataFrame, ratings: DataFrame, n_grades: int, penalty: float = 0.1, bound: SampleBound = SampleBound()
+    docs: DataFrame, ratings: DataFrame, n_grades: int, penalty: float = 0.5, bound: SampleBound = SampleBound()
 ) -> QualityModel:
     """Learn from a sample, within ``bound``, of ``ratings``: a ``doc_id`` and a ``grade`` from 0 below ``n_grades``.
 

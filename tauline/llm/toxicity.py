@@ -44,7 +44,7 @@ class PuSettings:
     steps: int = 400
     learning_rate: float = 0.3
     penalty: float = 1e-6
-    min_evidence: float = 10.0
+    min_evidence: float = 6.0
 
 
 @dataclass(frozen=True)
