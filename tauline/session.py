@@ -1,4 +1,4 @@
-"""Starting a Spark session, and telling what kind one is."""
+"""Starting a Spark session."""
 
 from __future__ import annotations
 
@@ -24,8 +24,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
-
-
-def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this application's own process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -6,28 +6,28 @@ survives the loss of any executor, and nothing has to be unpersisted afterwards.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tauline.session import is_single_machine
 from tauline.storage.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The session's checkpoint folder. Only a single-machine session may go without naming one."""
+    """The session's checkpoint folder. If it names none, one in its warehouse lasts as long as the application."""
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if not is_single_machine(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        path = tempfile.mkdtemp(prefix="tauline-")
-    if context.getCheckpointDir() is None:
+        own = Location(spark, spark.conf.get("spark.sql.warehouse.dir")) / f"tauline-{uuid.uuid4().hex}"
+        context.setCheckpointDir(own.path)
+        own.discard_at_exit()
+    elif context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
-    return Location(spark, path)
+    return Location(spark, path or context.getCheckpointDir())
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> Location:
@@ -60,3 +60,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for the duration of the block. Lost parts are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tauline.functions.sql import assign
 from tauline.operators.keyed_table import KeyedTable
-from tauline.session import is_single_machine
 from tauline.sources.schemas import TableSchema
 from tauline.storage.location import Location
 
@@ -73,10 +72,9 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+        # A stream keeps its number of state stores for life. Spark's 200 would swamp a machine and idle a cluster.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    if is_single_machine(spark):
-        # Every partition opens a store of its own, and Spark's default of 200 would swamp one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)
