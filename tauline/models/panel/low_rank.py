@@ -89,8 +89,8 @@ class _MaskedProblem:
             loadings, projections = self._alternate(*start, penalty)
             unpenalized = self.error(loadings, self.best_projections(loadings, 0.0))
             if self.error(loadings, projections) <= min(unpenalized, to_beat) + ERROR_TOLERANCE:
-                break
-        return loadings, projections
+                return loadings, projections
+        raise ArithmeticError(f"Low-rank completion did not converge in {_MAX_ITERATIONS} iterations at any penalty")
 
 
 def _sum_products(standardized: DataFrame, n_periods: int) -> _MaskedProblem:

@@ -59,7 +59,7 @@ class KeyedTable:
             return snapshot
         if not snapshot_paths:
             return latest_per_key(changes, self.keys, self.version)
-        changed_keys = changes.select(*self.keys)
+        changed_keys = changes.select(*self.keys).distinct()
         untouched = lookup(snapshot, changed_keys, self.keys, "left_anti")
         contenders = self._versioned(snapshot).join(changed_keys, self.keys, "left_semi")
         winners = latest_per_key(changes.unionByName(contenders), self.keys, self.version)

@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType
 
+from tauline.storage.scratch import checkpoint
+
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 BROADCAST_BYTES = 16 << 20
 # Rows of a borderline key that the detection looks at: enough to tell its size within a tenth or so.
 _DETECTION_ROWS = 200
+# Files beyond this size are not read just to learn whether a filter leaves few enough of their rows.
+_MEASURED_FILE_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -61,6 +65,8 @@ def _byte_size(column: str, kind: DataType) -> str:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a stored table, uncompressed, against ``BROADCAST_BYTES``."""
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _MEASURED_FILE_BYTES and table.inputFiles():
+        return False
     row_size = " + ".join(_byte_size(f"`{field.name}`", field.dataType) for field in table.schema)
     return (table.selectExpr(f"sum({row_size})").first()[0] or 0) <= BROADCAST_BYTES
 
@@ -69,7 +75,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join ``rows``, in which one key may dominate, to a ``table`` with one or a few rows per key.
 
     A table measured to be small is broadcast. Otherwise ordinary keys take a shuffle join, while
-    the rows of hot keys stay where they are and meet a broadcast of just their own matches.
+    the rows of hot keys stay where they are and meet a broadcast of just their own matches. If even
+    those are too many, adaptive execution splits the skewed partitions of the shuffle join.
     Both inputs are read more than once, so they should be stored tables.
     """
     keys = list(keys)
@@ -78,8 +85,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     # Left alone, Spark might still broadcast the table on the strength of its compressed size.
     shuffled = table.hint("merge")
     hot = HotKeys.find(rows, keys)
-    if hot is None:
+    if hot is None or not fits_broadcast(hot_matches := checkpoint(hot.split(table)[1])):
         return rows.join(shuffled, keys, how)
     ordinary_rows, hot_rows = hot.split(rows)
-    _, hot_matches = hot.split(table)
     return ordinary_rows.join(shuffled, keys, how).unionByName(hot_rows.join(F.broadcast(hot_matches), keys, how))
