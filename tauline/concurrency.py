@@ -10,12 +10,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """The results of ``steps``, which must not depend on one another.
+def run_together(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 8) -> list[Any]:
+    """The results of ``steps``, which must not depend on one another, with up to ``at_once`` running.
 
     One step's tasks fill the cores that another leaves idle between its stages. The steps inherit
     the caller's job group, and an error is raised once all of them have ended.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

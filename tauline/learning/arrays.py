@@ -21,6 +21,7 @@ Finish = Callable[[int, Sums], Sums]
 FAN_IN = 32
 
 _CHUNK_ROWS = 2048
+_CHUNK_VALUES = 1 << 20
 _PARTIAL_SCHEMA = "group_id bigint, part bigint, sums binary"
 
 
@@ -37,9 +38,10 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def row_chunks(matrix: np.ndarray) -> Iterator[np.ndarray]:
-    """The matrix in pieces whose intermediate results stay in a core's cache."""
-    return (matrix[start : start + _CHUNK_ROWS] for start in range(0, len(matrix), _CHUNK_ROWS))
+def row_chunks(matrix: np.ndarray, width: int = 1) -> Iterator[np.ndarray]:
+    """The matrix in pieces whose intermediate results, up to ``width`` values a row, stay small."""
+    rows = min(_CHUNK_ROWS, math.ceil(_CHUNK_VALUES / width))
+    return (matrix[start : start + rows] for start in range(0, len(matrix), rows))
 
 
 def _add_up(terms: Iterable[tuple[int, Sums]]) -> dict[int, Sums]:

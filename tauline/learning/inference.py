@@ -10,11 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tauline.learning.arrays import row_chunks, to_matrix, to_vectors
+from tauline.learning.layout import CompactLayout
 from tauline.learning.network import Network
 
 
-def network_outputs(networks: Mapping[int, Network], choice: str, features: str) -> Column:
-    """Each row's outputs, as an array, from the network that the expression ``choice`` picks for it."""
+def network_outputs(networks: Mapping[int, Network], choice: str, layout: CompactLayout, vector: str) -> Column:
+    """Each compact row's outputs, as an array, from the network that the expression ``choice`` picks for it."""
     n_outputs = next(iter(networks.values())).sizes[-1]
 
     @F.arrow_udf("array<double>")
@@ -22,23 +23,18 @@ def network_outputs(networks: Mapping[int, Network], choice: str, features: str)
         inputs, choices = to_matrix(vectors), choices.to_numpy()
         outputs = np.empty((len(inputs), n_outputs))
         for chosen in np.unique(choices):
-            rows = choices == chosen
-            outputs[rows] = networks[chosen].forward(inputs[rows])
+            for rows in row_chunks(np.flatnonzero(choices == chosen), max(networks[chosen].sizes)):
+                outputs[rows] = networks[chosen].forward(*layout.inputs(inputs[rows]))
         return to_vectors(outputs)
 
-    return forward(F.expr(choice), F.expr(features))
+    return forward(F.expr(choice), F.expr(vector))
 
 
 def row_score(score: Callable[[np.ndarray], np.ndarray], vector: str) -> Column:
-    """One number per row, from a function of a matrix of the rows' vectors.
-
-    A matrix product may differ in its last bits with a row's place in the batch. Scores are cut
-    to single precision so that equal features tie exactly, as thresholds and ranks expect.
-    """
+    """One number per row, from a function of a matrix of the rows' vectors."""
 
     @F.arrow_udf("double")
     def scored(vectors: pa.Array) -> pa.Array:
-        scores = np.concatenate([score(chunk) for chunk in row_chunks(to_matrix(vectors))], dtype=np.float32)
-        return pa.array(scores.astype(np.float64))
+        return pa.array(score(to_matrix(vectors)).astype(np.float64))
 
     return scored(F.expr(vector))

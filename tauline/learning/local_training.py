@@ -11,12 +11,15 @@ from typing import NamedTuple
 import numpy as np
 
 from tauline.learning.arrays import Sums
-from tauline.learning.network import Adam, Examples, Loss
+from tauline.learning.network import Adam, Examples, Loss, parameter_count
 from tauline.learning.shards import Shard
 
 # This many shards are trained side by side, on blocks of about this many rows each, to fill a core's cache.
 _STACK_SIZE = 8
 _BLOCK_ROWS = 512
+# Wide networks take fewer of both, which changes no result.
+_STACK_PARAMETERS = 1 << 19
+_BLOCK_VALUES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,8 @@ class LocalTraining:
 
     def __call__(self, shards: Iterable[Shard]) -> Iterator[tuple[int, Sums]]:
         pairs = ((key, shard) for shard in shards for key, each in self.learners.items() if each.data == shard.data)
-        while stack := list(islice(pairs, _STACK_SIZE)):
+        stack_size = min(_STACK_SIZE, math.ceil(_STACK_PARAMETERS / parameter_count(self.sizes)))
+        while stack := list(islice(pairs, stack_size)):
             yield from self._train_stack(*zip(*stack, strict=True))
 
     def _train_stack(self, keys: Sequence[int], shards: Sequence[Shard]) -> Iterator[tuple[int, Sums]]:
@@ -92,10 +96,11 @@ class LocalTraining:
         """Each shard's sum of batch losses and total target weight. Rows are gathered a block at a time."""
         losses, weights = np.zeros((2, len(matrices)))
         longest = math.ceil(max(map(len, orders)) / self.batch_size) * self.batch_size
-        block_rows = math.ceil(_BLOCK_ROWS / self.batch_size) * self.batch_size
+        block_rows = math.ceil(min(_BLOCK_ROWS, _BLOCK_VALUES / self.sizes[0]) / self.batch_size) * self.batch_size
         for start in range(0, longest, block_rows):
             chosen = [order[start : start + block_rows] for order in orders]
-            block = np.zeros((len(matrices), min(block_rows, longest - start), matrices[0].shape[1]), np.float32)
+            shape = len(matrices), min(block_rows, longest - start), matrices[0].shape[1]
+            block = np.zeros(shape, matrices[0].dtype)
             for rows, matrix, places in zip(block, matrices, chosen, strict=True):
                 matrix.take(places, axis=0, out=rows[: len(places)], mode="clip")
             examples, n_rows = self.task.examples(block), np.array([len(places) for places in chosen])

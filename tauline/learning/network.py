@@ -17,16 +17,22 @@ EPSILON = 1e-7
 # Keeps the masked mean defined for a batch without a single observed cell.
 EMPTY_MASK_GUARD = 1e-8
 
+ALL_INPUTS = slice(None)
+
 _NEGLIGIBLE = 1e-25
 _STEPS_BETWEEN_FLUSHES = 128
 
 
 class Examples(NamedTuple):
-    """Inputs, targets and how much each target counts, each shaped (networks, rows, columns)."""
+    """Inputs, targets and how much each target counts, each shaped (networks, rows, columns).
+
+    The columns of ``inputs`` are the network's ``active`` inputs; all others are 0 in these rows.
+    """
 
     inputs: np.ndarray
     targets: np.ndarray
     weights: np.ndarray
+    active: np.ndarray | slice = ALL_INPUTS
 
 
 # Takes outputs and their batch; gives each network's loss, and its gradient by the outputs.
@@ -86,10 +92,12 @@ def initial_parameters(sizes: Sequence[int], generator: np.random.Generator) ->
     return parameters
 
 
-def _activations(layers: Sequence[tuple[np.ndarray, np.ndarray]], inputs: np.ndarray) -> list[np.ndarray]:
+def _activations(
+    layers: Sequence[tuple[np.ndarray, np.ndarray]], inputs: np.ndarray, active: np.ndarray | slice
+) -> list[np.ndarray]:
     values = [inputs]
     for depth, (weights, biases) in enumerate(layers, start=1):
-        value = values[-1] @ weights
+        value = values[-1] @ (weights[..., active, :] if depth == 1 else weights)
         value += biases
         values.append(value if depth == len(layers) else np.maximum(value, 0, out=value))
     return values
@@ -102,9 +110,9 @@ class Network:
     sizes: tuple[int, ...]
     parameters: np.ndarray
 
-    def forward(self, inputs: np.ndarray) -> np.ndarray:
-        """The outputs for each row of ``inputs``, in double precision."""
-        return _activations(layer_views(self.sizes, self.parameters.astype(np.float64)), inputs)[-1]
+    def forward(self, inputs: np.ndarray, active: np.ndarray | slice = ALL_INPUTS) -> np.ndarray:
+        """The outputs for each row of the ``active`` inputs, in double precision."""
+        return _activations(layer_views(self.sizes, self.parameters), inputs.astype(np.float64, copy=False), active)[-1]
 
 
 class Adam:
@@ -127,12 +135,16 @@ class Adam:
 
     def backpropagate(self, batch: Examples) -> np.ndarray:
         """Fill ``gradient`` for one batch per network, and return the losses."""
-        *values, outputs = _activations(self._layers, batch.inputs)
+        *values, outputs = _activations(self._layers, batch.inputs, batch.active)
         losses, delta = self._loss(outputs, batch)
         ones = np.ones((1, delta.shape[1]), dtype=delta.dtype)
         for depth in reversed(range(len(values))):
             by_weights, by_biases = self._layer_gradients[depth]
-            np.matmul(values[depth].mT, delta, out=by_weights)
+            if depth or isinstance(batch.active, slice):
+                np.matmul(values[depth].mT, delta, out=by_weights)
+            else:
+                by_weights[:] = 0
+                by_weights[:, batch.active] = values[depth].mT @ delta
             np.matmul(ones, delta, out=by_biases)
             if depth:
                 delta = delta @ self._layers[depth][0].mT
@@ -164,7 +176,7 @@ class Adam:
         short, and it sits out the steps after that.
         """
         places = np.arange(examples.inputs.shape[1])
-        inputs, targets, weights = examples
+        inputs, targets, weights, active = examples
         weights = weights * (places < n_rows[:, None])[:, :, None]
         moves = places[::batch_size, None] < n_rows
         steps = self.steps + moves.cumsum(axis=0)
@@ -173,7 +185,7 @@ class Adam:
         total = np.zeros(len(n_rows))
         for start, moving, rate in zip(places[::batch_size], moves[:, :, None], rates[:, :, None], strict=True):
             rows = np.s_[:, start : start + batch_size]
-            total += self.backpropagate(Examples(inputs[rows], targets[rows], weights[rows]))
+            total += self.backpropagate(Examples(inputs[rows], targets[rows], weights[rows], active))
             if moving.all():
                 self._update(rate, BETA_1, BETA_2)
             else:

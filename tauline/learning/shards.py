@@ -14,12 +14,8 @@ from pyspark.sql import DataFrame
 
 from tauline.functions.sql import assign, named
 from tauline.learning.arrays import Finish, Sums, sum_by_group, to_matrix
+from tauline.storage.scratch import cached
 
-# A shard holds about this many float32 values at most (8 MB), however large the data.
-MAX_SHARD_VALUES = 1 << 21
-# Smaller data is still cut into several shards, as long as each has enough rows to learn from.
-MIN_SHARD_ROWS = 256
-SMALL_DATA_SHARDS = 8
 _VALUES_PER_TASK = 1 << 25
 
 
@@ -31,9 +27,18 @@ class Shard(NamedTuple):
     matrix: np.ndarray
 
 
-def shard_count(n_rows: int, width: int) -> int:
-    """How many shards a data set makes. The cluster has no say, so it cannot change a result."""
-    return max(1, min(n_rows // MIN_SHARD_ROWS, SMALL_DATA_SHARDS), math.ceil(n_rows * width / MAX_SHARD_VALUES))
+class Packing(NamedTuple):
+    """The shape of a data set, and the one rule for cutting it: about ``shard_rows`` rows to a shard at most."""
+
+    n_rows: int
+    width: int
+    shard_rows: int
+    dtype: type[np.floating] = np.float32
+
+    @property
+    def n_shards(self) -> int:
+        """The cluster has no say in this, so it cannot change a result."""
+        return max(1, math.ceil(self.n_rows / self.shard_rows))
 
 
 @dataclass(frozen=True)
@@ -41,23 +46,32 @@ class Shards:
     """A cached table with one ready-made matrix per row; see :func:`pack_shards`."""
 
     table: DataFrame
-    width: int
-    per_data_set: int
-    rows_per_shard: float
+    packing: Packing
 
-    def sum(
-        self, terms: Callable[[Iterable[Shard]], Iterable[tuple[int, Sums]]], finish: Finish | None = None
-    ) -> dict[int, Sums]:
-        """One pass of :func:`sum_by_group` over the ``(group, arrays)`` terms of each task's shards."""
-        width, per_data_set = self.width, self.per_data_set
+    def _on_shards(self, function: Callable[[Iterable[Shard]], Iterable]) -> Callable:
+        packing = self.packing
 
         def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
             for batch in batches:
                 for slot, values in zip(*batch.columns, strict=True):
-                    matrix = np.frombuffer(values.as_buffer(), dtype=np.float32).reshape(-1, width)
-                    yield Shard(*divmod(slot.as_py(), per_data_set), matrix)
+                    matrix = np.frombuffer(values.as_buffer(), dtype=packing.dtype).reshape(-1, packing.width)
+                    yield Shard(*divmod(slot.as_py(), packing.n_shards), matrix)
+
+        return lambda batches: function(unpack(batches))
+
+    def map(self, function: Callable[[Iterable[Shard]], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """The rows that ``function`` makes of each task's shards."""
+        return self.table.mapInArrow(self._on_shards(function), schema)
+
+    def sum(
+        self, terms: Callable[[Iterable[Shard]], Iterable[tuple[int, Sums]]], finish: Finish | None = None
+    ) -> dict[int, Sums]:
+        """One pass of :func:`sum_by_group` over the ``(group, arrays)`` terms of each task's shards."""
+        return sum_by_group(self.table, self._on_shards(terms), finish)
 
-        return sum_by_group(self.table, lambda batches: terms(unpack(batches)), finish)
+    def total(self, terms: Callable[[np.ndarray], Sums], finish: Finish | None = None) -> Sums:
+        """The sum of the ``terms`` of every shard's matrix."""
+        return self.sum(lambda shards: ((0, terms(shard.matrix)) for shard in shards), finish)[0]
 
 
 def _pack(rows: pa.Table) -> pa.Table:
@@ -67,26 +81,24 @@ def _pack(rows: pa.Table) -> pa.Table:
 
 @contextmanager
 def pack_shards(
-    rows: DataFrame, key: str, vector: str, n_rows: int, width: int, data: str = "0", data_sets: range = range(1)
+    rows: DataFrame, key: str, vector: str, packing: Packing, data: str = "0", data_sets: range = range(1)
 ) -> Iterator[Shards]:
     """Shuffle rows into shards once, and keep them cached for the duration of the block.
 
-    Each of the ``data_sets``, told apart by the expression ``data``, has ``n_rows`` rows with a unique
-    ``key`` and a ``vector`` of ``width`` numbers. Shards follow a hash of the key, so they are even
+    Each of the ``data_sets``, told apart by the expression ``data``, has rows with a unique ``key`` and a
+    ``vector``, as ``packing`` describes them. Shards follow a hash of the key, so they are even
     in size, independent of the input order, and rebuilt identically if an executor is lost.
     """
-    per_data_set = shard_count(n_rows, width)
+    per_data_set, values = packing.n_shards, len(data_sets) * packing.n_rows * packing.width
     slots = range(data_sets.start * per_data_set, data_sets.stop * per_data_set)
     parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(len(slots), max(parallelism, math.ceil(len(data_sets) * n_rows * width / _VALUES_PER_TASK)))
+    tasks = min(len(slots), max(parallelism, math.ceil(values / _VALUES_PER_TASK)))
 
     slot = f"{data} * {per_data_set}L + pmod(xxhash64({key}), {per_data_set}L)"
-    placed = rows.select(*named(slot=slot, key=key, vector=f"CAST({vector} AS ARRAY<FLOAT>)"))
+    element = "FLOAT" if packing.dtype is np.float32 else "DOUBLE"
+    placed = rows.select(*named(slot=slot, key=key, vector=f"CAST({vector} AS ARRAY<{element}>)"))
     # A task takes neighbouring shards, which mostly belong to one data set and so add up before any shuffle.
     placed = assign(placed, task=f"int((slot - {slots.start}) * {tasks} DIV {len(slots)})")
     shards = placed.repartitionById(tasks, "task").groupBy("slot", "task")
-    table = shards.applyInArrow(_pack, "slot bigint, matrix binary").persist()
-    try:
-        yield Shards(table, width, per_data_set, n_rows / per_data_set)
-    finally:
-        table.unpersist()
+    with cached(shards.applyInArrow(_pack, "slot bigint, matrix binary")) as table:
+        yield Shards(table, packing)

@@ -29,12 +29,12 @@ _PROGRESS_FILE = "fits.npz"
 class TrainingSettings:
     """The hidden layers of a network and how it is trained.
 
-    Training ends after ``epochs``, after ``patience`` epochs in a row without a strictly lower loss,
-    or with the first epoch that brings the optimizer to ``enough_steps``, if that is set. Every
-    epoch sees all rows.
+    Training ends after ``epochs``, or after ``patience`` epochs in a row without a strictly lower
+    loss. Every epoch sees all rows, in as few shards of about ``shard_rows`` as will hold them.
 
     Shards are averaged at the end of an epoch: first after about ``first_sync_steps``, while they
     drift apart quickly, then at doubling distances up to ``max_sync_steps`` and ``max_epochs_per_sync``.
+    Steps are counted as for a full shard, so the schedule is the same for data of any size.
     """
 
     hidden: tuple[int, ...] = (64, 16, 64)
@@ -43,13 +43,13 @@ class TrainingSettings:
     epochs: int = 100
     patience: int = 10
     seed: int = 42
-    enough_steps: int | None = None
+    shard_rows: int = 1024
     first_sync_steps: int = 800
     max_sync_steps: int = 4000
     max_epochs_per_sync: int = 20
 
     def __post_init__(self) -> None:
-        counts = (self.batch_size, self.epochs, self.patience, self.enough_steps or 1, self.max_epochs_per_sync)
+        counts = (self.batch_size, self.epochs, self.patience, self.shard_rows, self.max_epochs_per_sync)
         if min(*self.hidden, *counts, self.learning_rate) <= 0:
             raise ValueError(f"All sizes, counts and rates must be positive: {self}")
 
@@ -57,12 +57,15 @@ class TrainingSettings:
         """The widths of all layers, from input to output."""
         return (task.n_inputs, *self.hidden, task.n_outputs)
 
-    def next_epochs(self, done: int, steps_per_epoch: int) -> range:
+    def next_epochs(self, done: int) -> range:
         """The epochs, counted from 1, to run before the next averaging; none if training is over."""
-        last = min(self.epochs, math.ceil(self.enough_steps / steps_per_epoch)) if self.enough_steps else self.epochs
+        steps_per_epoch = math.ceil(self.shard_rows / self.batch_size)
         steps = min(max(self.first_sync_steps, done * steps_per_epoch), self.max_sync_steps)
         count = min(max(1, steps // steps_per_epoch), self.max_epochs_per_sync)
-        return range(done + 1, min(done + count, last) + 1)
+        return range(done + 1, min(done + count, self.epochs) + 1)
+
+
+DEFAULT_TRAINING = TrainingSettings()
 
 
 def _best_epoch(losses: np.ndarray) -> int:
@@ -189,10 +192,9 @@ def train_networks(
         if is_published(progress):
             fits = _load_progress(data, progress)
 
-    steps_per_epoch = math.ceil(shards.rows_per_shard / settings.batch_size)
     while True:
         running = {key: fit for key, fit in fits.items() if not _has_stalled(fit.losses, settings.patience)}
-        epochs = settings.next_epochs(max(fit.epochs for fit in fits.values()), steps_per_epoch)
+        epochs = settings.next_epochs(max(fit.epochs for fit in fits.values()))
         if not (running and epochs):
             return fits
         learners = {key: Learner(data[key], fit.state, fit.steps) for key, fit in running.items()}

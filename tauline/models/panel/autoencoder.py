@@ -13,23 +13,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tauline.functions.sql import local_frame, named
 from tauline.learning.inference import network_outputs
+from tauline.learning.layout import CompactLayout
 from tauline.learning.local_training import Task
 from tauline.learning.network import EMPTY_MASK_GUARD, Examples, Network, squared_error
-from tauline.learning.shards import pack_shards
+from tauline.learning.shards import Packing, pack_shards
 from tauline.learning.training import Fit, TrainingSettings, train_network
 from tauline.operators.panel.effects import with_effects
 from tauline.operators.panel.features import PanelFeatures, destandardize
 from tauline.storage.location import Location
 
 
+def input_layout(features: PanelFeatures) -> CompactLayout:
+    """The masked outcomes and the mask come before the indicators, and the covariates after them."""
+    return CompactLayout(2 * features.spec.n_periods, features.encoder.levels.counts, len(features.encoder.scales))
+
+
+def input_vector(features: PanelFeatures) -> str:
+    """SQL for the compact form of a transformed unit."""
+    return input_layout(features).vector(f"concat(inputs, mask, {features.encoder.scaled_numbers})")
+
+
+def input_packing(features: PanelFeatures, shard_rows: int) -> Packing:
+    """How the units that ``features`` was fitted on, or a resample of them, are cut into shards."""
+    layout = input_layout(features)
+    return Packing(features.encoder.n_rows, layout.width, shard_rows, layout.dtype)
+
+
 def completion_task(features: PanelFeatures) -> Task:
     """Reproduce the untreated outcomes. Both they and the mask lead the feature vector."""
-    n_periods = features.spec.n_periods
+    n_periods, layout = features.spec.n_periods, input_layout(features)
 
     def examples(rows: np.ndarray) -> Examples:
-        return Examples(rows, rows[..., :n_periods].copy(), rows[..., n_periods : 2 * n_periods].copy())
+        inputs, active = layout.inputs(rows)
+        return Examples(inputs, rows[..., :n_periods].copy(), rows[..., n_periods : 2 * n_periods].copy(), active)
 
-    return Task("completion", len(features.names), n_periods, squared_error, examples)
+    return Task("completion", layout.n_features, n_periods, squared_error, examples)
 
 
 @dataclass(frozen=True)
@@ -41,7 +59,7 @@ class PanelAutoencoder:
 
     def predict(self, units: DataFrame) -> DataFrame:
         """Every cell of ``units`` with ``z``, ``pred_z``, ``pred0`` and ``tau``. Needs no shuffle."""
-        predictions = network_outputs({0: self.network}, "0", "features")
+        predictions = network_outputs({0: self.network}, "0", input_layout(self.features), input_vector(self.features))
         predicted = self.features.transform(units).withColumn("predictions", predictions).drop("features")
         return with_effects(destandardize(predicted, self.features.spec))
 
@@ -50,10 +68,9 @@ def train_autoencoder(
     units: DataFrame, features: PanelFeatures, settings: TrainingSettings, progress: Location | None = None
 ) -> tuple[PanelAutoencoder, Fit]:
     """Train on the stored ``units`` that ``features`` was fitted on. Without units no epoch is run."""
-    task, n_units = completion_task(features), features.encoder.n_rows
-    if n_units:
-        rows = features.stabilized().transform(units)
-        with pack_shards(rows, "unit_id", "features", n_units, task.n_inputs) as shards:
+    task, packing = completion_task(features), input_packing(features, settings.shard_rows)
+    if packing.n_rows:
+        with pack_shards(features.stabilized().transform(units), "unit_id", input_vector(features), packing) as shards:
             fit = train_network(shards, task, settings, progress)
     else:
         fit = Fit.start(settings.sizes(task), settings.seed)

@@ -7,51 +7,81 @@ whose levels differ from those it was trained on.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from tauline.functions.sql import local_frame, string_array
+from tauline.functions.sql import array_of, assign, named
 from tauline.functions.values import is_finite
 from tauline.learning.network import Network, layer_views, parameter_count
 from tauline.models.panel.autoencoder import PanelAutoencoder
-from tauline.operators.panel.features import PanelFeatures
+from tauline.operators import skew
+from tauline.operators.panel.effects import with_effects
+from tauline.operators.panel.features import PanelFeatures, destandardize
 from tauline.sources.schemas import NETWORK_WEIGHTS
+from tauline.storage.scratch import materialize
 
 STORED_LAYERS = 4
-# The network travels to every task, so its size must be bounded whatever the table holds.
-MAX_STORED_WEIGHTS = 1_000_000
 
 
-def _value_names(features: PanelFeatures, nodes: Sequence[Sequence[int]]) -> list[list[str]]:
-    """What the inputs, and then the outputs of each layer, are called."""
-    return [features.names, *([f"h_{node}" for node in layer] for layer in nodes)]
+@dataclass(frozen=True)
+class JoinedNetwork:
+    """A network too large to send to every task. Each layer is a join of values to weights, and a sum."""
 
+    features: PanelFeatures
+    weights: DataFrame
+    n_layers: int
 
-def _usable_weights(weights: DataFrame, features: PanelFeatures, n_layers: int) -> list[Row]:
-    has_input = F.expr("layer > 1") | F.array_contains(string_array(["bias", *features.names]), F.expr("input_name"))
-    usable = weights.where(f"layer BETWEEN 1 AND {n_layers} AND {is_finite('weight')}").where(has_input)
-    rows = usable.select(*NETWORK_WEIGHTS.columns).take(MAX_STORED_WEIGHTS + 1)
-    if len(rows) > MAX_STORED_WEIGHTS:
-        raise ValueError(f"A stored network may have at most {MAX_STORED_WEIGHTS} weights")
-    return rows
+    def _input_values(self, encoded: DataFrame) -> DataFrame:
+        spec = self.features.spec
+        series = (
+            f"'{name}_{time}', {array}[{place}]"
+            for name, array in (("x", "inputs"), ("mask", "mask"))
+            for place, time in enumerate(spec.periods)
+        )
+        levels = (f"concat('{name}_', {name}), double({name}_index IS NOT NULL)" for name in spec.segments)
+        entries = [*series, *levels, *(f"'{name}', {name}_z" for name in spec.covariates)]
+        return encoded.selectExpr("unit_id", f"stack({len(entries)}, {', '.join(entries)}) AS (input_name, value)")
 
+    def predict(self, units: DataFrame) -> DataFrame:
+        """The same cells as :meth:`PanelAutoencoder.predict` gives."""
+        encoded, spec = self.features.transform(units), self.features.spec
+        values, biases = self._input_values(encoded), units.selectExpr("unit_id", "'bias'", "1D")
+        for layer in range(1, self.n_layers + 1):
+            weights = self.weights.where(f"layer = {layer}")
+            terms = skew.lookup(values.where("value != 0").union(biases), weights, ["input_name"], "inner")
+            sums = materialize(terms.groupBy("unit_id", "node").agg(*named(value="sum(value * weight)")))
+            values = sums.selectExpr("unit_id", "concat('h_', node) AS input_name", "greatest(value, 0) AS value")
+        outputs = array_of(f"sum(if(node = {time}, value, 0))" for time in spec.periods)
+        predicted = encoded.join(sums.groupBy("unit_id").agg(*named(predictions=outputs)), "unit_id", "left")
+        predicted = assign(predicted, predictions=f"coalesce(predictions, array_repeat(0D, {spec.n_periods}))")
+        return with_effects(destandardize(predicted.drop("features"), spec))
+
+
+def from_weight_table(
+    weights: DataFrame, features: PanelFeatures, n_layers: int = STORED_LAYERS
+) -> PanelAutoencoder | JoinedNetwork:
+    """Bind a stored network of any size to a panel's features. What is absent, unknown or not finite counts as 0."""
+    usable = weights.where(f"layer BETWEEN 1 AND {n_layers} AND {is_finite('weight')}").select(*NETWORK_WEIGHTS.columns)
+    if not skew.fits_broadcast(usable):
+        return JoinedNetwork(features, usable, n_layers)
+    names = features.names(weights.sparkSession).withColumnRenamed("feature", "input_name")
+    rows = usable.join(names, "input_name", "left").select(*usable.columns, "position").collect()
 
-def from_weight_table(weights: DataFrame, features: PanelFeatures, n_layers: int = STORED_LAYERS) -> PanelAutoencoder:
-    """Bind a stored network to a panel's features. Whatever is absent, unknown or not finite counts as 0."""
-    rows = _usable_weights(weights, features, n_layers)
     hidden = (sorted({row.node for row in rows if row.layer == layer}) for layer in range(1, n_layers))
-    names = _value_names(features, [*hidden, features.spec.periods])
-    places = [{name: place for place, name in enumerate(layer)} for layer in names]
+    places = [{f"h_{node}": place for place, node in enumerate(nodes)} for nodes in (*hidden, features.spec.periods)]
+    sizes = (features.size, *map(len, places))
+    if 8 * parameter_count(sizes) > skew.BROADCAST_BYTES:
+        return JoinedNetwork(features, usable, n_layers)
 
-    sizes = tuple(map(len, names))
     parameters = np.zeros(parameter_count(sizes))
     layers = layer_views(sizes, parameters)
-    for layer, node, input_name, weight in rows:
+    for layer, node, input_name, weight, position in rows:
         matrix, biases = layers[layer - 1]
-        source, target = places[layer - 1].get(input_name), places[layer].get(f"h_{node}")
+        source = places[layer - 2].get(input_name) if layer > 1 else position
+        target = places[layer - 1].get(f"h_{node}")
         if target is not None and input_name == "bias":
             biases[0, target] = weight
         elif target is not None and source is not None:
@@ -61,13 +91,13 @@ def from_weight_table(weights: DataFrame, features: PanelFeatures, n_layers: int
 
 def to_weight_table(spark: SparkSession, model: PanelAutoencoder) -> DataFrame:
     """Every weight and bias of a network, in the form that :func:`from_weight_table` reads."""
-    network = model.network
-    nodes = [*(range(1, size + 1) for size in network.sizes[1:-1]), model.features.spec.periods]
-    names = _value_names(model.features, nodes)
-    rows = (
-        (depth + 1, node, input_name, weight)
-        for depth, layer in enumerate(layer_views(network.sizes, network.parameters))
-        for input_name, outgoing in zip([*names[depth], "bias"], np.vstack(layer).tolist(), strict=True)
-        for node, weight in zip(nodes[depth], outgoing, strict=True)
-    )
-    return local_frame(spark, NETWORK_WEIGHTS.ddl, rows)
+    layers, tables = layer_views(model.network.sizes, model.network.parameters), []
+    for layer, (matrix, biases) in enumerate(layers, start=1):
+        weights = np.vstack([biases, matrix]).astype(np.float64)
+        source, target = np.indices(weights.shape, np.int32).reshape(2, -1)
+        node = target + (model.features.spec.first_period if layer == len(layers) else 1)
+        columns = {"layer": np.full_like(node, layer), "node": node, "position": source - 1, "weight": weights.ravel()}
+        tables.append(pa.table(columns))
+    placed = spark.createDataFrame(pa.concat_tables(tables)).join(model.features.names(spark), "position", "left")
+    name = "CASE WHEN position < 0 THEN 'bias' WHEN layer = 1 THEN feature ELSE concat('h_', position + 1) END"
+    return assign(placed, input_name=name).select(*NETWORK_WEIGHTS.columns)

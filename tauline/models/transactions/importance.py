@@ -2,97 +2,73 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tauline.functions.sql import assign, local_frame
-from tauline.learning.arrays import Sums, row_chunks
+from tauline.functions.sql import assign, local_frame, named
 from tauline.learning.shards import Shard
-from tauline.models.transactions.labelled import ClassCounts, CompactLayout, pack_labelled
-from tauline.models.transactions.networks import (
-    AnomalyDetector,
-    NeuralClassifier,
-    fraud_probability,
-    reconstruction_error,
-)
-from tauline.models.transactions.scoring import FLAG_PROBABILITY
+from tauline.models.transactions.labelled import ClassCounts, pack_labelled
+from tauline.models.transactions.networks import NetworkModel, Scorer
+from tauline.operators import metrics
+from tauline.storage.scratch import materialize
 
 SHUFFLES = 3
 SEED = 42
+# A variable is shuffled among this many rows, which are a random sample of all.
+_SHUFFLED_ROWS = 4096
 
-_MEASURES = (
+IMPORTANCE_SCHEMA = (
     "model string, variable string, n_rows bigint, auc double, auc_drop double, score_shift double,"
-    " flags_changed double"
+    " flags_changed double, driver_rank int"
 )
-IMPORTANCE_SCHEMA = f"{_MEASURES}, driver_rank int"
-
-
-class _Scorer(NamedTuple):
-    score: Callable[[np.ndarray], np.ndarray]
-    is_flagged: Callable[[np.ndarray], np.ndarray]
-
+_TRIALS = "trial int, model string, variable string, place int, turn int"
+_SCORES = "trial int, fraud int, score float, intact float"
 
-def _ordered_pairs(scores: np.ndarray, is_fraud: np.ndarray) -> float:
-    """How many fraud-legitimate pairs are in the right order, ties counting half."""
-    legitimate = np.sort(scores[~is_fraud])
-    return sum(np.searchsorted(legitimate, scores[is_fraud], side).sum() for side in ("left", "right")) / 2
 
-
-def _shuffle_effects(shard: Shard, layout: CompactLayout, scorer: _Scorer, shuffles: int) -> Sums:
+def _trial_scores(
+    scorers: Mapping[str, Scorer], trials: Iterable[tuple], shards: Iterable[Shard]
+) -> Iterator[pa.RecordBatch]:
     """A category is one compact column, so its indicators move together and every row stays possible."""
-
-    def score(rows: np.ndarray) -> np.ndarray:
-        return np.concatenate([scorer.score(layout.expand(chunk)) for chunk in row_chunks(rows)])
-
-    rows, is_fraud = shard.matrix.astype(np.float64), shard.matrix[:, -1] == 1
-    intact = score(rows)
-    effects = np.zeros((len(layout.variables), 3))
-    for turn in range(shuffles):
-        order = np.random.default_rng([SEED, shard.index, turn]).permutation(len(rows))
-        for variable, effect in enumerate(effects):
-            rows[:, variable] = shard.matrix[order, variable]
-            scores = score(rows)
-            rows[:, variable] = shard.matrix[:, variable]
-            flips = np.count_nonzero(scorer.is_flagged(scores) != scorer.is_flagged(intact))
-            effect += _ordered_pairs(scores, is_fraud), np.abs(scores - intact).sum(), flips
-    pairs = np.count_nonzero(is_fraud) * np.count_nonzero(~is_fraud)
-    return {"pairs": pairs, "ordered": _ordered_pairs(intact, is_fraud), "effects": effects / shuffles}
-
-
-def permutation_importance(
-    test: DataFrame, classifier: NeuralClassifier, detector: AnomalyDetector, shuffles: int = SHUFFLES
-) -> DataFrame:
-    """Rank the variables of both networks on stored held-out rows, all in one pass.
-
-    ``auc_drop`` is the ROC area lost, ``score_shift`` the mean change of a score and ``flags_changed``
-    the share of decisions that flip. Ranks follow ``auc_drop``, then ``score_shift``. Shards are
-    random samples of the rows, so shuffling and comparing within them is unbiased.
+    for shard in shards:
+        intact = {model: score(shard.matrix) for model, score in scorers.items()}
+        fraud = shard.matrix[:, -1].astype(np.int32)
+        for trial, model, variable, place, turn in trials:
+            rows = shard.matrix.copy()
+            if variable is not None:
+                rows[:, place] = np.random.default_rng([SEED, shard.index, turn]).permutation(rows[:, place])
+            scores = {"score": scorers[model](rows), "intact": intact[model]}
+            yield pa.record_batch({"trial": np.full_like(fraud, trial), "fraud": fraud, **scores})
+
+
+def permutation_importance(test: DataFrame, models: Mapping[str, NetworkModel], shuffles: int = SHUFFLES) -> DataFrame:
+    """Rank the variables of networks that share a preparation, on stored held-out rows.
+
+    ``auc_drop`` is the exact ROC area lost, ``score_shift`` the mean change of a score and
+    ``flags_changed`` the share of decisions that flip. Ranks follow ``auc_drop``, then ``score_shift``.
     """
-    spark, classes = test.sparkSession, ClassCounts.of(test)
+    spark, classes, preparation = test.sparkSession, ClassCounts.of(test), next(iter(models.values())).preparation
     if not classes.total:
         return local_frame(spark, IMPORTANCE_SCHEMA)
-    layout = CompactLayout.of(classifier.preparation)
-    scorers = {
-        "neural": _Scorer(partial(fraud_probability, classifier.network), partial(np.less_equal, FLAG_PROBABILITY)),
-        "autoencoder": _Scorer(partial(reconstruction_error, detector.network), partial(np.less, detector.threshold)),
-    }
-
-    def terms(shards: Iterable[Shard]) -> Iterator[tuple[int, Sums]]:
-        for shard in shards:
-            yield from enumerate(_shuffle_effects(shard, layout, scorer, shuffles) for scorer in scorers.values())
-
-    with pack_labelled(test, classifier.preparation, classes) as packed:
-        totals = packed.shards.sum(terms)
-
-    rows = []
-    for model, name in enumerate(scorers):
-        pairs, intact = float(totals[model]["pairs"]), float(totals[model]["ordered"])
-        for variable, (ordered, shift, flips) in zip(layout.variables, totals[model]["effects"].tolist(), strict=True):
-            areas = (intact / pairs, (intact - ordered) / pairs) if pairs else (None, None)
-            rows.append((name, variable, classes.total, *areas, shift / classes.total, flips / classes.total))
+    variables = enumerate([*preparation.encoder.scales, *preparation.encoder.levels.counts])
+    changes = [(None, None, None), *((name, place, turn) for place, name in variables for turn in range(shuffles))]
+    plan = [(trial, *each) for trial, each in enumerate((model, *change) for model in models for change in changes)]
+
+    scorers = {name: model.scorer() for name, model in models.items()}
+    with pack_labelled(test, preparation, classes, _SHUFFLED_ROWS, exact=True) as packed:
+        scores = materialize(packed.shards.map(partial(_trial_scores, scorers, plan), _SCORES))
+
+    flips = " ".join(f"WHEN '{name}' THEN ({m.flag('score')}) != ({m.flag('intact')})" for name, m in models.items())
+    effects = {"score_shift": "avg(abs(double(score) - intact))", "flags_changed": f"avg(int(CASE model {flips} END))"}
+    trials = scores.join(local_frame(spark, _TRIALS, plan), "trial").groupBy("trial", "model", "variable")
+    areas = metrics.roc_points(scores, ["trial"], "score", "fraud").groupBy("trial").agg(*named(area=metrics.ROC_AREA))
+    trials = trials.agg(*named(**effects)).join(areas, "trial")
+    trials = assign(trials, auc="max(if(variable IS NULL, area, NULL)) OVER (PARTITION BY model)")
+
+    means = {name: f"avg({name})" for name in effects}
+    measures = named(n_rows=f"{classes.total}L", auc="max(auc)", auc_drop="avg(auc - area)", **means)
     rank = "row_number() OVER (PARTITION BY model ORDER BY auc_drop DESC, score_shift DESC, variable)"
-    return assign(local_frame(spark, _MEASURES, rows), driver_rank=rank)
+    return assign(trials.where("variable IS NOT NULL").groupBy("model", "variable").agg(*measures), driver_rank=rank)

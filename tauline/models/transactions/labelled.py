@@ -5,48 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tauline.functions.sql import array_of
-from tauline.learning.shards import Shards, pack_shards
+from tauline.learning.layout import CompactLayout
+from tauline.learning.shards import Packing, Shards, pack_shards
 from tauline.operators.transactions.preparation import Preparation
 
+SHARD_ROWS = 1 << 15
 
-@dataclass(frozen=True)
-class CompactLayout:
-    """Features as one value per variable: each scaled number, then the place of each category's 1.
-
-    Rows are shuffled, cached and sent to Python in this form, whose width does not grow with the
-    number of levels. A task spells out the indicators only for the few rows it is working on.
-    """
-
-    variables: tuple[str, ...]
-    columns: tuple[str, ...]
-    n_numbers: int
-    n_features: int
-
-    @classmethod
-    def of(cls, preparation: Preparation) -> CompactLayout:
-        scales, levels = preparation.encoder.scales, preparation.encoder.levels
-        *starts, n_features = accumulate(map(len, levels.values()), initial=len(scales))
-        # An unseen level points just past the last feature, where expand discards it.
-        places = (f"coalesce({start} + {name}_index, {n_features})" for name, start in zip(levels, starts, strict=True))
-        return cls((*scales, *levels), (*(f"{name}_z" for name in scales), *places), len(scales), n_features)
-
-    @property
-    def vector(self) -> str:
-        """SQL for the compact form of a prepared row."""
-        return array_of(self.columns)
 
-    def expand(self, compact: np.ndarray) -> np.ndarray:
-        """The full features of compact rows; columns after the variables are ignored."""
-        features = np.zeros((*compact.shape[:-1], self.n_features + 1), compact.dtype)
-        features[..., : self.n_numbers] = compact[..., : self.n_numbers]
-        np.put_along_axis(features, compact[..., self.n_numbers : len(self.columns)].astype(np.intp), 1, axis=-1)
-        return features[..., :-1]
+def layout_of(preparation: Preparation) -> CompactLayout:
+    """The scaled numbers come first, then the indicators."""
+    return CompactLayout(len(preparation.encoder.scales), preparation.encoder.levels.counts)
 
 
 @dataclass(frozen=True)
@@ -84,10 +56,16 @@ class LabelledShards:
 
 
 @contextmanager
-def pack_labelled(rows: DataFrame, preparation: Preparation, classes: ClassCounts) -> Iterator[LabelledShards]:
-    """Prepare and pack stored clean rows, whose labels ``classes`` counts."""
-    layout = CompactLayout.of(preparation)
-    values = [f"float({column})" for column in (*layout.columns, "fraud")]
-    prepared = preparation.stabilized().transform(rows)
-    with pack_shards(prepared, "transaction_id", array_of(values), classes.total, len(values)) as shards:
+def pack_labelled(
+    rows: DataFrame, preparation: Preparation, classes: ClassCounts, shard_rows: int = SHARD_ROWS, exact: bool = False
+) -> Iterator[LabelledShards]:
+    """Prepare and pack stored clean rows, whose labels ``classes`` counts.
+
+    They are rounded for training, unless they must be ``exact``ly what a model scores.
+    """
+    layout = layout_of(preparation)
+    prepared = (preparation if exact else preparation.stabilized()).transform(rows)
+    packing = Packing(classes.total, layout.width + 1, shard_rows, np.float64 if exact else layout.dtype)
+    vector = layout.vector(preparation.encoder.scaled_numbers, "fraud")
+    with pack_shards(prepared, "transaction_id", vector, packing) as shards:
         yield LabelledShards(shards, preparation, layout, classes)

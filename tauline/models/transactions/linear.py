@@ -1,80 +1,50 @@
-"""Linear and logistic regression on prepared transactions.
-
-Every category keeps all its indicators, so the features are collinear by design. Iterative
-solvers then need hundreds of passes and stop at an arbitrary one of many equally good fits.
-Summing the small matrix of second moments instead gives the exact least-squares answer in one
-pass, and the logistic optimum in a handful of Newton steps.
-"""
+"""Linear and logistic regression on prepared transactions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tauline.functions.sql import double, double_array, local_frame
-from tauline.learning.arrays import Sums, row_chunks, sum_by_group, to_matrix
-from tauline.learning.network import log_losses, sigmoid
-from tauline.learning.shards import Shard
-from tauline.models.transactions.labelled import ClassCounts, CompactLayout, LabelledShards
+from tauline.functions.sql import array_of, assign, local_frame
+from tauline.learning.arrays import Finish, Sums, sum_by_group, to_matrix
+from tauline.learning.layout import CompactLayout
+from tauline.learning.regression import fit_least_squares, fit_logistic, linear_prediction
+from tauline.models.transactions.labelled import LabelledShards, layout_of
 from tauline.models.transactions.scoring import TransactionModel
+from tauline.operators.ordering import number_rows
 from tauline.operators.transactions.preparation import Preparation
 
 COEFFICIENT_SCHEMA = "feature string, coefficient double, driver_rank int"
 
-# Eigenvalues of the correlation matrix below this are rounding noise around an exact dependency.
-_DEPENDENT = 1e-10
-# Newton's method squares its error, so after a step this small the optimum is reached to about 1e-6.
-_LAST_STEP = 1e-3
-_MAX_PASSES = 100
-
 
 @dataclass(frozen=True)
 class _LinearModel(TransactionModel):
-    intercept: float
-    coefficients: dict[str, float]
+    """The coefficients of the scaled ``numbers``, those of all indicators, and the intercept, as ``parameters``."""
+
+    numbers: list[str]
+    parameters: np.ndarray
 
     @property
     def _margin(self) -> str:
-        """SQL for the linear prediction of a prepared row, with one array lookup per category."""
-        encoder, weights = self.preparation.encoder, self.coefficients
-        terms = [f"{double(weights[name])} * {name}_z" for name in encoder.scales if name in weights]
-        for name, levels in encoder.levels.items():
-            effects = double_array(weights[f"{name}={level}"] for level in levels)
-            terms.append(f"coalesce(get({effects}, {name}_index), 0D)")
-        return " + ".join([double(self.intercept), *terms])
+        layout = CompactLayout(len(self.numbers), self.preparation.encoder.levels.counts)
+        return linear_prediction(layout, [f"{name}_z" for name in self.numbers], self.parameters)
+
+    def coefficients(self, spark: SparkSession) -> DataFrame:
+        """``feature, coefficient`` without the intercept. An indicator is named ``<category>=<level>``."""
+        levels, slopes = self.preparation.encoder.levels, self.parameters[:-1]
+        placed = spark.createDataFrame(pa.table({"position": np.arange(len(slopes)), "coefficient": slopes}))
+        return placed.join(levels.feature_names(spark, "=", before=self.numbers), "position").drop("position")
 
     def ranked_coefficients(self, spark: SparkSession) -> DataFrame:
         """``feature, coefficient, driver_rank``, ranked by size and then name; the intercept has no rank."""
-        ranked = sorted(self.coefficients.items(), key=lambda item: (-abs(item[1]), item[0]))
-        rows = [(feature, coefficient, rank) for rank, (feature, coefficient) in enumerate(ranked, start=1)]
-        return local_frame(spark, COEFFICIENT_SCHEMA, [("intercept", self.intercept, None), *rows])
-
-
-def _second_moments(batches: Iterable[pa.RecordBatch], layout: CompactLayout) -> Iterator[tuple[int, Sums]]:
-    for batch in batches:
-        for features in map(layout.expand, row_chunks(to_matrix(batch[0]))):
-            yield 0, {"rows": len(features), "sums": features.sum(axis=0), "products": features.T @ features}
-
-
-def _shortest_solution(scatter: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """The solution of the normal equations with the least sum of squares.
-
-    Dependencies are found on the correlation scale, where a rare level is not mistaken for one.
-    """
-    spread = np.sqrt(np.maximum(np.diag(scatter), 0))
-    spread[spread == 0] = 1
-    values, vectors = np.linalg.eigh(scatter / np.outer(spread, spread))
-    vectors /= spread[:, None]
-    free = values < _DEPENDENT
-    solution = vectors[:, ~free] @ (vectors[:, ~free].T @ target / values[~free])
-    no_effect, _ = np.linalg.qr(vectors[:, free])
-    return solution - no_effect @ (no_effect.T @ solution)
+        ranked = number_rows(assign(self.coefficients(spark), lead="-abs(coefficient)"), ["lead", "feature"], "place")
+        intercept = local_frame(spark, COEFFICIENT_SCHEMA, [("intercept", self.parameters[-1], None)])
+        return intercept.union(ranked.rows.selectExpr("feature", "coefficient", "int(place + 1)"))
 
 
 @dataclass(frozen=True)
@@ -84,19 +54,18 @@ class AmountRegression(_LinearModel):
     @classmethod
     def fit(cls, train: DataFrame, preparation: Preparation) -> AmountRegression:
         """Fit on the stored rows that ``preparation`` was fitted on."""
-        layout = CompactLayout.of(preparation)
-        vectors = preparation.transform(train).selectExpr(f"{layout.vector} AS vector")
-        totals = sum_by_group(vectors, partial(_second_moments, layout=layout))[0]
-        means = totals["sums"] / totals["rows"]
-        scatter = totals["products"] - np.outer(means, totals["sums"])
-
-        names = preparation.names
-        target = names.index("amount")
-        others = [place for place in range(len(names)) if place != target]
+        numbers = [name for name in preparation.encoder.scales if name != "amount"]
+        layout = replace(layout_of(preparation), leading=len(numbers))
+        vector = layout.vector(array_of(f"{name}_z" for name in numbers), "amount_z")
+        vectors = preparation.transform(train).selectExpr(f"{vector} AS vector")
+
+        def total(terms: Callable[[np.ndarray], Sums], finish: Finish | None) -> Sums:
+            return sum_by_group(vectors, lambda batches: ((0, terms(to_matrix(b[0]))) for b in batches), finish)[0]
+
         amount = preparation.encoder.scales["amount"]
-        slopes = amount.deviation * _shortest_solution(scatter[np.ix_(others, others)], scatter[others, target])
-        coefficients = {names[place]: slope for place, slope in zip(others, slopes.tolist(), strict=True)}
-        return cls(preparation, float(amount.mean - slopes @ means[others]), coefficients)
+        parameters = amount.deviation * fit_least_squares(layout, total)
+        parameters[-1] += amount.mean
+        return cls(preparation, numbers, parameters)
 
     def score(self) -> Column:
         """The predicted amount."""
@@ -107,18 +76,6 @@ class AmountRegression(_LinearModel):
         return "boolean(NULL)"
 
 
-def _newton_terms(
-    shards: Iterable[Shard], parameters: np.ndarray, layout: CompactLayout, classes: ClassCounts
-) -> Iterator[tuple[int, Sums]]:
-    for rows in (chunk.astype(np.float64) for shard in shards for chunk in row_chunks(shard.matrix)):
-        design, labels = np.column_stack([layout.expand(rows), np.ones(len(rows))]), rows[:, -1]
-        weights, margins = classes.balanced_weights(labels), design @ parameters
-        chances = sigmoid(margins)
-        gradient = (weights * (chances - labels)) @ design
-        design *= np.sqrt(weights * chances * (1 - chances))[:, None]
-        yield 0, {"loss": weights @ log_losses(margins, labels), "gradient": gradient, "hessian": design.T @ design}
-
-
 @dataclass(frozen=True)
 class LogisticClassifier(_LinearModel):
     """Class-balanced logistic regression of fraud."""
@@ -126,24 +83,8 @@ class LogisticClassifier(_LinearModel):
     @classmethod
     def fit(cls, train: LabelledShards, penalty: float = 1.0) -> LogisticClassifier:
         """Minimize the weighted log losses plus ``penalty`` times half the squared coefficients."""
-        names = train.preparation.names
-        ridge = np.append(np.full(len(names), penalty), 0.0)
-        best, step, best_loss = np.zeros_like(ridge), np.zeros_like(ridge), np.inf
-        for _ in range(_MAX_PASSES):
-            trial = best + step
-            terms = partial(_newton_terms, parameters=trial, layout=train.layout, classes=train.classes)
-            totals = train.shards.sum(terms)[0]
-            loss = totals["loss"] + ridge @ trial**2 / 2
-            # The allowance is the rounding error of the sum, which can exceed the gain of a rare level.
-            if loss > best_loss * (1 + 1e-12):
-                step /= 2
-                continue
-            best, best_loss = trial, loss
-            step = -np.linalg.solve(totals["hessian"] + np.diag(ridge), totals["gradient"] + ridge * best)
-            if np.abs(step).max() < _LAST_STEP:
-                *coefficients, intercept = (best + step).tolist()
-                return cls(train.preparation, intercept, dict(zip(names, coefficients, strict=True)))
-        raise ArithmeticError(f"The logistic fit did not converge in {_MAX_PASSES} passes")
+        parameters = fit_logistic(train.layout, train.shards.total, train.classes.balanced_weights, penalty)
+        return cls(train.preparation, list(train.preparation.encoder.scales), parameters)
 
     def score(self) -> Column:
         """The probability of fraud."""

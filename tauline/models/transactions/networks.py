@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from abc import abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -10,52 +11,66 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from tauline.functions.sql import double
+from tauline.learning.arrays import row_chunks
 from tauline.learning.inference import row_score
+from tauline.learning.layout import CompactLayout
 from tauline.learning.local_training import Task
 from tauline.learning.network import Examples, Network, log_loss, sigmoid, squared_error
 from tauline.learning.training import TrainingSettings, train_network, train_networks
-from tauline.models.transactions.labelled import CompactLayout, LabelledShards
+from tauline.models.transactions.labelled import SHARD_ROWS, LabelledShards, layout_of
 from tauline.models.transactions.scoring import TransactionModel
 from tauline.operators.quantiles import exact_quantile
 from tauline.operators.transactions.preparation import Preparation
 from tauline.storage.location import Location
 from tauline.storage.scratch import checkpoint
 
-# These small networks settle within a few thousand steps, so large data needs only a few epochs.
 CLASSIFIER_TRAINING = TrainingSettings(
-    hidden=(32, 16), learning_rate=0.002, batch_size=128, epochs=15, enough_steps=2500, max_epochs_per_sync=5
+    hidden=(32, 16), learning_rate=0.002, batch_size=128, epochs=15, shard_rows=SHARD_ROWS, max_epochs_per_sync=5
 )
 DETECTOR_TRAINING = TrainingSettings(
-    hidden=(32, 10, 32), learning_rate=0.005, batch_size=128, epochs=40, enough_steps=3000, max_epochs_per_sync=14
+    hidden=(32, 10, 32), learning_rate=0.005, batch_size=128, epochs=40, shard_rows=SHARD_ROWS, max_epochs_per_sync=14
 )
 # The detector flags errors above this quantile of the errors on its own training rows.
 ANOMALY_QUANTILE = 0.95
 
+Scorer = Callable[[np.ndarray], np.ndarray]
 
-def fraud_probability(network: Network, features: np.ndarray) -> np.ndarray:
-    """The classifier's score for each row of full features."""
-    return sigmoid(network.forward(features)[:, 0])
 
+def _fraud_probability(network: Network, layout: CompactLayout, compact: np.ndarray) -> np.ndarray:
+    return sigmoid(network.forward(*layout.inputs(compact))[:, 0])
 
-def reconstruction_error(network: Network, features: np.ndarray) -> np.ndarray:
-    """The detector's score for each row of full features."""
-    errors = network.forward(features) - features
+
+def _reconstruction_error(network: Network, layout: CompactLayout, compact: np.ndarray) -> np.ndarray:
+    errors = network.forward(*layout.inputs(compact)) - layout.expand(compact)
     return np.einsum("ij,ij->i", errors, errors) / errors.shape[1]
 
 
-def _score_column(
-    score: Callable[[Network, np.ndarray], np.ndarray], network: Network, preparation: Preparation
-) -> Column:
-    layout = CompactLayout.of(preparation)
-    return row_score(lambda compact: score(network, layout.expand(compact)), layout.vector)
+@dataclass(frozen=True)
+class NetworkModel(TransactionModel):
+    """A model whose score comes from a network."""
+
+    network: Network
+
+    @abstractmethod
+    def scorer(self) -> Scorer:
+        """The scores of a matrix of compact rows, as a function that can travel to tasks."""
+
+    def _in_chunks(self, score: Callable[[Network, CompactLayout, np.ndarray], np.ndarray]) -> Scorer:
+        # A matrix product may differ in its last bits with a row's place in the batch. Scores are cut
+        # to single precision so that equal features tie exactly, as thresholds and ranks expect.
+        network, layout = self.network, layout_of(self.preparation)
+        return lambda compact: np.concatenate(
+            [score(network, layout, chunk) for chunk in row_chunks(compact, layout.n_features)], dtype=np.float32
+        )
+
+    def score(self) -> Column:
+        return row_score(self.scorer(), layout_of(self.preparation).vector(self.preparation.encoder.scaled_numbers))
 
 
 @dataclass(frozen=True)
-class NeuralClassifier(TransactionModel):
+class NeuralClassifier(NetworkModel):
     """A feed-forward network for the log odds of fraud, trained with balanced class weights."""
 
-    network: Network
-
     @classmethod
     def fit_several(
         cls,
@@ -68,8 +83,8 @@ class NeuralClassifier(TransactionModel):
         layout, classes = train.layout, train.classes
 
         def examples(rows: np.ndarray) -> Examples:
-            labels = rows[..., -1:].copy()
-            return Examples(layout.expand(rows), labels, classes.balanced_weights(labels))
+            (inputs, active), labels = layout.inputs(rows), rows[..., -1:].copy()
+            return Examples(inputs, labels, classes.balanced_weights(labels), active)
 
         task = Task("classifier", layout.n_features, 1, log_loss, examples)
         fits = train_networks(train.shards, dict.fromkeys(range(count), 0), task, settings, progress)
@@ -82,15 +97,15 @@ class NeuralClassifier(TransactionModel):
         """Train one network on all rows of ``train``."""
         return cls.fit_several(train, 1, settings, progress)[0]
 
-    def score(self) -> Column:
+    def scorer(self) -> Scorer:
         """The probability of fraud."""
-        return _score_column(fraud_probability, self.network, self.preparation)
+        return self._in_chunks(_fraud_probability)
 
 
 def _reconstruction_task(layout: CompactLayout) -> Task:
     def examples(rows: np.ndarray) -> Examples:
-        features = np.ascontiguousarray(layout.expand(rows))
-        return Examples(features, features, np.ones_like(features))
+        (inputs, active), features = layout.inputs(rows), np.ascontiguousarray(layout.expand(rows))
+        return Examples(inputs, features, np.ones_like(features), active)
 
     def legitimate(matrix: np.ndarray) -> np.ndarray:
         return matrix[matrix[:, -1] == 0]
@@ -99,10 +114,9 @@ def _reconstruction_task(layout: CompactLayout) -> Task:
 
 
 @dataclass(frozen=True)
-class AnomalyDetector(TransactionModel):
+class AnomalyDetector(NetworkModel):
     """An autoencoder that has only seen legitimate transactions, and so rebuilds odd ones badly."""
 
-    network: Network
     threshold: float
 
     @classmethod
@@ -122,9 +136,9 @@ class AnomalyDetector(TransactionModel):
         errors = checkpoint(detector.transform(train_rows.where("fraud = 0")).select("score"))
         return replace(detector, threshold=exact_quantile(errors, "score", quantile))
 
-    def score(self) -> Column:
+    def scorer(self) -> Scorer:
         """The mean squared difference between a row's features and their reconstruction."""
-        return _score_column(reconstruction_error, self.network, self.preparation)
+        return self._in_chunks(_reconstruction_error)
 
     def flag(self, score: str) -> str:
         return f"{score} > {double(self.threshold)}"

@@ -4,27 +4,25 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tauline.concurrency import run_together
-from tauline.functions.sql import array_of, assign, double, double_array, named, string_array
+from tauline.functions.sql import array_of, assign, double, local_frame, named, string_array
 from tauline.operators.ordering import Preceding, scan_by_key_size
 from tauline.operators.reshape import by_dimension
-from tauline.operators.skew import HotKeys
-from tauline.storage.scratch import checkpoint
+from tauline.operators.skew import HotKeys, lookup
+from tauline.storage.fingerprint import fingerprint
+from tauline.storage.scratch import checkpoint, materialize
 
-# Each level is one input of every dense model, so the levels must stay few enough to ship to all tasks.
-MAX_LEVELS = 2_000
+# So few levels are found faster in a list within the plan than by a join. The result is the same.
+LISTED_LEVELS = 128
 _STABLE_BITS = 22
 
 
-class TooManyLevelsError(ValueError):
-    """The categories hold more levels than a dense model can take as inputs."""
-
-
 @dataclass(frozen=True)
 class Scale:
     """The centre and the divisor that standardize one number."""
@@ -59,14 +57,59 @@ def level_counts(frame: DataFrame, categories: Sequence[str]) -> DataFrame:
     return placed.selectExpr("dimension", "level", "int(position) AS position", "n_rows")
 
 
-def _fit_levels(frame: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:
-    if not categories:
-        return {}
-    distinct = by_dimension(frame, {name: name for name in categories}).select("dimension", "level").distinct()
-    found = distinct.orderBy("level").limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise TooManyLevelsError(f"{', '.join(categories)} hold over {MAX_LEVELS} levels; group them before encoding")
-    return {name: [level for dimension, level in found if dimension == name] for name in categories}
+@dataclass(frozen=True)
+class Levels:
+    """The levels of some categories, however many, each numbered in code point order.
+
+    They are a ``stored`` table, told from others by its ``digest``, or else few and ``listed``.
+    """
+
+    counts: dict[str, int]
+    listed: dict[str, list[str]]
+    digest: str = ""
+    stored: DataFrame | None = field(default=None, compare=False)
+
+    @classmethod
+    def fit(cls, frame: DataFrame, categories: Sequence[str]) -> Levels:
+        """Fit on a stored table."""
+        if not categories:
+            return cls({}, {})
+        distinct = by_dimension(frame, {name: name for name in categories}).select("dimension", "level").distinct()
+        first = distinct.orderBy("level").limit(LISTED_LEVELS + 1).collect()
+        if len(first) <= LISTED_LEVELS:
+            listed = {name: [level for dimension, level in first if dimension == name] for name in categories}
+            return cls({name: len(levels) for name, levels in listed.items()}, listed)
+        stored = materialize(level_counts(frame, categories).drop("n_rows"))
+        counts = dict(stored.groupBy("dimension").count().collect())
+        return cls({name: counts.get(name, 0) for name in categories}, {}, fingerprint(stored), stored)
+
+    def attach(self, frame: DataFrame) -> DataFrame:
+        """Add ``<category>_index``: from 0, and null for a null or unseen level."""
+        if self.stored is None:
+            places = {
+                f"{name}_index": F.array_position(string_array(levels), F.expr(f"string({name})"))
+                for name, levels in self.listed.items()
+            }
+            return assign(frame.withColumns(places), **{index: f"nullif(int({index}) - 1, -1)" for index in places})
+        for name in self.counts:
+            indexes = self.stored.where(f"dimension = '{name}'").selectExpr("level _level", f"position {name}_index")
+            frame = assign(frame, _level=f"string({name})")
+            frame = frame.join(indexes, "_level", "left") if frame.isStreaming else lookup(frame, indexes, ["_level"])
+        return frame.drop("_level")
+
+    def feature_names(
+        self, spark: SparkSession, separator: str, before: Sequence[str] = (), after: Sequence[str] = ()
+    ) -> DataFrame:
+        """``position, feature``: the names ``before``, each ``<category><separator><level>``, and those ``after``."""
+        *starts, end = accumulate(self.counts.values(), initial=len(before))
+        listed = (f"{name}{separator}{level}" for name, levels in self.listed.items() for level in levels)
+        known = [*enumerate([*before, *listed]), *enumerate(after, end)]
+        names = local_frame(spark, "position int, feature string", known)
+        if self.stored is None:
+            return names
+        start = " ".join(f"WHEN '{name}' THEN {start}" for name, start in zip(self.counts, starts, strict=True))
+        feature = F.concat("dimension", F.lit(separator), "level")
+        return names.union(self.stored.select(F.expr(f"position + CASE dimension {start} END"), feature))
 
 
 def _fit_scales(frame: DataFrame, numbers: Sequence[str]) -> tuple[int, dict[str, Scale]]:
@@ -89,14 +132,14 @@ class Encoder:
     """
 
     n_rows: int
-    levels: dict[str, list[str]]
+    levels: Levels
     scales: dict[str, Scale]
 
     @classmethod
     def fit(cls, frame: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> Encoder:
         """Fit on a stored table whose ``numbers`` are all finite."""
         levels, (n_rows, scales) = run_together(
-            frame.sparkSession, lambda: _fit_levels(frame, categories), lambda: _fit_scales(frame, numbers)
+            frame.sparkSession, lambda: Levels.fit(frame, categories), lambda: _fit_scales(frame, numbers)
         )
         return cls(n_rows, levels, scales)
 
@@ -106,29 +149,17 @@ class Encoder:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add ``<number>_z`` and ``<category>_index`` (from 0; null for a null or unseen level)."""
-        places = {
-            f"{name}_index": F.array_position(string_array(levels), F.expr(name))
-            for name, levels in self.levels.items()
-        }
-        return assign(
-            frame.withColumns(places),
-            **{index: f"if({index} > 0, int({index}) - 1, NULL)" for index in places},
-            **{f"{name}_z": scale.standardize(name) for name, scale in self.scales.items()},
-        )
-
-    def indicator_names(self, separator: str) -> list[str]:
-        """``<category><separator><level>`` for each entry of :attr:`indicators`."""
-        return [f"{name}{separator}{level}" for name, levels in self.levels.items() for level in levels]
+        scaled = {f"{name}_z": scale.standardize(name) for name, scale in self.scales.items()}
+        return assign(self.levels.attach(frame), **scaled)
 
     @property
     def indicators(self) -> str:
-        """SQL for all 0/1 indicators of a transformed row, as one ``array<double>``."""
+        """SQL for all 0/1 indicators of a transformed row, as one ``array<double>``. Models use the indexes instead."""
         blocks = ["array_repeat(0D, 0)"]
-        for name, levels in self.levels.items():
-            # A window slides over a constant with a single 1 in its middle; its first place sees only zeros.
-            zeros = [0.0] * len(levels)
-            start = f"coalesce({len(levels) + 1} - {name}_index, 1)"
-            blocks.append(f"slice({double_array([*zeros, 1.0, *zeros])}, {start}, {len(levels)})")
+        for name, count in self.levels.counts.items():
+            index = f"coalesce({name}_index, {count})"
+            blocks += [f"array_repeat(0D, {index})", f"array_repeat(1D, int({index} < {count}))"]
+            blocks += [f"array_repeat(0D, {count - 1} - {index})"]
         return f"concat({', '.join(blocks)})"
 
     @property
@@ -137,7 +168,7 @@ class Encoder:
         return array_of(f"{name}_z" for name in self.scales)
 
 
-def explode_features(frame: DataFrame, key: str, vector: str, names: Sequence[str]) -> DataFrame:
-    """``key, position, feature, value``: a feature vector as one named row per entry."""
+def explode_features(frame: DataFrame, key: str, vector: str, names: DataFrame) -> DataFrame:
+    """``key, position, feature, value``: a feature vector as one row per entry, named by ``position, feature``."""
     entries = frame.selectExpr(key, f"posexplode({vector}) AS (position, value)")
-    return entries.select(key, "position", F.get(string_array(names), "position").alias("feature"), "value")
+    return lookup(entries, names, ["position"], "inner").select(key, "position", "feature", "value")

@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tauline.concurrency import run_together
@@ -118,14 +118,14 @@ class PanelFeatures:
         return cls(spec, *run_together(units.sparkSession, *fits))
 
     @property
-    def names(self) -> list[str]:
-        """The name of each entry of ``features``."""
-        return [
-            *(f"x_{time}" for time in self.spec.periods),
-            *(f"mask_{time}" for time in self.spec.periods),
-            *self.encoder.indicator_names("_"),
-            *self.encoder.scales,
-        ]
+    def size(self) -> int:
+        """The number of entries of ``features``."""
+        return 2 * self.spec.n_periods + sum(self.encoder.levels.counts.values()) + len(self.encoder.scales)
+
+    def names(self, spark: SparkSession) -> DataFrame:
+        """``position, feature``: the name of each entry of ``features``."""
+        series = [f"{name}_{time}" for name in ("x", "mask") for time in self.spec.periods]
+        return self.encoder.levels.feature_names(spark, "_", series, list(self.encoder.scales))
 
     def stabilized(self) -> PanelFeatures:
         """The version to train on; see :meth:`Scale.stabilized`."""

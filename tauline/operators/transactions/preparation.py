@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -42,20 +43,15 @@ class Preparation:
     encoder: Encoder
 
     @classmethod
-    def fit(cls, train: DataFrame) -> Preparation:
+    def fit(cls, train: DataFrame, categories: Sequence[str] = CATEGORIES) -> Preparation:
         """Fit on stored, tidied train rows."""
         imputer = Imputer.fit(train)
-        return cls(imputer, Encoder.fit(imputer.transform(train), CATEGORIES, NUMERIC_FEATURES))
+        return cls(imputer, Encoder.fit(imputer.transform(train), categories, NUMERIC_FEATURES))
 
     @property
     def n_train(self) -> int:
         return self.encoder.n_rows
 
-    @property
-    def names(self) -> list[str]:
-        """The name of each entry of :attr:`features`: the numbers, then ``<category>=<level>``."""
-        return [*self.encoder.scales, *self.encoder.indicator_names("=")]
-
     def stabilized(self) -> Preparation:
         """The version to train on; see :meth:`Scale.stabilized`."""
         return Preparation(self.imputer, self.encoder.stabilized())

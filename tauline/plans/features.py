@@ -47,7 +47,8 @@ def unit_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each unit's region and sector as one indicator per level."""
     units = stored_units(spark, data_dir, without=_SERIES)
     encoder = Encoder.fit(units, DEFAULT_PANEL.segments, numbers=[])
-    entries = explode_features(encoder.transform(units), "unit_id", encoder.indicators, encoder.indicator_names("_"))
+    names = encoder.levels.feature_names(spark, "_")
+    entries = explode_features(encoder.transform(units), "unit_id", encoder.indicators, names)
     return entries.selectExpr("unit_id", "feature", "position", "int(value) AS value")
 
 
@@ -69,7 +70,7 @@ def encode_new_units(spark: SparkSession, data_dir: str, output_dir: str | None
         return local_frame(spark, "unit_id bigint, feature string, value double")
     newcomers = read_table(spark, data_dir, NEW_UNITS).distinct()
     vector = f"concat({encoder.indicators}, {encoder.scaled_numbers})"
-    names = [*encoder.indicator_names("_"), *encoder.scales]
+    names = encoder.levels.feature_names(spark, "_", after=list(encoder.scales))
     entries = explode_features(encoder.transform(newcomers), "unit_id", vector, names)
     return assign(entries, value=finite_or_null("value")).drop("position")
 
@@ -80,4 +81,4 @@ def unit_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | N
     features = PanelFeatures.fit(units)
     examples = features.transform(units).select("unit_id", "features", "targets", "mask")
     examples = publish(examples, output_folder(spark, output_dir) / "examples")
-    return explode_features(examples, "unit_id", "features", features.names)
+    return explode_features(examples, "unit_id", "features", features.names(spark))

@@ -1,50 +1,65 @@
-"""Saving fitted state as plain JSON, which any tool can read and which runs no code when loaded."""
+"""Saving fitted state as JSON and Parquet, which any tool can read and which run no code when loaded."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import fields, is_dataclass
 from typing import Any, TypeVar, get_args, get_origin, get_type_hints
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from tauline.storage.location import Location
-from tauline.storage.tables import is_published, publish_document, read_document
+from tauline.storage.tables import current_folder, is_published, new_snapshot
 
 Model = TypeVar("Model")
 
+_DOCUMENT = "document.json"
 
-def _to_document(value: Any) -> Any:
+
+def _to_document(value: Any, folder: Location) -> Any:
+    """Plain values. A table is written to ``folder`` and stands for its name there."""
     if is_dataclass(value):
-        return {field.name: _to_document(getattr(value, field.name)) for field in fields(value)}
+        return {field.name: _to_document(getattr(value, field.name), folder) for field in fields(value)}
     if isinstance(value, dict):
-        return {key: _to_document(item) for key, item in value.items()}
+        return {key: _to_document(item, folder) for key, item in value.items()}
     if isinstance(value, list | tuple):
-        return [_to_document(item) for item in value]
+        return [_to_document(item, folder) for item in value]
+    if isinstance(value, DataFrame):
+        name = f"table-{len(folder.children())}"
+        value.write.parquet((folder / name).path)
+        return name
     return value.tolist() if isinstance(value, np.ndarray) else value
 
 
-def _from_document(kind: Any, document: Any) -> Any:
+def _from_document(kind: Any, document: Any, folder: Location) -> Any:
     if is_dataclass(kind):
-        return kind(**{name: _from_document(hint, document[name]) for name, hint in get_type_hints(kind).items()})
+        hints = get_type_hints(kind)
+        return kind(**{name: _from_document(hint, document[name], folder) for name, hint in hints.items()})
     if get_origin(kind) is dict:
-        return {key: _from_document(get_args(kind)[1], item) for key, item in document.items()}
+        return {key: _from_document(get_args(kind)[1], item, folder) for key, item in document.items()}
     if get_origin(kind) in (list, tuple):
-        return get_origin(kind)(_from_document(get_args(kind)[0], item) for item in document)
+        return get_origin(kind)(_from_document(get_args(kind)[0], item, folder) for item in document)
+    if DataFrame in (kind, *get_args(kind)) and document is not None:
+        return folder.spark.read.parquet((folder / document).path)
     return np.array(document) if kind is np.ndarray else document
 
 
 def save_model(model: Any, location: Location) -> None:
     """Publish a fitted model or encoder, replacing the one at ``location``."""
-    publish_document({"kind": type(model).__name__, "state": _to_document(model)}, location)
+    with new_snapshot(location) as folder:
+        document = {"kind": type(model).__name__, "state": _to_document(model, folder)}
+        (folder / _DOCUMENT).create(json.dumps(document).encode())
 
 
 def load_model(kind: type[Model], location: Location) -> Model:
     """Read back what :func:`save_model` last wrote to ``location``."""
-    document = read_document(location)
+    folder = current_folder(location)
+    document = json.loads((folder / _DOCUMENT).read_bytes())
     if document["kind"] != kind.__name__:
         raise TypeError(f"{location.path} holds a {document['kind']}, not a {kind.__name__}")
-    return _from_document(kind, document["state"])
+    return _from_document(kind, document["state"], folder)
 
 
 def fit_once(kind: type[Model], location: Location, fit: Callable[[], Model]) -> Model:

@@ -7,11 +7,11 @@ content readable, and a rerun replaces that content without deleting a file.
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from functools import partial
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -55,10 +55,10 @@ def _writer(frame: DataFrame) -> DataFrameWriter:
     return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def commit_rows(frame: DataFrame, location: Location, label: str) -> DataFrame:
+def commit_rows(frame: DataFrame, location: Location, label: str, *partitions: str) -> DataFrame:
     """Write ``frame`` as the next commit under ``location`` and return the written rows."""
     path = _next_folder(location, label).path
-    _writer(frame).parquet(path)
+    _writer(frame).parquet(path, partitionBy=list(partitions) or None)
     return location.spark.read.schema(frame.schema).parquet(path)
 
 
@@ -76,9 +76,9 @@ def superseded_folders(location: Location) -> list[Location]:
     return [attempt.folder for attempt in _attempts(location) if attempt.number < current]
 
 
-def publish(frame: DataFrame, location: Location) -> DataFrame:
-    """Replace the Parquet table at ``location`` and return the written rows."""
-    return commit_rows(frame, location, SNAPSHOT)
+def publish(frame: DataFrame, location: Location, *partitions: str) -> DataFrame:
+    """Replace the Parquet table at ``location``, in folders by any ``partitions``, and return the written rows."""
+    return commit_rows(frame, location, SNAPSHOT, *partitions)
 
 
 def publish_all(location: Location, /, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -100,21 +100,18 @@ def publish_csv(frame: DataFrame, location: Location) -> DataFrame:
     return reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
 
 
-def publish_file(content: bytes, location: Location, name: str) -> None:
-    """Replace the small file ``name`` kept under ``location``."""
+@contextmanager
+def new_snapshot(location: Location) -> Iterator[Location]:
+    """A folder to fill, which replaces the content of ``location`` if the block ends without an error."""
     folder = _next_folder(location, SNAPSHOT)
-    (folder / name).create(content)
+    yield folder
     (folder / _MARKER).create(b"")
 
 
-def publish_document(document: Any, location: Location) -> None:
-    """Replace the JSON document at ``location``."""
-    publish_file(json.dumps(document).encode(), location, "document.json")
-
-
-def read_document(location: Location) -> Any:
-    """The current content of a document written by :func:`publish_document`."""
-    return json.loads((current_folder(location) / "document.json").read_bytes())
+def publish_file(content: bytes, location: Location, name: str) -> None:
+    """Replace the small file ``name`` kept under ``location``."""
+    with new_snapshot(location) as folder:
+        (folder / name).create(content)
 
 
 class BatchTable:
@@ -127,9 +124,11 @@ class BatchTable:
         self.location = location
         self.schema = schema
 
-    def _folders(self) -> dict[int, Location]:
-        oldest_first = sorted(commits(self.location))
-        return {int(commit.label.removeprefix("batch_")): commit.folder for commit in oldest_first}
+    def _folders(self, wanted: Collection[int] | None = None) -> dict[int, Location]:
+        oldest_first = reversed(_attempts(self.location))
+        attempts = ((int(attempt.label.removeprefix("batch_")), attempt.folder) for attempt in oldest_first)
+        chosen = ((batch_id, folder) for batch_id, folder in attempts if wanted is None or batch_id in wanted)
+        return {batch_id: folder for batch_id, folder in chosen if (folder / _MARKER).exists()}
 
     def batch_ids(self) -> list[int]:
         """The ids of the finished batches, ascending."""
@@ -139,7 +138,7 @@ class BatchTable:
         """Store ``rows`` as batch ``batch_id`` and return the written rows."""
         return commit_rows(rows, self.location, f"batch_{batch_id}")
 
-    def read(self, wanted: Callable[[int], bool] = lambda batch_id: True) -> DataFrame:
-        """The rows of all batches, or of those whose id is ``wanted``."""
-        paths = [folder.path for batch_id, folder in self._folders().items() if wanted(batch_id)]
+    def read(self, wanted: Collection[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of the ``wanted`` ones, in which case no other folder is opened."""
+        paths = [folder.path for folder in self._folders(wanted).values()]
         return self.location.spark.read.schema(self.schema).parquet(*paths)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -16,12 +16,12 @@ from tauline.models.transactions import networks
 from tauline.models.transactions.labelled import ClassCounts, LabelledShards, pack_labelled
 from tauline.models.transactions.linear import AmountRegression, LogisticClassifier
 from tauline.models.transactions.networks import AnomalyDetector, NeuralClassifier
-from tauline.models.transactions.scoring import TransactionModel, score_stacked
+from tauline.models.transactions.scoring import TransactionModel, score_side_by_side, score_stacked
 from tauline.operators.transactions import cleaning, evaluation, profiling
 from tauline.operators.transactions.preparation import Preparation
 from tauline.storage.fingerprint import fingerprint
 from tauline.storage.location import Location
-from tauline.storage.persistence import Model, fit_once, save_model
+from tauline.storage.persistence import Model, fit_once, load_model, save_model
 from tauline.storage.scratch import materialize
 from tauline.storage.tables import publish, publish_all
 
@@ -46,6 +46,22 @@ def describe(rows: DataFrame, output: Location) -> dict[str, DataFrame]:
     )
 
 
+def score_with_saved_models(transactions: DataFrame, models: Location) -> DataFrame:
+    """The scores and flags of all four :data:`MODELS` that a study saved in its folder ``models``."""
+    loaded = {name: load_model(kind, models / name) for name, kind in MODELS.items()}
+    return score_side_by_side(cleaning.tidy(transactions), loaded).selectExpr(
+        "transaction_id",
+        "customer_id",
+        "linear_score AS predicted_amount",
+        "logistic_score AS logistic_probability",
+        "logistic_flag",
+        "neural_score AS neural_probability",
+        "neural_flag",
+        "autoencoder_score AS anomaly_error",
+        "autoencoder_flag AS anomaly_flag",
+    )
+
+
 @dataclass(frozen=True)
 class FraudSettings:
     """How the rows are split and how the models are trained."""
@@ -55,6 +71,11 @@ class FraudSettings:
     classifier: TrainingSettings = networks.CLASSIFIER_TRAINING
     detector: TrainingSettings = networks.DETECTOR_TRAINING
     anomaly_quantile: float = networks.ANOMALY_QUANTILE
+    categories: tuple[str, ...] = cleaning.CATEGORIES
+
+    def __post_init__(self) -> None:
+        if self.classifier.shard_rows != self.detector.shard_rows:
+            raise ValueError("The classifier and the detector train on the same shards, so shard_rows must agree")
 
 
 @dataclass
@@ -71,6 +92,13 @@ class FraudStudy:
     settings: FraudSettings = FraudSettings()
     resumable: bool = False
 
+    @classmethod
+    def of_split(cls, rows: DataFrame, output: Location, settings: FraudSettings = FraudSettings()) -> FraudStudy:
+        """A study of clean rows that come with a ``split`` of their own."""
+        study = cls(rows, output, settings)
+        study.rows = materialize(rows)
+        return study
+
     @cached_property
     def rows(self) -> DataFrame:
         """The clean rows with their ``split``, stored once for all later passes."""
@@ -102,15 +130,15 @@ class FraudStudy:
     @cached_property
     def preparation(self) -> Preparation:
         """Fitted on the train rows and saved on first use."""
-        return self._fitted(Preparation, "preparation", lambda: Preparation.fit(self.train))
+        return self._fitted(Preparation, "preparation", lambda: Preparation.fit(self.train, self.settings.categories))
 
     def packed_train(self) -> AbstractContextManager[LabelledShards]:
         """The train rows, prepared and cached for iterative fits from their first use on."""
-        return pack_labelled(self.train, self.preparation, self.classes)
+        return pack_labelled(self.train, self.preparation, self.classes, self.settings.classifier.shard_rows)
 
     def fit(self, *names: str) -> dict[str, TransactionModel]:
-        """Fit the named :data:`MODELS`, or all four, and save each with its preparation under ``models``."""
-        settings, progress = self.settings, self.output / "progress"
+        """Fit the named :data:`MODELS`, or all four, side by side, and save each under ``models``."""
+        names, settings, progress = names or tuple(MODELS), self.settings, self.output / "progress"
         with self.packed_train() as packed:
             recipes = {
                 "linear": lambda: AmountRegression.fit(self.train, self.preparation),
@@ -120,18 +148,20 @@ class FraudStudy:
                     packed, self.train, settings.detector, settings.anomaly_quantile, progress
                 ),
             }
-            return {name: self._fitted(MODELS[name], f"models/{name}", recipes[name]) for name in names or MODELS}
+            fits = (partial(self._fitted, MODELS[name], f"models/{name}", recipes[name]) for name in names)
+            return dict(zip(names, run_together(self.output.spark, *fits), strict=True))
 
     def fit_one(self, name: str) -> TransactionModel:
         """:meth:`fit` for a single model."""
         return self.fit(name)[name]
 
-    def compare(self) -> DataFrame:
-        """Publish all four models' test scores and return the metrics of those; no rows without both classes."""
+    def compare(self, *names: str) -> DataFrame:
+        """Publish the test scores of the named models, or all four, and return their metrics, given both classes."""
         if not self.classes.has_both:
             return local_frame(self.transactions.sparkSession, evaluation.COMPARISON_SCHEMA)
-        scores = score_stacked(self.test, self.fit(), "transaction_id", "fraud", "amount")
-        sizes = {**dict.fromkeys(MODELS, self.classes.total), "autoencoder": self.classes.legitimate}
+        models = self.fit(*names)
+        scores = score_stacked(self.test, models, "transaction_id", "fraud", "amount")
+        sizes = {name: self.classes.legitimate if name == "autoencoder" else self.classes.total for name in models}
         return evaluation.compare_models(publish(scores, self.output / "test_scores"), sizes, amount_model="linear")
 
     def run(self) -> DataFrame:

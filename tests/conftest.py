@@ -7,15 +7,16 @@ from pathlib import Path
 
 import pytest
 
-from tauline.operators import skew
+from tauline.operators import encoding, skew
 from tauline.session import build_session
 from tauline.storage.location import Location
 from tests import builders
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
         # Thousands of tiny jobs: quick compilation and reuse of generated code matter more than peak speed.
@@ -30,14 +31,20 @@ def spark():
     session.stop()
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +68,7 @@ def large_data_plans(spark, monkeypatch):
     """Make small tables take the plans meant for hot keys and for sides too large to broadcast."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 8)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(encoding, "LISTED_LEVELS", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -28,6 +28,10 @@ from tests.comparing import assert_same_rows
 YEARS = PanelSpec(n_periods=4, first_period=2001)
 
 
+def feature_names(features: PanelFeatures, units) -> list[str]:
+    return [row.feature for row in sorted(features.names(units.sparkSession).collect())]
+
+
 @pytest.fixture(scope="module")
 def units(spark):
     firms = [
@@ -51,7 +55,7 @@ def test_features_hide_treated_outcomes(units):
     third = features.transform(units).where("unit_id = 3").first()
     assert third.features == approx([0, 1, 0, 0, 1, 1, 0, 0, 0, 1, 0, 0, 1, 0, 0, 0, 0])
     assert third.targets == approx([0, 1, 2 / 6**0.5, 5 / 3])
-    assert features.names[6:10] == ["mask_2003", "mask_2004", "region_East", "region_North"]
+    assert feature_names(features, units)[6:10] == ["mask_2003", "mask_2004", "region_East", "region_North"]
 
 
 def test_effects_average_over_cells_and_ties_go_low(units):
@@ -88,9 +92,9 @@ def test_replicates_that_lack_a_level_keep_its_place_in_the_features(units):
     fitted, drawn = PanelFeatures.fit(units, YEARS), Resampler(units, "unit_id").resample()
     scaled = attach_replicate_scales(drawn, PeriodScales.fit_per_replicate(drawn, YEARS))
     rows = assemble(scaled, fitted.encoder, YEARS).collect()
-    east = fitted.names.index("region_East")
+    east = feature_names(fitted, units).index("region_East")
     assert len({row.replicate for row in rows if row.region == "East"}) < 50
-    assert all(len(row.features) == len(fitted.names) and row.features[east] == (row.region == "East") for row in rows)
+    assert all(len(row.features) == fitted.size and row.features[east] == (row.region == "East") for row in rows)
 
 
 def test_intervals_interpolate_between_replicates(spark):
@@ -111,10 +115,14 @@ def test_long_panels_are_validated_like_short_ones(spark):
     assert sorted((row.n_periods, row.valid) for row in checks) == [(69, False), (70, True)]
 
 
-def test_too_many_levels_fail_instead_of_being_cut(units, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 4)
-    with pytest.raises(encoding.TooManyLevelsError):
-        encoding.Encoder.fit(units, YEARS.segments, YEARS.covariates)
+def test_listed_and_stored_levels_encode_alike(spark, units, monkeypatch):
+    listed = PanelFeatures.fit(units, YEARS)
+    monkeypatch.setattr(encoding, "LISTED_LEVELS", 4)
+    stored = PanelFeatures.fit(units, YEARS)
+    assert listed.encoder.levels.stored is None and not stored.encoder.levels.listed
+    assert_same_rows(stored.names(spark), listed.names(spark))
+    vectors = (dict(each.transform(units).select("unit_id", "features").collect()) for each in (listed, stored))
+    assert next(vectors) == next(vectors)
 
 
 def test_validation_files_every_row_once(spark, awkward_dir, output):

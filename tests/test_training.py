@@ -12,14 +12,15 @@ from tauline.functions.sql import local_frame
 from tauline.learning import arrays, shards
 from tauline.learning.local_training import Task
 from tauline.learning.network import Examples, squared_error
-from tauline.learning.shards import pack_shards, shard_count
+from tauline.learning.shards import Packing, pack_shards
 from tauline.learning.training import Fit, TrainingSettings, average_shards, train_network, train_networks
+from tauline.models.transactions.networks import CLASSIFIER_TRAINING, DETECTOR_TRAINING
 from tauline.operators.early_stopping import early_stopping_history
 from tauline.sources.schemas import BATCH_LOSSES
 from tests.interrupting import Stopped, count_calls
 
 N_ROWS = 2100
-SETTINGS = TrainingSettings(hidden=(8,), learning_rate=0.01, epochs=30, max_epochs_per_sync=10)
+SETTINGS = TrainingSettings(hidden=(8,), learning_rate=0.01, epochs=30, shard_rows=270, max_epochs_per_sync=10)
 
 
 def product_task() -> Task:
@@ -29,9 +30,9 @@ def product_task() -> Task:
     return Task("product", 2, 1, squared_error, examples)
 
 
-def packed(spark, partitions: int = 3):
-    rows = spark.range(N_ROWS).repartition(partitions)
-    return pack_shards(rows, "id", "array(sin(id), cos(3.3 * id), sin(id) * cos(3.3 * id))", N_ROWS, 3)
+def packed(spark, partitions: int = 3, n_rows: int = N_ROWS):
+    rows, packing = spark.range(n_rows).repartition(partitions), Packing(n_rows, 3, SETTINGS.shard_rows)
+    return pack_shards(rows, "id", "array(sin(id), cos(3.3 * id), sin(id) * cos(3.3 * id))", packing)
 
 
 @pytest.fixture(scope="module")
@@ -45,10 +46,16 @@ def assert_same_fit(left: Fit, right: Fit) -> None:
     np.testing.assert_array_equal(left.best_parameters, right.best_parameters)
 
 
-def test_shards_stay_bounded_however_large_the_data():
-    assert shard_count(100, 73) == 1
-    assert shard_count(N_ROWS, 3) == 8
-    assert 10**12 * 73 / shard_count(10**12, 73) <= shards.MAX_SHARD_VALUES
+def test_one_setting_cuts_data_of_any_size():
+    assert [Packing(n_rows, 73, 1000).n_shards for n_rows in (0, 100, 1000, 1001, 10**12)] == [1, 1, 1, 2, 10**9]
+
+
+def test_with_many_shards_the_saved_network_is_as_good_as_its_reported_loss(spark):
+    with packed(spark, n_rows=27_000) as data:
+        assert data.packing.n_shards == 100
+        fit = train_network(data, product_task(), SETTINGS)
+    inputs = np.column_stack([np.sin(np.arange(27_000)), np.cos(3.3 * np.arange(27_000))])
+    assert np.mean((fit.network.forward(inputs)[:, 0] - inputs.prod(axis=1)) ** 2) < 1.25 * fit.best_loss
 
 
 def test_averaged_shards_learn_the_function(unbroken):
@@ -120,7 +127,14 @@ def test_divergence_is_an_error():
         advance_through([0.5, np.nan])
 
 
-def test_large_data_is_averaged_every_epoch_and_may_need_few():
-    assert TrainingSettings().next_epochs(0, steps_per_epoch=30) == range(1, 21)
-    assert TrainingSettings().next_epochs(7, steps_per_epoch=5000) == range(8, 9)
-    assert not TrainingSettings(enough_steps=2500).next_epochs(3, steps_per_epoch=900)
+def test_larger_shards_are_averaged_after_fewer_epochs():
+    assert TrainingSettings().next_epochs(0) == range(1, 21)
+    assert TrainingSettings(shard_rows=160_000).next_epochs(7) == range(8, 9)
+
+
+@pytest.mark.parametrize(("settings", "epochs"), [(CLASSIFIER_TRAINING, 15), (DETECTOR_TRAINING, 40)])
+def test_many_steps_per_epoch_cost_no_epochs(spark, settings, epochs):
+    row_by_row = replace(settings, hidden=(2,), batch_size=1, shard_rows=SETTINGS.shard_rows, patience=epochs)
+    with packed(spark) as data:
+        fit = train_network(data, product_task(), row_by_row)
+    assert fit.epochs == epochs and fit.steps > 250 * epochs
