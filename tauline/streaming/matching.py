@@ -2,7 +2,9 @@
 
 Spark's stream-stream join would send all reports on one transaction to one state partition, and
 without a watermark hold every row in state for ever. Here each micro-batch is instead filed in
-Parquet and joined to the earlier ones by batch joins, which handle hot keys and can skip files.
+Parquet and joined to the earlier ones by batch joins, which handle hot keys. Only transactions and
+the reports that have not met theirs are filed. They are compacted into a few runs, sorted by time,
+so that a batch opens few folders and skips whatever is too old to match.
 """
 
 from __future__ import annotations
@@ -11,9 +13,12 @@ from pyspark.sql import DataFrame
 
 from tauline.operators.transactions.verdicts import REPORTING_DAYS, match_reports
 from tauline.storage.location import Location
+from tauline.storage.runs import RunTable
+from tauline.storage.scratch import cached
 from tauline.storage.tables import BatchTable
 from tauline.streaming.runner import StreamJob, first_arrivals, start_stream
 
+_MOMENT = "coalesce(ts, reported_at)"
 _MATCHES = (
     "report_id bigint, transaction_id bigint, customer_id bigint, delivered_fraud int, reported_fraud int,"
     " delay_seconds double"
@@ -30,8 +35,7 @@ def _charges(arrivals: DataFrame) -> DataFrame:
 
 def _within_reach(earlier: DataFrame, new: DataFrame, days: int) -> DataFrame:
     """The earlier rows close enough in time to match a new one, as a filter that reaches the scan."""
-    moment = "coalesce(ts, reported_at)"
-    first, last = new.selectExpr(f"string(min({moment}))", f"string(max({moment}))").first()
+    first, last = new.selectExpr(f"string(min({_MOMENT}))", f"string(max({_MOMENT}))").first()
     if first is None:
         return earlier.where("false")
     span = f"BETWEEN TIMESTAMP_NTZ'{first}' - INTERVAL {days} DAYS AND TIMESTAMP_NTZ'{last}' + INTERVAL {days} DAYS"
@@ -52,16 +56,18 @@ def match_streams(
     both = transactions.select("transaction_id", "customer_id", "ts", "fraud").unionByName(
         reports.select("transaction_id", "report_id", "reported_at", "fraud"), allowMissingColumns=True
     )
-    arrivals, matches = BatchTable(output / "arrivals", both.schema.toDDL()), BatchTable(output / "matches", _MATCHES)
+    waiting = RunTable(output / "waiting", both.schema.toDDL(), order=_MOMENT)
+    matches = BatchTable(output / "matches", _MATCHES)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        new = arrivals.write(batch, batch_id)
-        found = match_reports(_reports(new), _charges(new), days)
-        if batch_id:
-            earlier = _within_reach(arrivals.read(lambda other: other < batch_id), new, days)
-            found = found.unionByName(match_reports(_reports(new), _charges(earlier), days))
-            found = found.unionByName(match_reports(_reports(earlier), _charges(new), days))
-        matches.write(found, batch_id)
+        with cached(batch) as new:
+            found = match_reports(_reports(new), _charges(new), days)
+            if batch_id:
+                earlier = _within_reach(waiting.read_before(batch_id), new, days)
+                found = found.unionByName(match_reports(_reports(new), _charges(earlier), days))
+                found = found.unionByName(match_reports(_reports(earlier), _charges(new), days))
+            unmatched = _reports(new).join(matches.write(found, batch_id), "report_id", "left_anti")
+            waiting.append(_charges(new).unionByName(unmatched), batch_id)
 
     distinct = first_arrivals(both, ["transaction_id", "report_id"])
     return StreamJob(start_stream(distinct, output, store, "append", interval), matches.read)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -16,6 +15,7 @@ from tauline.operators.transactions.verdicts import LabelTable
 from tauline.plans import panel, panel_sql, transactions, transactions_sql
 from tauline.sources import schemas
 from tauline.sources.parquet import read_table
+from tauline.storage import runs
 from tauline.storage.fingerprint import fingerprint
 from tauline.storage.scratch import materialize, shared_folder
 from tauline.storage.tables import BatchTable, commits, publish, read_published, superseded_folders
@@ -117,10 +117,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert shared_folder(spark).path.removeprefix("file:") in stored
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+def test_without_a_named_folder_the_warehouse_is_used(spark):
+    assert shared_folder(spark).path.startswith(spark.conf.get("spark.sql.warehouse.dir"))
+
+
+def test_runs_stay_few_and_only_the_newest_are_merged():
+    rewritten = 0
+    for n_batches in range(1, 3_000):
+        *kept, newest = runs.last_batches(n_batches)
+        assert len(kept) < runs.MAX_RUNS and newest == n_batches - 1
+        assert kept == runs.last_batches(n_batches - 1)[: len(kept)]
+        rewritten += newest - max(kept, default=-1)
+    assert rewritten < 10 * 3_000
 
 
 def test_inputs_with_wrong_columns_are_refused(spark):

@@ -12,10 +12,11 @@ from tauline.operators import keyed_table
 from tauline.operators.transactions.cleaning import tidy, unusable
 from tauline.plans import streams, streams_sql
 from tauline.sources.parquet import read_table, table_path
-from tauline.sources.schemas import CARD_TRANSACTIONS, PANEL_CELLS
-from tauline.storage import tables
+from tauline.sources.schemas import CARD_TRANSACTIONS, FRAUD_REPORTS, PANEL_CELLS
+from tauline.storage import runs, tables
 from tauline.storage.persistence import load_model
 from tauline.storage.tables import BatchTable
+from tauline.streaming.matching import match_streams
 from tauline.streaming.panel import track_period_effects
 from tauline.streaming.runner import read_stream
 from tests import builders
@@ -67,6 +68,21 @@ def test_a_match_at_the_very_limit_is_found_whichever_side_came_first(spark, tmp
     assert [row.delay_seconds for row in matches.collect()] == [60 * 86_400]
 
 
+def test_matching_opens_only_a_few_folders_however_many_batches_came(spark, awkward_dir, tmp_path, output, monkeypatch):
+    def arriving(schema):
+        rows = builders.read_rows(awkward_dir, schema.name)
+        for part in range(10):
+            builders.deliver(tmp_path, schema.name, rows[part::10])
+        return read_stream(spark, table_path(tmp_path, schema), schema, files_per_batch=1)
+
+    monkeypatch.setattr(runs, "MAX_RUNS", 2)
+    reads = count_calls(monkeypatch, runs.RunTable, "read_before")
+    matches = match_streams(arriving(CARD_TRANSACTIONS), arriving(FRAUD_REPORTS), output).finish()
+    assert_same_rows(matches, run_sql(awkward_dir, streams_sql.STREAM_REPORT_MATCHING))
+    files = [table.read_before(batch_id).inputFiles() for table, batch_id in list(reads)]
+    assert [len({file.rpartition("/")[0] for file in read}) for read in files] == [1, 2, 1, 2, 2, 1, 2, 2, 2]
+
+
 def test_ingestion_files_each_transaction_once(spark, awkward_dir, tmp_path, output, monkeypatch):
     job = streams.stream_transaction_ingest
     clean = run_with_a_crash(spark, job, awkward_dir, tmp_path, output, monkeypatch, tables)
