@@ -31,32 +31,39 @@ def _is_complete(spec: PanelSpec) -> str:
     return " AND ".join(map(is_finite, ("outcome", *spec.covariates)))
 
 
-def valid_units(cells: DataFrame, spec: PanelSpec = DEFAULT_PANEL) -> DataFrame:
-    """One row per valid unit: its static columns, ``n_untreated``, ``outcomes`` and ``event_times``."""
-    size = spec.n_periods
+def _series(spec: PanelSpec) -> dict[str, str]:
+    return {
+        f"{column}s": array_of(f"max({column}) FILTER (WHERE time = {period})" for period in spec.periods)
+        for column in ("outcome", "event_time")
+    }
 
-    def series(column: str) -> str:
-        return array_of(f"max({column}) FILTER (WHERE time = {period})" for period in spec.periods)
 
-    # With the text columns among the keys, all buffers are fixed-width and Spark aggregates by hash, not by sort.
-    candidates = cells.groupBy("unit_id", *spec.static_columns).agg(
-        *named(
-            received=collect_positions(f"(bigint(time) - {spec.first_period})", size, where=_is_complete(spec)),
-            outcomes=series("outcome"),
-            event_times=series("event_time"),
-        )
-    )
-    without_other_rows = cells.groupBy("unit_id").count().where(f"count = {size}")
+def _unit_columns(units: DataFrame, spec: PanelSpec) -> DataFrame:
     n_untreated = f"""CASE
         WHEN treat_time < {spec.periods[0]} THEN 0
         WHEN treat_time <= {spec.periods[-1]} THEN treat_time - {spec.periods[0]}
-        ELSE {size}
+        ELSE {spec.n_periods}
     END"""
-    return (
-        candidates.where(f"{count_positions('received', size)} = {size}")
-        .join(without_other_rows, "unit_id", "left_semi")
-        .selectExpr("unit_id", *spec.static_columns, f"{n_untreated} AS n_untreated", "outcomes", "event_times")
-    )
+    return units.selectExpr("unit_id", *spec.static_columns, f"{n_untreated} AS n_untreated", *_series(spec))
+
+
+def valid_units(cells: DataFrame, spec: PanelSpec = DEFAULT_PANEL) -> DataFrame:
+    """One row per valid unit: its static columns, ``n_untreated``, ``outcomes`` and ``event_times``.
+
+    The series and the static columns are read and aggregated apart. All buffers are then of fixed
+    width, so Spark aggregates by hash and not by sort, and the series cross only one exchange.
+    """
+    size = spec.n_periods
+    received = collect_positions(f"(bigint(time) - {spec.first_period})", size, where=_is_complete(spec))
+    series = cells.groupBy("unit_id").agg(*named(n_rows="count(*)", received=received, **_series(spec)))
+    complete = series.where(f"n_rows = {size} AND {count_positions('received', size)} = {size}")
+    constant = cells.groupBy("unit_id", *spec.static_columns).count().where(f"count = {size}")
+    return _unit_columns(complete.join(constant, "unit_id"), spec)
+
+
+def gather_units(accepted: DataFrame, spec: PanelSpec = DEFAULT_PANEL) -> DataFrame:
+    """:func:`valid_units`, in one aggregate, for rows that are known to belong to valid units."""
+    return _unit_columns(accepted.groupBy("unit_id", *spec.static_columns).agg(*named(**_series(spec))), spec)
 
 
 def check_units(cells: DataFrame, spec: PanelSpec = DEFAULT_PANEL) -> DataFrame:
