@@ -59,3 +59,13 @@ def pairwise_auc(scores, labels) -> float:
     """The ROC area by its definition: every fraud row against every legitimate row."""
     scores, labels = np.asarray(scores), np.asarray(labels)
     return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
+def penalized_logistic(design: np.ndarray, labels: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
+    """The logistic optimum under a penalty on all columns but the last, by damped Newton steps on a dense matrix."""
+    solution, penalty = np.zeros(design.shape[1]), np.diag(np.arange(design.shape[1]) < design.shape[1] - 1)
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-design @ solution))
+        curvature = (design.T * weights * p * (1 - p)) @ design + penalty
+        solution -= 0.5 * np.linalg.solve(curvature, design.T @ (weights * (p - labels)) + penalty @ solution)
+    return solution

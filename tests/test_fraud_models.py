@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
 from functools import cache
 
 import numpy as np
@@ -23,7 +24,7 @@ from tauline.storage.persistence import load_model
 from tauline.storage.tables import read_published
 from tauline.studies.fraud import MODELS, FraudStudy
 from tests import builders
-from tests.comparing import assert_same_rows, pairwise_auc, sql_frame, to_pandas
+from tests.comparing import assert_same_rows, pairwise_auc, penalized_logistic, sql_frame, to_pandas
 from tests.interrupting import count_calls
 
 
@@ -54,12 +55,7 @@ def balanced_logistic(data_dir: str) -> tuple[dict[str, float], pd.Series]:
     rows, features = prepared(data_dir)
     design = features.assign(intercept=1.0)
     x, y = design[rows.is_train].to_numpy(), rows.fraud[rows.is_train].to_numpy()
-    weights, penalty = len(y) / 2 / np.bincount(y)[y], np.diag(design.columns != "intercept")
-    solution = np.zeros(x.shape[1])
-    for _ in range(60):
-        p = 1 / (1 + np.exp(-x @ solution))
-        curvature = (x.T * weights * p * (1 - p)) @ x + penalty
-        solution -= 0.5 * np.linalg.solve(curvature, x.T @ (weights * (p - y)) + penalty @ solution)
+    solution = penalized_logistic(x, y, len(y) / 2 / np.bincount(y)[y])
     return dict(zip(design, solution, strict=True)), 1 / (1 + np.exp(-design @ solution))
 
 
@@ -210,6 +206,60 @@ def test_shuffling_finds_the_variables_that_drive_fraud(spark, tmp_path):
     assert not ranked[ranked.variable == "high_risk_merchant"][["auc_drop", "score_shift"]].to_numpy().any()
 
 
+def test_shuffling_starts_from_the_exact_area_of_the_comparison(spark, small_dir, compared):
+    comparison, output = compared
+    areas = to_pandas(jobs.fraud_neural_drivers(spark, small_dir, output.path)).groupby("model").auc.max()
+    assert areas.to_dict() == approx(comparison.auc[["autoencoder", "neural"]].to_dict(), rel=1e-12)
+
+
+def test_a_delivery_gets_the_written_scores_without_training(spark, small_dir, compared, tmp_path, output, monkeypatch):
+    written = to_pandas(read_published(compared[1] / "test_scores"), "transaction_id", "model").unstack()
+    rows = [row for row in builders.read_rows(small_dir, "card_transactions") if row["transaction_id"] in written.index]
+    unseen = {**dict.fromkeys(rows[0]), "transaction_id": -1, "customer_id": 1, "ts": rows[0]["ts"], "region": "new"}
+    delivery = [*({**row, "fraud": None} for row in rows), unseen, {**unseen, "age": "old"}]
+    source, fits = builders.write_csv(tmp_path / "batch.csv", delivery), count_calls(monkeypatch, FraudStudy, "fit")
+
+    scores = jobs.fraud_batch_scoring(spark, source, output.path, models=(compared[1] / "models").path)
+    scores = to_pandas(scores, "transaction_id")
+    assert not fits and not scores.isna().any(axis=None) and len(scores) == len(written) + 1
+    assert read_published(output / "delivery/quarantine").count() == 1
+    by_model_name = ["anomaly_error", "predicted_amount", "logistic_probability", "neural_probability"]
+    np.testing.assert_allclose(scores[by_model_name].drop(-1), written.score, rtol=1e-12)
+    assert (scores.anomaly_flag.drop(-1) == written.flagged.autoencoder).all()
+
+
+def test_customer_effects_are_the_joint_optimum(spark, tmp_path):
+    data_dir = builders.write_tables(tmp_path, card_transactions=builders.transactions(1500, n_customers=200))
+    rows, features = (table[prepared(data_dir)[0].is_train] for table in prepared(data_dir))
+    customers, labels = pd.get_dummies(rows.customer_id), rows.fraud.to_numpy()
+    design = np.column_stack([customers, features, np.ones(len(rows))])
+    best = penalized_logistic(design, labels, len(labels) / 2 / np.bincount(labels)[labels])
+
+    effects = to_pandas(jobs.fraud_customer_effects(spark, data_dir), "customer_id")
+    assert effects.coefficient.to_dict() == approx(dict(zip(customers, best, strict=False)), abs=1e-4)
+    assert effects.n_fraud.to_dict() == rows.groupby("customer_id").fraud.sum().to_dict()
+    assert (effects.risk_rank == effects.coefficient.rank(method="first", ascending=False)).all()
+
+
+def test_the_backtest_trains_on_the_labels_known_at_the_time(spark, tmp_path, output):
+    march, april = datetime(2025, 3, 1), datetime(2025, 4, 1)
+    rows = [{**row, "ts": (march, april)[place % 2]} for place, row in enumerate(builders.transactions(800))]
+    early, late = ([row["transaction_id"] for row in rows[month::2] if not row["fraud"]] for month in (0, 1))
+    verdicts = [(early[0], march, 1), (early[1], april, 1), (early[2], march, 1), (early[2], march, 0)]
+    verdicts.append((late[0], april, 1))
+    names = ("report_id", "transaction_id", "reported_at", "fraud")
+    reports = [dict(zip(names, (number, *verdict), strict=True)) for number, verdict in enumerate(verdicts)]
+    data_dir = builders.write_tables(tmp_path, card_transactions=rows + rows[:9], fraud_reports=reports)
+
+    result = to_pandas(jobs.fraud_model_backtest(spark, data_dir, output.path), "model")
+    scores = to_pandas(read_published(output / "2025-04-01/test_scores"))
+    assert result.index.tolist() == ["logistic", "neural"]
+    for model, own in scores.groupby("model"):
+        counts = [400, 400 - len(early) + 1, 400, 400 - len(late) + 1, own.flagged[own.fraud == 1].sum()]
+        assert result.loc[model, "month_start":"tp"].tolist() == [date(2025, 4, 1), *counts]
+        assert result.auc[model] == approx(pairwise_auc(own.score, own.fraud))
+
+
 def test_the_sampling_error_of_the_gain_matches_resampling_customers(spark, output):
     rows = builders.to_frame(spark, CARD_TRANSACTIONS, builders.transactions(3000, n_customers=150))
     study = FraudStudy(rows, output)
@@ -259,4 +309,6 @@ def test_without_fraud_only_the_models_that_need_none_are_fitted(spark, tmp_path
     assert not jobs.amount_regression_drivers(spark, data_dir).isEmpty()
     assert jobs.fraud_logistic_scores(spark, data_dir).isEmpty()
     assert jobs.model_comparison(spark, data_dir).isEmpty()
+    for job in (jobs.fraud_batch_scoring, jobs.fraud_customer_effects, jobs.fraud_model_backtest):
+        assert job(spark, data_dir).isEmpty()
     assert streams.stream_fraud_scoring(spark, data_dir).isEmpty()
