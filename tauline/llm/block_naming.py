@@ -43,7 +43,8 @@ def _number_sorted_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         at_edge = is_new & ((route == route[0]) | (route == route[-1]))
         edge_keys = keys.take(pa.array(np.arange(len(keys)), mask=~at_edge))
         last_name, last_key = names[-1], keys[-1].as_py()
-        yield batch.drop_columns(["key", "route"]).append_column("name", pa.array(names)).append_column("key", edge_keys)
+        numbered = batch.drop_columns(["key", "route"]).append_column("name", pa.array(names))
+        yield numbered.append_column("key", edge_keys)
 
 
 def _name_keys(keyed: DataFrame) -> DataFrame:

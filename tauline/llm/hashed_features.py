@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Iterator, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -117,7 +117,7 @@ def linear_score(spark: SparkSession, featurize: Featurizer, features: np.ndarra
     """A column with the weighted sum of these ``features`` over each row's whole ``text``."""
     shared = spark.sparkContext.broadcast((features.astype(np.int32), weights))
 
-    @F.arrow_udf("double", F.ArrowUDFType.SCALAR_ITER)
+    @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         dense = np.bincount(*shared.value, N_FEATURES)
         for texts in batches:

@@ -88,8 +88,8 @@ class JaccardJoin:
 
         A family of different near copies has quadratically many; :meth:`components` avoids them.
         """
-        pairs = self._candidates(assign(self._postings(), part="id"))
-        return self._verified(pairs).selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id", "jaccard")
+        linked = self._verified(self._candidates(assign(self._postings(), part="id")))
+        return linked.selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id", "jaccard")
 
     def components(self) -> DataFrame:
         """``members`` with ``component_id``, the smallest id that links lead to."""

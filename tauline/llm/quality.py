@@ -68,9 +68,8 @@ class QualityModel:
         latent = F.col("latent")
         tail = self._at_least(latent, min_grade)
         expected = sum(self._at_least(latent, grade + 1) for grade in range(len(self.thresholds)))
-        return docs.select("doc_id", self._latent(docs).alias("latent")).select(
-            "doc_id", expected.alias("expected_grade"), tail.alias("tail_probability"), (tail >= confidence).alias("keep")
-        )
+        verdicts = {"expected_grade": expected, "tail_probability": tail, "keep": tail >= confidence}
+        return docs.select("doc_id", self._latent(docs).alias("latent")).withColumns(verdicts).drop("latent")
 
     def select(self, docs: DataFrame, min_grade: int = 1, confidence: float = 0.5) -> DataFrame:
         """The rows that :meth:`score` would keep, with all their columns."""

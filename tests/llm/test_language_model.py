@@ -18,7 +18,7 @@ def losses_directly(rows, target, settings):
     events = {}
     for doc_id, own in words.items():
         tokens = ["<edge>"] * settings.order + [word if word in known else "<unknown>" for word in own] + ["<edge>"]
-        events[doc_id] = [tuple(tokens[end - settings.order : end]) for end in range(settings.order + 1, len(tokens) + 1)]
+        events[doc_id] = [tuple(tokens[start : start + settings.order]) for start in range(1, len(own) + 2)]
 
     def loss(doc_id, members):
         others = [event for member in members if member != doc_id for event in events[member]]
