@@ -14,6 +14,7 @@ from tauline.storage.scratch import checkpoint
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 BROADCAST_BYTES = 16 << 20
+HOT_MATCH_BYTES = 64 << 20
 # Rows of a borderline key that the detection looks at: enough to tell its size within a tenth or so.
 _DETECTION_ROWS = 200
 # Files beyond this size are not read just to learn whether a filter leaves few enough of their rows.
@@ -63,12 +64,17 @@ def _byte_size(column: str, kind: DataType) -> str:
     return _byte_size(f"to_json({column})", StringType())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored table, uncompressed, against ``BROADCAST_BYTES``."""
+def _is_within(table: DataFrame, limit: int) -> bool:
     if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _MEASURED_FILE_BYTES and table.inputFiles():
         return False
     row_size = " + ".join(_byte_size(f"`{field.name}`", field.dataType) for field in table.schema)
-    return (table.selectExpr(f"sum({row_size})").first()[0] or 0) <= BROADCAST_BYTES
+    return (table.selectExpr(f"sum({row_size})").first()[0] or 0) <= limit
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a stored table, uncompressed, against ``BROADCAST_BYTES`` and the session's own threshold."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _is_within(table, min(BROADCAST_BYTES, threshold))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -85,7 +91,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     # Left alone, Spark might still broadcast the table on the strength of its compressed size.
     shuffled = table.hint("merge")
     hot = HotKeys.find(rows, keys)
-    if hot is None or not fits_broadcast(hot_matches := checkpoint(hot.split(table)[1])):
+    if hot is None or not _is_within(hot_matches := checkpoint(hot.split(table)[1]), HOT_MATCH_BYTES):
         return rows.join(shuffled, keys, how)
     ordinary_rows, hot_rows = hot.split(rows)
     return ordinary_rows.join(shuffled, keys, how).unionByName(hot_rows.join(F.broadcast(hot_matches), keys, how))
