@@ -22,6 +22,7 @@ from tauline.llm.quality import QualityModel, fit_quality_model
 from tauline.llm.recompression import remove_repeated_passages
 from tauline.llm.tokenizer import Tokenizer, encode_documents
 from tauline.llm.toxicity import fit_toxicity_model
+from tauline.operators.skew import spread
 
 # The weights of the sources, in the order of their names, repeated as often as needed.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -60,7 +61,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each document its expected grade and its chance of being better than junk."""
     docs = read_documents(spark, sf_dir)
-    return learn_quality(docs, read_labels(spark, sf_dir)).score(docs)
+    return learn_quality(docs, read_labels(spark, sf_dir)).score(spread(docs))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, labels = read_documents(spark, sf_dir), read_labels(spark, sf_dir).where(f"NOT {_HELD_OUT}")
     prior = labels.selectExpr("(count_if(toxic = 1) + 0.5D) / (count_if(toxic IN (0, 1)) + 2)").first()[0]
     model = fit_toxicity_model(docs.where(f"NOT {_HELD_OUT}"), labels.where("toxic = 1"), prior)
-    return model.score(docs).selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "predicted")
+    return model.score(spread(docs)).selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "predicted")
 
 
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -129,7 +130,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's tokens, with digests of their ids and of the text that they decode to."""
-    encoded = encode_documents(read_documents(spark, sf_dir), load_tokenizer(tokenizer_dir), with_decoded=True)
+    docs = spread(read_documents(spark, sf_dir))
+    encoded = encode_documents(docs, load_tokenizer(tokenizer_dir), with_decoded=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
