@@ -26,12 +26,28 @@ from tauline.llm.shingles import shingle_sets
 from tauline.operators.skew import lookup
 
 _SUBSET = 2
+# Storing and shuffling an entry of a list costs about as much as meeting this many entries in it.
+_ENTRY_COST = 16
 
 
 def _is_similar(common: str, size: str, other_size: str, percent: int) -> str:
     return f"100L * ({common}) >= {percent}L * (bigint({size}) + {other_size} - ({common}))"
 
 
+def _costs() -> dict[str, str]:
+    """SQL for a set's cost on either side of the boundary: the entries that it makes, and those that it meets.
+
+    The list of a subset holds between one set and all that have its rarer shingle; the estimate is
+    the geometric mean.
+    """
+    light = f"(n_prefix - place - 1) * ({_ENTRY_COST} + sqrt(pow(2, each)))"
+    by_shingle = {"light_cost": light, "heavy_cost": f"{_ENTRY_COST} + pow(2, each)"}
+    return {
+        name: f"aggregate(transform(slice(spread, 1, n_prefix), (each, place) -> {cost}), 0D, (a, b) -> a + b)"
+        for name, cost in by_shingle.items()
+    }
+
+
 def cheapest_boundary(costs: list[tuple[int, float, float]]) -> int:
     """The size from which sets should be heavy, given ``(least size, light cost, heavy cost)`` per band of sizes."""
     boundaries = [0, *(2 * size for size, _, _ in sorted(costs))]
@@ -66,8 +82,8 @@ class JaccardJoin:
         alike_link = _is_similar("n_shared", "size", "size", percent)
         traits = named(
             kind=f"if(n_shared > 0 AND {alike_link}, struct(size, xxhash64(shared), xxhash64(size, shared)), NULL)",
-            list_lengths="aggregate(slice(spread, 1, n_prefix), 0D, (total, each) -> total + 1.5 * pow(2, each))",
-            centrality="try_divide(aggregate(spread, 0L, (total, each) -> total + each), size)",
+            centrality="try_divide(aggregate(spread, xxhash64(doc_id) / pow(2, 64), (a, b) -> a + b), size)",
+            **_costs(),
         )
         sets = store(sets.select("doc_id", "size", "shared", "n_prefix", *traits))
 
@@ -80,7 +96,7 @@ class JaccardJoin:
         classes = store(lookup(sets.where("n_prefix > 0").drop("kind"), copies, ["doc_id"], "left_anti"))
 
         bands = classes.groupBy(F.expr("shiftleft(1L, int(log2(size)))"))
-        costs = bands.agg(*named(light="sum(n_prefix * (n_prefix - 1D) / 2)", heavy="sum(list_lengths)")).collect()
+        costs = bands.agg(F.sum("light_cost"), F.sum("heavy_cost")).collect()
         return cls(members, classes.withColumnRenamed("doc_id", "id"), percent, cheapest_boundary(costs))
 
     def links(self) -> DataFrame:
@@ -125,7 +141,7 @@ class JaccardJoin:
 
     def _central_pairs(self, postings: DataFrame) -> DataFrame:
         """Each set with the most central member of each of its lists: the one whose shingles are most widespread."""
-        central = {f"other_{name}": f"max_by({name}, struct(centrality, id))" for name in ("id", "size", "reach")}
+        central = {f"other_{name}": f"max_by({name}, centrality)" for name in ("id", "size", "reach")}
         centres = postings.groupBy("key").agg(*named(length="count(*)", **central)).where("length > 1")
         met = lookup(postings, store(centres), ["key"], "inner")
         return met.where(f"id != other_id AND {self._may_link()}").select("id", "other_id").distinct()
