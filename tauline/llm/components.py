@@ -41,20 +41,23 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _stars(chunk)
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Sorting keeps a node's parents together, and makes a task that is run again give the same edges."""
+    return edges.sortWithinPartitions("node", "parent").mapInArrow(_contract, "node bigint, parent bigint")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected to, for each node that is not that smallest one.
 
-    ``edges`` has two bigint columns. Every edge points from its larger end to a parent. A round
+    ``edges`` has two bigint columns. Every edge points from its larger end to a parent. Each pass
     brings the parents of each node together, contracts what each task can see, and then skips from
     parent to grandparent, which halves the long paths. Edges are dealt by their larger end, so the
     centre of a huge star is never gathered in one task.
     """
     ends = ", ".join(edges.columns)
     edges = edges.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS parent")
-    schema = "node bigint, parent bigint"
     while True:
-        gathered = edges.mapInArrow(_contract, schema).repartition("node").sortWithinPartitions("node")
-        forest = store(gathered.mapInArrow(_contract, schema))
+        forest = store(_contracted(_contracted(edges).repartition("node")))
         roles = forest.selectExpr("stack(2, node, 1, parent, 0) AS (node, points)").groupBy("node")
         if roles.agg(*named(unsettled="sum(points) + 1 - min(points) > 1")).where("unsettled").isEmpty():
             return forest.withColumnRenamed("parent", "root")
