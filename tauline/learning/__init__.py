@@ -1,4 +1,4 @@
-"""Fitting and applying dense networks with Spark jobs.
+"""Fitting and applying networks and linear models with Spark jobs.
 
 Spark partitions the rows, NumPy does the matrix arithmetic inside each task, and only sums the
 size of the model are ever collected.

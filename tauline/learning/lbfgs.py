@@ -11,7 +11,7 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _MEMORY = 10
 _SUFFICIENT_DECREASE = 1e-4
-_SHORTEST_STEP = 1e-12
+_HALVINGS = 40
 
 
 def _direction(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -33,14 +33,15 @@ def minimize(objective: Objective, start: np.ndarray, tolerance: float) -> np.nd
     """Descend from ``start`` until no slope is steeper than ``tolerance``, or rounding hides further progress."""
     point, (value, gradient), history = start, objective(start), deque(maxlen=_MEMORY)
     while np.abs(gradient).max() > tolerance:
-        direction, step = _direction(gradient, history), 1.0
-        while not (reached := objective(point + step * direction))[0] < value + _SUFFICIENT_DECREASE * step * (
-            gradient @ direction
-        ):
-            step /= 2
-            if step < _SHORTEST_STEP:
-                return point
-        if direction @ (reached[1] - gradient) > 0:
-            history.append((step * direction, reached[1] - gradient))
-        point, (value, gradient) = point + step * direction, reached
+        move = _direction(gradient, history)
+        for _ in range(_HALVINGS):
+            new_value, new_gradient = objective(point + move)
+            if new_value < value + _SUFFICIENT_DECREASE * (gradient @ move):
+                break
+            move /= 2
+        else:
+            return point
+        if move @ (new_gradient - gradient) > 0:
+            history.append((move, new_gradient - gradient))
+        point, value, gradient = point + move, new_value, new_gradient
     return point

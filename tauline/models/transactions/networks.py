@@ -20,7 +20,6 @@ from tauline.learning.training import TrainingSettings, train_network, train_net
 from tauline.models.transactions.labelled import SHARD_ROWS, LabelledShards, layout_of
 from tauline.models.transactions.scoring import TransactionModel
 from tauline.operators.quantiles import exact_quantile
-from tauline.operators.transactions.preparation import Preparation
 from tauline.storage.location import Location
 from tauline.storage.scratch import checkpoint
 

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tauline.models.panel import low_rank
 from tauline.models.panel.fixed_effects import FixedEffects
 from tauline.models.panel.low_rank import LowRankModel
 from tauline.plans import features_sql
@@ -83,6 +84,12 @@ def test_low_rank_completion_recovers_an_effect_without_seeing_it(spark, tmp_pat
     assert weak.tau.std() < 1
 
 
+def test_low_rank_completion_does_not_give_up_silently(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(low_rank, "_MAX_ITERATIONS", 0)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        low_rank_completion(spark, tiny_dir)
+
+
 @pytest.mark.parametrize("kind", [FixedEffects, LowRankModel])
 def test_a_saved_model_predicts_like_the_fitted_one(spark, awkward_dir, output, kind):
     units = stored_units(spark, awkward_dir)

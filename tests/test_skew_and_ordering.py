@@ -52,6 +52,14 @@ def test_lookup_equals_a_plain_join_without_gathering_the_hot_key(spark, skewed,
     assert largest_share(joined) < 0.15
 
 
+@pytest.mark.usefixtures("large_data_plans")
+def test_large_matches_of_a_hot_key_are_not_broadcast(spark, skewed, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "HOT_MATCH_BYTES", 100)
+    joined = lookup(skewed, spark.range(20).selectExpr("-1L AS key", "id AS value"), ["key"], "inner")
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out and joined.count() == 20 * N_ROWS // 3
+
+
 @pytest.mark.usefixtures("large_data_plans")
 def test_hot_keys_beyond_the_bound_are_still_joined(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
