@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from tauline.functions.sql import array_of, named
 from tauline.learning.inference import network_outputs
+from tauline.learning.layout import CompactLayout
 from tauline.learning.network import Network
 from tauline.operators.panel.effects import with_effects
 from tauline.operators.panel.features import PeriodScales, destandardize, standardize
@@ -126,5 +127,6 @@ class LowRankModel:
             for n_untreated, projection in enumerate(self.projections)
         }
         standardized = standardize(self.periods.attach(units), self.spec)
-        predicted = standardized.withColumn("predictions", network_outputs(linear_maps, "n_untreated", "inputs"))
+        predictions = network_outputs(linear_maps, "n_untreated", CompactLayout(self.spec.n_periods, {}), "inputs")
+        predicted = standardized.withColumn("predictions", predictions)
         return with_effects(destandardize(predicted, self.spec))

@@ -15,7 +15,7 @@ from tauline.operators.transactions.verdicts import LabelTable
 from tauline.plans import panel, panel_sql, transactions, transactions_sql
 from tauline.sources import schemas
 from tauline.sources.parquet import read_table
-from tauline.storage import runs
+from tauline.storage import runs, scratch
 from tauline.storage.fingerprint import fingerprint
 from tauline.storage.scratch import materialize, shared_folder
 from tauline.storage.tables import BatchTable, commits, publish, read_published, superseded_folders
@@ -117,8 +117,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert shared_folder(spark).path.removeprefix("file:") in stored
 
 
-def test_without_a_named_folder_the_warehouse_is_used(spark):
+def test_without_a_named_folder_the_warehouse_is_used(spark, monkeypatch):
+    chosen = [None]
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "never.set")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
     assert shared_folder(spark).path.startswith(spark.conf.get("spark.sql.warehouse.dir"))
+    assert shared_folder(spark).path == chosen[1]
 
 
 def test_runs_stay_few_and_only_the_newest_are_merged():
