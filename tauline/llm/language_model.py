@@ -31,17 +31,18 @@ class NgramSettings:
     """The form that both models share.
 
     The vocabulary holds the words seen ``min_count`` times in the target; all others are one
-    unknown token. Each order above the first has ``weight`` against the orders below it
-    (Jelinek-Mercer), and single words are smoothed by adding one.
+    unknown token. After any history, ``pseudo_count`` times the size of the vocabulary is added to
+    the counts, shared out as the next lower order predicts (a Dirichlet prior). So a rare history
+    says little, and a document is not predicted by a mere copy of itself.
     """
 
     order: int = 2
     min_count: int = 2
-    weight: float = 0.4
+    pseudo_count: float = 1.0
 
     def __post_init__(self) -> None:
-        if self.order < 1 or self.min_count < 1 or not 0 <= self.weight < 1:
-            raise ValueError(f"order and min_count must be positive, and weight at least 0 and below 1: {self}")
+        if min(self.order, self.min_count, self.pseudo_count) <= 0:
+            raise ValueError(f"All settings must be positive: {self}")
 
 
 class _Shard(NamedTuple):
@@ -125,13 +126,11 @@ def _score(settings: NgramSettings, rows: pa.Table, vocabulary: Columns, totals:
         counts = np.empty(len(asked))
         counts[asked] = answered
         (n_known, all_tokens, all_texts), *by_order = np.split(counts, 3 + bounds_of([len(g.hashes) for g in grams]))
-        chance = history = None
+        chance, history = 1 / (n_known + 2), (all_tokens - member * n_tokens)[owner]
+        prior = settings.pseudo_count / chance
         for gram, gram_counts, own in zip(grams, by_order, own_counts, strict=False):
             seen = gram_counts[gram.inverse] - member[owner] * own
-            if history is None:
-                chance = (seen + 1) / (all_tokens - member * n_tokens + n_known + 2)[owner]
-            else:
-                chance += settings.weight * (history > 0) * (seen / np.maximum(history, 1) - chance)
+            chance = (seen + prior * chance) / (history + prior)
             history = np.roll(seen, 1)
             history[firsts] = all_texts - member
         return -np.bincount(owner, np.log2(chance), len(n_tokens)) / n_tokens

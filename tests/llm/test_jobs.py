@@ -39,7 +39,7 @@ def library_ids(texts) -> list[list[int]]:
 def test_job_matches_its_statement(spark, small_dir, job):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{small_dir}/documents.parquet'")
-        expected = connection.execute(getattr(jobs_sql, job.__name__.upper())).to_arrow_table()
+        expected = connection.sql(getattr(jobs_sql, job.__name__.upper())).to_arrow_table()
     assert_same_rows(job(spark, small_dir), expected)
 
 
@@ -120,7 +120,8 @@ def test_odd_rows_pass_through_all_stages(spark, tiny_dir, tmp_path):
     table(tiny_dir, "labels")[:0].reset_index().to_parquet(tmp_path / "labels.parquet")
     rows = [(doc_id, text, None, None, None) for doc_id, text in [*enumerate(odd_texts()), (None, "one")]] * 2
     results = run_stages(spark, with_clashing_columns(documents(spark, rows, DOCUMENTS.ddl)), str(tmp_path))
-    assert [len(result) for result in results[:3]] == [18, 8, 8]
+    one_per_text_and_both_without_an_id = len(odd_texts()) - 1 + 2
+    assert [len(result) for result in results[:3]] == [len(rows), *[one_per_text_and_both_without_an_id] * 2]
     assert set(results[-1].doc_id) == {3, 4, 5, 6, 7}
 
 

@@ -15,7 +15,7 @@ def losses_directly(rows, target, settings):
     words = {doc_id: words_of(ascii_lower(text)) for doc_id, text in rows}
     in_target = Counter(word for doc_id in target for word in words[doc_id])
     known = {word for word, count in in_target.items() if count >= settings.min_count}
-    events = {}
+    events, size = {}, len(known) + 2
     for doc_id, own in words.items():
         tokens = ["<edge>"] * settings.order + [word if word in known else "<unknown>" for word in own] + ["<edge>"]
         events[doc_id] = [tuple(tokens[start : start + settings.order]) for start in range(1, len(own) + 2)]
@@ -26,10 +26,9 @@ def losses_directly(rows, target, settings):
         histories = Counter(event[-length:-1] for event in others for length in range(2, settings.order + 1))
         bits = 0
         for event in events[doc_id]:
-            chance = (grams[event[-1:]] + 1) / (len(others) + len(known) + 2)
+            chance = (grams[event[-1:]] + 1) / (len(others) + size)
             for length in range(2, settings.order + 1):
-                if seen := histories[event[-length:-1]]:
-                    chance = settings.weight * grams[event[-length:]] / seen + (1 - settings.weight) * chance
+                chance = (grams[event[-length:]] + size * chance) / (histories[event[-length:-1]] + size)
             bits -= math.log2(chance)
         return bits / len(events[doc_id])
 
