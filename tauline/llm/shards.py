@@ -30,6 +30,7 @@ SHARD_BYTES = 6 << 20
 MESSAGES = "shard int, bucket int, payload binary"
 # What a row costs beyond its text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 16
+_WORD_BYTES = 4
 
 Columns = Sequence[np.ndarray]
 Widths = tuple[int, ...]
@@ -140,10 +141,12 @@ class Shards:
     def of(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
         """Deal rows by ``doc_id`` into shards of about ``shard_bytes`` of text, at least one for each core.
 
-        A task needs about 40 times that much memory.
+        A task needs about 40 times that much memory. From some ten terabytes on, shards grow with the
+        root of the corpus: with more shards than a shard has words, one common key would outweigh a bucket.
         """
         size = docs.selectExpr(f"sum({_ROW_BYTES} + coalesce(octet_length(text), 0))").first()[0] or 0
-        count = max(math.ceil(size / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+        count = min(math.ceil(size / shard_bytes), math.isqrt(size // _WORD_BYTES))
+        count = max(count, docs.sparkSession.sparkContext.defaultParallelism)
         return cls(docs.selectExpr(f"int(pmod(xxhash64(doc_id), {count})) AS shard", "*"), count)
 
     def receiving(self, delivered: DataFrame, widths: Widths) -> Shards:
