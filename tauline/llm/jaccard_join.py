@@ -34,18 +34,25 @@ def _is_similar(common: str, size: str, other_size: str, percent: int) -> str:
     return f"100L * ({common}) >= {percent}L * (bigint({size}) + {other_size} - ({common}))"
 
 
-def _costs() -> dict[str, str]:
-    """SQL for a set's cost on either side of the boundary: the entries that it makes, and those that it meets.
+def _over_prefix(term: str) -> str:
+    """SQL for the sum of a ``term`` in the ``place`` and the binary logarithm, ``bits``, of each prefix list."""
+    return f"aggregate(transform(slice(spread, 1, n_prefix), (bits, place) -> {term}), 0D, (a, b) -> a + b)"
 
-    The list of a subset holds between one set and all that have its rarer shingle; the estimate is
-    the geometric mean.
+
+def _band_costs(classes: DataFrame) -> DataFrame:
+    """For each doubling of the size, the cost of its sets if light and if heavy: entries made, and entries met.
+
+    A subset's list holds only a share of the sets that have its rarer shingle. That share is
+    measured on each set's first subset. Among near copies it is close to 1, and subsets save nothing.
     """
-    light = f"(n_prefix - place - 1) * ({_ENTRY_COST} + sqrt(pow(2, each)))"
-    by_shingle = {"light_cost": light, "heavy_cost": f"{_ENTRY_COST} + pow(2, each)"}
-    return {
-        name: f"aggregate(transform(slice(spread, 1, n_prefix), (each, place) -> {cost}), 0D, (a, b) -> a + b)"
-        for name, cost in by_shingle.items()
-    }
+    totals = named(**{name: f"sum({name})" for name in ("n_prefix", "n_subsets", "list_meetings", "subset_meetings")})
+    firsts = named(band="shiftleft(1L, int(log2(size)))", first="shared[0]", second="get(shared, 1)")
+    by_subset = classes.groupBy(*firsts).agg(*named(n_sets="double(count(*))"), *totals)
+    pairs = named(on_shingle="pow(sum(n_sets), 2)", on_subset="sum(n_sets * n_sets)")
+    by_shingle = by_subset.groupBy("band", "first").agg(*pairs, *totals)
+    bands = by_shingle.groupBy("band").agg(*named(share="sum(on_subset) / sum(on_shingle)"), *totals)
+    light, heavy = f"{_ENTRY_COST} * n_subsets + share * subset_meetings", f"{_ENTRY_COST} * n_prefix + list_meetings"
+    return bands.selectExpr("band", light, heavy)
 
 
 def cheapest_boundary(costs: list[tuple[int, float, float]]) -> int:
@@ -83,7 +90,9 @@ class JaccardJoin:
         traits = named(
             kind=f"if(n_shared > 0 AND {alike_link}, struct(size, xxhash64(shared), xxhash64(size, shared)), NULL)",
             centrality="try_divide(aggregate(spread, xxhash64(doc_id) / pow(2, 64), (a, b) -> a + b), size)",
-            **_costs(),
+            n_subsets="n_prefix * (n_prefix - 1D) / 2",
+            list_meetings=_over_prefix("pow(2, bits)"),
+            subset_meetings=_over_prefix("pow(2, bits) * (n_prefix - place - 1)"),
         )
         sets = store(sets.select("doc_id", "size", "shared", "n_prefix", *traits))
 
@@ -94,10 +103,8 @@ class JaccardJoin:
         members = store(members.selectExpr("doc_id", "bigint(size) AS n_shingles", "class_id"))
         copies = members.where("class_id < doc_id").select("doc_id")
         classes = store(lookup(sets.where("n_prefix > 0").drop("kind"), copies, ["doc_id"], "left_anti"))
-
-        bands = classes.groupBy(F.expr("shiftleft(1L, int(log2(size)))"))
-        costs = bands.agg(F.sum("light_cost"), F.sum("heavy_cost")).collect()
-        return cls(members, classes.withColumnRenamed("doc_id", "id"), percent, cheapest_boundary(costs))
+        boundary = cheapest_boundary(_band_costs(classes).collect())
+        return cls(members, classes.withColumnRenamed("doc_id", "id"), percent, boundary)
 
     def links(self) -> DataFrame:
         """Every link between two classes: ``id`` < ``other_id`` and their ``jaccard`` similarity.
@@ -157,10 +164,12 @@ class JaccardJoin:
         postings = store(lookup(postings.drop("centrality"), store(lists), ["key"], "left_semi"))
         listed = postings.where(_is_similar("reach", "size", "size", self.percent))
         listed = listed.selectExpr("key", *(f"{name} AS other_{name}" for name in ("part", "id", "size", "reach")))
-        parts = store(listed.select("key", "other_part").distinct())
+        easiest = named(other_size="min(other_size)", other_reach="max(other_reach)")
+        parts = store(listed.groupBy("key", "other_part").agg(*easiest))
 
         probes = postings.where(f"hits = {_SUBSET} OR size >= {self.boundary}")
-        probes = probes.join(parts.hint("merge"), "key").where("part != other_part")
+        probes = probes.join(parts.hint("merge"), "key").where("part != other_part AND size >= other_size")
+        probes = probes.where(self._may_link()).drop("other_size", "other_reach")
         met = probes.join(listed.hint("merge"), ["key", "other_part"])
         met = met.where(f"(size > other_size OR size = other_size AND id > other_id) AND {self._may_link()}")
         counted = met.groupBy("id", "other_id").agg(F.sum("hits").alias("hits"))

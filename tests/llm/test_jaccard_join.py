@@ -75,6 +75,12 @@ def test_the_boundary_is_where_scanning_becomes_cheaper():
     assert cheapest_boundary([(64, 9_000, 200)]) == cheapest_boundary([]) == 0
 
 
+def test_small_sets_of_common_shingles_are_light_but_near_copies_are_heavy(spark):
+    unrelated = [prose(seed, 14, 30) for seed in range(2_000)]
+    family = [f"{prose(1, 300)} {prose(seed, 3, 30)}" for seed in range(500)]
+    assert JaccardJoin.prepare(documents(spark, enumerate(unrelated + family)), shingle_words=1).boundary == 16
+
+
 def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
     compared, verify = [], JaccardJoin._verified
     monkeypatch.setattr(JaccardJoin, "_verified", lambda join, pairs: compared.append(pairs) or verify(join, pairs))
