@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tauline.functions.sql import assign
 from tauline.llm.corpus import id_and_text, store, whole_text
+from tauline.llm.memory import release_memory
 from tauline.llm.words import Words, bounds_of, mix, run_heads, text_slices
 
 FEATURE_BITS = 20
@@ -66,11 +67,15 @@ class SparseRows(NamedTuple):
         return SparseRows(np.searchsorted(kept, self.bounds), number[self.columns[kept]], self.values[kept])
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
-        sums = np.add.reduceat(np.append(weights.take(self.columns) * self.values, 0.0), self.bounds[:-1])
-        return np.where(np.diff(self.bounds) > 0, sums, 0.0)
+        terms, sums, filled = weights[self.columns], np.zeros(self.n_rows), np.diff(self.bounds) > 0
+        terms *= self.values
+        sums[filled] = np.add.reduceat(terms, self.bounds[:-1][filled])
+        return sums
 
     def transposed_dot(self, by_row: np.ndarray, n_columns: int) -> np.ndarray:
-        return np.bincount(self.columns, np.repeat(by_row, np.diff(self.bounds)) * self.values, n_columns)
+        terms = np.repeat(by_row, np.diff(self.bounds))
+        terms *= self.values
+        return np.bincount(self.columns, terms, n_columns)
 
 
 Featurizer = Callable[[pa.Array], SparseRows]
@@ -116,6 +121,7 @@ def sample_features(
 def linear_score(spark: SparkSession, featurize: Featurizer, features: np.ndarray, weights: np.ndarray) -> Column:
     """A column with the weighted sum of these ``features`` over each row's whole ``text``."""
     shared = spark.sparkContext.broadcast((features.astype(np.int32), weights))
+    release_memory()
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

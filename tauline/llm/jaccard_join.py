@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from tauline.functions.sql import assign, named
 from tauline.llm.components import connected_components
 from tauline.llm.corpus import store, without_documents
-from tauline.llm.shards import SHARD_BYTES
-from tauline.llm.shingles import shingle_sets
+from tauline.llm.shingles import SHARD_BYTES, shingle_sets
 from tauline.operators.skew import lookup
 
 _SUBSET = 2

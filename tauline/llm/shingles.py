@@ -11,9 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tauline.llm.corpus import id_and_text, one_row_per_id
-from tauline.llm.shards import SHARD_BYTES, Columns, Distinct, Inquiry, Shards
+from tauline.llm.shards import Columns, Distinct, Inquiry, Shards
 from tauline.llm.words import Words, bounds_of, extend_hashes, mix, places_within, run_heads
 
+# Few shingles repeat within a shard, so small shards cost no more shuffle and need less memory.
+SHARD_BYTES = 3 << 20
 _SETS = "doc_id bigint, size int, shared array<bigint>, spread array<tinyint>"
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tauline.llm.corpus import id_and_text
+from tauline.llm.memory import release_memory
 from tauline.llm.presplit import character_kinds, presplit
 from tauline.llm.token_automaton import TokenAutomaton
 from tauline.llm.words import binary_array, raw_bytes, text_slices
@@ -26,7 +27,7 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 # Each distinct word in this much text goes through the automaton once.
-_SHARED_WORDS_BYTES = 8 << 20
+_SHARED_WORDS_BYTES = 4 << 20
 
 
 def _require_plain_byte_level(description: dict) -> None:
@@ -102,13 +103,17 @@ class Tokenizer:
 def _map_batches(
     frame: DataFrame, tokenizer: Tokenizer, step: Callable[[Tokenizer, pa.RecordBatch], Iterator], schema: str
 ) -> DataFrame:
-    # Pickled with its classes, like all task code, so that executors do not need this package.
-    shared = frame.sparkSession.sparkContext.broadcast(cloudpickle.dumps(tokenizer))
+    # Pickled with its classes, like all task code, but apart from its tables, which tasks then use without a copy.
+    tables: list[pickle.PickleBuffer] = []
+    outline = cloudpickle.dumps(tokenizer, protocol=5, buffer_callback=tables.append)
+    shared = frame.sparkSession.sparkContext.broadcast([table.raw().tobytes() for table in tables])
+    release_memory()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = pickle.loads(shared.value)
+        own = pickle.loads(outline, buffers=shared.value)
         for batch in batches:
             yield from step(own, batch)
+            release_memory()
 
     return frame.mapInArrow(run, schema)
 

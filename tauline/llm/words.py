@@ -70,7 +70,7 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
-def text_slices(batch: pa.RecordBatch, size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, size: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """The batch in pieces of about ``size`` bytes of ``text``, which bounds the arrays made from each."""
     starts = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
     cuts = [*np.flatnonzero(run_heads(starts // size)), len(batch)]
