@@ -125,7 +125,7 @@ def linear_score(spark: SparkSession, featurize: Featurizer, features: np.ndarra
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        dense = np.bincount(*shared.value, N_FEATURES)
+        dense = np.bincount(*shared.value, N_FEATURES).astype(np.float64, copy=False)
         for texts in batches:
             pieces = text_slices(pa.record_batch({"text": texts}))
             yield pa.array(np.concatenate([[], *(featurize(piece["text"]).dot(dense) for piece in pieces)]))
