@@ -1,6 +1,6 @@
 """Removing repeated passages by recompression (Jeż, 2015).
 
-Each level is one round of Spark shuffles. It replaces every run of one symbol, and every pair of a
+Each level is one Spark job over all shards. It replaces every run of one symbol, and every pair of a
 "left" and a "right" symbol, by a new symbol that is named globally. Equal passages are therefore
 parsed alike except near their ends, and each symbol knows the context of words that decides it.
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +26,8 @@ from tauline.llm.corpus import id_and_text, one_row_per_id, store
 from tauline.llm.shards import MESSAGES, SHARD_BYTES, Columns, Distinct, Inquiry, Shards, messages, pack, unpack
 from tauline.llm.words import Words, bounds_of, extend_hashes, mix, places_within, run_heads
 
-_RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, text string"
+_SPAN = "struct<start: bigint, end: bigint>"
+_RESULT = f"doc_id bigint, n_words bigint, n_removed bigint, removed array<{_SPAN}>, text string"
 # Words are named by this many bits of their hash. Two words with one name only make more windows reach the digests.
 _WORD_BITS = 32
 _UNIQUE = 0
@@ -48,7 +49,8 @@ class Symbols(NamedTuple):
     high: np.ndarray
 
     def at(self, chosen: np.ndarray) -> Symbols:
-        return Symbols(*(column[chosen] for column in self))
+        places = np.flatnonzero(chosen)
+        return Symbols(*(column[places] for column in self))
 
     def neighbours(self) -> tuple[np.ndarray, np.ndarray]:
         """Whether each symbol directly follows another, and whether another directly follows it."""
@@ -59,7 +61,9 @@ class Symbols(NamedTuple):
 
 def _covered(first: np.ndarray, stop: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` places lie in any of the ranges from ``first`` up to ``stop``."""
-    return np.cumsum(np.bincount(first, minlength=size + 1) - np.bincount(stop, minlength=size + 1))[:-1] > 0
+    depth = np.bincount(first, minlength=size + 1)
+    np.subtract.at(depth, stop, 1)
+    return np.cumsum(depth, out=depth)[:-1] > 0
 
 
 @dataclass(frozen=True)
@@ -74,7 +78,7 @@ class Parse:
     def of_texts(cls, window: int, rows: pa.Table) -> Parse:
         words = Words.split(rows.sort_by("doc_id")["text"])
         place = np.arange(len(words.starts), dtype=np.int32)
-        fits = places_within(words.counts) + window <= np.repeat(words.counts, words.counts)
+        fits = place <= np.repeat(words.bounds[1:].astype(np.int32) - window, words.counts)
         return cls(window, fits, Symbols(words.hashes() >> (64 - _WORD_BITS), place, place + 1, place, place + 1))
 
     @classmethod
@@ -122,17 +126,20 @@ class Parse:
         """
         runs, repeats = self._runs()
         follows, followed = runs.neighbours()
-        is_left = (mix(extend_hashes(mix(runs.name + level), repeats.view(np.uint64))) & 1) == 0
+        coin = mix(np.array([level])) | 1
+        is_left = (extend_hashes(repeats.view(np.uint64), runs.name) * coin).view(np.int64) < 0
         opens_pair = followed & is_left & ~np.roll(is_left, -1)
-        first = np.flatnonzero(np.where(is_left, followed, follows & ~np.roll(opens_pair, 1)))
+        first = np.flatnonzero(is_left & followed | ~is_left & follows & ~np.roll(opens_pair, 1))
         paired, looks_right = opens_pair[first], is_left[first]
         last = first + paired
         low, high = runs.low[first - ~looks_right], runs.high[first + looks_right]
         symbols = Symbols(runs.name[first], runs.start[first], runs.end[last], low, high)
-        rule = (symbols.name, repeats[first], runs.name[last] * paired, repeats[last] * paired)
 
-        interior, is_new = self._is_interior(symbols), paired | (repeats[first] > 1)
-        return symbols.at(interior), is_new[interior], [column[interior & is_new] for column in rule]
+        interior, is_new = self._is_interior(symbols), paired | (repeats > 1)[first]
+        new = np.flatnonzero(interior & is_new)
+        first, last, paired = first[new], last[new], paired[new]
+        rule = (runs.name[first], repeats[first], runs.name[last] * paired, repeats[last] * paired)
+        return symbols.at(interior), is_new[interior], rule
 
     def without_windows_around(self, symbols: Symbols, unique: np.ndarray) -> Parse:
         """The parse into ``symbols``, less the windows to which a ``unique`` one is interior."""
@@ -142,7 +149,7 @@ class Parse:
 
 
 def _recompress(shards: Shards, read: Callable[[pa.Table], Parse], level: int) -> Shards:
-    """One round: name the new symbols of all shards, and store what stays open."""
+    """One level: name the new symbols of all shards, and store what stays open."""
     buckets = shards.count
 
     def ask(rows: pa.Table) -> tuple[np.ndarray, Columns]:
@@ -163,10 +170,19 @@ def _recompress(shards: Shards, read: Callable[[pa.Table], Parse], level: int) -
         narrowed = parse.without_windows_around(symbols, is_new & (symbols.name == _UNIQUE))
         return narrowed.stored(rows["shard"][0].as_py())
 
-    named = shards.consult(Inquiry(ask, (1, 8, 2, 8, 2), name_rules, (8,)))
+    symbol = _WORD_BITS // 8 if level == 1 else 8
+    named = shards.consult(Inquiry(ask, (1, symbol, 2, symbol, 2), name_rules, (8,)))
     return Shards(store(named.apply(rename, MESSAGES)), buckets)
 
 
+def _window_hashes(hashes: np.ndarray, window: int) -> np.ndarray:
+    """The hash of the window that starts at each word, by joining ever longer stretches."""
+    length = 1
+    while step := min(length, window - length):
+        hashes, length = mix(extend_hashes(hashes[:-step], hashes[step:])), length + step
+    return hashes
+
+
 class _Candidates(NamedTuple):
     """A shard's texts, the ``starts`` of its open windows, and for each distinct window its digest and first start."""
 
@@ -181,11 +197,9 @@ class _Candidates(NamedTuple):
     def read(cls, window: int, rows: pa.Table, flags: Columns) -> _Candidates:
         rows = rows.sort_by("doc_id")
         words, starts = Words.split(rows["text"]), np.flatnonzero(flags[0])
-        hashes = words.hashes()
-        halves = [
-            mix(reduce(extend_hashes, (source[offset:][starts] for offset in range(window))))
-            for source in (hashes, mix(hashes))
-        ]
+        added = np.minimum(np.diff(starts, append=len(words.starts)), window)
+        hashes = words.hashes(np.repeat(starts, added) + places_within(added))
+        halves = [_window_hashes(source, window)[bounds_of(added)[:-1]] for source in (hashes, mix(hashes))]
         windows = Distinct.of_hashes(halves[0], *halves)
         digest = [half[windows.sample] for half in halves]
         return cls(rows["doc_id"].to_numpy(), words, starts, windows, digest, windows.minima(starts))

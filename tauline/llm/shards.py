@@ -43,11 +43,14 @@ def pack(columns: Columns, widths: Widths, bounds: np.ndarray) -> pa.Array:
     """
     sizes = np.diff(bounds)
     stride, place = np.repeat(sizes, sizes), np.repeat(bounds[:-1] * sum(widths), sizes) + places_within(sizes)
-    data = np.empty(bounds[-1] * sum(widths), dtype=np.uint8)
+    data = np.zeros(bounds[-1] * sum(widths), dtype=np.uint8)
     for column, width in zip(columns, widths, strict=True):
-        for plane in column.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]:
+        values = column.astype("<u8")
+        used = min(width, math.ceil(int(values.max(initial=0)).bit_length() / 8))
+        for plane in values.view(np.uint8).reshape(-1, 8).T[:used]:
             data[place] = plane
             place += stride
+        place += (width - used) * stride
     return binary_array(data, bounds * sum(widths))
 
 
@@ -59,7 +62,7 @@ def unpack(payloads: pa.ChunkedArray, widths: Widths) -> list[np.ndarray]:
     columns = [np.zeros(len(place), dtype="<u8") for _ in widths]
     for column, width in zip(columns, widths, strict=True):
         for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
-            plane[:] = data[place]
+            plane[:] = data.take(place)
             place += stride
     return columns
 

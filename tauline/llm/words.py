@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 # The increment and the multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_STEPS = ((30, np.uint64(0xBF58476D1CE4E5B9)), (27, np.uint64(0x94D049BB133111EB)))
+# Many passes over this many values stay in a core's cache.
+_CACHED_VALUES = 1 << 14
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 Texts = pa.Array | pa.ChunkedArray
@@ -20,10 +22,12 @@ Texts = pa.Array | pa.ChunkedArray
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit values."""
     mixed = values.astype(np.uint64, copy=False) + _GOLDEN
-    for shift, multiplier in _MIX_STEPS:
-        mixed ^= mixed >> shift
-        mixed *= multiplier
-    mixed ^= mixed >> 31
+    for start in range(0, len(mixed), _CACHED_VALUES):
+        block = mixed[start : start + _CACHED_VALUES]
+        for shift, multiplier in _MIX_STEPS:
+            block ^= block >> shift
+            block *= multiplier
+        block ^= block >> 31
     return mixed
 
 
@@ -34,7 +38,9 @@ def extend_hashes(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive groups of these sizes start, and where the last ends."""
-    return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    bounds = np.zeros(len(sizes) + 1, dtype=np.int64)
+    bounds[1:] = sizes
+    return np.cumsum(bounds, out=bounds)
 
 
 def places_within(sizes: np.ndarray) -> np.ndarray:
@@ -101,7 +107,7 @@ class Words:
         """Split non-null texts at the bytes that ``separates`` marks, which must include the space."""
         data, text_bounds = raw_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
         edges = np.flatnonzero(np.diff(separates(data), prepend=True))
-        starts, ends = edges[0::2].copy(), edges[1::2].copy()
+        starts, ends = edges[0::2].copy(), edges[1::2]
         return cls(np.append(data, np.zeros(8, dtype=np.uint8)), starts, ends, np.searchsorted(starts, text_bounds))
 
     @property
@@ -119,16 +125,23 @@ class Words:
         unaligned = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         return unaligned[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        lengths = self.ends - self.starts
-        hashes = extend_hashes(mix(self.bytes_at(self.starts, lengths)), lengths.view(np.uint64))
-        long = np.flatnonzero(lengths > 8)
+    def hashes(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A 64-bit hash of each word, or of the ``chosen`` ones."""
+        starts, ends = self.starts[chosen], self.ends[chosen]
+        blocks = (np.s_[first : first + _CACHED_VALUES] for first in range(0, len(starts) + 1, _CACHED_VALUES))
+        return np.concatenate([self._hashes(starts[block], ends[block] - starts[block]) for block in blocks])
+
+    def _hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The sum over a word's eight-byte parts, each scrambled together with its distance from the end."""
+
+        def parts(first: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+            return mix(extend_hashes(remaining.view(np.uint64), self.bytes_at(first, remaining)))
+
+        hashes, long = parts(starts, lengths), np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
         word, skipped = np.repeat(long, further), 8 * (places_within(further) + 1)
-        parts = mix(mix(self.bytes_at(self.starts[word] + skipped, lengths[word] - skipped)) + skipped.view(np.uint64))
-        hashes[long] += np.add.reduceat(parts, bounds_of(further)[:-1])
-        return mix(hashes)
+        hashes[long] += np.add.reduceat(parts(starts[word] + skipped, lengths[word] - skipped), bounds_of(further)[:-1])
+        return hashes
 
     def joined(self, kept: np.ndarray) -> pa.Array:
         """Each text's ``kept`` words, joined by single spaces."""
