@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tauline.learning.lbfgs import minimize
 from tauline.llm.hashed_features import SampleBound, SparseRows, linear_score, sample_features, sigmoid
+from tauline.llm.lbfgs import minimize
 from tauline.llm.words import Words, run_heads
 
 _TOLERANCE_PER_ROW = 1e-4
