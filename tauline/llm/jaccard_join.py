@@ -27,6 +27,7 @@ from tauline.operators.skew import lookup
 _SUBSET = 2
 # Storing and shuffling an entry of a list costs about as much as meeting this many entries in it.
 _ENTRY_COST = 16
+_ENTRY_COLUMNS = ("part", "id", "size", "reach", "lead")
 
 
 def _is_similar(common: str, size: str, other_size: str, percent: int) -> str:
@@ -127,20 +128,22 @@ class JaccardJoin:
         """The entries of all lists: a set's ``id`` under a ``key``, which is a subset or a single shingle.
 
         ``hits`` is how many common elements a meeting on that key proves, and ``reach`` the largest
-        intersection possible if they are among the first two.
+        intersection possible if they are among the first two. They are not if both entries have the
+        same ``lead``, the elements just before the key.
         """
         sets = assign(self.classes, prefix="slice(shared, 1, n_prefix)", n_shared="array_size(shared)").drop("shared")
         later = "slice(prefix, place + 2, n_prefix)"
         subsets = (
             f"flatten(transform(prefix, (first, place) -> transform({later}, (second, gap) ->"
-            " named_struct('place', place + gap + 1, 'key', xxhash64(first, second)))))"
+            " named_struct('place', place + gap + 1, 'key', xxhash64(first, second), 'lead', get(prefix, place - 1)))))"
         )
         light = sets.where(f"size < {self.boundary}").selectExpr("*", f"inline({subsets})", f"{_SUBSET} AS hits")
         # Heavy sets must find the light ones that are large enough to match them.
         listed = sets.where(f"100L * size >= {self.percent * self.boundary}")
         listed = listed.selectExpr("*", "posexplode(prefix) AS (place, key)", "1 AS hits")
+        listed = assign(listed, lead="if(place > 1, xxhash64(prefix[place - 1], prefix[place - 2]), NULL)")
         reach = f"least(n_shared - place + {_SUBSET - 1}, n_shared) AS reach"
-        return light.unionByName(listed).selectExpr("key", "hits", "id", "size", "centrality", reach)
+        return light.unionByName(listed).selectExpr("key", "lead", "hits", "id", "size", "centrality", reach)
 
     def _may_link(self) -> str:
         return _is_similar("least(reach, other_reach)", "size", "other_size", self.percent)
@@ -162,15 +165,17 @@ class JaccardJoin:
         lists = postings.groupBy("key").agg(*named(mixed="min(part) < max(part)")).where("mixed").select("key")
         postings = store(lookup(postings.drop("centrality"), store(lists), ["key"], "left_semi"))
         listed = postings.where(_is_similar("reach", "size", "size", self.percent))
-        listed = listed.selectExpr("key", *(f"{name} AS other_{name}" for name in ("part", "id", "size", "reach")))
-        easiest = named(other_size="min(other_size)", other_reach="max(other_reach)")
+        listed = listed.select("key", *named(**{f"other_{name}": name for name in _ENTRY_COLUMNS}))
+        one_lead = "if(count(other_lead) = count(*) AND min(other_lead) = max(other_lead), min(other_lead), NULL)"
+        easiest = named(other_size="min(other_size)", other_reach="max(other_reach)", other_lead=one_lead)
         parts = store(listed.groupBy("key", "other_part").agg(*easiest))
 
+        needed = f"{self._may_link()} AND coalesce(lead != other_lead, true)"
         probes = postings.where(f"hits = {_SUBSET} OR size >= {self.boundary}")
         probes = probes.join(parts.hint("merge"), "key").where("part != other_part AND size >= other_size")
-        probes = probes.where(self._may_link()).drop("other_size", "other_reach")
+        probes = probes.where(needed).drop("other_size", "other_reach", "other_lead")
         met = probes.join(listed.hint("merge"), ["key", "other_part"])
-        met = met.where(f"(size > other_size OR size = other_size AND id > other_id) AND {self._may_link()}")
+        met = met.where(f"(size > other_size OR size = other_size AND id > other_id) AND {needed}")
         counted = met.groupBy("id", "other_id").agg(F.sum("hits").alias("hits"))
         return counted.where(f"hits >= {_SUBSET}").drop("hits")
 
