@@ -21,6 +21,7 @@ from tauline.llm.corpus import SPACE, WORD, columns_of, one_row_per_id, store, w
 from tauline.llm.expressions import let
 
 _SHUFFLE_STEPS = 24
+_DRAWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -187,7 +188,9 @@ def _draw_blocks(sources: DataFrame, n_slots: int, settings: MixSettings) -> Dat
     owed = sources.selectExpr("bigint(NULL) AS shard", "source_no", "n_draws AS count")
     counts = _shard_counts(sources, n_slots, settings).unionByName(owed)
     counts = assign(counts, begin="sum(count) OVER (PARTITION BY source_no ORDER BY shard NULLS LAST) - count")
-    counts = counts.join(sources, "source_no").where("begin < n_draws").repartition("shard", "source_no")
+    # The counts are tiny next to the draws that they stand for, so Spark must not size the tasks by them.
+    tasks = math.ceil((n_slots + 1) / _DRAWS_PER_TASK)
+    counts = counts.join(sources, "source_no").where("begin < n_draws").repartition(tasks, "shard", "source_no")
 
     draws = assign(counts, draw="explode(sequence(begin, least(begin + count, n_draws) - 1))")
     draws = assign(
