@@ -2,9 +2,9 @@
 
 Two similar sets have at least two elements in common among the rarest few of each, their prefixes.
 Light sets, below a size boundary, enumerate the two-element subsets of their prefix and meet on
-equal subsets. Heavy sets scan the inverted lists of their prefix and count the hits on each other
-set. The boundary is the size at which the estimated cost of both is least. Every candidate pair
-is then verified on the whole sets.
+equal subsets. Heavy sets scan the inverted lists of the shingles in their prefix. The boundary is
+the size at which the estimated cost of both is least. Every candidate pair is then verified on the
+whole sets.
 
 Large groups stay linear. Documents that no other can tell apart are one class before the join.
 And to find components, each list is first checked against one central member only; what that
@@ -128,8 +128,8 @@ class JaccardJoin:
         """The entries of all lists: a set's ``id`` under a ``key``, which is a subset or a single shingle.
 
         ``hits`` is how many common elements a meeting on that key proves, and ``reach`` the largest
-        intersection possible if they are among the first two. They are not if both entries have the
-        same ``lead``, the elements just before the key.
+        intersection possible if they are the pair's first. They are not if both entries have the same
+        ``lead``, the element just before the key.
         """
         sets = assign(self.classes, prefix="slice(shared, 1, n_prefix)", n_shared="array_size(shared)").drop("shared")
         later = "slice(prefix, place + 2, n_prefix)"
@@ -141,8 +141,8 @@ class JaccardJoin:
         # Heavy sets must find the light ones that are large enough to match them.
         listed = sets.where(f"100L * size >= {self.percent * self.boundary}")
         listed = listed.selectExpr("*", "posexplode(prefix) AS (place, key)", "1 AS hits")
-        listed = assign(listed, lead="if(place > 1, xxhash64(prefix[place - 1], prefix[place - 2]), NULL)")
-        reach = f"least(n_shared - place + {_SUBSET - 1}, n_shared) AS reach"
+        listed = assign(listed, lead="get(prefix, place - 1)")
+        reach = "n_shared - place - 1 + hits AS reach"
         return light.unionByName(listed).selectExpr("key", "lead", "hits", "id", "size", "centrality", reach)
 
     def _may_link(self) -> str:
@@ -156,7 +156,7 @@ class JaccardJoin:
         return met.where(f"id != other_id AND {self._may_link()}").select("id", "other_id").distinct()
 
     def _candidates(self, postings: DataFrame) -> DataFrame:
-        """The pairs of sets in different ``part``s that share a subset, or two shingles of their prefixes.
+        """The pairs of sets in different ``part``s that meet in a list early enough to link.
 
         The larger set of a pair probes, and the smaller is listed only under keys early enough for
         a partner of its own size. The lists of a key are matched part by part, so the entries of
@@ -176,8 +176,7 @@ class JaccardJoin:
         probes = probes.where(needed).drop("other_size", "other_reach", "other_lead")
         met = probes.join(listed.hint("merge"), ["key", "other_part"])
         met = met.where(f"(size > other_size OR size = other_size AND id > other_id) AND {needed}")
-        counted = met.groupBy("id", "other_id").agg(F.sum("hits").alias("hits"))
-        return counted.where(f"hits >= {_SUBSET}").drop("hits")
+        return met.select("id", "other_id").distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of ``id`` and ``other_id`` that link, with their ``jaccard`` similarity."""
