@@ -48,6 +48,18 @@ def columns_of(frame: DataFrame) -> list[Column]:
     return [F.col(f"`{name.replace('`', '``')}`") for name in frame.columns]
 
 
+def spread_texts(docs: DataFrame) -> DataFrame:
+    """Deal a stored corpus out to all cores if under half of them would get rows. Any other stays put.
+
+    Spark cuts a file into ranges of bytes, but a Parquet row group is read whole by one of them.
+    So where there are few files, the partitions that hold rows are counted, without reading a column.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(docs.inputFiles()) >= cores or 2 * docs.select(F.spark_partition_id()).distinct().count() >= cores:
+        return docs
+    return docs.repartition(cores)
+
+
 def store(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder and let Spark release the shuffles that made it.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tauline.llm.block_naming import find_exact_copies, normalized
-from tauline.llm.corpus import one_row_per_id, read_documents, read_labels, whole_text
+from tauline.llm.corpus import one_row_per_id, read_documents, read_labels, spread_texts, whole_text
 from tauline.llm.fingerprints import as_hex, fingerprint_documents
 from tauline.llm.jaccard_join import find_near_copies
 from tauline.llm.language_model import cross_entropy_difference
@@ -22,7 +22,6 @@ from tauline.llm.quality import QualityModel, fit_quality_model
 from tauline.llm.recompression import remove_repeated_passages
 from tauline.llm.tokenizer import Tokenizer, encode_documents
 from tauline.llm.toxicity import fit_toxicity_model
-from tauline.operators.skew import spread
 
 # The weights of the sources, in the order of their names, repeated as often as needed.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -61,7 +60,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each document its expected grade and its chance of being better than junk."""
     docs = read_documents(spark, sf_dir)
-    return learn_quality(docs, read_labels(spark, sf_dir)).score(spread(docs))
+    return learn_quality(docs, read_labels(spark, sf_dir)).score(spread_texts(docs))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, labels = read_documents(spark, sf_dir), read_labels(spark, sf_dir).where(f"NOT {_HELD_OUT}")
     prior = labels.selectExpr("(count_if(toxic = 1) + 0.5D) / (count_if(toxic IN (0, 1)) + 2)").first()[0]
     model = fit_toxicity_model(docs.where(f"NOT {_HELD_OUT}"), labels.where("toxic = 1"), prior)
-    return model.score(spread(docs)).selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "predicted")
+    return model.score(spread_texts(docs)).selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "predicted")
 
 
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,7 +84,7 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")
 
-    found = find_personal_data(read_documents(spark, sf_dir))
+    found = find_personal_data(spread_texts(read_documents(spark, sf_dir)))
     counts = (
         F.expr(f"bigint(size(filter(spans, span -> span.base AND span.kind = '{kind}'))) AS n_{kind}")
         for kind in ("email", "ip", "card", "phone")
@@ -119,7 +118,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each document a MinHash fingerprint of 1,024 bits, in hexadecimal."""
-    fingerprints = fingerprint_documents(read_documents(spark, sf_dir))
+    fingerprints = fingerprint_documents(spread_texts(read_documents(spark, sf_dir)))
     return fingerprints.withColumn("fingerprint", as_hex(F.col("fingerprint")))
 
 
@@ -130,7 +129,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's tokens, with digests of their ids and of the text that they decode to."""
-    docs = spread(read_documents(spark, sf_dir))
+    docs = spread_texts(read_documents(spark, sf_dir))
     encoded = encode_documents(docs, load_tokenizer(tokenizer_dir), with_decoded=True)
     return encoded.select(
         "doc_id",
