@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from tauline.llm.words import binary_array, extend_hashes, mix, places_within, raw_bytes, run_heads
 
 SHARD_BYTES = 6 << 20
+# Bounds what one task sorts, and what is repeated if it is lost, however few partitions the session names.
+SHARDS_PER_TASK = 64
 MESSAGES = "shard int, bucket int, payload binary"
 # What a row costs beyond its text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 16
@@ -126,12 +128,6 @@ class Inquiry(NamedTuple):
     answer: Widths
 
 
-def _grouped(frame: DataFrame, number: str) -> GroupedData:
-    """Deal numbered groups to the session's partitions in turn; hashing would load some of them double."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartitionById(partitions, number).groupBy(number)
-
-
 @dataclass(frozen=True)
 class Shards:
     """``rows`` with a ``shard`` number below ``count``, and the answers that the shards have received."""
@@ -152,6 +148,12 @@ class Shards:
         count = max(count, docs.sparkSession.sparkContext.defaultParallelism)
         return cls(docs.selectExpr(f"int(pmod(xxhash64(doc_id), {count})) AS shard", "*"), count)
 
+    def _grouped(self, frame: DataFrame, number: str) -> GroupedData:
+        """Deal shards or buckets to partitions in turn; hashing would load some of them double."""
+        configured = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(configured, math.ceil(self.count / SHARDS_PER_TASK))
+        return frame.repartitionById(partitions, number).groupBy(number)
+
     def receiving(self, delivered: DataFrame, widths: Widths) -> Shards:
         """These shards with one more answer, given as ``MESSAGES``."""
         return replace(self, answers=(*self.answers, (delivered, widths)))
@@ -173,14 +175,14 @@ class Shards:
             bounds = raw_bytes(asked["payload"])[1] // sum(inquiry.question)
             return messages(asked["shard"].to_numpy(), bucket, pack(columns, inquiry.answer, bounds))
 
-        answered = _grouped(self.apply(ask, MESSAGES), "bucket").applyInArrow(respond, MESSAGES)
+        answered = self._grouped(self.apply(ask, MESSAGES), "bucket").applyInArrow(respond, MESSAGES)
         return self.receiving(answered, inquiry.answer)
 
     def apply(self, function: Callable[..., pa.Table], schema: str) -> DataFrame:
         """The tables ``function(rows, *answers)`` of all shards that have rows."""
         widths = [each for _, each in self.answers]
         if not widths:
-            return _grouped(self.rows, "shard").applyInArrow(lambda rows: function(rows), schema)
+            return self._grouped(self.rows, "shard").applyInArrow(lambda rows: function(rows), schema)
 
         def answered(rows: pa.Table, received: pa.Table) -> pa.Table:
             received = received.sort_by("bucket")
@@ -188,5 +190,5 @@ class Shards:
             return function(rows, *map(unpack, payloads, widths))
 
         topics = (frame.withColumn("topic", F.lit(topic)) for topic, (frame, _) in enumerate(self.answers))
-        received = _grouped(reduce(DataFrame.unionByName, topics), "shard")
-        return _grouped(self.rows, "shard").cogroup(received).applyInArrow(answered, schema)
+        received = self._grouped(reduce(DataFrame.unionByName, topics), "shard")
+        return self._grouped(self.rows, "shard").cogroup(received).applyInArrow(answered, schema)

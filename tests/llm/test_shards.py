@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tauline.llm.shards import Distinct, Inquiry, Shards, pack, unpack
+from tauline.llm.shards import SHARDS_PER_TASK, Distinct, Inquiry, Shards, pack, unpack
 from tauline.llm.words import Words
 from tests.llm.corpora import documents, words_of
 
@@ -44,3 +44,10 @@ def test_a_key_in_every_document_is_asked_about_once_per_shard(spark):
     answered = shards.consult(Inquiry(ask, (4,), respond, (4, 4)))
     seen = answered.apply(lambda _, answer: pa.table(list(np.int64(answer)), ["a", "b"]), "a long, b long")
     assert seen.collect() == [(100, 2_000)] * 100
+
+
+def test_tasks_multiply_once_the_shards_outgrow_the_partitions(spark):
+    count = 5 * SHARDS_PER_TASK
+    handled = Shards(spark.range(count).selectExpr("int(id) AS shard"), count).apply(lambda rows: rows, "shard int")
+    loads = handled.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert dict(loads.collect()) == dict.fromkeys(range(5), SHARDS_PER_TASK)
