@@ -5,11 +5,15 @@ confirmed examples and from unlabelled text, of which a known share, the class p
 The risk on harmless text is estimated as the risk on unlabelled text less that share of the risk
 on the examples. A true risk cannot be negative, so when this estimate is, the step that would
 exploit it is replaced by one that undoes it.
+
+The prior is a share of rows, so both risks are summed over all rows, copies included.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +21,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tauline.llm.hashed_features import SampleBound, SparseRows, linear_score, sample_features, sigmoid
-from tauline.llm.words import Words, is_space_or_punctuation
+from tauline.learning.arrays import Sums, sum_by_group
+from tauline.llm.corpus import id_and_text, spread_texts, store
+from tauline.llm.hashed_features import N_FEATURES, SparseRows, linear_score, sigmoid
+from tauline.llm.words import Words, is_space_or_punctuation, text_slices
+from tauline.operators.skew import lookup
+from tauline.storage.scratch import cached
+
+# Up to so many rows and entries, a step takes less time in one process than a Spark job does. The result is the same.
+COLLECTED_VALUES = 1 << 22
 
+_VALUES_PER_TASK = 1 << 23
+_BLOCKS = "is_example boolean, n_rows bigint, n_values bigint, bounds binary, columns binary, values binary"
+_BLOCK_TYPES = {"bounds": np.int64, "columns": np.int32, "values": np.float32}
 _STEM_BYTES = range(4, 9)
 # Adam's usual decay rates and its guard against division by zero.
 _MEAN_DECAY, _SQUARE_DECAY, _GUARD = 0.9, 0.999, 1e-8
@@ -67,19 +81,40 @@ class ToxicityModel:
         return scores.selectExpr("*", "int(score >= 0.5) AS predicted")
 
 
+def _risk_terms(
+    positive: np.ndarray, unlabelled: np.ndarray, share: float, each: float
+) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+    """What these margins add to the harmless risk, its slopes on both kinds, and the slopes of the toxic risk."""
+    harmless_risk = each * np.logaddexp(0, unlabelled).sum() - share * np.logaddexp(0, positive).sum()
+    return harmless_risk, -share * sigmoid(positive), each * sigmoid(unlabelled), -share * sigmoid(-positive)
+
+
 def risk_slopes(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """The slope to descend for each margin, under the non-negative estimate of the logistic risk."""
     share, each = prior / len(positive), 1 / len(unlabelled)
-    harmless_risk = each * np.logaddexp(0, unlabelled).sum() - share * np.logaddexp(0, positive).sum()
-    on_positive, on_unlabelled = -share * sigmoid(positive), each * sigmoid(unlabelled)
+    harmless_risk, on_positive, on_unlabelled, toxic = _risk_terms(positive, unlabelled, share, each)
     if harmless_risk < 0:
         return -on_positive, -on_unlabelled
-    return on_positive - share * sigmoid(-positive), on_unlabelled
+    return on_positive + toxic, on_unlabelled
+
 
+def _texts_per_feature(docs: DataFrame) -> np.ndarray:
+    """How many distinct texts have each feature. A copy is no further evidence that a word marks toxic text."""
 
-def _telling_features(positive: SparseRows, unlabelled: SparseRows, min_evidence: float) -> np.ndarray:
-    inside, outside = positive.rows_per_feature(), unlabelled.rows_per_feature()
-    share = len(positive.columns) / max(len(positive.columns) + len(unlabelled.columns), 1)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(N_FEATURES, dtype=np.int64)
+        for batch in batches:
+            for piece in text_slices(batch):
+                np.add.at(counts, toxicity_features(piece["text"]).columns, 1)
+        yield pa.record_batch({"feature": np.flatnonzero(counts), "n_texts": counts[counts > 0]})
+
+    by_task = docs.select("text").distinct().mapInArrow(count, "feature bigint, n_texts bigint")
+    totals = store(by_task.groupBy("feature").agg(F.sum("n_texts").alias("n_texts"))).toArrow()
+    return np.bincount(totals["feature"].to_numpy(), totals["n_texts"].to_numpy(), N_FEATURES)
+
+
+def _telling_features(inside: np.ndarray, outside: np.ndarray, min_evidence: float) -> np.ndarray:
+    share = inside.sum() / max(inside.sum() + outside.sum(), 1)
     features = np.flatnonzero(inside > share * (inside + outside))
     inside, outside = inside[features], outside[features]
     rate = inside / (inside + outside)
@@ -87,40 +122,90 @@ def _telling_features(positive: SparseRows, unlabelled: SparseRows, min_evidence
     return features[2 * evidence >= min_evidence]
 
 
-def fit_non_negative(positive: SparseRows, unlabelled: SparseRows, prior: float, settings: PuSettings) -> ToxicityModel:
-    """Descend the risk with Adam, from the classifier that gives every text the prior."""
-    features = _telling_features(positive, unlabelled, settings.min_evidence)
-    samples = positive.restricted(features), unlabelled.restricted(features)
-    parameters = np.append(np.zeros(len(features)), np.log(prior / (1 - prior)))
+def _pack(docs: DataFrame, features: np.ndarray, is_example: bool) -> DataFrame:
+    """These ``features`` of every row, in blocks of one matrix per batch."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = (toxicity_features(piece["text"]) for piece in text_slices(batch))
+            rows = SparseRows.stack(piece.restricted(features) for piece in pieces)
+            block = {"is_example": is_example, "n_rows": rows.n_rows, "n_values": rows.n_rows + len(rows.values)}
+            yield pa.RecordBatch.from_pylist([block | {name: getattr(rows, name).tobytes() for name in _BLOCK_TYPES}])
+
+    return spread_texts(docs.select("text")).mapInArrow(pack, _BLOCKS)
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[SparseRows, SparseRows]]:
+    """The examples and the unlabelled rows of each block. A block holds only one of the two kinds."""
+    none = SparseRows.stack([])
+    for batch in batches:
+        for row, is_example in enumerate(batch["is_example"].to_pylist()):
+            arrays = (np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in _BLOCK_TYPES.items())
+            yield (SparseRows(*arrays), none) if is_example else (none, SparseRows(*arrays))
+
+
+def _collected_gradient(sides: list[SparseRows], prior: float, weights: np.ndarray, bias: float) -> np.ndarray:
+    slopes = risk_slopes(*(rows.dot(weights) + bias for rows in sides), prior)
+    return sum(_by_parameter(rows, slope, len(weights)) for rows, slope in zip(sides, slopes, strict=True))
+
+
+def _summed_gradient(blocks: DataFrame, share: float, each: float, weights: np.ndarray, bias: float) -> np.ndarray:
+    """One pass over the blocks. Only their total shows whether the harmless risk is negative."""
+
+    def terms(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Sums]]:
+        for positive, unlabelled in _unpack(batches):
+            margins, size = (positive.dot(weights) + bias, unlabelled.dot(weights) + bias), len(weights)
+            risk, on_positive, on_unlabelled, toxic = _risk_terms(*margins, share, each)
+            harmless = _by_parameter(positive, on_positive, size) + _by_parameter(unlabelled, on_unlabelled, size)
+            yield 0, {"harmless_risk": risk, "harmless": harmless, "toxic": _by_parameter(positive, toxic, size)}
+
+    total = sum_by_group(blocks, terms)[0]
+    return -total["harmless"] if total["harmless_risk"] < 0 else total["harmless"] + total["toxic"]
+
+
+def _by_parameter(rows: SparseRows, slopes: np.ndarray, n_weights: int) -> np.ndarray:
+    """The slopes on the weights and then the bias, given those on the margins."""
+    return np.append(rows.transposed_dot(slopes, n_weights), slopes.sum())
+
+
+def _descend(
+    risk_gradient: Callable[[np.ndarray, float], np.ndarray], start: ToxicityModel, settings: PuSettings
+) -> ToxicityModel:
+    """Descend the penalized risk with Adam."""
+    parameters = np.append(start.weights, start.bias)
     mean = square = np.zeros_like(parameters)
-    for step in range(1, settings.steps + 1 if len(features) else 0):
+    for step in range(1, settings.steps + 1):
         weights, bias = parameters[:-1], parameters[-1]
-        slopes = risk_slopes(*(rows.dot(weights) + bias for rows in samples), prior)
-        gradient = np.append(settings.penalty * weights, 0.0)
-        for rows, slope in zip(samples, slopes, strict=True):
-            gradient += np.append(rows.transposed_dot(slope, len(weights)), slope.sum())
+        gradient = np.append(settings.penalty * weights, 0.0) + risk_gradient(weights, bias)
         mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * gradient
         square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * gradient**2
         scale = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + _GUARD
         parameters = parameters - settings.learning_rate * mean / (1 - _MEAN_DECAY**step) / scale
-    return ToxicityModel(features, parameters[:-1], float(parameters[-1]))
+    return ToxicityModel(start.features, parameters[:-1], float(parameters[-1]))
 
 
 def fit_toxicity_model(
-    docs: DataFrame,
-    toxic_ids: DataFrame,
-    prior: float,
-    settings: PuSettings = PuSettings(),
-    bound: SampleBound = SampleBound(),
+    docs: DataFrame, toxic_ids: DataFrame, prior: float, settings: PuSettings = PuSettings()
 ) -> ToxicityModel:
-    """Learn from the ``docs`` listed in ``toxic_ids`` and from ``docs`` at large, of which ``prior`` are toxic.
+    """Learn from all ``docs`` listed in ``toxic_ids`` and from all rows of ``docs``, of which ``prior`` are toxic.
 
-    Each of the two samples stays within ``bound``. Without examples, every text scores the prior.
+    Training starts from the classifier that gives every text the prior, and without examples it stays there.
     """
     if not 0 < prior < 1:
         raise ValueError(f"The class prior must lie between 0 and 1, not {prior}")
-    positive, unlabelled = (
-        sample_features(docs, ids.selectExpr("doc_id", "0 AS label"), toxicity_features, bound)[0]
-        for ids in (toxic_ids, docs)
-    )
-    return fit_non_negative(positive, unlabelled, prior, settings)
+    docs = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
+    examples = store(lookup(docs, store(toxic_ids.select("doc_id").distinct()), ["doc_id"], "left_semi"))
+    features = _telling_features(_texts_per_feature(examples), _texts_per_feature(docs), settings.min_evidence)
+    start = ToxicityModel(features, np.zeros(len(features)), float(np.log(prior / (1 - prior))))
+    if not len(features):
+        return start
+
+    blocks = store(_pack(examples, features, True).union(_pack(docs, features, False)))
+    sizes = ("sum(if(is_example, n_rows, 0))", "sum(if(is_example, 0, n_rows))", "sum(n_values)")
+    n_examples, n_docs, n_values = blocks.selectExpr(*sizes).first()
+    if n_values <= COLLECTED_VALUES:
+        sides = [SparseRows.stack(side) for side in zip(*_unpack(blocks.toArrow().to_batches()), strict=True)]
+        return _descend(partial(_collected_gradient, sides, prior), start, settings)
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, n_values // _VALUES_PER_TASK)
+    with cached(blocks.coalesce(tasks)) as kept:
+        return _descend(partial(_summed_gradient, kept, prior / n_examples, 1 / n_docs), start, settings)

@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
+from tauline.llm import toxicity
 from tauline.llm.hashed_features import SampleBound, sample_features
 from tauline.llm.quality import QualityModel, fit_quality_model, ordinal_loss, quality_features
-from tauline.llm.toxicity import fit_toxicity_model, risk_slopes
+from tauline.llm.toxicity import PuSettings, fit_toxicity_model, risk_slopes
 from tauline.storage.persistence import load_model, save_model
 from tests.comparing import to_pandas
 from tests.llm.corpora import by_id, documents, odd_texts, prose, with_clashing_columns
@@ -124,3 +125,34 @@ def test_toxicity_is_learned_from_a_quarter_of_the_toxic_texts(spark):
     assert [row.predicted for row in odd] == [0] * len(ODD_ROWS) + [1]
     assert odd[0].score == odd[1].score == approx(1 / (1 + np.exp(-model.bias)))
     assert model.score(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("copied", [[1], [5], [1, 5]], ids=["harmless", "toxic", "both"])
+def test_groups_of_copies_with_a_third_of_the_rows_do_not_shift_the_scores(spark, copied):
+    originals = [*range(N_TRAIN), *(doc_id for doc_id in copied for _ in range(N_TRAIN // (3 - len(copied))))]
+    toxic = [doc_id for doc_id, original in enumerate(originals) if original % 5 == 0]
+    train = documents(spark, enumerate(map(comment, originals)))
+    confirmed = documents(spark, zip(toxic[::2]), "doc_id bigint")
+    model = fit_toxicity_model(train, confirmed, prior=len(toxic) / len(originals))
+
+    held_out = documents(spark, [(doc_id, comment(doc_id)) for doc_id in (*copied, *range(N_TRAIN, N_DOCS))])
+    scores = to_pandas(model.score(held_out), "doc_id")
+    is_toxic = scores.index % 5 == 0
+    recall, false_alarms = scores.predicted[is_toxic].mean(), scores.predicted[~is_toxic].mean()
+    typical = scores.score[is_toxic].median()
+    assert recall > 0.95 and false_alarms < 0.01 and typical > 0.9, (recall, false_alarms, typical)
+    assert scores.predicted[copied].tolist() == [doc_id % 5 == 0 for doc_id in copied]
+
+
+def test_the_risk_summed_in_tasks_gives_the_model_of_one_process(spark, monkeypatch):
+    docs = documents(spark, [*((doc_id, comment(doc_id % 300)) for doc_id in range(400)), (None, None)])
+    # A prior above the true share makes the harmless risk turn negative within these few steps.
+    arguments = docs.where("doc_id % 10 = 0"), 0.4, PuSettings(steps=20)
+    collected = fit_toxicity_model(docs, *arguments)
+    monkeypatch.setattr(toxicity, "COLLECTED_VALUES", 0)
+    totals, add_up = [], toxicity.sum_by_group
+    monkeypatch.setattr(toxicity, "sum_by_group", lambda *given: totals.append(add_up(*given)) or totals[-1])
+    summed = fit_toxicity_model(docs.repartition(5), *arguments)
+    assert {bool(total[0]["harmless_risk"] < 0) for total in totals} == {False, True}
+    assert (summed.features == collected.features).all()
+    assert [*summed.weights, summed.bias] == approx([*collected.weights, collected.bias], abs=1e-6)
