@@ -35,12 +35,12 @@ _REMEMBERED_VALUES = 1 << 22
 # Eigenvalues of the correlation matrix below this are rounding noise around an exact dependency.
 _DEPENDENT = 1e-10
 # Newton's method squares its error, so after a step this small the optimum is reached to about 1e-6.
-_LAST_STEP = 1e-3
-_MAX_STEPS = 100
+LAST_STEP = 1e-3
+MAX_STEPS = 100
 
 
 @dataclass(frozen=True)
-class _Design:
+class Design:
     """Products with the feature matrix of compact rows. Vectors of parameters end in the intercept."""
 
     layout: CompactLayout
@@ -70,6 +70,15 @@ class _Design:
         sums[layout.number_places], sums[-1] = weights @ rows[:, : layout.n_numbers], weights.sum()
         return sums
 
+    def core_features(self, rows: np.ndarray) -> np.ndarray:
+        """The core features of each row."""
+        layout, column = self.layout, np.zeros(self.size + 1, dtype=np.intp)
+        column[self.core + 1] = np.arange(1, len(self.core) + 1)
+        features = np.zeros((len(rows), len(self.core) + 1))
+        np.put_along_axis(features, column[layout.places(rows)], 1, axis=1)
+        features[:, column[layout.number_places + 1]], features[:, -1] = rows[:, : layout.n_numbers], 1
+        return features[:, 1:]
+
     def core_products(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The weighted second moments of the core features."""
         layout, column = self.layout, np.zeros(self.size + 1, dtype=np.intp)
@@ -119,7 +128,7 @@ def _shortest_solution(scatter: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 def fit_least_squares(layout: CompactLayout, total: Total) -> np.ndarray:
     """The shortest least-squares coefficients for a target of about unit variance, then the intercept."""
-    design = _Design(layout)
+    design = Design(layout)
 
     def moments(rows: np.ndarray) -> Sums:
         ones = np.ones(len(rows))
@@ -143,7 +152,7 @@ def fit_least_squares(layout: CompactLayout, total: Total) -> np.ndarray:
     return np.append(slopes, mean_target - slopes @ means)
 
 
-def _newton_terms(design: _Design, weigh: Linear, parameters: np.ndarray, rows: np.ndarray) -> Sums:
+def _newton_terms(design: Design, weigh: Linear, parameters: np.ndarray, rows: np.ndarray) -> Sums:
     labels, margins = rows[:, -1].astype(np.float64), design.margins(rows, parameters)
     weights, chances = weigh(labels), sigmoid(margins)
     curvatures = weights * chances * (1 - chances)
@@ -155,7 +164,7 @@ def _newton_terms(design: _Design, weigh: Linear, parameters: np.ndarray, rows:
     }
 
 
-def _curved(design: _Design, weigh: Linear, parameters: np.ndarray, vector: np.ndarray, rows: np.ndarray) -> Sums:
+def _curved(design: Design, weigh: Linear, parameters: np.ndarray, vector: np.ndarray, rows: np.ndarray) -> Sums:
     chances = sigmoid(design.margins(rows, parameters))
     curvatures = weigh(rows[:, -1].astype(np.float64)) * chances * (1 - chances)
     return {"product": design.sums(rows, curvatures * design.margins(rows, vector))}
@@ -166,7 +175,7 @@ def fit_logistic(layout: CompactLayout, total: Total, weigh: Linear = np.ones_li
 
     ``weigh`` gives each label's weight. The intercept is not penalized, and both labels must occur.
     """
-    design = _Design(layout)
+    design = Design(layout)
     core, ridge = design.core, np.append(np.full(layout.n_features, penalty), 0.0)
 
     def newton_step(parameters: np.ndarray, found: Sums) -> np.ndarray:
@@ -185,7 +194,7 @@ def fit_logistic(layout: CompactLayout, total: Total, weigh: Linear = np.ones_li
         return conjugate_gradients(multiply, descent, precondition, max(min(0.2, distance) * distance, 1e-7))
 
     best, step, best_loss = np.zeros_like(ridge), np.zeros_like(ridge), np.inf
-    for _ in range(_MAX_STEPS):
+    for _ in range(MAX_STEPS):
         trial = best + step
         found = total(partial(_newton_terms, design, weigh, trial), design.finish)
         loss = found["loss"] + ridge @ trial**2 / 2
@@ -194,9 +203,9 @@ def fit_logistic(layout: CompactLayout, total: Total, weigh: Linear = np.ones_li
             step /= 2
             continue
         best, best_loss, step = trial, loss, newton_step(trial, found)
-        if np.abs(step).max() < _LAST_STEP:
+        if np.abs(step).max() < LAST_STEP:
             return best + step
-    raise ArithmeticError(f"The logistic fit did not converge in {_MAX_STEPS} steps")
+    raise ArithmeticError(f"The logistic fit did not converge in {MAX_STEPS} steps")
 
 
 def linear_prediction(layout: CompactLayout, numbers: Sequence[str], parameters: np.ndarray) -> str:

@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tauline.functions.sql import array_of, assign, local_frame
+from tauline.functions.sql import array_of, assign, local_frame, named
 from tauline.learning.arrays import Finish, Sums, sum_by_group, to_matrix
+from tauline.learning.group_effects import fit_group_effects
 from tauline.learning.layout import CompactLayout
 from tauline.learning.regression import fit_least_squares, fit_logistic, linear_prediction
-from tauline.models.transactions.labelled import LabelledShards, layout_of
+from tauline.models.transactions.labelled import ClassCounts, LabelledShards, layout_of
 from tauline.models.transactions.scoring import TransactionModel
 from tauline.operators.ordering import number_rows
 from tauline.operators.transactions.preparation import Preparation
@@ -89,3 +90,23 @@ class LogisticClassifier(_LinearModel):
     def score(self) -> Column:
         """The probability of fraud."""
         return F.expr(f"1 / (1 + exp(-({self._margin})))")
+
+
+@dataclass(frozen=True)
+class CustomerEffects:
+    """A logistic model of fraud: the margin of ``shared`` plus that of the table ``customer_id, coefficient``."""
+
+    shared: LogisticClassifier
+    customers: DataFrame
+
+    @classmethod
+    def fit(
+        cls, train: DataFrame, preparation: Preparation, classes: ClassCounts, penalty: float = 1.0
+    ) -> CustomerEffects:
+        """Fit all coefficients jointly to the objective of :meth:`LogisticClassifier.fit`."""
+        layout, encoder = layout_of(preparation), preparation.encoder
+        columns = named(key="customer_id", vector=layout.vector(encoder.scaled_numbers, "fraud"))
+        rows = preparation.transform(train).select(*columns)
+        parameters, effects = fit_group_effects(rows, layout, classes.balanced_weights, penalty)
+        shared = LogisticClassifier(preparation, list(encoder.scales), parameters)
+        return cls(shared, effects.toDF("customer_id", "coefficient"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from datetime import date, datetime
 from functools import cache
 
@@ -10,7 +11,10 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from tauline.learning import shards
+from tauline.functions.sql import local_frame
+from tauline.learning import regression, shards
+from tauline.learning.group_effects import fit_group_effects
+from tauline.learning.layout import CompactLayout
 from tauline.models.transactions import linear
 from tauline.models.transactions.networks import NeuralClassifier
 from tauline.models.transactions.significance import gain_significance
@@ -241,6 +245,34 @@ def test_customer_effects_are_the_joint_optimum(spark, tmp_path):
     assert (effects.risk_rank == effects.coefficient.rank(method="first", ascending=False)).all()
 
 
+def test_customer_effects_are_saved_without_being_collected(spark, tmp_path, output, monkeypatch):
+    data_dir = builders.write_tables(tmp_path, card_transactions=builders.transactions(1500, n_customers=200))
+    frame, collected = type(spark.range(0)), []
+    to_arrow = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda self: collected.append(to_arrow(self)) or collected[-1])
+    effects = jobs.fraud_customer_effects(spark, data_dir, output.path)
+
+    sums = (pickle.loads(row["sums"]) for table in collected for row in table.to_pylist() if "sums" in row)
+    longest = max(length for each in sums for value in each.values() for length in value.shape)
+    assert longest < effects.count() / 2
+    saved = load_model(linear.CustomerEffects, output / "models/customer_effects")
+    assert_same_rows(saved.customers, effects.select("customer_id", "coefficient"))
+    assert saved.shared.preparation.n_train == effects.groupBy().sum("n_rows").first()[0]
+
+
+def test_group_effects_beside_a_wide_category_are_the_joint_optimum(spark, monkeypatch):
+    monkeypatch.setattr(regression, "CORE_LEVELS", 0)
+    draw, layout = np.random.default_rng(0), CompactLayout(1, {"kind": 2})
+    keys = np.maximum(draw.integers(-10, 20, 200), 0)
+    compact = np.column_stack([draw.normal(size=200), draw.choice([0, 2, 3], 200), draw.random(200) < 0.4])
+    design = np.column_stack([pd.get_dummies(keys), layout.expand(compact), np.ones(200)])
+
+    rows = local_frame(spark, "key bigint, vector array<double>", zip(keys.tolist(), compact.tolist(), strict=True))
+    shared, effects = fit_group_effects(rows.repartition(2), layout)
+    found = [*(row.effect for row in sorted(effects.collect())), *shared]
+    assert found == approx(penalized_logistic(design, compact[:, -1], np.ones(200)), abs=1e-4)
+
+
 def test_the_backtest_trains_on_the_labels_known_at_the_time(spark, tmp_path, output):
     march, april = datetime(2025, 3, 1), datetime(2025, 4, 1)
     rows = [{**row, "ts": (march, april)[place % 2]} for place, row in enumerate(builders.transactions(800))]
