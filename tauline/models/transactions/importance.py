@@ -2,46 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tauline.functions.sql import assign, local_frame, named
+from tauline.learning.arrays import Sums
+from tauline.learning.roc_areas import PIECES, range_cuts, roc_areas, score_pieces
 from tauline.learning.shards import Shard
 from tauline.models.transactions.labelled import ClassCounts, pack_labelled
 from tauline.models.transactions.networks import NetworkModel, Scorer
-from tauline.operators import metrics
 from tauline.storage.scratch import materialize
 
 SHUFFLES = 3
 SEED = 42
 # A variable is shuffled among this many rows, which are a random sample of all.
 _SHUFFLED_ROWS = 4096
+_SHARDS_PER_PIECE = 64
 
 IMPORTANCE_SCHEMA = (
     "model string, variable string, n_rows bigint, auc double, auc_drop double, score_shift double,"
     " flags_changed double, driver_rank int"
 )
 _TRIALS = "trial int, model string, variable string, place int, turn int"
-_SCORES = "trial int, fraud int, score float, intact float"
+_PIECES = f"{PIECES}, shift double, flips double"
 
 
-def _trial_scores(
-    scorers: Mapping[str, Scorer], trials: Iterable[tuple], shards: Iterable[Shard]
-) -> Iterator[pa.RecordBatch]:
+def _shuffled(shard: Shard, place: int | None, turn: int | None) -> np.ndarray:
     """A category is one compact column, so its indicators move together and every row stays possible."""
-    for shard in shards:
-        intact = {model: score(shard.matrix) for model, score in scorers.items()}
-        fraud = shard.matrix[:, -1].astype(np.int32)
-        for trial, model, variable, place, turn in trials:
-            rows = shard.matrix.copy()
-            if variable is not None:
-                rows[:, place] = np.random.default_rng([SEED, shard.index, turn]).permutation(rows[:, place])
-            scores = {"score": scorers[model](rows), "intact": intact[model]}
-            yield pa.record_batch({"trial": np.full_like(fraud, trial), "fraud": fraud, **scores})
+    rows = shard.matrix.copy()
+    if place is not None:
+        rows[:, place] = np.random.default_rng([SEED, shard.index, turn]).permutation(rows[:, place])
+    return rows
+
+
+@dataclass(frozen=True)
+class _Trials:
+    """What a task does with its shards for each row of ``plan``, which has the columns of ``_TRIALS``."""
+
+    plan: Sequence[tuple]
+    scorers: Mapping[str, Scorer]
+    lowest_flagged: Mapping[str, float]
+
+    def cuts(self, n_rows: int, shards: Iterable[Shard]) -> Iterator[tuple[int, Sums]]:
+        for shard in (shard for shard in shards if shard.index == 0):
+            for trial, model, _, place, turn in self.plan:
+                yield trial, {"cuts": range_cuts(self.scorers[model](_shuffled(shard, place, turn)), n_rows)}
+
+    def pieces(self, cuts: Mapping[int, np.ndarray], shards: Iterator[Shard]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(shards, _SHARDS_PER_PIECE)):
+            is_fraud, intact = np.concatenate([shard.matrix[:, -1] == 1 for shard in some]), {}
+            for trial, model, variable, place, turn in self.plan:
+                scores = np.concatenate([self.scorers[model](_shuffled(shard, place, turn)) for shard in some])
+                columns = score_pieces(trial, scores, is_fraud, cuts.get(trial, np.empty(0)))
+                scores, lowest = scores.astype(np.float64), self.lowest_flagged[model]
+                if variable is None:
+                    intact[model] = scores
+                shift, flips = np.zeros((2, len(columns["part"])))
+                shift[0] = np.abs(scores - intact[model]).sum()
+                flips[0] = np.count_nonzero((scores >= lowest) != (intact[model] >= lowest))
+                yield pa.record_batch({**columns, "shift": shift, "flips": flips})
 
 
 def permutation_importance(test: DataFrame, models: Mapping[str, NetworkModel], shuffles: int = SHUFFLES) -> DataFrame:
@@ -58,14 +83,14 @@ def permutation_importance(test: DataFrame, models: Mapping[str, NetworkModel],
     plan = [(trial, *each) for trial, each in enumerate((model, *change) for model in models for change in changes)]
 
     scorers = {name: model.scorer() for name, model in models.items()}
+    work = _Trials(plan, scorers, {name: model.lowest_flagged for name, model in models.items()})
     with pack_labelled(test, preparation, classes, _SHUFFLED_ROWS, exact=True) as packed:
-        scores = materialize(packed.shards.map(partial(_trial_scores, scorers, plan), _SCORES))
+        cuts = {trial: found["cuts"] for trial, found in packed.shards.sum(partial(work.cuts, classes.total)).items()}
+        pieces = packed.shards.map(partial(work.pieces, cuts), _PIECES)
+        areas = materialize(roc_areas(pieces, len(plan) * classes.total, "shift", "flips"))
 
-    flips = " ".join(f"WHEN '{name}' THEN ({m.flag('score')}) != ({m.flag('intact')})" for name, m in models.items())
-    effects = {"score_shift": "avg(abs(double(score) - intact))", "flags_changed": f"avg(int(CASE model {flips} END))"}
-    trials = scores.join(local_frame(spark, _TRIALS, plan), "trial").groupBy("trial", "model", "variable")
-    areas = metrics.roc_points(scores, ["trial"], "score", "fraud").groupBy("trial").agg(*named(area=metrics.ROC_AREA))
-    trials = trials.agg(*named(**effects)).join(areas, "trial")
+    effects = {"score_shift": f"shift / {classes.total}", "flags_changed": f"flips / {classes.total}"}
+    trials = assign(areas, trial="curve", **effects).join(local_frame(spark, _TRIALS, plan), "trial")
     trials = assign(trials, auc="max(if(variable IS NULL, area, NULL)) OVER (PARTITION BY model)")
 
     means = {name: f"avg({name})" for name in effects}
