@@ -15,11 +15,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tauline.functions.sql import double, local_frame, named
+from tauline.learning.placements import with_placements
 from tauline.models.transactions.labelled import ClassCounts
 from tauline.models.transactions.scoring import TransactionModel, score_stacked
-from tauline.operators.metrics import roc_points
-from tauline.operators.skew import lookup
-from tauline.storage.scratch import checkpoint
+from tauline.storage.scratch import materialize
 
 NETWORK_SEEDS = 5
 CONFIDENCE = 0.95
@@ -53,17 +52,8 @@ _METRICS = {
 
 def _row_credits(scores: DataFrame, classes: ClassCounts) -> DataFrame:
     """Per model and row: whether its flag is ``correct``, and the share of the other class that it beats."""
-    placements = roc_points(scores, ["model"], "score", "fraud").select(
-        "model",
-        *named(
-            score="threshold",
-            if_fraud=f"1 - (fp - n_negative / 2D) / {classes.legitimate}",
-            if_legitimate=f"(tp - n_positive / 2D) / {classes.fraud}",
-        ),
-    )
-    credits = named(placement="if(fraud = 1, if_fraud, if_legitimate)", correct="double(flagged = (fraud = 1))")
-    placed = lookup(scores, checkpoint(placements), ["model", "score"])
-    return checkpoint(placed.select("model", "customer_id", "fraud", *credits))
+    placed = with_placements(scores, classes.legitimate, classes.fraud)
+    return placed.select("model", "customer_id", "fraud", "placement", *named(correct="double(flagged = (fraud = 1))"))
 
 
 def _sampling_errors(credits: DataFrame, means: dict, networks: Sequence[str], classes: ClassCounts) -> dict:
@@ -100,7 +90,7 @@ def gain_significance(test: DataFrame, logistic: TransactionModel, networks: Seq
     if not classes.has_both:
         return local_frame(test.sparkSession, SIGNIFICANCE_SCHEMA)
     seeded = {f"net{number}": network for number, network in enumerate(networks)}
-    scores = checkpoint(score_stacked(test, {_BASELINE: logistic, **seeded}, "customer_id", "fraud"))
+    scores = materialize(score_stacked(test, {_BASELINE: logistic, **seeded}, "customer_id", "fraud"))
     credits = _row_credits(scores, classes)
     class_means = credits.groupBy("model", "fraud").agg(*named(placement="avg(placement)", correct="avg(correct)"))
     means = {(row.model, row.fraud): row for row in class_means.collect()}
