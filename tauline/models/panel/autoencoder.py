@@ -44,10 +44,10 @@ def completion_task(features: PanelFeatures) -> Task:
     n_periods, layout = features.spec.n_periods, input_layout(features)
 
     def examples(rows: np.ndarray) -> Examples:
-        inputs, active = layout.inputs(rows)
+        inputs, active = layout.for_epochs.inputs(rows)
         return Examples(inputs, rows[..., :n_periods].copy(), rows[..., n_periods : 2 * n_periods].copy(), active)
 
-    return Task("completion", layout.n_features, n_periods, squared_error, examples)
+    return Task("completion", layout.n_features, n_periods, squared_error, examples, layout.keep_for_epochs)
 
 
 @dataclass(frozen=True)
