stream_report_matching: remove a batch's repeats only once

Symptom: Each micro-batch went through the stateful deduplication three times or more, although it was cached.
Evidence: Spark misses the cache where one plan uses the batch twice. On 3.1 million input rows, three stages of 33, 31 and 29 task seconds each reread the same 53 MB shuffle and rebuilt the same state.
Fix: Store the batch's reports apart and join new and waiting reports to the new transactions together, so that no plan uses the batch twice.
Effect: at 1 GB of input CPU 2050 -> 1100 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.80 GB, longest task 59 -> 56 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 11788 -> 5363 s, shuffle 6.44 -> 6.44 GB, spill 3.27 -> 3.27 GB, read 20.99 -> 16.31 GB, longest task 324 -> 351 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 2141 -> 1109 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.79 GB, longest task 57 -> 68 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tauline.operators.transactions.verdicts import REPORTING_DAYS, match_reports
 from tauline.storage.location import Location
 from tauline.storage.runs import RunTable
-from tauline.storage.scratch import cached
+from tauline.storage.scratch import cached, checkpoint
 from tauline.storage.tables import BatchTable
 from tauline.streaming.runner import StreamJob, first_arrivals, start_stream
 
@@ -61,13 +61,17 @@ def match_streams(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as new:
-            found = match_reports(_reports(new), _charges(new), days)
+            # Where a plan uses a micro-batch twice, Spark misses the cache and removes the repeats all over again.
+            # So the reports are stored apart, with columns of their own, and no plan below uses ``new`` twice.
+            new_reports, new_charges = checkpoint(_reports(new).toDF(*new.columns)), _charges(new)
             if batch_id:
                 earlier = _within_reach(waiting.read_before(batch_id), new, days)
-                found = found.unionByName(match_reports(_reports(new), _charges(earlier), days))
-                found = found.unionByName(match_reports(_reports(earlier), _charges(new), days))
-            unmatched = _reports(new).join(matches.write(found, batch_id), "report_id", "left_anti")
-            waiting.append(_charges(new).unionByName(unmatched), batch_id)
+                found = match_reports(new_reports.unionByName(_reports(earlier)), new_charges, days)
+                found = found.unionByName(match_reports(new_reports, _charges(earlier), days))
+            else:
+                found = match_reports(new_reports, new_charges, days)
+            unmatched = new_reports.join(matches.write(found, batch_id), "report_id", "left_anti")
+            waiting.append(new_charges.unionByName(unmatched), batch_id)
 
     distinct = first_arrivals(both, ["transaction_id", "report_id"])
     return StreamJob(start_stream(distinct, output, store, "append", interval), matches.read)

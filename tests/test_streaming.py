@@ -83,6 +83,43 @@ def test_matching_opens_only_a_few_folders_however_many_batches_came(spark, awkw
     assert [len({file.rpartition("/")[0] for file in read}) for read in files] == [1, 2, 1, 2, 2, 1, 2, 2, 2]
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_matching_removes_the_repeats_of_a_batch_only_once(spark, awkward_dir, tmp_path, output, request, is_large):
+    if is_large:
+        request.getfixturevalue("large_data_plans")
+    for part in range(DELIVERIES):
+        deliver_part(tmp_path, awkward_dir, part)
+    sides = (CARD_TRANSACTIONS, FRAUD_REPORTS)
+    job = match_streams(*(read_stream(spark, table_path(tmp_path, side), side, 1) for side in sides), output)
+    assert_same_rows(job.finish(), run_sql(awkward_dir, streams_sql.STREAM_REPORT_MATCHING))
+    # Spark counts a new key again each time that its batch is computed.
+    new_keys = [batch.stateOperators[0].numRowsUpdated for batch in job.query.recentProgress]
+    assert len(new_keys) == DELIVERIES
+    assert sum(new_keys) == sum(read_table(spark, awkward_dir, side).distinct().count() for side in sides)
+
+
+def test_matching_copes_with_nulls_reused_ids_and_empty_batches(spark, tmp_path, output):
+    # These transactions and reports are made up for the test, and some are spoiled on purpose.
+    early, late, undated, unnamed = builders.transactions(4)
+    late, unnamed = {**late, "customer_id": None}, {**unnamed, "transaction_id": None}
+
+    def report(report_id: int, charge: dict, **change) -> dict:
+        return {**charge, "report_id": report_id, "reported_at": charge["ts"] + timedelta(seconds=report_id), **change}
+
+    deliveries = [
+        ([early, unnamed], [report(1, early), report(2, late), report(3, unnamed), report(4, early, reported_at=None)]),
+        ([], []),
+        ([late, {**undated, "ts": None}, {**early, "customer_id": -1}], [report(5, undated), report(6, early)]),
+        ([late], [report(2, late), report(7, late)]),
+    ]
+    for charges, reports in deliveries:
+        builders.deliver(tmp_path, "card_transactions", charges)
+        builders.deliver(tmp_path, "fraud_reports", reports)
+        matches = streams.stream_report_matching(spark, str(tmp_path), output.path)
+    found = sorted(map(tuple, matches.select("report_id", "customer_id", "delay_seconds").collect()))
+    assert found == [(1, early["customer_id"], 1.0), (2, None, 2.0), (6, early["customer_id"], 6.0), (7, None, 7.0)]
+
+
 def test_ingestion_files_each_transaction_once(spark, awkward_dir, tmp_path, output, monkeypatch):
     job = streams.stream_transaction_ingest
     clean = run_with_a_crash(spark, job, awkward_dir, tmp_path, output, monkeypatch, tables)
