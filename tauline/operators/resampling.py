@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tauline.functions.hashing import poisson_count, uniform_bits, uniform_index
 from tauline.functions.sql import assign, double, named
@@ -14,6 +16,8 @@ from tauline.operators.skew import fits_broadcast, spread
 from tauline.storage.scratch import checkpoint
 
 _DRAWS_PER_TASK = 2_000_000
+# A task that groups draws has to sort them, so it takes fewer than one that only makes them.
+GROUPED_DRAWS_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)
@@ -47,20 +51,51 @@ class Resampler:
         numbered, self.size = number_rows(clusters, [key], "_number")
         if members is not None:
             numbered = checkpoint(numbered.join(members, key))
+        self._is_small = fits_broadcast(numbered)
         # Either hint keeps Spark from broadcasting the draws, which are narrow but the larger side.
-        self._numbered = numbered.hint("broadcast" if fits_broadcast(numbered) else "merge")
+        self._numbered = numbered.hint("broadcast" if self._is_small else "merge")
 
-    def resample(self, replicates: range | None = None) -> DataFrame:
-        """The drawn rows, each with its ``replicate`` and its place in it, ``boot_unit``."""
+    def resample(self, replicates: range | None = None, reused: bool = False) -> DataFrame:
+        """The drawn rows, each with its ``replicate`` and its place in it, ``boot_unit``.
+
+        Pass ``reused`` if several actions will read them, so that a shuffle join is not repeated for each.
+        """
         spark = self._numbered.sparkSession
         replicates = range(self.bootstrap.replicates) if replicates is None else replicates
-        tasks = max(spark.sparkContext.defaultParallelism, len(replicates) * self.size // _DRAWS_PER_TASK)
+        n_draws = len(replicates) * self.size
+        tasks = max(spark.sparkContext.defaultParallelism, n_draws // _DRAWS_PER_TASK)
         serials = spark.range(replicates.start * self.size, replicates.stop * self.size, numPartitions=tasks)
-        size = max(self.size, 1)
-        draws = serials.select(*named(replicate=f"int(id DIV {size})", boot_unit=f"id % {size}"))
-        draws = assign(draws, _number=uniform_index(size, self.bootstrap.seed, "replicate", "boot_unit"))
+        if reused and not self._is_small:
+            return self._join_once(serials, n_draws)
+        draws = assign(serials.select(*named(**self._place("id"))), _number=self._pick("replicate", "boot_unit"))
         return draws.join(self._numbered, "_number").drop("_number")
 
+    def _place(self, serial: str) -> dict[str, str]:
+        """SQL for the ``replicate`` and the ``boot_unit`` that a draw's serial number stands for."""
+        size = max(self.size, 1)
+        return {"replicate": f"int({serial} DIV {size})", "boot_unit": f"{serial} % {size}"}
+
+    def _pick(self, replicate: str, boot_unit: str) -> str:
+        """SQL for the number of the cluster that a draw picks."""
+        return uniform_index(max(self.size, 1), self.bootstrap.seed, replicate, boot_unit)
+
+    def _join_once(self, serials: DataFrame, n_draws: int) -> DataFrame:
+        """Store each cluster once, with a list of its draws, and repeat it for each of them only when read.
+
+        A list has about one entry per replicate, however many clusters there are.
+        """
+        cores = serials.sparkSession.sparkContext.defaultParallelism
+        tasks = max(1, math.ceil(n_draws / GROUPED_DRAWS_PER_TASK / cores)) * cores
+        # The pick follows from the serial number, so that is all of a draw that has to be shuffled.
+        place = self._place("_serial")
+        pick = self._pick(**place)
+        draws = assign(serials.toDF("_serial").repartition(tasks, F.expr(pick)), _number=pick)
+        # A window shares its sort with the join; an aggregate of lists would sort twice more.
+        lists = assign(draws, _serials="collect_list(_serial) OVER (PARTITION BY _number)")
+        one_row_per_cluster = lists.where("_serial = _serials[0]").drop("_serial")
+        drawn = assign(checkpoint(one_row_per_cluster.join(self._numbered, "_number")), _serial="explode(_serials)")
+        return drawn.select(*named(**place), "*").drop("_number", "_serials", "_serial")
+
 
 def poisson_resample(clusters: DataFrame, key: str, bootstrap: Bootstrap) -> DataFrame:
     """Add ``replicate`` and ``weight``: how often a resample of about N clusters takes each one.

@@ -21,8 +21,8 @@ MIN_UNITS_FOR_ERROR = 30
 _REPLICATE = ["replicate"]
 
 
-def _resample(units: DataFrame) -> DataFrame:
-    return Resampler(units, "unit_id").resample()
+def _resample(units: DataFrame, reused: bool = False) -> DataFrame:
+    return Resampler(units, "unit_id").resample(reused=reused)
 
 
 def _grouped_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def bootstrap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     spec = DEFAULT_PANEL
     units = stored_units(spark, data_dir, without=["event_times"])
-    drawn = _resample(units)
+    drawn = _resample(units, reused=True)
     scaled = attach_replicate_scales(drawn, PeriodScales.fit_per_replicate(drawn))
     return assemble(scaled, Encoder.fit(units, spec.segments, spec.covariates)).selectExpr(
         "replicate",
